@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coverhouse.functions import ColumnOrName
+from coverhouse.functions import ColumnOrName, as_column
 
 
 def day_key(day: ColumnOrName) -> Column:
@@ -37,8 +37,12 @@ def whole_day_hours(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def exact_hours(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Fractional hours between two timestamps, signed."""
-    return F.timestamp_diff("MICROSECOND", start, end) / 3_600_000_000
+    """Fractional hours between two timestamps, signed.
+
+    Not `timestamp_diff`, which would read them in the session's zone and count its clock changes.
+    """
+    seconds = (as_column(end) - as_column(start)).cast("decimal(18,6)")
+    return seconds.cast("double") / 3600
 
 
 def calendar_attributes(day: ColumnOrName) -> dict[str, Column]:

@@ -14,5 +14,5 @@ def blank_to_null(text: ColumnOrName) -> Column:
 
 
 def matching_form(text: ColumnOrName) -> Column:
-    """Text with retyping differences removed: lower case, single spaces, null if nothing is left."""
+    """Text without the differences of retyping: lower case, single spaces, null if blank."""
     return blank_to_null(F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " ")))

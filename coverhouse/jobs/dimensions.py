@@ -43,7 +43,7 @@ def _load(work: Workspace, dimension: Dimension) -> DataFrame:
 def load_dim_time(
     spark: SparkSession, source: SourceLocation, folder: str | None = None
 ) -> DataFrame:
-    """Extend the calendar to five years either side of each day on which policies were delivered."""
+    """Extend the calendar to five years either side of each day on which policies came."""
     work = Workspace.open(spark, source, folder)
     for run_date in extract_dates(work.sources.read("policies")):
         extend_calendar(work.warehouse, run_date)

@@ -10,6 +10,7 @@ from coverhouse.jobs.workspace import Workspace
 from coverhouse.plans import facts
 from coverhouse.plans.audit import AUDIT, write_audit
 from coverhouse.plans.dimensions import load_dimensions
+from coverhouse.quality.star_schema import constraint_report, quarantine
 from coverhouse.settings import DEFAULT_RUN_DATE
 from coverhouse.sources.catalog import SourceLocation
 
@@ -88,3 +89,27 @@ def load_audit(
     load_stars(work, run_date, *facts.FACTS)
     write_audit(work.warehouse, run_date)
     return work.warehouse.table(AUDIT).read([run_date]).drop("run_date")
+
+
+def list_rejected_records(
+    spark: SparkSession,
+    source: SourceLocation,
+    folder: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Reload all facts and list the records that were set aside, for the source's owners to fix."""
+    work = Workspace.open(spark, source, folder)
+    load_stars(work, run_date, *facts.FACTS)
+    return quarantine(work.warehouse)
+
+
+def check_warehouse_constraints(
+    spark: SparkSession,
+    source: SourceLocation,
+    folder: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Reload all facts and verify the unique, not-null and foreign keys of what was stored."""
+    work = Workspace.open(spark, source, folder)
+    load_stars(work, run_date, *facts.FACTS)
+    return constraint_report(work.warehouse)

@@ -1,8 +1,10 @@
 SELECT 'dim_time' AS output_name, DATE '2031-01-01' - DATE '2020-01-01' AS row_count,
        NULL::BIGINT AS current_rows, NULL::DECIMAL(38, 2) AS control_total
-UNION ALL SELECT 'dim_customer', count(*), count(*) FILTER (is_current), NULL FROM $load_dim_customer
+UNION ALL SELECT 'dim_customer', count(*), count(*) FILTER (is_current), NULL
+          FROM $load_dim_customer
 UNION ALL SELECT 'dim_product', count(*), count(*) FILTER (is_current), NULL FROM $load_dim_product
-UNION ALL SELECT 'dim_employee', count(*), count(*) FILTER (is_current), NULL FROM $load_dim_employee
+UNION ALL SELECT 'dim_employee', count(*), count(*) FILTER (is_current), NULL
+          FROM $load_dim_employee
 UNION ALL SELECT 'dim_marketing_program', count(*), count(*) FILTER (is_current), NULL
           FROM $load_dim_marketing_program
 UNION ALL SELECT 'dim_policy', count(*), count(*) FILTER (is_current), NULL FROM $load_dim_policy

@@ -88,7 +88,7 @@ def stream_service_daily(
     folder: str | None = None,
     cutoffs: Sequence[date] = INSTALMENT_CUTOFFS,
 ) -> DataFrame:
-    """Interactions, complaints, closures and satisfaction by day and channel, late rows included."""
+    """Interactions, complaints, closures and satisfaction by day and channel, however late."""
     work = Workspace.open(spark, source, folder)
     _backfill(work, service.DAILY_FEED, cutoffs)
     return service.daily_figures(work.warehouse)
@@ -100,7 +100,7 @@ def stream_service_episodes(
     folder: str | None = None,
     cutoffs: Sequence[date] = INSTALMENT_CUTOFFS,
 ) -> DataFrame:
-    """Each customer's runs of contacts at most 72 hours apart, with complaints and channels used."""
+    """Each customer's runs of contacts at most 72 hours apart, with complaints and channels."""
     work = Workspace.open(spark, source, folder)
     _backfill(work, service.EPISODE_FEED, cutoffs)
     return service.episodes(work.warehouse)

@@ -23,7 +23,7 @@ SMOOTHING = 0.05
 
 
 def fit_router(complaints: DataFrame) -> PipelineModel:
-    """Naive Bayes from `text` to `predicted_category`. Digits, such as ticket numbers, are ignored."""
+    """Naive Bayes from `text` to `predicted_category`. Ticket and other numbers are ignored."""
     categories = StringIndexer(inputCol="label", outputCol="target").fit(complaints)
     stages = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False),

@@ -67,7 +67,7 @@ def fit_and_score(
     is_history: Column,
     saved: ModelFolder,
 ) -> DataFrame:
-    """Fit on the history that has a `label`, save the model, and score the other records with it."""
+    """Fit on the history that has a `label`, save the model, and score the later records."""
     examples = records.select(
         id_column,
         "label",

@@ -16,11 +16,12 @@ from coverhouse.storage.scratch import materialize
 
 MEASURES = ("policy_count", "total_premium", "claim_count", "interactions")
 
+# Logarithms keep a few very large accounts from taking a segment each.
+_POINT = f"array({', '.join(f'log1p(greatest({name}, 0))' for name in MEASURES)})"
+
 
 def _with_points(customers: DataFrame) -> DataFrame:
-    """Logarithms keep a few very large accounts from taking a segment each."""
-    logs = ", ".join(f"log1p(greatest({name}, 0))" for name in MEASURES)
-    return customers.withColumn("point", array_to_vector(F.expr(f"array({logs})")))
+    return customers.withColumn("point", array_to_vector(F.expr(_POINT)))
 
 
 def assign_segments(customers: DataFrame, saved: ModelFolder) -> DataFrame:
@@ -34,7 +35,8 @@ def customer_segments(
     """Group customers by their policies, premium, claims and service contacts, weighted equally."""
     profiles = holdings_and_service(open_sources(spark, source))
     customers = materialize(profiles.select("customer_id", *MEASURES))
-    if customers.isEmpty():
+    customers_differ = customers.selectExpr(f"min({_POINT}) != max({_POINT})").first()[0]
+    if not customers_differ:
         return customers.withColumn("segment", F.lit(0))
     stages = [
         StandardScaler(inputCol="point", outputCol="features", withMean=True),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverhouse.functions.text import blank_to_null
+from coverhouse.operators.keys import slot_of
 from coverhouse.operators.lookups import lookup
 
 
@@ -50,82 +51,86 @@ def trace_versions(
     Returns the tracking's columns with `valid_from`, `valid_to`, `close_reason` and `is_first`
     (no earlier version of the key is known). Given the stored `current` rows, the history continues
     from them: a stored version that closes or is refreshed comes back with a null `valid_from`, for
-    `apply_to_current`. A key that is absent on one of the days in `complete_on` is closed then.
+    `apply_to_current`. If `complete_on` lists the extracts' days, a key that one lacks is closed.
 
     Copies are dropped before the window, so it sees at most one row per key and extract.
     """
-    timeline = (
-        extracts.select(*tracking.columns, "extract_date")
-        .distinct()
-        .withColumns({"_state": tracking.state(), "_inconsistent": F.lit(False)})
-    )
+    key = tracking.business_key
+    timeline = extracts.select(*tracking.columns, "extract_date").distinct()
+    timeline = timeline.withColumn("_inconsistent", F.lit(False))
     if current is not None:
         timeline = timeline.unionByName(_stored_state(current, tracking), allowMissingColumns=True)
 
-    # Walking back in time carries each version's ending to the row that opened it.
-    backwards = Window.partitionBy(tracking.business_key).orderBy(F.desc_nulls_last("extract_date"))
-    so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    openings = (
-        timeline.withColumns(
-            {
-                "_next_date": F.lag("extract_date").over(backwards),
-                "_next_state": F.lag("_state").over(backwards),
-            }
-        )
-        .withColumn("_ending", _ending(tracking, complete_on))
-        .withColumns(
-            {
-                "_end": F.last("_ending", ignorenulls=True).over(so_far),
-                "_follows_end": F.lead(F.col("_ending").isNotNull()).over(backwards),
-            }
-        )
-        .where("_follows_end IS NOT FALSE")
+    # Partitioning by slot lets `add_version_keys` number the result without another shuffle.
+    slot = slot_of(key)
+    in_time = Window.partitionBy(slot, key).orderBy("extract_date")
+    ever = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    state = tracking.state()
+    sighting = F.struct("extract_date", "_inconsistent", *tracking.refreshed)
+    compared = timeline.repartition(slot).withColumns(
+        {
+            "_differs": state != F.lag(state).over(in_time),
+            "_before": F.lag(sighting).over(in_time),
+            "_latest": F.last(sighting).over(ever),
+        }
+    )
+    opens = F.expr("_before IS NULL OR _differs OR _before._inconsistent")
+    if complete_on:
+        opens |= _next_extract(complete_on, "_before.extract_date") < F.col("extract_date")
+
+    # A version was last seen in the row before the next opening, or else in the key's latest row.
+    openings = compared.where(opens).withColumns(
+        {
+            "_next": F.lead("extract_date").over(in_time),
+            "_last_seen": F.coalesce(F.lead("_before").over(in_time), "_latest"),
+        }
+    )
+    conflict = F.format_string(f"One extract holds different rows for {key} %s", key)
+    valid_to = F.when(F.expr("_next = extract_date"), F.raise_error(conflict)).otherwise(
+        _next_extract(complete_on, "_last_seen.extract_date") if complete_on else F.col("_next")
     )
-    has_effect = ["extract_date IS NOT NULL", "_end.valid_to IS NOT NULL"]
-    has_effect += [f"{name} IS DISTINCT FROM _end.{name}" for name in tracking.refreshed]
-    return openings.where(" OR ".join(has_effect)).selectExpr(
-        tracking.business_key,
-        *tracking.tracked,
-        "extract_date AS valid_from",
-        "_end.*",
-        "_follows_end IS NULL AS is_first",
+    has_effect = ["extract_date IS NOT NULL", "valid_to IS NOT NULL"]
+    has_effect += [f"{name} IS DISTINCT FROM _last_seen.{name}" for name in tracking.refreshed]
+    return (
+        openings.withColumn("valid_to", valid_to)
+        .where(" OR ".join(has_effect))
+        .selectExpr(
+            key,
+            *tracking.tracked,
+            *[f"_last_seen.{name}" for name in tracking.refreshed],
+            "extract_date AS valid_from",
+            "valid_to",
+            "CASE WHEN valid_to = _next THEN 'changed' WHEN valid_to IS NOT NULL THEN 'missing' END"
+            " AS close_reason",
+            "_before IS NULL AS is_first",
+        )
     )
 
 
 def _stored_state(current: DataFrame, tracking: Tracking) -> DataFrame:
     """One row per key. Where faulty current rows disagree, any incoming row differs from one."""
-    lowest, highest = F.min(tracking.state()), F.max(tracking.state())
+    state = tracking.state()
     return (
-        current.where(F.col(tracking.business_key).isNotNull())
+        current.where(F.isnotnull(tracking.business_key))
         .groupBy(tracking.business_key)
         .agg(
-            lowest.alias("_state"),
-            (lowest != highest).alias("_inconsistent"),
+            F.min(state).alias("lowest"),
+            F.max(state).alias("highest"),
             *[F.max(name).alias(name) for name in tracking.refreshed],
         )
+        .selectExpr(
+            tracking.business_key,
+            "lowest.*",
+            *tracking.refreshed,
+            "lowest != highest AS _inconsistent",
+        )
     )
 
 
-def _ending(tracking: Tracking, complete_on: Sequence[date]) -> Column:
-    """On the last row of a version, how the version ends; null on its other rows."""
-
-    def ends(valid_to: Column, reason: str | None) -> Column:
-        close_reason = F.lit(reason).cast("string").alias("close_reason")
-        return F.struct(*tracking.refreshed, valid_to.alias("valid_to"), close_reason)
-
-    day, next_day = F.col("extract_date"), F.col("_next_date")
-    conflict = F.format_string(
-        f"One extract holds different rows for {tracking.business_key} %s", tracking.business_key
-    )
-    ending = F.when(day == next_day, F.raise_error(conflict))
-    if complete_on:
-        later = F.filter(F.lit(sorted(complete_on)), lambda other: day.isNull() | (other > day))
-        expected_on = F.get(later, 0)
-        is_missing = expected_on.isNotNull() & ~expected_on.eqNullSafe(next_day)
-        ending = ending.when(is_missing, ends(expected_on, "missing"))
-    return ending.when(next_day.isNull(), ends(next_day, None)).when(
-        F.expr("_inconsistent OR _state != _next_state"), ends(next_day, "changed")
-    )
+def _next_extract(days: Sequence[date], after: str) -> Column:
+    """The first of `days` after a date. A stored row has no date, and comes before them all."""
+    later = F.filter(F.lit(sorted(days)), lambda day: F.isnull(after) | (day > F.col(after)))
+    return F.get(later, 0)
 
 
 def apply_to_current(

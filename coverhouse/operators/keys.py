@@ -5,31 +5,34 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEYS_PER_EXTRACT = 10**12
 _SLOTS = 100_000
 
 
+def slot_of(business_key: str) -> Column:
+    return F.expr(f"pmod(xxhash64({business_key}), {_SLOTS})")
+
+
 def add_version_keys(
     versions: DataFrame, key: str, business_key: str, days: Sequence[date], above: int
 ) -> DataFrame:
     """Add a unique `key` that is greater than `above` and greater for a later `valid_from`.
 
-    Each of `days` owns the next `KEYS_PER_EXTRACT` keys. Versions hash into slots, each slot numbers
-    its own versions, and the slots' numbers interleave. Keys have gaps, but they depend only on
-    the data, so a retried task hands out the same ones. For gapless keys see `ordered.number_rows`.
+    Each of `days` owns the next `KEYS_PER_EXTRACT` keys. Versions hash into slots, each slot
+    numbers its own, and the slots' numbers interleave. Keys have gaps, but they depend only on the
+    data, so a retried task hands out the same ones. For gapless keys see `ordered.number_rows`.
     """
-    slot = F.pmod(F.xxhash64(business_key), F.lit(_SLOTS))
-    within_slot = Window.partitionBy("_slot", "valid_from").orderBy(business_key)
-    place = (F.col("_turn").cast("bigint") - 1) * _SLOTS + F.col("_slot") + 1
-    block = F.array_position(F.lit(sorted(days)), F.col("valid_from")) - 1
-    exhausted = F.raise_error(F.lit("One extract opens more versions than it has keys"))
-    value = F.when(place <= KEYS_PER_EXTRACT, above + block * KEYS_PER_EXTRACT + place)
-    return (
-        versions.withColumn("_slot", slot)
-        .withColumn("_turn", F.row_number().over(within_slot))
-        .withColumn(key, value.otherwise(exhausted))
-        .drop("_slot", "_turn")
+    slot = slot_of(business_key)
+    turn = F.row_number().over(Window.partitionBy(slot, "valid_from").orderBy(business_key))
+    places = {
+        "_place": (turn.cast("bigint") - 1) * _SLOTS + slot + 1,
+        "_block": F.array_position(F.lit(sorted(days)), F.col("valid_from")) - 1,
+    }
+    value = F.expr(
+        f"IF(_place <= {KEYS_PER_EXTRACT}, {above} + _block * {KEYS_PER_EXTRACT} + _place,"
+        " raise_error('One extract opens more versions than it has keys'))"
     )
+    return versions.withColumns(places).withColumn(key, value).drop(*places)

@@ -13,7 +13,7 @@ from coverhouse.session import literal_rows
 
 
 def stack_rows(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames. Columns are matched by name, and are null where a frame lacks them."""
+    """All rows of the frames. Columns match by name, and are null where a frame lacks them."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 

@@ -218,25 +218,35 @@ def export(
     run_date: date,
     months_lookback: int = DEFAULT_LOOKBACK_MONTHS,
     dashboards: Iterable[str] | None = None,
+    calendar_order: bool = False,
 ) -> dict[str, str]:
     """Write the chosen dashboards from the stored warehouse, and return their paths by name."""
 
     def export_one(dashboard: Dashboard) -> tuple[str, str]:
         figures = dashboard.compute(warehouse, run_date, months_lookback)
-        return dashboard.name, write_file(figures, dashboard, folder, run_date)
+        return dashboard.name, write_file(figures, dashboard, folder, run_date, calendar_order)
 
     steps = [partial(export_one, dashboard) for dashboard in choose_dashboards(dashboards)]
     return dict(run_together(warehouse.spark, steps))
 
 
-def write_file(figures: DataFrame, dashboard: Dashboard, folder: str, run_date: date) -> str:
+def write_file(
+    figures: DataFrame,
+    dashboard: Dashboard,
+    folder: str,
+    run_date: date,
+    calendar_order: bool = False,
+) -> str:
     """Write one ordered CSV file, in place of any earlier one of the same day.
 
-    Months sort by name and nulls come last. Only the finished groups pass through the single task
-    that a single file needs.
+    Months sort by name unless `calendar_order` is set, and nulls come last. Only the finished
+    groups pass through the single task that a single file needs.
     """
     spark, path = figures.sparkSession, f"{folder}/{dashboard.file_name(run_date)}"
-    ordered = figures.repartition(1).sortWithinPartitions(*map(F.asc_nulls_last, dashboard.group_by))
+    order = {name: F.asc_nulls_last(name) for name in dashboard.group_by}
+    if calendar_order and "month_name" in order:
+        order["month_name"] = F.to_date("month_name", "MMMM")
+    ordered = figures.repartition(1).sortWithinPartitions(*order.values())
     with files.TemporaryFolder(spark, shared_folder(spark)) as parts:
         ordered.write.options(**CSV_OUTPUT, maxRecordsPerFile=0, compression="none").csv(parts)
         (part,) = [name for name in files.names_in(spark, parts) if name.startswith("part-")]

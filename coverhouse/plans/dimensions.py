@@ -234,6 +234,7 @@ def merge_extracts(
     parents = {p.name: warehouse.table(p.layout).version().number for p in dimension.parents}
     links_are_stale = bool(table.partitions()) and parents != notes.get("parent_versions", {})
     if not days and not links_are_stale:
+        log.info("%s has no extract to merge", dimension.name)
         return
     newest = max([newest, *days])
     keys_above = notes.get("keys_through", 0)
@@ -272,6 +273,7 @@ def merge_extracts(
             replace_current(continued, opened(changes))
         else:
             table.publish(Load(), notes={"loaded_through": bookmarks["loaded_through"]})
+            log.info("%s is unchanged through %s", dimension.name, newest)
 
 
 def adopt_history(

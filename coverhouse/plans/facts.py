@@ -431,12 +431,20 @@ def fact_rows(fact: Fact, sources: Sources, keys: DimensionKeys, run_date: date)
     )
 
 
+def refuse_backdating(warehouse: Warehouse, fact: Fact, run_date: date) -> None:
+    """A reload for an earlier day than the last would silently drop everything since."""
+    last = warehouse.table(fact.layout).notes().get("reloaded_for")
+    if last and run_date < date.fromisoformat(last):
+        raise ValueError(f"{fact.name} is loaded for {last}; rebuild {run_date} in a new warehouse")
+
+
 def load_fact(warehouse: Warehouse, sources: Sources, fact: Fact, run_date: date) -> None:
     """Replace a fact as a whole. If no row is accepted, only its rejected rows are replaced."""
+    refuse_backdating(warehouse, fact, run_date)
     table = warehouse.table(fact.layout)
     load = table.write(fact_rows(fact, sources, DimensionKeys(warehouse), run_date))
     if load.partitions - {str(REJECTED)}:
-        table.publish(load, replacing=table.partitions())
+        table.publish(load, table.partitions(), {"reloaded_for": run_date.isoformat()})
         log.info("%s is reloaded for %s", fact.name, run_date)
     else:
         table.publish(load, replacing=[REJECTED])

@@ -20,7 +20,10 @@ from coverhouse.storage.scratch import staged
 from coverhouse.storage.table import Layout, Warehouse
 
 SALES_SNAPSHOTS = replace(
-    SALES_ACTIVITY.layout, name="sales_activity_snapshots", partition_by="snapshot_date"
+    SALES_ACTIVITY.layout,
+    name="sales_activity_snapshots",
+    partition_by="snapshot_date",
+    rebalance=False,
 )
 
 _FIRST_NOTICE = ("policy_id", "claim_date", "claim_type", "claim_amount", "status", "extract_date")

@@ -13,7 +13,7 @@ from coverhouse.plans.audit import write_audit
 from coverhouse.plans.calendar import CALENDAR, extend_calendar
 from coverhouse.plans.dashboards import DEFAULT_LOOKBACK_MONTHS, choose_dashboards, export
 from coverhouse.plans.dimensions import DIMENSIONS, all_versions, load_dimensions
-from coverhouse.plans.facts import FACTS, accepted_rows, load_facts
+from coverhouse.plans.facts import FACTS, accepted_rows, load_facts, refuse_backdating
 from coverhouse.session import run_together
 from coverhouse.sources.catalog import Sources
 from coverhouse.storage.table import Warehouse
@@ -58,6 +58,8 @@ def refresh(
     needed = [dimension.source for dimension in dimensions]
     needed += [table for fact in facts for table in fact.reads]
     sources.require(table.name for table in needed)
+    for fact in facts:
+        refuse_backdating(warehouse, fact, run_date)
 
     if skip_init:
         require_initialized(warehouse)

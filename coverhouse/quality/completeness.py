@@ -83,7 +83,7 @@ def null_profile(rows: DataFrame, table_name: str) -> DataFrame:
         for name, kind in rows.dtypes
     ]
     totals = rows.selectExpr("count(*) AS row_count", f"array({', '.join(counts)}) AS counts")
-    by_column = totals.selectExpr("row_count", "inline(counts) AS (column_name, filled, blank_count)")
+    by_column = totals.selectExpr("*", "inline(counts) AS (column_name, filled, blank_count)")
     return by_column.select(
         F.lit(table_name).alias("table_name"),
         "column_name",

@@ -131,10 +131,11 @@ def check_service_rules(
         "resolution_time",
         "satisfaction_rating",
     )
+    has_category = F.col("complaint_category") != ""
     has_outcome = F.isnotnull("resolution_time") | F.isnotnull("satisfaction_rating")
     hours = exact_hours("interaction_date", "resolution_time")
     rules = {
-        "category_without_complaint": F.expr("complaint_category != ''") & ~insurance.is_complaint(),
+        "category_without_complaint": has_category & ~insurance.is_complaint(),
         "outcome_without_closure": has_outcome & F.expr("status != 'Closed'"),
         "rating_range": ~F.col("satisfaction_rating").between(1, 5),
         "resolution_hours": ~hours.between(1, RESOLUTION_LIMIT_HOURS),

@@ -9,7 +9,8 @@ SELECT claim_id, claim_type, coalesce(d.product_type, 'Asuransi Jiwa') AS produc
                ('Fire Damage', 'Natural Disaster', 'Theft', 'Property Damage')
            WHEN 'Asuransi Kendaraan' THEN claim_type IN
                ('Accident', 'Theft', 'Third Party Liability', 'Total Loss')
-           ELSE claim_type IN ('Death Benefit', 'Terminal Illness', 'Critical Illness', 'Disability')
+           ELSE claim_type IN
+               ('Death Benefit', 'Terminal Illness', 'Critical Illness', 'Disability')
        END AS fits
 FROM $latest_claims
 JOIN $latest_policies USING (policy_id)

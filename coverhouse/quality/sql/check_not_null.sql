@@ -6,7 +6,8 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))
     UNION ALL SELECT 'employees', * FROM (SELECT COLUMNS(*)::VARCHAR FROM employees)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))
-    UNION ALL SELECT 'marketing_programs', * FROM (SELECT COLUMNS(*)::VARCHAR FROM marketing_programs)
+    UNION ALL SELECT 'marketing_programs', *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM marketing_programs)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))
     UNION ALL SELECT 'policies', * FROM (SELECT COLUMNS(*)::VARCHAR FROM policies)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))
@@ -19,7 +20,8 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))
     UNION ALL SELECT 'investments', * FROM (SELECT COLUMNS(*)::VARCHAR FROM investments)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))
-    UNION ALL SELECT 'investment_returns', * FROM (SELECT COLUMNS(*)::VARCHAR FROM investment_returns)
+    UNION ALL SELECT 'investment_returns', *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM investment_returns)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))
 )
 SELECT table_name, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,

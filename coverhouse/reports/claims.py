@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverhouse.functions import insurance
 from coverhouse.functions.dates import months_before
-from coverhouse.functions.numbers import MONEY_TOTAL, money_or_zero, ratio
+from coverhouse.functions.numbers import money_or_zero, money_sum, ratio
 from coverhouse.operators.history import Tracking, trace_versions
+from coverhouse.operators.keys import slot_of
 from coverhouse.operators.lookups import lookup, lookup_version
 from coverhouse.operators.summaries import stack_rows, with_share
 from coverhouse.session import literal_rows
@@ -34,7 +35,7 @@ def claim_coverage(
     sources = open_sources(spark, source)
     claims = sources.records("claims", "policy_id", "claim_date")
     policies = sources.records("policies", "status", "start_date", "end_date").withColumn(
-        "eligible", F.coalesce(F.col("status").isin(*insurance.COVERING_POLICY_STATUSES), F.lit(False))
+        "eligible", F.col("status").isin(*insurance.COVERING_POLICY_STATUSES).eqNullSafe(True)
     )
     outcome = (
         F.when(F.isnull("eligible"), "no_policy")
@@ -80,21 +81,44 @@ def claims_point_in_time(spark: SparkSession, source: SourceLocation) -> DataFra
 def kpi_claim_status_mix(spark: SparkSession, source: SourceLocation) -> DataFrame:
     """How many claims are in each status now, and what share of all claims that is."""
     claims = open_sources(spark, source).records("claims", "status")
-    return with_share(claims.groupBy("status").agg(F.count("*").alias("claim_count")), "claim_count")
+    counts = claims.groupBy("status").agg(F.count("*").alias("claim_count"))
+    return with_share(counts, "claim_count")
+
+
+def claim_status_transitions(spark: SparkSession, source: SourceLocation) -> DataFrame:
+    """How often claims move from one status to another, and after how many days in the first.
+
+    Days are counted between deliveries. Slow steps stand out, and so do reopened claims.
+    """
+    stays = trace_versions(
+        open_sources(spark, source).read("claims"), Tracking("claim_id", ("status",))
+    )
+    in_time = Window.partitionBy(slot_of("claim_id"), "claim_id").orderBy("valid_from")
+    days = F.datediff("valid_to", "valid_from")
+    return (
+        stays.withColumn("to_status", F.lead("status").over(in_time))
+        .where("valid_to IS NOT NULL")
+        .groupBy(F.col("status").alias("from_status"), "to_status")
+        .agg(
+            F.count("*").alias("transitions"),
+            F.avg(days).alias("avg_days"),
+            F.max(days).alias("max_days"),
+        )
+    )
 
 
 def kpi_claims_per_policy(spark: SparkSession, source: SourceLocation) -> DataFrame:
     """Claim frequency by product type, over all policies including those that never claimed."""
     sources = open_sources(spark, source)
-    claims = sources.records("claims", "policy_id").groupBy("policy_id").agg(F.count("*").alias("n"))
+    claims = sources.records("claims", "policy_id").groupBy("policy_id").count()
     return (
         policies_by_product_type(sources)
         .join(claims, "policy_id", "left")
         .groupBy("product_type")
         .agg(
             F.count("*").alias("policy_count"),
-            F.count("n").alias("policies_with_claim"),
-            F.expr("sum(coalesce(n, 0))").alias("claim_count"),
+            F.count("count").alias("policies_with_claim"),
+            F.expr("sum(coalesce(count, 0))").alias("claim_count"),
         )
         .withColumn("claims_per_policy", ratio("claim_count", "policy_count"))
     )
@@ -125,9 +149,9 @@ def claim_backlog_daily(
 ) -> DataFrame:
     """Claims submitted, decided, open and overdue on every day of the lookback.
 
-    A claim is not expanded to the days on which it is open. It moves the balances up to three times:
-    when it is submitted, falls overdue and is decided. Only the daily sums of those moves are
-    carried forward to the later days.
+    A claim is not expanded to the days on which it is open. It moves the balances up to three
+    times: when it is submitted, falls overdue and is decided. Only the daily sums of those moves
+    are carried forward to the later days.
     """
     first_day = months_before(run_date, months_lookback)
     claims = (
@@ -158,7 +182,7 @@ def claim_backlog_daily(
             F.expr("sum(IF(day = report_date, submitted, 0))").alias("submitted"),
             F.expr("sum(IF(day = report_date, decided, 0))").alias("decided"),
             F.expr("sum(submitted - decided)").alias("open_claims"),
-            F.sum("amount").cast(MONEY_TOTAL).alias("open_amount"),
+            money_sum("amount").alias("open_amount"),
             F.sum("overdue").alias("overdue_claims"),
         )
     )
@@ -193,10 +217,8 @@ def claim_development_triangle(
         .groupBy("origin_quarter", "lag_quarters")
         .agg(
             F.expr("sum(IF(lag = lag_quarters, claims, 0))").alias("claim_count"),
-            money_or_zero(F.expr("sum(amount) FILTER (WHERE lag = lag_quarters)")).alias("approved"),
-            money_or_zero(F.expr("sum(amount) FILTER (WHERE lag <= lag_quarters)")).alias(
-                "cumulative_approved"
-            ),
+            money_sum(F.expr("IF(lag = lag_quarters, amount, 0)")).alias("approved"),
+            money_sum(F.expr("IF(lag <= lag_quarters, amount, 0)")).alias("cumulative_approved"),
         )
     )
 
@@ -227,7 +249,7 @@ def loss_ratio_by_product(
         )
         .where("first_day <= last_day")
         .withColumn("year_actual", F.expr("explode(sequence(year(first_day), year(last_day)))"))
-        .select("product_id", "year_actual", (F.col("premium") * days_in_year).alias("premium_days"))
+        .withColumn("premium_days", F.col("premium") * days_in_year)
     )
     policy_losses = (
         sources.records("claims", "policy_id", "status", "claim_date", "approved_amount")

@@ -26,7 +26,7 @@ def detect_customer_changes(spark: SparkSession, source: SourceLocation) -> Data
 
 
 def kpi_referral_conversion(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """The share of customers who hold a policy, for those with a referral code and those without."""
+    """The share of customers who hold a policy, with and without a referral code."""
     sources = open_sources(spark, source)
     holders = sources.records("policies", "customer_id").selectExpr("customer_id", "true AS holds")
     return (
@@ -81,7 +81,7 @@ def holdings_and_service(sources: Sources) -> DataFrame:
 
 
 def customer_profile(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """One row for each customer: their policies, claims, investments, sales contacts and service."""
+    """One row for each customer: policies, claims, investments, sales contacts and service."""
     sources = open_sources(spark, source)
     contacts = (sources.records("sales_activities", "customer_id"), ["count(*) AS activities"])
     return _with_totals(holdings_and_service(sources), "customer_id", contacts).selectExpr(
@@ -101,7 +101,7 @@ def customer_profile(spark: SparkSession, source: SourceLocation) -> DataFrame:
 def duplicate_customer_clusters(spark: SparkSession, source: SourceLocation) -> DataFrame:
     """Group the customer records of one person, under the smallest id among them.
 
-    Records match if they share the birth date and either the name or the address, and matches chain.
+    Records match if they share the birth date and either the name or the address; matches chain.
     Records that share such a trait are linked to the smallest of them, not to each other, so there
     are at most two links for each record.
     """

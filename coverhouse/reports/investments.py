@@ -53,7 +53,7 @@ def allocate_investments(
 def expand_return_periods(
     spark: SparkSession, source: SourceLocation, run_date: date = DEFAULT_RUN_DATE, periods: int = 5
 ) -> DataFrame:
-    """Each investment's first reporting dates that have passed, and whether a return came for it."""
+    """The first reporting dates of each investment that have passed, and whether a return came."""
     if periods < 1:
         raise ValueError("periods must be at least 1")
     sources = open_sources(spark, source)
@@ -103,7 +103,7 @@ def nav_series(spark: SparkSession, source: SourceLocation) -> DataFrame:
 
 
 def kpi_investment_roi(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """What each investment's units have gained since the purchase, also as a share of its amount."""
+    """What each investment's units have gained since the purchase, and as a share of its cost."""
     sources = open_sources(spark, source)
     gain = F.expr("units_purchased * initial_nav * (growth - 1)")
     return (
@@ -148,7 +148,10 @@ def kpi_funding_mix(spark: SparkSession, source: SourceLocation) -> DataFrame:
     by_type = (
         by_product.join(sources.records("products", "product_type"), "product_id")
         .groupBy("product_type")
-        .agg(F.sum("investments").alias("investment_count"), money_sum("amount").alias("total_amount"))
+        .agg(
+            F.sum("investments").alias("investment_count"),
+            money_sum("amount").alias("total_amount"),
+        )
     )
     return with_share(by_type, "total_amount")
 
@@ -197,15 +200,12 @@ def _solve_growth(terms: Column, end_value: Column) -> Column:
             lambda total, term: total + term["amount"] * F.exp(term["years"] * log_growth),
         )
 
+    def step_unless_too_far(reached: Column, step: Column) -> Column:
+        return F.when(value_at(reached + step) <= end_value, reached + step).otherwise(reached)
+
     low, high = math.log(LOWEST_GROWTH), math.log(HIGHEST_GROWTH)
     steps = F.expr(f"transform(sequence(1, {BISECTIONS}), n -> {high - low}D / power(2, n))")
-    log_growth = F.aggregate(
-        steps,
-        F.lit(low),
-        lambda reached, step: F.when(value_at(reached + step) <= end_value, reached + step).otherwise(
-            reached
-        ),
-    )
+    log_growth = F.aggregate(steps, F.lit(low), step_unless_too_far)
     rounding = 1e-12
     in_range = end_value.between(value_at(low) * (1 - rounding), value_at(high) * (1 + rounding))
     return F.when(in_range & (end_value > 0), F.exp(log_growth))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coverhouse.functions.insurance import DAYS_PER_YEAR, term_in_years
+from coverhouse.functions.insurance import DAYS_PER_YEAR, policy_status, term_in_years
 from coverhouse.functions.numbers import MONEY_TOTAL, money_sum, truncate
 from coverhouse.operators.lookups import lookup
 from coverhouse.plans.calendar import horizon_years
@@ -67,6 +67,22 @@ def policy_maturity(
     )
 
 
+def policy_status_reconciliation(
+    spark: SparkSession, source: SourceLocation, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Policies and cover by booked status and by the status that their dates give on the run date.
+
+    It sizes the two usual errors in exposure: cover booked as active that has run out, and lapsed
+    cover that the dates alone would count.
+    """
+    policies = open_sources(spark, source).records(
+        "policies", "status", "start_date", "end_date", "sum_assured"
+    )
+    return policies.groupBy(
+        F.col("status").alias("booked_status"), policy_status(F.lit(run_date)).alias("dated_status")
+    ).agg(F.count("*").alias("policy_count"), money_sum("sum_assured").alias("total_sum_assured"))
+
+
 def premium_rollup(
     spark: SparkSession, source: SourceLocation, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -82,7 +98,8 @@ def premium_rollup(
     )
     totals = (
         policies_by_product_type(sources, "customer_id", "start_date", "premium")
-        .withColumns({"year_actual": F.year("start_date"), "quarter_actual": F.quarter("start_date")})
+        .withColumn("year_actual", F.year("start_date"))
+        .withColumn("quarter_actual", F.quarter("start_date"))
         .where(F.col("year_actual").between(years[0], years[-1]))
         .rollup("product_type", "year_actual", "quarter_actual")
         .agg(
@@ -93,7 +110,8 @@ def premium_rollup(
         )
     )
     same_series = Window.partitionBy("grain", "product_type", "quarter_actual")
-    year_before = F.max("total_premium").over(same_series.orderBy("year_actual").rangeBetween(-1, -1))
+    last_year = same_series.orderBy("year_actual").rangeBetween(-1, -1)
+    year_before = F.max("total_premium").over(last_year)
     return totals.select(
         "grain",
         *totals.drop("grain").columns,
@@ -109,9 +127,9 @@ def policies_in_force_monthly(
 ) -> DataFrame:
     """Policies, customers and sum assured in force at each past month end, by product type.
 
-    Policies are never expanded to months. They are summed by the span of months that they cover, and
-    only those sums are expanded. So that a customer counts once a month, each of their spans counts
-    them only in the months that their earlier spans have not reached.
+    Policies are never expanded to months. They are summed by the span of months that they cover,
+    and only those sums are expanded. So that a customer counts once a month, each of their spans
+    counts them only in the months that their earlier spans have not reached.
     """
 
     def last_month_ended_by(day: Column) -> Column:

@@ -33,7 +33,7 @@ SKETCH_BITS = 14
 
 
 def _prospect_days(rows: DataFrame, day: str) -> DataFrame:
-    """Rows with a customer, product and day. Grouped by these, a prospect has one row a day at most."""
+    """Rows with a customer, product and day. Grouped by these, a prospect has one row a day."""
     return rows.withColumnRenamed(day, "day").where(
         "customer_id IS NOT NULL AND product_id IS NOT NULL AND day IS NOT NULL"
     )
@@ -43,13 +43,12 @@ def credited_policies(sources: Sources, credit_to: str) -> DataFrame:
     """Credit policies to the last successful activity for their customer and product.
 
     That activity lies on or before the policy's start; on one day the greatest id wins. Returns its
-    `credit_to` column with a number of `policies` and their `premium`. Sales and policies are reduced
-    to days and laid on one timeline, so no policy is ever paired with more than one activity.
+    `credit_to` column with a number of `policies` and their `premium`. Sales and policies are
+    reduced to days and laid on one timeline, so a policy is never paired with several activities.
     """
-    sales = (
-        _prospect_days(sources.read("sales_activities").where("resulted_in_sale"), "activity_date")
-        .select(*PROSPECT, "day", F.struct("activity_id", credit_to).alias("sale"))
-    )
+    successes = sources.read("sales_activities").where("resulted_in_sale")
+    sale = F.struct("activity_id", credit_to).alias("sale")
+    sales = _prospect_days(successes, "activity_date").select(*PROSPECT, "day", sale)
     policies = sources.records("policies", *PROSPECT, "start_date", "premium")
     timeline = (
         stack_rows([sales, _prospect_days(policies, "start_date")])
@@ -125,7 +124,8 @@ def kpi_sales_productivity(spark: SparkSession, source: SourceLocation) -> DataF
         .withColumns({"sales_per_hour": rate, "team": F.struct("department")})
     )
     levels = scores.select("team", "sales_per_hour").where("sales_per_hour IS NOT NULL").distinct()
-    ranks = accumulate_before(levels, "team", [F.desc("sales_per_hour")], {"higher": Running.count()})
+    best_first = [F.desc("sales_per_hour")]
+    ranks = accumulate_before(levels, "team", best_first, {"higher": Running.count()})
     return lookup(scores, ranks, ["team", "sales_per_hour"]).selectExpr(
         "employee_id",
         "department",
@@ -195,7 +195,10 @@ def approx_customer_reach(
     return (
         store(reach_sketches(activities), f"{folder}/customer_reach_sketches")
         .cube("month_start", "activity_channel")
-        .agg(grain.alias("grain"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"))
+        .agg(
+            grain.alias("grain"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"),
+        )
         .select("grain", "month_start", "activity_channel", "customers")
     )
 

@@ -26,7 +26,7 @@ def kpi_complaint_mix(spark: SparkSession, source: SourceLocation) -> DataFrame:
 
 
 def kpi_channel_performance(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """Volume, closure rate, satisfaction and hours to resolution, by the clock, for each channel."""
+    """Volume, closure rate, satisfaction and exact hours to resolution for each channel."""
     interactions = open_sources(spark, source).records(
         "service_interactions",
         "channel",

@@ -8,7 +8,8 @@ WITH records AS (
     UNION ALL BY NAME
     SELECT customer_id, activity_id FROM $distinct_activities
     UNION ALL BY NAME
-    SELECT customer_id, service_id, satisfaction_rating, interaction_date FROM $distinct_interactions
+    SELECT customer_id, service_id, satisfaction_rating, interaction_date
+    FROM $distinct_interactions
 )
 SELECT customer_id, count(policy_id) AS policy_count, coalesce(sum(premium), 0) AS total_premium,
        count(claim_id) AS claim_count, coalesce(sum(approved_amount), 0) AS total_approved,

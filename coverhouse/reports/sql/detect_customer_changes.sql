@@ -9,7 +9,8 @@ WITH extracts AS (
                IF(coalesce(o.referral_code, '') != coalesce(n.referral_code, ''), 'referral_code',
                   NULL),
                IF(o.signup_date IS DISTINCT FROM n.signup_date, 'signup_date', NULL)) AS differing
-    FROM (FROM extracts WHERE age = 2) o FULL JOIN (FROM extracts WHERE age = 1) n USING (customer_id)
+    FROM (FROM extracts WHERE age = 2) o
+    FULL JOIN (FROM extracts WHERE age = 1) n USING (customer_id)
 )
 SELECT customer_id,
        CASE WHEN is_new THEN 'new' WHEN is_missing THEN 'missing'

@@ -1,6 +1,7 @@
 WITH RECURSIVE people AS (
     SELECT customer_id, birth_date,
-           nullif(trim(regexp_replace(lower(customer_name), '[ \t\r\n]+', ' ', 'g'), ' '), '') AS name,
+           nullif(trim(regexp_replace(lower(customer_name), '[ \t\r\n]+', ' ', 'g'), ' '), '')
+               AS name,
            nullif(trim(regexp_replace(lower(address), '[ \t\r\n]+', ' ', 'g'), ' '), '') AS home
     FROM $latest_customers
 ), matches AS (

@@ -7,6 +7,6 @@ WITH scores AS (
     GROUP BY employee_id, department
 )
 SELECT *, IF(sales_per_hour IS NULL, NULL,
-             dense_rank() OVER (PARTITION BY department ORDER BY sales_per_hour DESC NULLS LAST))::INT
+             dense_rank() OVER (PARTITION BY department ORDER BY sales_per_hour DESC))::INT
               AS department_rank
 FROM scores

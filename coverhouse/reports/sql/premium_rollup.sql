@@ -1,6 +1,6 @@
 WITH totals AS (
-    SELECT ['quarter', 'year', 'type', 'total'][
-               1 + grouping(product_type) + grouping(year_actual) + grouping(quarter_actual)] AS grain,
+    SELECT ['quarter', 'year', 'type', 'total']
+               [1 + bit_count(grouping(product_type, year_actual, quarter_actual))] AS grain,
            product_type, year_actual, quarter_actual, count(*) AS policy_count,
            count(DISTINCT customer_id) AS customers, sum(premium) AS total_premium
     FROM (SELECT *, year(start_date)::INT AS year_actual, quarter(start_date)::INT AS quarter_actual

@@ -1,6 +1,7 @@
 WITH terms AS (
     SELECT policy_id, premium,
-           IF(end_date >= start_date, round((end_date - start_date) / 365), NULL)::INT AS term_years,
+           IF(end_date >= start_date, round((end_date - start_date) / 365), NULL)::INT
+               AS term_years,
            coalesce(d.base_premium, 1000000)::DECIMAL(12, 2) AS base,
            base::DECIMAL(24, 2) * (10 + term_years) * 0.1 AS price
     FROM $latest_policies LEFT JOIN $latest_products d USING (product_id)

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small batch still writes a file for each month; let it use several tasks for that.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A decade of month folders is listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # One refresh generates several hundred classes, and later batches need the same ones.

@@ -36,8 +36,9 @@ class Sources:
 
     def batches(self, cutoffs: Iterable[date]) -> list[Sources]:
         """Divide all deliveries into one batch through each cutoff and one for the rest."""
-        ends = sorted(cutoffs)
-        return [self.delivered(*period) for period in zip([self.after, *ends], [*ends, self.through])]
+        ends = sorted(min(day, self.through or day) for day in cutoffs)
+        periods = zip([self.after, *ends], [*ends, self.through])
+        return [self.delivered(after, through) for after, through in periods]
 
     def locate(self, name: str) -> Store | None:
         return next((store for store in self.stores if store.has(self.spark, name)), None)

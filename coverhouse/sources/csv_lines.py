@@ -41,7 +41,7 @@ def _typed(text: Column, kind: str) -> Column:
 def type_lines(lines: DataFrame, text: str, columns: Mapping[str, str]) -> DataFrame:
     """Add `is_valid` and `columns`, which are all null for an invalid line.
 
-    A valid line has one field for each column, every field empty or in form, and an id in the first.
+    A valid line has a field for each column, each empty or in form, and an id in the first.
     """
     fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
     texts = {f"_{name}": _unquote(F.get("_fields", place)) for place, name in enumerate(columns)}
@@ -57,6 +57,8 @@ def type_lines(lines: DataFrame, text: str, columns: Mapping[str, str]) -> DataF
         .withColumns({name: _typed(F.col(f"_{name}"), kind) for name, kind in columns.items()})
         .withColumn("is_valid", F.expr(" AND ".join(conditions)))
         .selectExpr(
-            *lines.columns, "is_valid", *[f"IF(is_valid, {name}, NULL) AS {name}" for name in columns]
+            *lines.columns,
+            "is_valid",
+            *[f"IF(is_valid, {name}, NULL) AS {name}" for name in columns],
         )
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,10 +82,14 @@ class CsvFolder:
         return files.exists(spark, self.path(name))
 
     def read(self, spark: SparkSession, table: SourceTable) -> DataFrame:
-        reader = spark.read.schema(table.ddl).options(**CSV_DIALECT)
-        return reader.csv(
-            self.path(table.name), multiLine=True, lineSep=self.line_ending, mode="FAILFAST"
-        )
+        """The header gives the order of the columns and the declaration their types.
+
+        A missing column, an unreadable value or a file with another header is an error.
+        """
+        reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
+        read = partial(reader.csv, self.path(table.name), lineSep=self.line_ending)
+        in_file = [f"`{name}` {table.columns.get(name, 'string')}" for name in read().columns]
+        return read(schema=", ".join(in_file), enforceSchema=False).select(*table.columns)
 
     def write(self, rows: DataFrame, name: str) -> None:
         writer = rows.write.options(**CSV_OUTPUT, maxRecordsPerFile=self.rows_per_file)

@@ -150,6 +150,18 @@ class Table:
         path = f"{self.folder}/_versions/{new.number:010d}.json"
         files.create_text(self.spark, path, json.dumps(asdict(new), indent=1, sort_keys=True))
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded, failed and running loads, for the operator's retention job."""
+        in_use = set(self._folders(self.version(), None))
+        loads = [name for name in files.names_in(self.spark, self.folder) if "=" in name]
+        folders = [
+            f"{self.folder}/{load}/{name}"
+            for load in loads
+            for name in files.names_in(self.spark, f"{self.folder}/{load}")
+            if "=" in name
+        ]
+        return [folder for folder in folders if folder not in in_use]
+
     def _folders(self, version: Version, partitions: Iterable[object] | None) -> list[str]:
         stored = version.loads_by_partition
         wanted = stored.keys() if partitions is None else stored.keys() & _labels(partitions)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from coverhouse.sources.schemas import SourceTable
+from coverhouse.storage import files
 from coverhouse.storage.table import Warehouse
 
 
@@ -35,9 +36,11 @@ def follow(
 ) -> StreamingQuery:
     """Start on the files that no earlier run has read.
 
-    The query stops when it has caught up, or looks again at an interval such as `every='5 minutes'`.
+    The query stops when it has caught up, or with `every='5 minutes'` looks again that often.
     Its progress is kept in the warehouse, beside the tables that it describes.
     """
+    if not files.exists(warehouse.spark, landing_folder):
+        raise FileNotFoundError(f"There is no landing folder {landing_folder}")
     arrivals = (
         warehouse.spark.readStream.schema(feed.source.ddl)
         .option("maxFilesPerTrigger", files_per_batch)

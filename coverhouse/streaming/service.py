@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverhouse.functions.dates import month_key
+from coverhouse.functions.dates import exact_hours, month_key
 from coverhouse.functions.insurance import is_complaint
 from coverhouse.functions.numbers import ratio
 from coverhouse.operators.merges import not_yet_stored, partitions_of, upsert
@@ -149,8 +149,8 @@ def _bursts(contacts: DataFrame) -> DataFrame:
 
     However many contacts a customer has, the window then sees one row for every three days.
     """
-    hours = "timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01 00:00:00', interaction_date)"
-    stretch = F.expr(f"{hours} DIV {EPISODE_GAP_HOURS}").alias("stretch")
+    hours = exact_hours(F.expr("TIMESTAMP_NTZ '2000-01-01 00:00:00'"), "interaction_date")
+    stretch = F.floor(hours / EPISODE_GAP_HOURS).alias("stretch")
     return (
         contacts.groupBy("customer_id", stretch)
         .agg(

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from coverhouse.plain_sql import statement
 from coverhouse.sources.schemas import SOURCE_TABLES
 
 
@@ -42,3 +43,22 @@ def _is_close(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-7)
     return found == wanted
+
+
+def assert_matches_statement(actual: DataFrame, name: str, folder: str | Path) -> None:
+    """Compare with a plain SQL statement, which leaves out only freely chosen surrogate keys."""
+    expected = run_sql(statement(name), folder)
+    free = [column for column in actual.columns if column not in expected.column_names]
+    assert all(column.endswith("_key") for column in free)
+    assert_same(actual.drop(*free), expected)
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or tuples of several; nulls come last."""
+    found = _in_order(rows.selectExpr(*columns).toArrow())
+    return [row[0] for row in found] if len(columns) == 1 else found
+
+
+def files_under(folder: str | Path) -> dict[Path, int]:
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
