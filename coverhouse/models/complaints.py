@@ -16,7 +16,9 @@ from coverhouse.models.registry import ModelFolder
 from coverhouse.sources.catalog import SourceLocation, open_sources
 from coverhouse.storage.scratch import materialize, staged
 
+# The model holds a weight for each hashed word and category, and is sent to every task.
 HASHED_WORDS = 2**13
+MAX_CATEGORIES = 1_000
 
 # Far below the usual 1, because most hashed slots hold no word and would all be smoothed.
 SMOOTHING = 0.05
@@ -68,7 +70,10 @@ def complaint_category_model(
     saved = ModelFolder.open(spark, folder, "complaint_category")
     with staged(complaints) as complaints:
         history, others = complaints.where("is_history"), complaints.where("NOT is_history")
-        if history.isEmpty():
+        categories = history.select("label").distinct().count()
+        if categories > MAX_CATEGORIES:
+            raise ValueError(f"{categories} complaint categories are too many to be codes")
+        if not categories:
             routed = others.withColumn("predicted_category", F.lit(None).cast("string"))
         else:
             saved.save(fit_router(history))

@@ -40,20 +40,29 @@ ASPECTS = {
 _DETAILS = ("claim_id", "policy_id", "customer_id", "claim_date", "claim_type", "claim_amount")
 
 
-def _claims_in_context(sources: Sources) -> DataFrame:
-    """Each claim with its cover, its customer, and that customer's other claims just before it."""
+def _claims_with_cover(sources: Sources) -> DataFrame:
     policies = sources.records("policies", "customer_id", "start_date", "end_date", "sum_assured")
     claims = sources.records("claims", "policy_id", "claim_date", "claim_type", "claim_amount")
-    claims = lookup(claims, policies, "policy_id")
+    return lookup(claims, policies, "policy_id")
+
+
+def _levels(claims: DataFrame, sources: Sources) -> DataFrame:
+    """The level of each signal for each claim. Recent claims are counted by day, never paired."""
     customers = (
-        policies.groupBy("customer_id")
+        sources.records("policies", "customer_id")
+        .groupBy("customer_id")
         .agg(F.count("*").alias("policies_held"))
         .join(sources.records("policyholders", "signup_date"), "customer_id", "left")
     )
     by_day = Window.partitionBy("customer_id").orderBy(F.unix_date("claim_date"))
     others = F.sum(F.count("*")).over(by_day.rangeBetween(-RECENT_DAYS, 0)) - 1
     days = claims.groupBy("customer_id", "claim_date").agg(others.alias("recent_claims"))
-    return lookup(lookup(claims, customers, "customer_id"), days, ["customer_id", "claim_date"])
+    history = days.join(customers, "customer_id")
+    return lookup(claims, history, ["customer_id", "claim_date"]).selectExpr(
+        *_DETAILS,
+        "struct(claim_type) AS peers",
+        *[f"{level} AS {name}" for name, level in SIGNALS.items()],
+    )
 
 
 def _surprise(levels: DataFrame) -> DataFrame:
@@ -68,26 +77,30 @@ def _surprise(levels: DataFrame) -> DataFrame:
     )
 
 
-def claim_fraud_scores(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """Rank all claims, the most unusual first, and name the signal that weighs most on each."""
-    signals = _claims_in_context(open_sources(spark, source)).selectExpr(
+def _scores(levels: DataFrame, surprise: DataFrame) -> DataFrame:
+    """Replace each signal's level by its score, and add the scores up."""
+    rows = levels
+    for name in SIGNALS:
+        own = surprise.where(F.col("signal") == name).selectExpr("peers", f"level {name}", "score")
+        rows = lookup(rows, own, ["peers", name])
+        rows = rows.withColumn(name, F.expr("coalesce(score, 0)")).drop("score")
+    total = " + ".join(SIGNALS)
+    named = ", ".join(f"struct({name} AS score, '{name}' AS name)" for name in SIGNALS)
+    return rows.selectExpr(
         *_DETAILS,
-        "struct(claim_type) AS peers",
-        *[f"{level} AS {name}" for name, level in SIGNALS.items()],
+        *[f"{' + '.join(names)} AS {aspect}" for aspect, names in ASPECTS.items()],
+        f"{total} AS fraud_score",
+        f"IF({total} > 0, greatest({named}).name, NULL) AS main_reason",
     )
-    with staged(signals) as levels, staged(_surprise(levels)) as surprise:
-        scored = levels
-        for name in SIGNALS:
-            scores = surprise.where(F.col("signal") == name).selectExpr(
-                "peers", f"level AS {name}", "score"
-            )
-            scored = lookup(scored, scores, ["peers", name])
-            scored = scored.withColumn(name, F.expr("coalesce(score, 0)")).drop("score")
-        strongest = ", ".join(f"struct({name} AS score, '{name}' AS name)" for name in SIGNALS)
-        scored = scored.selectExpr(
-            *_DETAILS,
-            *[f"{' + '.join(names)} AS {aspect}" for aspect, names in ASPECTS.items()],
-            f"{' + '.join(SIGNALS)} AS fraud_score",
-            f"IF({' + '.join(SIGNALS)} > 0, greatest({strongest}).name, NULL) AS main_reason",
-        )
-        return number_rows(scored, "fraud_rank", [F.desc("fraud_score"), "claim_id"])
+
+
+def claim_fraud_scores(spark: SparkSession, source: SourceLocation) -> DataFrame:
+    """Rank all claims, the most unusual first, and name the signal that weighs most on each."""
+    sources = open_sources(spark, source)
+    with (
+        staged(_claims_with_cover(sources)) as claims,
+        staged(_levels(claims, sources)) as levels,
+        staged(_surprise(levels)) as surprise,
+    ):
+        most_unusual_first = [F.desc("fraud_score"), "claim_id"]
+        return number_rows(_scores(levels, surprise), "fraud_rank", most_unusual_first)

@@ -75,14 +75,15 @@ def fit_and_score(
         *[F.expr(f"string({value})").alias(name) for name, value in features.items()],
     )
     regression = LogisticRegression(
-        labelCol="target", regParam=0.001, standardization=False, maxIter=30, tol=1e-4
+        labelCol="target", weightCol="count", regParam=0.001, standardization=False, maxIter=15
     )
     hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=HASHED_FEATURES)
     with staged(examples) as examples:
         # One blank example of each outcome is a weak prior, which also covers an empty history.
         prior = literal_rows(records.sparkSession, [(True,), (False,)], "label boolean")
         history = stack_rows([examples.where("is_history AND label IS NOT NULL"), prior])
-        training = history.withColumn("target", F.col("label").cast("double"))
+        # Equal examples are counted first, so each pass of the solver reads far fewer rows.
+        training = history.groupBy(*features, F.expr("double(label) AS target")).count()
         saved.save(Pipeline(stages=[hasher, regression]).fit(training))
         scored = saved.load().transform(examples.where("NOT is_history"))
         score = vector_to_array(F.col("probability"))[1].alias("score")
@@ -101,7 +102,9 @@ def _report_quality(scores: DataFrame, saved: ModelFolder) -> None:
     ).first()
     has_both_outcomes = totals.observed_rate not in (None, 0, 1)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
-    area = evaluator.evaluate(labelled) if has_both_outcomes else None
+    # The evaluator sorts the distinct scores; at four decimals there are at most 10,001.
+    banded = labelled.withColumn("score", F.rint(F.col("score") * 10_000))
+    area = evaluator.evaluate(banded) if has_both_outcomes else None
     saved.report(**totals.asDict(), area_under_roc=area)
 
 

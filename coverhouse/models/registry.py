@@ -9,7 +9,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from coverhouse.session import literal_rows
-from coverhouse.storage.scratch import scratch_folder, store
+from coverhouse.storage.generations import new_generation, newest_generation, save_rows, saved_rows
+from coverhouse.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -24,15 +25,16 @@ class ModelFolder:
         return cls(spark, f"{folder or scratch_folder(spark, 'job')}/models/{name}")
 
     def save(self, model: PipelineModel) -> None:
-        model.write().overwrite().save(f"{self.path}/model")
+        with new_generation(self.spark, f"{self.path}/model") as path:
+            model.save(path)
 
     def load(self) -> PipelineModel:
-        return PipelineModel.load(f"{self.path}/model")
+        return PipelineModel.load(newest_generation(self.spark, f"{self.path}/model"))
 
     def report(self, **metrics: float | None) -> None:
         rows = literal_rows(self.spark, metrics.items(), "metric string, value double")
-        store(rows.coalesce(1), f"{self.path}/quality")
+        save_rows(rows.coalesce(1), f"{self.path}/quality")
         log.info("Quality of %s: %s", self.path, metrics)
 
     def quality(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/quality")
+        return saved_rows(self.spark, f"{self.path}/quality")

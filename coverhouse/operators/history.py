@@ -45,6 +45,7 @@ def trace_versions(
     tracking: Tracking,
     current: DataFrame | None = None,
     complete_on: Sequence[date] = (),
+    one_current_per_key: bool = True,
 ) -> DataFrame:
     """Find the versions in any number of extracts, in one pass.
 
@@ -59,7 +60,10 @@ def trace_versions(
     timeline = extracts.select(*tracking.columns, "extract_date").distinct()
     timeline = timeline.withColumn("_inconsistent", F.lit(False))
     if current is not None:
-        timeline = timeline.unionByName(_stored_state(current, tracking), allowMissingColumns=True)
+        stored = current.select(*tracking.columns)
+        if not one_current_per_key:
+            stored = _one_row_per_key(stored, tracking)
+        timeline = timeline.unionByName(stored, allowMissingColumns=True)
 
     # Partitioning by slot lets `add_version_keys` number the result without another shuffle.
     slot = slot_of(key)
@@ -107,8 +111,8 @@ def trace_versions(
     )
 
 
-def _stored_state(current: DataFrame, tracking: Tracking) -> DataFrame:
-    """One row per key. Where faulty current rows disagree, any incoming row differs from one."""
+def _one_row_per_key(current: DataFrame, tracking: Tracking) -> DataFrame:
+    """Where a key's current rows disagree, any incoming row differs from one of them."""
     state = tracking.state()
     return (
         current.where(F.isnotnull(tracking.business_key))

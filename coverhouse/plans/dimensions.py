@@ -263,7 +263,13 @@ def merge_extracts(
         replace_current(current)
         return
     incoming = extracts.where(F.col("extract_date").isin(*days))
-    traced = trace_versions(incoming, dimension.tracking, current, days if close_missing else ())
+    traced = trace_versions(
+        incoming,
+        dimension.tracking,
+        current,
+        complete_on=days if close_missing else (),
+        one_current_per_key=not notes.get("adopted"),
+    )
     if current is None:
         replace_current(opened(traced))
         return
@@ -290,7 +296,7 @@ def adopt_history(
     rows = _describe(history, dimension, dimension.stamp.time("valid_from")).withColumns(
         {"batch_id": F.lit(batch_id), "close_reason": F.lit(None).cast("string")}
     )
-    table.append(rows, {"keys_through": max(greatest_key, 0)})
+    table.append(rows, {"adopted": True, "keys_through": max(greatest_key, 0)})
 
 
 def _describe(versions: DataFrame, dimension: Dimension, load_time: Column) -> DataFrame:

@@ -51,32 +51,15 @@ def count_orphans(
 ) -> DataFrame:
     """For each relation, the references that are not null and those among them without a parent.
 
-    Each child table is scanned once for all its relations, and its references are counted by value
-    before the join, so a value that many rows share is looked up once.
+    Relations whose keys have the same type share one scan of each table and one join. References
+    are counted by value before that join, so a value that many rows share is looked up once.
     """
-    targets = list(dict.fromkeys((each.parent_table, each.parent_column) for each in relations))
-
-    def references(table: str) -> DataFrame:
-        entries = [
-            f"struct({number}, {targets.index((parent, parent_column))}, string({column}))"
-            for number, (child, column, parent, parent_column) in enumerate(relations)
-            if child == table
-        ]
-        listed = f"inline(array({', '.join(entries)})) AS (relation, target, value)"
-        return children[table].selectExpr(listed)
-
-    uses = (
-        stack_rows(map(references, dict.fromkeys(each.child_table for each in relations)))
-        .where("value IS NOT NULL")
-        .groupBy("relation", "target", "value")
-        .agg(F.count("*").alias("uses"))
-    )
-    known = stack_rows(
-        parents[table].selectExpr(f"{number} AS target", f"string({column}) AS value")
-        for number, (table, column) in enumerate(targets)
-    ).distinct()
+    by_type: dict[str, dict[int, Relation]] = {}
+    for number, relation in enumerate(relations):
+        kind = dict(parents[relation.parent_table].dtypes)[relation.parent_column]
+        by_type.setdefault(kind, {})[number] = relation
     totals = (
-        uses.join(known.withColumn("found", F.lit(True)), ["target", "value"], "left")
+        stack_rows(_look_up_values(alike, children, parents) for alike in by_type.values())
         .groupBy("relation")
         .agg(
             F.sum("uses").alias("checked"),
@@ -92,6 +75,33 @@ def count_orphans(
     return listed.join(totals, "relation", "left").drop("relation").fillna(0)
 
 
+def _look_up_values(
+    relations: Mapping[int, Relation],
+    children: Mapping[str, DataFrame],
+    parents: Mapping[str, DataFrame],
+) -> DataFrame:
+    """Each distinct value of each numbered relation, its `uses`, and whether it was `found`."""
+    targets: dict[tuple[str, str], int] = {}
+    entries: dict[str, list[str]] = {}
+    for number, (child, column, *parent) in relations.items():
+        target = targets.setdefault(tuple(parent), len(targets))
+        entries.setdefault(child, []).append(f"{number}, {target}, {column}")
+    references = stack_rows(
+        children[child].selectExpr(f"stack({len(own)}, {', '.join(own)}) (relation, target, value)")
+        for child, own in entries.items()
+    )
+    known = stack_rows(
+        parents[table].selectExpr(f"{target} AS target", f"{column} AS value", "true AS found")
+        for (table, column), target in targets.items()
+    )
+    return (
+        references.where("value IS NOT NULL")
+        .groupBy("relation", "target", "value")
+        .agg(F.count("*").alias("uses"))
+        .join(known.distinct(), ["target", "value"], "left")
+    )
+
+
 def check_foreign_keys(
     spark: SparkSession, source: SourceLocation, relations: Sequence[Relation] = SOURCE_RELATIONS
 ) -> DataFrame:

@@ -20,7 +20,8 @@ from coverhouse.session import literal_rows
 from coverhouse.settings import DEFAULT_RUN_DATE
 from coverhouse.sources.catalog import SourceLocation, Sources, open_sources
 from coverhouse.sources.views import policies_by_product_type
-from coverhouse.storage.scratch import scratch_folder, store
+from coverhouse.storage.generations import save_rows
+from coverhouse.storage.scratch import scratch_folder
 
 FOLLOW_UP_LIMIT_DAYS = 30
 RESOLUTION_LIMIT_HOURS = 120
@@ -44,8 +45,8 @@ def _report(
 ) -> DataFrame:
     folder = f"{folder or scratch_folder(records.sparkSession, 'job')}/quality/{name}"
     found = find_violations(records, rules, columns[0], columns[1:])
-    violations = store(found, f"{folder}/violations")
-    store(count_by_rule(violations, rules), f"{folder}/counts")
+    violations = save_rows(found, f"{folder}/violations")
+    save_rows(count_by_rule(violations, rules), f"{folder}/counts")
     return violations
 
 

@@ -17,7 +17,8 @@ from coverhouse.operators.lookups import lookup
 from coverhouse.operators.ordered import Running, accumulate_before
 from coverhouse.operators.summaries import stack_rows
 from coverhouse.sources.catalog import SourceLocation, Sources, open_sources
-from coverhouse.storage.scratch import materialize, scratch_folder, store
+from coverhouse.storage.generations import save_rows
+from coverhouse.storage.scratch import materialize, scratch_folder
 
 PROSPECT = ("customer_id", "product_id")
 
@@ -193,7 +194,7 @@ def approx_customer_reach(
     folder = folder or scratch_folder(spark, "job")
     grain = F.expr("elt(int(grouping_id()) + 1, 'month_channel', 'month', 'channel', 'total')")
     return (
-        store(reach_sketches(activities), f"{folder}/customer_reach_sketches")
+        save_rows(reach_sketches(activities), f"{folder}/customer_reach_sketches")
         .cube("month_start", "activity_channel")
         .agg(
             grain.alias("grain"),

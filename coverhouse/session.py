@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small batch still writes a file for each month; let it use several tasks for that.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Every sort and aggregation claims a page before its first row; the default is up to 64 MiB.
+    "spark.buffer.pageSize": "4m",
     # A decade of month folders is listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # One refresh generates several hundred classes, and later batches need the same ones.

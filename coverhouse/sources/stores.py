@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverhouse.sources.schemas import SourceTable
 from coverhouse.storage import files
+from coverhouse.storage.generations import new_generation, newest_generation
 
 # RFC 4180: quotes are doubled, backslashes are ordinary and nothing is trimmed.
 CSV_DIALECT = {
@@ -57,9 +58,6 @@ class ParquetFolder:
     def read(self, spark: SparkSession, table: SourceTable) -> DataFrame:
         return spark.read.schema(table.ddl).parquet(self.path(table.name))
 
-    def write(self, rows: DataFrame, name: str) -> None:
-        rows.write.mode("overwrite").parquet(self.path(name))
-
 
 @dataclass(frozen=True)
 class CsvFolder:
@@ -87,13 +85,15 @@ class CsvFolder:
         A missing column, an unreadable value or a file with another header is an error.
         """
         reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
-        read = partial(reader.csv, self.path(table.name), lineSep=self.line_ending)
+        path = newest_generation(spark, self.path(table.name))
+        read = partial(reader.csv, path, lineSep=self.line_ending)
         in_file = [f"`{name}` {table.columns.get(name, 'string')}" for name in read().columns]
         return read(schema=", ".join(in_file), enforceSchema=False).select(*table.columns)
 
     def write(self, rows: DataFrame, name: str) -> None:
-        writer = rows.write.options(**CSV_OUTPUT, maxRecordsPerFile=self.rows_per_file)
-        writer.csv(self.path(name), mode="overwrite")
+        """Replace a table's copy. Until the new one is complete, readers get the old one."""
+        with new_generation(rows.sparkSession, self.path(name)) as path:
+            rows.write.options(**CSV_OUTPUT, maxRecordsPerFile=self.rows_per_file).csv(path)
 
 
 @dataclass(frozen=True)

@@ -30,15 +30,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def store(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows to a Parquet folder, replacing its content, and read them from there."""
-    rows.write.mode("overwrite").parquet(folder)
+def write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a new Parquet folder and read them from there."""
+    rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, for a result that the caller reads later."""
-    return store(rows, scratch_folder(rows.sparkSession, "rows"))
+    return write_and_reread(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager
@@ -46,4 +46,4 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for rows that are needed only inside a `with` block."""
     spark = rows.sparkSession
     with TemporaryFolder(spark, shared_folder(spark)) as folder:
-        yield store(rows, folder)
+        yield write_and_reread(rows, folder)

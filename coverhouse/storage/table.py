@@ -79,12 +79,19 @@ class Table:
         return StructType.fromDDL(as_ddl(self.layout.columns))
 
     def version(self) -> Version:
-        """The newest published state; number 0 if the table does not exist."""
-        folder = f"{self.folder}/_versions"
-        names = [name for name in files.names_in(self.spark, folder) if name.endswith(".json")]
-        if not names:
+        """The newest published state; number 0 if the table does not exist.
+
+        A stream publishes too many versions to list. They are consecutive, so a few probes do.
+        """
+        number, step = 0, 1
+        while step:
+            if files.exists(self.spark, self._version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if not number:
             return Version()
-        return Version(**json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}")))
+        return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -147,8 +154,14 @@ class Table:
         new = Version(old.number + 1, loads, {**old.notes, **(notes or {})})
         if old.number and (loads, new.notes) == (old.loads_by_partition, old.notes):
             return
-        path = f"{self.folder}/_versions/{new.number:010d}.json"
-        files.create_text(self.spark, path, json.dumps(asdict(new), indent=1, sort_keys=True))
+        text = json.dumps(asdict(new), indent=1, sort_keys=True)
+        files.create_text(self.spark, self._version_file(new.number), text)
+
+    def compact(self, max_loads: int = 32) -> None:
+        """Rewrite the partitions that many small appends have scattered over many folders."""
+        loads = self.version().loads_by_partition
+        if scattered := [partition for partition in loads if len(loads[partition]) > max_loads]:
+            self.replace(self.read(scattered), scattered)
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded, failed and running loads, for the operator's retention job."""
@@ -162,6 +175,9 @@ class Table:
         ]
         return [folder for folder in folders if folder not in in_use]
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.folder}/_versions/{number:010d}.json"
+
     def _folders(self, version: Version, partitions: Iterable[object] | None) -> list[str]:
         stored = version.loads_by_partition
         wanted = stored.keys() if partitions is None else stored.keys() & _labels(partitions)

@@ -28,11 +28,7 @@ class Feed:
 
 
 def follow(
-    feed: Feed,
-    warehouse: Warehouse,
-    landing_folder: str,
-    every: str | None = None,
-    files_per_batch: int = 10_000,
+    feed: Feed, warehouse: Warehouse, landing_folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Start on the files that no earlier run has read.
 
@@ -41,12 +37,8 @@ def follow(
     """
     if not files.exists(warehouse.spark, landing_folder):
         raise FileNotFoundError(f"There is no landing folder {landing_folder}")
-    arrivals = (
-        warehouse.spark.readStream.schema(feed.source.ddl)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_folder)
-        .select(*feed.columns)
-    )
+    reader = warehouse.spark.readStream.schema(feed.source.ddl)
+    arrivals = reader.parquet(landing_folder).select(*feed.columns)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         arrivals.writeStream.foreachBatch(lambda batch, _: feed.apply(warehouse, batch))

@@ -21,6 +21,7 @@ def sales_feed(run_date: date) -> Feed:
     def append_batch(warehouse: Warehouse, batch: DataFrame) -> None:
         arrived = Sources(warehouse.spark, (Frames({SALES_ACTIVITIES.name: batch}),))
         append_new_to_fact(warehouse, arrived, SALES_ACTIVITY, run_date)
+        warehouse.table(SALES_ACTIVITY.layout).compact()
 
     columns = [name for name in SALES_ACTIVITIES.columns if name not in ("notes", "extract_date")]
     return Feed("sales", SALES_ACTIVITIES, columns, append_batch)

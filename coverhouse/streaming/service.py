@@ -107,6 +107,7 @@ def _fold_batch(
     if months:
         contacts = ledger.read(months).where(F.col("arrival") > folded)
         fold(summary, contacts, {"arrival": arrived["arrival"]})
+    ledger.compact()
 
 
 def _add_to_days(table: Table, contacts: DataFrame, bookmark: Notes) -> None:

@@ -1,6 +1,7 @@
 from coverhouse.quality.completeness import check_not_null
 from coverhouse.quality.integrity import check_foreign_keys
 from coverhouse.quality.rules import check_sales_rules
+from coverhouse.storage.generations import saved_rows
 from tests.compare import values
 from tests.made_up import APRIL
 
@@ -15,7 +16,7 @@ def test_anyone_known_may_sell_while_the_sales_department_is_empty(spark, tables
         sales_activities=[{"activity_id": f"A{n}", "employee_id": n} for n in (1, 2, 3, None)],
     )
     assert values(check_sales_rules(spark, folder, str(tmp_path)), "activity_id") == ["A3"]
-    counts = spark.read.parquet(f"{tmp_path}/quality/sales_rules/counts")
+    counts = saved_rows(spark, f"{tmp_path}/quality/sales_rules/counts")
     assert dict(values(counts, "rule_name", "violations")) == {
         "sale_not_completed": 0,
         "future_not_planned": 0,

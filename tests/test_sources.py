@@ -9,6 +9,7 @@ import pytest
 from coverhouse.jobs import transfers
 from coverhouse.quality.completeness import check_sources_present, source_routes
 from coverhouse.sources.catalog import MissingSourceError, Sources, open_sources
+from coverhouse.sources.database import Database
 from coverhouse.sources.operational import OperationalSnapshot
 from coverhouse.sources.schemas import SALES_ACTIVITIES, SERVICE_INTERACTIONS
 from coverhouse.sources.stores import CatalogSchema, CsvFolder
@@ -23,6 +24,15 @@ def test_a_backup_restores_every_type_and_replaces_the_last(spark, awkward, tmp_
     assert_same(restored, open_sources(spark, awkward).read(table).replace("", None))
 
 
+def test_a_failed_backup_leaves_the_last_one_in_force(spark, awkward, tmp_path):
+    backups = CsvFolder(str(tmp_path))
+    backups.write(open_sources(spark, awkward).read("products"), "products")
+    before = Sources(spark, (backups,)).read("products")
+    with pytest.raises(Exception, match="disk full"):
+        backups.write(before.selectExpr("string(raise_error('disk full'))"), "products")
+    assert_same(Sources(spark, (backups,)).read("products"), before)
+
+
 def test_a_backup_is_csv_that_other_tools_read(spark, tables, tmp_path):
     texts = ["a\rb", "a\r\nb", "\n", ' "x", y ', "\\", 'ends\\"', '""', "#1", "a\0b", "é" * 40_000]
     rows = [{"customer_id": number, "address": text} for number, text in enumerate(texts)]
@@ -47,6 +57,18 @@ def test_database_write_modes(spark, awkward):
     assert_same(extracted, rows.union(rows))
 
 
+def test_rows_that_a_repeated_task_committed_twice_are_written_anew(spark, awkward, monkeypatch):
+    write = Database._write
+
+    def write_some_twice(database, rows, name, mode):
+        monkeypatch.undo()
+        write(database, rows.union(rows.limit(3)), name, mode)
+
+    monkeypatch.setattr(Database, "_write", write_some_twice)
+    extracted = transfers.database_publish_and_extract(spark, awkward, nights=1)
+    assert_same(extracted, open_sources(spark, awkward).read("investments"))
+
+
 def test_each_source_comes_from_the_first_store_that_has_it(spark, awkward, tmp_path):
     given, copies = open_sources(spark, awkward), CsvFolder(str(tmp_path))
     database = transfers.in_process_database(spark)

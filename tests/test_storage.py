@@ -59,6 +59,19 @@ def test_appending_nothing_makes_no_new_version(spark, warehouse):
     assert table.version().number == 1
 
 
+def test_compaction_rewrites_only_scattered_partitions(spark, warehouse):
+    table = warehouse.table(NUMBERS)
+    for start in range(5, 11):
+        table.append(numbers(spark, start, start + 1), {"last": start})
+    untouched = table.read([1]).inputFiles()
+    table.compact(max_loads=2)
+    version = table.version()
+    assert (version.number, version.notes) == (7, {"last": 10})
+    assert len(version.loads_by_partition["0"]) == 1
+    assert table.read([1]).inputFiles() == untouched
+    assert values(table.read(), "id") == list(range(5, 11))
+
+
 def test_a_version_file_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "one.json")
     files.create_text(spark, path, "première")
