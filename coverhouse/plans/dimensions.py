@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverhouse.functions.dates import age_in_years
@@ -20,7 +20,7 @@ from coverhouse.functions.insurance import policy_status, premium_tier, program_
 from coverhouse.operators.history import Tracking, apply_to_current, trace_versions
 from coverhouse.operators.keys import KEYS_PER_EXTRACT, add_version_keys
 from coverhouse.operators.lookups import lookup_version, valid_on
-from coverhouse.operators.records import extract_dates
+from coverhouse.operators.records import extract_dates, latest_per_key
 from coverhouse.operators.summaries import stack_rows
 from coverhouse.plans.batches import DIMENSION_HOUR, Stamp
 from coverhouse.plans.calendar import extend_calendar
@@ -176,10 +176,34 @@ def versions_on(warehouse: Warehouse, dimension: Dimension, day: date) -> DataFr
     return all_versions(warehouse, dimension).where(valid_on(on)).withColumns(dimension.derive(on))
 
 
+def key_map(
+    warehouse: Warehouse, dimension: Dimension, *columns: str, day: date | None = None
+) -> DataFrame:
+    """Each business key's surrogate key, now or on a day, with further `columns` of that version.
+
+    Adopted history may offer several. The greatest key is taken, so a lookup never doubles a row.
+    """
+    rows = versions_on(warehouse, dimension, day) if day else current_versions(warehouse, dimension)
+    wanted = (dimension.key, *columns)
+    if _bookmarks(warehouse, dimension).adopted:
+        return latest_per_key(rows, dimension.business_key, wanted, order_by=dimension.key)
+    return rows.select(dimension.business_key, *wanted)
+
+
+def key_history(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    """Each surrogate key's period. In adopted history a version lasts until the next one begins."""
+    business_key, versions = dimension.business_key, all_versions(warehouse, dimension)
+    if not _bookmarks(warehouse, dimension).adopted:
+        return versions.select(business_key, "valid_from", dimension.key, "valid_to")
+    next_start = F.lead("valid_from").over(Window.partitionBy(business_key).orderBy("valid_from"))
+    return versions.groupBy(business_key, "valid_from").agg(
+        F.max(dimension.key).alias(dimension.key), next_start.alias("valid_to")
+    )
+
+
 def loaded_through(warehouse: Warehouse, dimension: Dimension) -> date:
     """The day of the newest extract merged so far, or the earliest possible date."""
-    day = warehouse.table(dimension.layout).notes().get("loaded_through")
-    return date.fromisoformat(day) if day else date.min
+    return date.fromisoformat(_bookmarks(warehouse, dimension).loaded_through)
 
 
 def load_dimensions(
@@ -226,60 +250,35 @@ def merge_extracts(
 
     With `close_missing` the extracts are taken to be complete, and a key that one lacks is closed.
     """
-    table = warehouse.table(dimension.layout)
-    notes, newest = table.notes(), loaded_through(warehouse, dimension)
-    if days and min(days) < newest:
-        raise ValueError(f"{dimension.name} is loaded through {newest}; {min(days)} is too old")
-
-    parents = {p.name: warehouse.table(p.layout).version().number for p in dimension.parents}
-    links_are_stale = bool(table.partitions()) and parents != notes.get("parent_versions", {})
-    if not days and not links_are_stale:
-        log.info("%s has no extract to merge", dimension.name)
-        return
-    newest = max([newest, *days])
-    keys_above = notes.get("keys_through", 0)
-    bookmarks = {
-        "loaded_through": newest.isoformat(),
-        "keys_through": keys_above + len(days) * KEYS_PER_EXTRACT,
-        "parent_versions": parents,
-    }
-    load_day = max([newest, *(loaded_through(warehouse, parent) for parent in dimension.parents)])
-    load_time = dimension.stamp.time(F.lit(load_day))
-
-    def replace_current(*parts: DataFrame) -> None:
-        rows = stack_rows(parts)
-        for parent in dimension.parents:
-            rows = _link_parent(rows, parent, all_versions(warehouse, parent), load_time)
-        table.replace(rows, partitions=[True], notes=bookmarks)
-        log.info("%s is loaded through %s", dimension.name, newest)
-
-    def opened(traced: DataFrame) -> DataFrame:
-        versions = traced.where("valid_from IS NOT NULL")
-        keyed = add_version_keys(versions, dimension.key, dimension.business_key, days, keys_above)
-        return _describe(keyed.withColumn("is_current", F.isnull("valid_to")), dimension, load_time)
-
+    table, old = warehouse.table(dimension.layout), _bookmarks(warehouse, dimension)
+    if days and min(days).isoformat() < old.loaded_through:
+        raise ValueError(f"{min(days)} is too old: {dimension.name} has {old.loaded_through}")
+    merge = _Merge(warehouse, dimension, days, old)
     current = current_versions(warehouse, dimension) if table.partitions() else None
+    links_are_stale = current is not None and merge.new.parent_versions != old.parent_versions
+
     if not days:
-        replace_current(current)
+        log.info("%s has no extract to merge", dimension.name)
+        if links_are_stale:
+            merge.replace_current(current)
         return
-    incoming = extracts.where(F.col("extract_date").isin(*days))
     traced = trace_versions(
-        incoming,
+        extracts.where(F.col("extract_date").isin(*days)),
         dimension.tracking,
         current,
         complete_on=days if close_missing else (),
-        one_current_per_key=not notes.get("adopted"),
+        one_current_per_key=not old.adopted,
     )
     if current is None:
-        replace_current(opened(traced))
+        merge.replace_current(merge.new_versions(traced))
         return
     with staged(traced) as changes:
         if links_are_stale or not changes.isEmpty():
-            continued = apply_to_current(current, changes, dimension.tracking, load_time)
-            replace_current(continued, opened(changes))
+            continued = apply_to_current(current, changes, dimension.tracking, merge.time)
+            merge.replace_current(stack_rows([continued, merge.new_versions(changes)]))
         else:
-            table.publish(Load(), notes={"loaded_through": bookmarks["loaded_through"]})
-            log.info("%s is unchanged through %s", dimension.name, newest)
+            table.publish(Load(), notes={"loaded_through": merge.new.loaded_through})
+            log.info("%s is unchanged through %s", dimension.name, merge.new.loaded_through)
 
 
 def adopt_history(
@@ -296,7 +295,21 @@ def adopt_history(
     rows = _describe(history, dimension, dimension.stamp.time("valid_from")).withColumns(
         {"batch_id": F.lit(batch_id), "close_reason": F.lit(None).cast("string")}
     )
-    table.append(rows, {"adopted": True, "keys_through": max(greatest_key, 0)})
+    table.append(rows, asdict(_Bookmarks(keys_through=max(greatest_key, 0), adopted=True)))
+
+
+@dataclass(frozen=True)
+class _Bookmarks:
+    """What a dimension remembers between loads, in its table's notes."""
+
+    loaded_through: str = date.min.isoformat()
+    keys_through: int = 0
+    parent_versions: Mapping[str, int] = field(default_factory=dict)
+    adopted: bool = False
+
+
+def _bookmarks(warehouse: Warehouse, dimension: Dimension) -> _Bookmarks:
+    return _Bookmarks(**warehouse.table(dimension.layout).notes())
 
 
 def _describe(versions: DataFrame, dimension: Dimension, load_time: Column) -> DataFrame:
@@ -311,18 +324,58 @@ def _describe(versions: DataFrame, dimension: Dimension, load_time: Column) -> D
     )
 
 
-def _link_parent(
-    rows: DataFrame, parent: Dimension, parent_history: DataFrame, load_time: Column
-) -> DataFrame:
-    """Point closed rows at the parent version of their last day, and current rows at the newest."""
-    versions = parent_history.select(
-        parent.business_key, F.col(parent.key).alias("_link"), "valid_from", "valid_to"
-    )
-    last_day = F.expr("coalesce(date_sub(valid_to, 1), DATE '9999-12-31')")
-    unchanged = F.col(parent.key).eqNullSafe(F.col("_link"))
-    relinked = {
-        "updated_at": F.when(unchanged, F.col("updated_at")).otherwise(load_time),
-        parent.key: F.col("_link"),
-    }
-    linked = lookup_version(rows, versions, parent.business_key, last_day)
-    return linked.withColumns(relinked).drop("_link")
+@dataclass(frozen=True)
+class _Merge:
+    """One load of a dimension: it keys, stamps, links and stores the rows that it is given."""
+
+    warehouse: Warehouse
+    dimension: Dimension
+    days: Sequence[date]
+    old: _Bookmarks
+
+    @cached_property
+    def new(self) -> _Bookmarks:
+        parents = [self.warehouse.table(parent.layout) for parent in self.dimension.parents]
+        return replace(
+            self.old,
+            loaded_through=max([self.old.loaded_through, *map(date.isoformat, self.days)]),
+            keys_through=self.old.keys_through + len(self.days) * KEYS_PER_EXTRACT,
+            parent_versions={table.layout.name: table.version().number for table in parents},
+        )
+
+    @cached_property
+    def time(self) -> Column:
+        """The night of the newest extract behind this load, the dimension's own or a parent's."""
+        days = [loaded_through(self.warehouse, parent) for parent in self.dimension.parents]
+        newest = max([date.fromisoformat(self.new.loaded_through), *days])
+        return self.dimension.stamp.time(F.lit(newest))
+
+    def new_versions(self, traced: DataFrame) -> DataFrame:
+        versions = add_version_keys(
+            traced.where("valid_from IS NOT NULL").withColumn("is_current", F.isnull("valid_to")),
+            self.dimension.key,
+            self.dimension.business_key,
+            self.days,
+            above=self.old.keys_through,
+        )
+        return _describe(versions, self.dimension, self.time)
+
+    def replace_current(self, rows: DataFrame) -> None:
+        """Store `rows` in place of the current versions; closed ones among them join the past."""
+        for parent in self.dimension.parents:
+            rows = self._link(rows, parent)
+        table = self.warehouse.table(self.dimension.layout)
+        table.replace(rows, partitions=[True], notes=asdict(self.new))
+        log.info("%s is loaded through %s", self.dimension.name, self.new.loaded_through)
+
+    def _link(self, rows: DataFrame, parent: Dimension) -> DataFrame:
+        """Point closed rows at the parent version of their last day, current rows at the newest."""
+        versions = key_history(self.warehouse, parent).withColumnRenamed(parent.key, "_link")
+        last_day = F.expr("coalesce(date_sub(valid_to, 1), DATE '9999-12-31')")
+        unchanged = F.col(parent.key).eqNullSafe(F.col("_link"))
+        relinked = {
+            "updated_at": F.when(unchanged, F.col("updated_at")).otherwise(self.time),
+            parent.key: F.col("_link"),
+        }
+        linked = lookup_version(rows, versions, parent.business_key, last_day)
+        return linked.withColumns(relinked).drop("_link")

@@ -29,8 +29,7 @@ from coverhouse.plans.dimensions import (
     PRODUCT,
     PROGRAM,
     Dimension,
-    current_versions,
-    versions_on,
+    key_map,
 )
 from coverhouse.session import run_together
 from coverhouse.sources import schemas
@@ -52,11 +51,7 @@ class DimensionKeys:
     valid_on: date | None = None
 
     def of(self, dimension: Dimension, *columns: str) -> DataFrame:
-        if self.valid_on:
-            versions = versions_on(self.warehouse, dimension, self.valid_on)
-        else:
-            versions = current_versions(self.warehouse, dimension)
-        return versions.select(dimension.business_key, dimension.key, *columns)
+        return key_map(self.warehouse, dimension, *columns, day=self.valid_on)
 
     def attach(self, rows: DataFrame, *dimensions: Dimension) -> DataFrame:
         for dimension in dimensions:

@@ -44,7 +44,7 @@ def type_lines(lines: DataFrame, text: str, columns: Mapping[str, str]) -> DataF
     A valid line has a field for each column, each empty or in form, and an id in the first.
     """
     fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
-    texts = {f"_{name}": _unquote(F.get("_fields", place)) for place, name in enumerate(columns)}
+    texts = {f"_{name}": F.get("_texts", place) for place, name in enumerate(columns)}
     conditions = [
         f"size(_fields) = {len(columns)}",
         f"array_join(_fields, ',') = {text}",
@@ -53,6 +53,7 @@ def type_lines(lines: DataFrame, text: str, columns: Mapping[str, str]) -> DataF
     ]
     return (
         lines.withColumn("_fields", fields)
+        .withColumn("_texts", F.transform("_fields", _unquote))
         .withColumns(texts)
         .withColumns({name: _typed(F.col(f"_{name}"), kind) for name, kind in columns.items()})
         .withColumn("is_valid", F.expr(" AND ".join(conditions)))

@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 
 from coverhouse.jobs import dimensions as jobs
+from coverhouse.jobs.facts import load_fact_customer_service
 from coverhouse.plans.calendar import CALENDAR, extend_calendar
 from coverhouse.plans.dimensions import (
     CUSTOMER,
@@ -151,6 +152,17 @@ def test_legacy_keys_are_kept_and_a_second_merge_changes_nothing(spark, awkward,
     assert files_under(tmp_path) == before
 
 
+def test_faulty_legacy_history_doubles_no_policy_and_no_fact(spark, awkward, tmp_path):
+    def copies(rows, *key):
+        return set(values(rows.groupBy(*key).count(), "count"))
+
+    folder = str(tmp_path)
+    customers = jobs.merge_into_legacy_dimension(spark, awkward, folder)
+    assert max(copies(customers.where("is_current AND customer_id >= 0"), "customer_id")) > 1
+    assert copies(jobs.load_dim_policy(spark, awkward, folder), "policy_id", "valid_from") == {1}
+    assert copies(load_fact_customer_service(spark, awkward, folder), "service_id") == {1}
+
+
 def test_the_calendar_grows_only_by_missing_years(warehouse):
     for day in (TODAY, TODAY, date(2026, 3, 1)):
         extend_calendar(warehouse, day)

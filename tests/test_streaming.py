@@ -1,6 +1,7 @@
 """Streams must reach the same result however their rows are cut into batches or repeated."""
 
 import random
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -86,6 +87,17 @@ def test_a_resumed_stream_does_not_open_the_files_it_has_read(warehouse, tmp_pat
     assert values(warehouse.table(CLAIM_STATES).read(), "claim_id") == ["A", "B"]
 
 
+def test_batches_keep_the_adaptive_execution_that_splits_hot_keys(warehouse, tmp_path):
+    settings = []
+
+    def note_setting(_, batch):
+        settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    write_rows(tmp_path / "landing" / "one.parquet", "claims", [{"claim_id": "A"}])
+    catch_up(replace(CLAIM_FEED, apply=note_setting), warehouse, str(tmp_path / "landing"))
+    assert settings == ["true"]
+
+
 @pytest.fixture
 def contacts_after(spark, tables):
     """A batch of one customer's contacts, given as hours since New Year."""
