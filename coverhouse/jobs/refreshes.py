@@ -17,7 +17,7 @@ from coverhouse.plans.calendar import CALENDAR
 from coverhouse.plans.dimensions import DIMENSIONS
 from coverhouse.plans.refresh import RunMode, initialize, refresh, star_schema_tables
 from coverhouse.settings import DEFAULT_CUTOFFS, DEFAULT_RUN_DATE
-from coverhouse.sources.catalog import SourceLocation
+from coverhouse.sources.catalog import SourceLocation, Sources
 from coverhouse.storage.table import Warehouse
 
 # The measure whose sum is compared with the source system after a load.
@@ -85,14 +85,14 @@ def refresh_by_run_mode(
     """Freeze the dimensions on one day, load the facts of a later day against them, and count."""
     work = Workspace.open(spark, source, folder)
 
-    def run(mode: RunMode, day: date, through: date | None, skip_init: bool) -> DataFrame:
-        sources = work.sources.delivered(through=through)
+    def run(sources: Sources, day: date, mode: RunMode, skip_init: bool) -> DataFrame:
         refresh(sources, work.warehouse, work.exports, day, run_mode=mode, skip_init=skip_init)
         counts = summarize_each(_narrow(star_schema_tables(work.warehouse), {}), "table_name")
         return counts.select(F.lit(mode.value).alias("run_mode"), "*")
 
-    first = run(RunMode.DIMENSION_ONLY, dimension_date, through=dimension_date, skip_init=False)
-    second = run(RunMode.FACT_ONLY, run_date, through=work.sources.through, skip_init=True)
+    known_then = work.sources.delivered(through=dimension_date)
+    first = run(known_then, dimension_date, RunMode.DIMENSION_ONLY, skip_init=False)
+    second = run(work.sources, run_date, RunMode.FACT_ONLY, skip_init=True)
     return first.unionByName(second)
 
 

@@ -7,11 +7,13 @@ neighbours are only ever aggregated, so a huge component is no harder than many
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverhouse.operators.lookups import lookup
-from coverhouse.storage.scratch import materialize
+from coverhouse.storage.scratch import materialize, staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,14 +22,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots and nodes without links get no row.
     """
     left, right = edges.columns
-    links = materialize(
+    downward = (
         edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
         .where("node != root")
         .distinct()
     )
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    with ExitStack() as passes:
+        links = passes.enter_context(staged(downward))
+        while not _are_stars(links):
+            links = passes.enter_context(staged(_small_star(_large_star(links))))
+        return materialize(links)
 
 
 def _lowest_roots(links: DataFrame) -> DataFrame:

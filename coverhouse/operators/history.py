@@ -54,6 +54,7 @@ def trace_versions(
     from them: a stored version that closes or is refreshed comes back with a null `valid_from`, for
     `apply_to_current`. If `complete_on` lists the extracts' days, a key that one lacks is closed.
 
+    Inherited history, in which a key may be current twice, needs `one_current_per_key` off.
     Copies are dropped before the window, so it sees at most one row per key and extract.
     """
     key = tracking.business_key
@@ -66,12 +67,12 @@ def trace_versions(
         timeline = timeline.unionByName(stored, allowMissingColumns=True)
 
     # Partitioning by slot lets `add_version_keys` number the result without another shuffle.
-    slot = slot_of(key)
-    in_time = Window.partitionBy(slot, key).orderBy("extract_date")
+    timeline = timeline.repartition(slot_of(key)).withColumn("_slot", slot_of(key))
+    in_time = Window.partitionBy("_slot", key).orderBy("extract_date")
     ever = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     state = tracking.state()
     sighting = F.struct("extract_date", "_inconsistent", *tracking.refreshed)
-    compared = timeline.repartition(slot).withColumns(
+    compared = timeline.withColumns(
         {
             "_differs": state != F.lag(state).over(in_time),
             "_before": F.lag(sighting).over(in_time),

@@ -24,6 +24,7 @@ from coverhouse.operators.summaries import with_share
 from coverhouse.settings import DEFAULT_RUN_DATE
 from coverhouse.sources.catalog import SourceLocation, open_sources
 from coverhouse.sources.views import investment_growth, reported_returns
+from coverhouse.storage.scratch import materialize
 
 PERIOD_DAYS = 30
 
@@ -153,7 +154,7 @@ def kpi_funding_mix(spark: SparkSession, source: SourceLocation) -> DataFrame:
             money_sum("amount").alias("total_amount"),
         )
     )
-    return with_share(by_type, "total_amount")
+    return with_share(materialize(by_type), "total_amount")
 
 
 def portfolio_rate_of_return(spark: SparkSession, source: SourceLocation) -> DataFrame:

@@ -32,13 +32,17 @@ class Sources:
     through: date | None = None
 
     def delivered(self, after: date | None = None, through: date | None = None) -> Sources:
-        return replace(self, after=after, through=through)
+        """Narrow the view further; it never widens."""
+        return replace(
+            self,
+            after=max(filter(None, (self.after, after)), default=None),
+            through=min(filter(None, (self.through, through)), default=None),
+        )
 
     def batches(self, cutoffs: Iterable[date]) -> list[Sources]:
         """Divide all deliveries into one batch through each cutoff and one for the rest."""
-        ends = sorted(min(day, self.through or day) for day in cutoffs)
-        periods = zip([self.after, *ends], [*ends, self.through])
-        return [self.delivered(after, through) for after, through in periods]
+        ends = sorted(cutoffs)
+        return [self.delivered(*period) for period in zip([None, *ends], [*ends, None])]
 
     def locate(self, name: str) -> Store | None:
         return next((store for store in self.stores if store.has(self.spark, name)), None)

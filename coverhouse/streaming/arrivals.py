@@ -37,7 +37,8 @@ def follow(
     """
     if not files.exists(warehouse.spark, landing_folder):
         raise FileNotFoundError(f"There is no landing folder {landing_folder}")
-    reader = warehouse.spark.readStream.schema(feed.source.ddl)
+    # By default Spark skips a file dated a week before the newest, as a restored one may be.
+    reader = warehouse.spark.readStream.schema(feed.source.ddl).option("maxFileAge", "36500d")
     arrivals = reader.parquet(landing_folder).select(*feed.columns)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -1,47 +1,22 @@
-"""Daily service figures and contact episodes, kept current as interactions arrive.
-
-Both are sums, so no contact may be added twice. A batch first appends its unseen contacts to a
-ledger, under the next arrival number. The summary then folds in the arrivals after its bookmark
-and saves the new bookmark together with its rows. A failure between the two steps loses nothing.
-"""
+"""Daily service figures and contact episodes, kept current as interactions arrive."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import replace
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverhouse.functions.dates import exact_hours, month_key
 from coverhouse.functions.insurance import is_complaint
 from coverhouse.functions.numbers import ratio
-from coverhouse.operators.merges import not_yet_stored, partitions_of, upsert
+from coverhouse.operators.merges import partitions_of, upsert
 from coverhouse.operators.summaries import stack_rows
 from coverhouse.sources.schemas import SERVICE_INTERACTIONS
 from coverhouse.storage.scratch import staged
 from coverhouse.storage.table import Layout, Notes, Table, Warehouse
-from coverhouse.streaming.arrivals import Feed
+from coverhouse.streaming.ledger import RunningSummary
 
 EPISODE_GAP_HOURS = 72
 
-_CONTACT = (
-    "service_id",
-    "customer_id",
-    "interaction_date",
-    "interaction_type",
-    "channel",
-    "status",
-    "satisfaction_rating",
-)
-_LEDGER = Layout(
-    "ledger",
-    {**SERVICE_INTERACTIONS.types_of(*_CONTACT), "arrival": "bigint", "event_month": "int"},
-    partition_by="event_month",
-    rebalance=True,
-)
-
 _DAILY_SUMS = ("interactions", "complaints", "closed", "ratings", "rating_points")
 SERVICE_DAILY = Layout(
     "service_daily",
@@ -71,45 +46,6 @@ EPISODES = Layout(
 )
 
 
-def ledger_of(warehouse: Warehouse, summary: Layout) -> Table:
-    """Each summary has its own ledger, so that their streams can run at the same time."""
-    return warehouse.table(replace(_LEDGER, name=f"{summary.name}_{_LEDGER.name}"))
-
-
-def record_contacts(ledger: Table, batch: DataFrame) -> None:
-    """Append the dated contacts that the ledger lacks. A copy can only be in the same month."""
-    arrival = ledger.notes().get("arrival", 0) + 1
-    contacts = (
-        batch.select(*_CONTACT)
-        .where("interaction_date IS NOT NULL")
-        .withColumn("event_month", month_key("interaction_date"))
-    )
-    new = contacts.distinct()
-    if ledger.partitions():
-        new = not_yet_stored(new, ledger.read(partitions_of(contacts, ledger)), "service_id")
-    load = ledger.write(new.withColumn("arrival", F.lit(arrival)))
-    if load.partitions:
-        touched = ledger.notes().get("last_arrival_by_month", {})
-        touched |= dict.fromkeys(load.partitions, arrival)
-        ledger.publish(load, notes={"arrival": arrival, "last_arrival_by_month": touched})
-
-
-def _fold_batch(
-    layout: Layout,
-    fold: Callable[[Table, DataFrame, Notes], None],
-    warehouse: Warehouse,
-    batch: DataFrame,
-) -> None:
-    ledger, summary = ledger_of(warehouse, layout), warehouse.table(layout)
-    record_contacts(ledger, batch)
-    folded, arrived = summary.notes().get("arrival", 0), ledger.notes()
-    months = [m for m, last in arrived.get("last_arrival_by_month", {}).items() if last > folded]
-    if months:
-        contacts = ledger.read(months).where(F.col("arrival") > folded)
-        fold(summary, contacts, {"arrival": arrived["arrival"]})
-    ledger.compact()
-
-
 def _add_to_days(table: Table, contacts: DataFrame, bookmark: Notes) -> None:
     additions = contacts.select(
         F.to_date("interaction_date").alias("interaction_day"),
@@ -199,15 +135,18 @@ def episodes(warehouse: Warehouse) -> DataFrame:
     return stored.withColumn("channels", channels).drop("channel_names", "last_month")
 
 
-DAILY_FEED = Feed(
-    "service_daily",
+DAILY_FEED = RunningSummary(
+    SERVICE_DAILY,
     SERVICE_INTERACTIONS,
-    _CONTACT,
-    partial(_fold_batch, SERVICE_DAILY, _add_to_days),
-)
-EPISODE_FEED = Feed(
-    "service_episodes",
+    event_time="interaction_date",
+    measures=("channel", "interaction_type", "status", "satisfaction_rating"),
+    fold=_add_to_days,
+).feed
+
+EPISODE_FEED = RunningSummary(
+    EPISODES,
     SERVICE_INTERACTIONS,
-    _CONTACT,
-    partial(_fold_batch, EPISODES, _add_to_episodes),
-)
+    event_time="interaction_date",
+    measures=("customer_id", "channel", "interaction_type"),
+    fold=_add_to_episodes,
+).feed

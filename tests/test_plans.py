@@ -5,6 +5,11 @@ import re
 import pytest
 
 from coverhouse.cli import named_jobs
+from coverhouse.operators.history import trace_versions
+from coverhouse.operators.keys import add_version_keys
+from coverhouse.plans.dimensions import POLICY
+from coverhouse.sources.catalog import open_sources
+from tests.made_up import EXTRACT_DAYS
 
 REPORTS = {name: job for name, job in named_jobs().items() if ".reports." in job.__module__}
 
@@ -30,3 +35,10 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "EqualTo(interaction_type,Keluhan)" in plan
     assert "description" not in plan
     assert "EqualTo(resulted_in_sale,true)" in plan_of("kpi_revenue_per_salesperson")
+
+
+def test_history_is_traced_and_keyed_in_two_shuffles_and_two_sorts(spark, awkward, capsys):
+    versions = trace_versions(open_sources(spark, awkward).read("policies"), POLICY.tracking)
+    add_version_keys(versions, POLICY.key, POLICY.business_key, EXTRACT_DAYS, above=0).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange "), plan.count("Sort ")) == (2, 2)

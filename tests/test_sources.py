@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from coverhouse.jobs import transfers
+from coverhouse.operators.summaries import stack_rows
 from coverhouse.quality.completeness import check_sources_present, source_routes
 from coverhouse.sources.catalog import MissingSourceError, Sources, open_sources
 from coverhouse.sources.database import Database
@@ -14,7 +15,7 @@ from coverhouse.sources.operational import OperationalSnapshot
 from coverhouse.sources.schemas import SALES_ACTIVITIES, SERVICE_INTERACTIONS
 from coverhouse.sources.stores import CatalogSchema, CsvFolder
 from tests.compare import assert_same, records, values
-from tests.made_up import APRIL, TODAY
+from tests.made_up import APRIL, JANUARY, TODAY
 
 
 @pytest.mark.parametrize("table", ["service_interactions", "claims", "investments"])
@@ -65,7 +66,7 @@ def test_rows_that_a_repeated_task_committed_twice_are_written_anew(spark, awkwa
         write(database, rows.union(rows.limit(3)), name, mode)
 
     monkeypatch.setattr(Database, "_write", write_some_twice)
-    extracted = transfers.database_publish_and_extract(spark, awkward, nights=1)
+    extracted = transfers.database_publish_and_extract(spark, awkward, writes=1)
     assert_same(extracted, open_sources(spark, awkward).read("investments"))
 
 
@@ -87,6 +88,12 @@ def test_each_source_comes_from_the_first_store_that_has_it(spark, awkward, tmp_
         sources.read("claims")
 
 
+def test_batches_divide_a_view_without_widening_it(spark, awkward):
+    view = open_sources(spark, awkward).delivered(through=APRIL)
+    batches = [batch.read("claims") for batch in view.batches([TODAY, JANUARY])]
+    assert_same(stack_rows(batches), view.read("claims"))
+
+
 def test_catalog_tables_are_read_in_the_declared_schema(spark, awkward):
     products = open_sources(spark, awkward).read("products")
     products.select(*reversed(products.columns)).write.saveAsTable("default.products")

@@ -1,5 +1,6 @@
 """Streams must reach the same result however their rows are cut into batches or repeated."""
 
+import os
 import random
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -12,6 +13,7 @@ from coverhouse.jobs.dimensions import VALIDITY
 from coverhouse.plans.dimensions import CUSTOMER, all_versions, load_dimensions
 from coverhouse.plans.facts import SALES_ACTIVITY, load_fact
 from coverhouse.sources.catalog import open_sources
+from coverhouse.storage.table import Table
 from coverhouse.streaming import service
 from coverhouse.streaming.arrivals import catch_up, follow
 from coverhouse.streaming.claims import CLAIM_FEED, CLAIM_STATES
@@ -87,6 +89,16 @@ def test_a_resumed_stream_does_not_open_the_files_it_has_read(warehouse, tmp_pat
     assert values(warehouse.table(CLAIM_STATES).read(), "claim_id") == ["A", "B"]
 
 
+def test_a_file_with_an_old_timestamp_is_still_read(warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    write_rows(landing / "fresh.parquet", "claims", [{"claim_id": "A"}])
+    catch_up(CLAIM_FEED, warehouse, str(landing))
+    write_rows(landing / "restored.parquet", "claims", [{"claim_id": "B"}])
+    os.utime(landing / "restored.parquet", (10**9, 10**9))
+    catch_up(CLAIM_FEED, warehouse, str(landing))
+    assert values(warehouse.table(CLAIM_STATES).read(), "claim_id") == ["A", "B"]
+
+
 def test_batches_keep_the_adaptive_execution_that_splits_hot_keys(warehouse, tmp_path):
     settings = []
 
@@ -117,9 +129,15 @@ def test_a_late_contact_unites_episodes_exactly_72_hours_away(warehouse, contact
     assert values(service.episodes(warehouse), "contacts") == [1, 3]
 
 
-def test_contacts_recorded_just_before_a_failure_still_reach_the_summary(warehouse, contacts_after):
-    ledger = service.ledger_of(warehouse, service.SERVICE_DAILY)
-    service.record_contacts(ledger, contacts_after(1, 2))
+def test_contacts_recorded_just_before_a_failure_still_reach_the_summary(
+    warehouse, contacts_after, monkeypatch
+):
+    def die(*arguments):
+        raise ConnectionError("the cluster is gone")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "replace", die)
+        service.DAILY_FEED.apply(warehouse, contacts_after(1, 2))
     service.DAILY_FEED.apply(warehouse, contacts_after(1, 2))
     assert values(service.daily_figures(warehouse), "interactions") == [2]
 
