@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from coverhouse.operators.records import extract_dates
 from coverhouse.plans import incremental
 from coverhouse.plans.dimensions import load_dimensions
 from coverhouse.plans.facts import CLAIM, SALES_ACTIVITY, accepted_rows
-from coverhouse.session import literal_rows
+from coverhouse.session import literal_rows, run_together
 from coverhouse.settings import DEFAULT_CUTOFFS, DEFAULT_RUN_DATE
 from coverhouse.sources.catalog import SourceLocation
 
@@ -96,8 +97,9 @@ def snapshot_sales_activity(
     """Snapshot the sales activities on `days`, take the `restated` ones again, and total them."""
     work = Workspace.open(spark, source, folder)
     load_dimensions(work.warehouse, work.sources, SALES_ACTIVITY.dimensions, max(days))
-    for day in (*days, *restated):
-        incremental.take_sales_snapshot(work.warehouse, work.sources, day)
+    take = partial(incremental.take_sales_snapshot, work.warehouse, work.sources)
+    for chosen in (days, restated):
+        run_together(spark, [partial(take, day) for day in chosen])
     snapshots = work.warehouse.table(incremental.SALES_SNAPSHOTS).read()
     return snapshots.groupBy("snapshot_date", "event_month").agg(
         F.count("*").alias("activities"),

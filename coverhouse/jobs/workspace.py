@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +21,7 @@ class Workspace:
     def open(cls, spark: SparkSession, source: SourceLocation, folder: str | None) -> Workspace:
         return cls(open_sources(spark, source), folder or scratch_folder(spark, "job"))
 
-    @property
+    @cached_property
     def warehouse(self) -> Warehouse:
         return Warehouse(self.sources.spark, f"{self.folder}/warehouse")
 

@@ -6,10 +6,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverhouse.functions.text import blank_to_null
 from coverhouse.operators.keys import slot_of
 from coverhouse.operators.lookups import lookup
 
@@ -31,13 +30,14 @@ class Tracking:
     def columns(self) -> tuple[str, ...]:
         return self.business_key, *self.tracked, *self.refreshed
 
-    def state(self) -> Column:
-        """The tracked values in one struct. Values are compared, not hashes, so none collide."""
+    @property
+    def state(self) -> str:
+        """SQL for the tracked values in one struct. Values are compared, since hashes collide."""
         fields = [
-            blank_to_null(name).alias(name) if name in self.blank_equals_null else name
+            f"nullif({name}, '') AS {name}" if name in self.blank_equals_null else name
             for name in self.tracked
         ]
-        return F.struct(*fields)
+        return f"struct({', '.join(fields)})"
 
 
 def trace_versions(
@@ -68,27 +68,24 @@ def trace_versions(
 
     # Partitioning by slot lets `add_version_keys` number the result without another shuffle.
     timeline = timeline.repartition(slot_of(key)).withColumn("_slot", slot_of(key))
-    in_time = Window.partitionBy("_slot", key).orderBy("extract_date")
-    ever = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    state = tracking.state()
-    sighting = F.struct("extract_date", "_inconsistent", *tracking.refreshed)
-    compared = timeline.withColumns(
-        {
-            "_differs": state != F.lag(state).over(in_time),
-            "_before": F.lag(sighting).over(in_time),
-            "_latest": F.last(sighting).over(ever),
-        }
+    in_time = f"PARTITION BY _slot, {key} ORDER BY extract_date"
+    ever = f"{in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    sighting = f"struct({', '.join(['extract_date', '_inconsistent', *tracking.refreshed])})"
+    compared = timeline.selectExpr(
+        "*",
+        f"{tracking.state} != lag({tracking.state}) OVER ({in_time}) AS _differs",
+        f"lag({sighting}) OVER ({in_time}) AS _before",
+        f"last({sighting}) OVER ({ever}) AS _latest",
     )
     opens = F.expr("_before IS NULL OR _differs OR _before._inconsistent")
     if complete_on:
         opens |= _next_extract(complete_on, "_before.extract_date") < F.col("extract_date")
 
     # A version was last seen in the row before the next opening, or else in the key's latest row.
-    openings = compared.where(opens).withColumns(
-        {
-            "_next": F.lead("extract_date").over(in_time),
-            "_last_seen": F.coalesce(F.lead("_before").over(in_time), "_latest"),
-        }
+    openings = compared.where(opens).selectExpr(
+        "*",
+        f"lead(extract_date) OVER ({in_time}) AS _next",
+        f"coalesce(lead(_before) OVER ({in_time}), _latest) AS _last_seen",
     )
     conflict = F.format_string(f"One extract holds different rows for {key} %s", key)
     valid_to = F.when(F.expr("_next = extract_date"), F.raise_error(conflict)).otherwise(
@@ -114,7 +111,7 @@ def trace_versions(
 
 def _one_row_per_key(current: DataFrame, tracking: Tracking) -> DataFrame:
     """Where a key's current rows disagree, any incoming row differs from one of them."""
-    state = tracking.state()
+    state = F.expr(tracking.state)
     return (
         current.where(F.isnotnull(tracking.business_key))
         .groupBy(tracking.business_key)
@@ -164,8 +161,8 @@ def apply_to_current(
 def compare_extracts(old: DataFrame, new: DataFrame, tracking: Tracking) -> DataFrame:
     """Label each key of two extracts new, missing, changed or unchanged, and name what changed."""
     key = tracking.business_key
-    before = old.select(key, tracking.state().alias("old"))
-    after = new.select(key, tracking.state().alias("new"))
+    before = old.selectExpr(key, f"{tracking.state} AS old")
+    after = new.selectExpr(key, f"{tracking.state} AS new")
     paired = (
         before.unionByName(after, allowMissingColumns=True)
         .groupBy(key)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEYS_PER_EXTRACT = 10**12
@@ -25,14 +25,16 @@ def add_version_keys(
     numbers its own, and the slots' numbers interleave. Keys have gaps, but they depend only on the
     data, so a retried task hands out the same ones. For gapless keys see `ordered.number_rows`.
     """
-    slot = slot_of(business_key)
-    turn = F.row_number().over(Window.partitionBy(slot, "valid_from").orderBy(business_key))
-    places = {
-        "_place": (turn.cast("bigint") - 1) * _SLOTS + slot + 1,
-        "_block": F.array_position(F.lit(sorted(days)), F.col("valid_from")) - 1,
-    }
-    value = F.expr(
-        f"IF(_place <= {KEYS_PER_EXTRACT}, {above} + _block * {KEYS_PER_EXTRACT} + _place,"
+    turn = f"row_number() OVER (PARTITION BY _slot, valid_from ORDER BY {business_key})"
+    dates = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    block = f"array_position(array({dates}), valid_from) - 1"
+    value = (
+        f"IF(_place <= {KEYS_PER_EXTRACT}, {above} + ({block}) * {KEYS_PER_EXTRACT} + _place,"
         " raise_error('One extract opens more versions than it has keys'))"
     )
-    return versions.withColumns(places).withColumn(key, value).drop(*places)
+    return (
+        versions.withColumn("_slot", slot_of(business_key))
+        .withColumn("_place", F.expr(f"(bigint({turn}) - 1) * {_SLOTS} + _slot + 1"))
+        .withColumn(key, F.expr(value))
+        .drop("_slot", "_place")
+    )

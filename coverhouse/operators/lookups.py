@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverhouse.functions import ColumnOrName, as_column
-
 
 def _shuffled_afresh(key: str) -> Column:
     """The key's value, as an expression by which no input is partitioned yet.
@@ -31,20 +29,21 @@ def lookup(
     return rows.join(table.withColumns({key: _shuffled_afresh(key) for key in keys}), keys, how)
 
 
-def valid_on(day: Column, start: str = "valid_from", end: str = "valid_to") -> Column:
-    """Whether a version covers a day. The end is exclusive, and a null bound is open."""
-    return (F.coalesce(start, day) <= day) & (F.col(end).isNull() | (day < F.col(end)))
+def valid_on(day: str, start: str = "valid_from", end: str = "valid_to") -> Column:
+    """Whether a version covers a day, given as SQL. The end is exclusive; a null bound is open."""
+    return F.expr(f"coalesce({start}, {day}) <= {day} AND ({end} IS NULL OR {day} < {end})")
 
 
-def lookup_version(rows: DataFrame, versions: DataFrame, key: str, day: ColumnOrName) -> DataFrame:
+def lookup_version(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
     """Add the columns of the version of `key` that was valid on each row's day, or nulls.
 
-    The versions of a key must not overlap. Their `valid_from` and `valid_to` are not added.
+    `day` is a column or SQL expression. The versions of a key must not overlap; their `valid_from`
+    and `valid_to` are not added.
     """
     candidates = (
         versions.withColumn("_key", _shuffled_afresh(key))
         .drop(key)
         .withColumnsRenamed({"valid_from": "_from", "valid_to": "_to"})
     )
-    matches = (F.col(key) == F.col("_key")) & valid_on(as_column(day), "_from", "_to")
+    matches = (F.col(key) == F.col("_key")) & valid_on(day, "_from", "_to")
     return rows.join(candidates, matches, "left").drop("_key", "_from", "_to")

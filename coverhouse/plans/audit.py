@@ -38,18 +38,18 @@ def _lookup_counts(warehouse: Warehouse, fact: Fact, run_date: date) -> DataFram
     """One row for each required reference. A record can miss several, and is rejected once."""
     own_keys = {each.key for each in fact.dimensions if each.business_key == fact.grain}
     misses = [
-        F.struct(F.lit(name).alias("lookup"), F.count_if(F.isnull(key)).alias("misses"))
+        f"struct('{name}' AS lookup, count_if({key} IS NULL) AS misses)"
         for name, key in fact.required.items()
         if key not in own_keys
     ]
     stored = warehouse.table(fact.layout).read()
     return (
         stored.where(F.col("batch_id") == fact.stamp.batch_id(F.lit(run_date)))
-        .agg(
-            F.lit(fact.name.removeprefix("fact_")).alias("fact_name"),
-            F.count("*").alias("rows_in"),
-            F.count("reject_reason").alias("rows_rejected"),
-            F.array(*misses).alias("lookups"),
+        .selectExpr(
+            f"'{fact.name.removeprefix('fact_')}' AS fact_name",
+            "count(*) AS rows_in",
+            "count(reject_reason) AS rows_rejected",
+            f"array({', '.join(misses)}) AS lookups",
         )
         .selectExpr("*", "inline(lookups)", "rows_in - rows_rejected AS rows_kept")
         .drop("lookups")

@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from coverhouse.functions import ColumnOrName, as_column
-from coverhouse.functions.dates import day_key
 
 # The hours at which the nightly schedule starts each layer.
 DIMENSION_HOUR = 1
@@ -22,9 +21,7 @@ class Stamp:
 
     def batch_id(self, day: ColumnOrName) -> Column:
         """For example CUST_LOAD_20250709_010000."""
-        return F.concat(
-            F.lit(f"{self.prefix}_"), day_key(day).cast("string"), F.lit(f"_{self.hour:02d}0000")
-        )
+        return F.date_format(day, f"'{self.prefix}_'yyyyMMdd'_{self.hour:02d}0000'")
 
     def time(self, day: ColumnOrName) -> Column:
         return F.timestamp_add("HOUR", F.lit(self.hour), as_column(day).cast("timestamp_ntz"))

@@ -172,8 +172,13 @@ def current_versions(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
 
 def versions_on(warehouse: Warehouse, dimension: Dimension, day: date) -> DataFrame:
     """The dimension as it stood on a day, with ages and statuses worked out for that day."""
-    on = F.lit(day)
-    return all_versions(warehouse, dimension).where(valid_on(on)).withColumns(dimension.derive(on))
+    return _valid_versions(warehouse, dimension, day).withColumns(dimension.derive(F.lit(day)))
+
+
+def _valid_versions(warehouse: Warehouse, dimension: Dimension, day: date | None) -> DataFrame:
+    if day is None:
+        return current_versions(warehouse, dimension)
+    return all_versions(warehouse, dimension).where(valid_on(f"DATE '{day}'"))
 
 
 def key_map(
@@ -183,8 +188,7 @@ def key_map(
 
     Adopted history may offer several. The greatest key is taken, so a lookup never doubles a row.
     """
-    rows = versions_on(warehouse, dimension, day) if day else current_versions(warehouse, dimension)
-    wanted = (dimension.key, *columns)
+    rows, wanted = _valid_versions(warehouse, dimension, day), (dimension.key, *columns)
     if _bookmarks(warehouse, dimension).adopted:
         return latest_per_key(rows, dimension.business_key, wanted, order_by=dimension.key)
     return rows.select(dimension.business_key, *wanted)
@@ -371,7 +375,7 @@ class _Merge:
     def _link(self, rows: DataFrame, parent: Dimension) -> DataFrame:
         """Point closed rows at the parent version of their last day, current rows at the newest."""
         versions = key_history(self.warehouse, parent).withColumnRenamed(parent.key, "_link")
-        last_day = F.expr("coalesce(date_sub(valid_to, 1), DATE '9999-12-31')")
+        last_day = "coalesce(date_sub(valid_to, 1), DATE '9999-12-31')"
         unchanged = F.col(parent.key).eqNullSafe(F.col("_link"))
         relinked = {
             "updated_at": F.when(unchanged, F.col("updated_at")).otherwise(self.time),

@@ -408,11 +408,11 @@ def fact_rows(fact: Fact, sources: Sources, keys: DimensionKeys, run_date: date)
     A row's own key is a 128-bit digest of its business id. That needs no shuffle and no counter,
     and a row keeps its key through reloads, upserts and streams.
     """
-    misses = [F.when(F.isnull(key), name) for name, key in fact.required.items()]
+    misses = " ".join(f"WHEN {key} IS NULL THEN '{name}'" for name, key in fact.required.items())
     day = F.lit(run_date)
     return (
         fact.build(sources, keys, run_date)
-        .withColumn("reject_reason", F.coalesce(*misses))
+        .withColumn("reject_reason", F.expr(f"CASE {misses} END"))
         .withColumns(
             {
                 fact.key: F.unhex(F.md5(fact.grain)),
@@ -456,11 +456,10 @@ def load_facts(
 def accepted_rows(warehouse: Warehouse, fact: Fact, since: date | None = None) -> DataFrame:
     """The stored fact. With `since`, earlier months are not even listed."""
     table = warehouse.table(fact.layout)
-    months = [month for month in map(int, table.partitions()) if month != REJECTED]
     if since is None:
-        return table.read(months)
+        return table.read().where(f"event_month != {REJECTED}")
     first_key = int(f"{since:%Y%m%d}")
-    recent = table.read(month for month in months if month >= first_key // 100)
+    recent = table.read(month for month in table.partitions() if int(month) >= first_key // 100)
     return recent.where(F.col(fact.time_key) >= first_key)
 
 

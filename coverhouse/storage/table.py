@@ -7,7 +7,7 @@ JSON file name the partition folders that now make up the table:
     fact_claim/_versions/0000000002.json
 
 Files are never changed or deleted, so a failed load is invisible and a load can read the table
-that it replaces. A table has one writer at a time.
+that it replaces. One process writes to a table at a time.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
-from functools import cached_property
+from functools import cached_property, lru_cache
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -73,6 +74,10 @@ class Table:
         self.spark = spark
         self.layout = layout
         self.folder = f"{root}/{layout.name}"
+        self._known = Version()
+        self._publishing = Lock()
+        # Published folders never change, so a listing of their files can be used again.
+        self._scan = lru_cache(maxsize=4)(self._open)
 
     @cached_property
     def schema(self) -> StructType:
@@ -83,15 +88,17 @@ class Table:
 
         A stream publishes too many versions to list. They are consecutive, so a few probes do.
         """
-        number, step = 0, 1
+        version = self._known
+        number, step = version.number, 1
         while step:
             if files.exists(self.spark, self._version_file(number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        if not number:
-            return Version()
-        return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
+        if number > version.number:
+            text = files.read_text(self.spark, self._version_file(number))
+            version = self._known = Version(**json.loads(text))
+        return version
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -105,12 +112,7 @@ class Table:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows as they are now, of all or some partitions. Later loads do not affect them."""
-        folders = self._folders(self.version(), partitions)
-        ddl = as_ddl(self.layout.columns)
-        if not folders:
-            return literal_rows(self.spark, [], ddl)
-        reader = self.spark.read.schema(f"{ddl}, load string").option("basePath", self.folder)
-        return reader.parquet(*folders).to(self.schema)
+        return self._scan(*self._folders(self.version(), partitions))
 
     def create(self) -> bool:
         """Create the table without rows unless it exists, and say whether it was created."""
@@ -147,15 +149,17 @@ class Table:
         self, load: Load, replacing: Iterable[object] = (), notes: Notes | None = None
     ) -> None:
         """Make a load visible in place of the partitions in `replacing`."""
-        old, emptied = self.version(), _labels(replacing)
-        loads = {p: names for p, names in old.loads_by_partition.items() if p not in emptied}
-        for partition in load.partitions:
-            loads[partition] = [*loads.get(partition, []), load.name]
-        new = Version(old.number + 1, loads, {**old.notes, **(notes or {})})
-        if old.number and (loads, new.notes) == (old.loads_by_partition, old.notes):
-            return
-        text = json.dumps(asdict(new), indent=1, sort_keys=True)
-        files.create_text(self.spark, self._version_file(new.number), text)
+        emptied = _labels(replacing)
+        with self._publishing:
+            old = self.version()
+            loads = {p: names for p, names in old.loads_by_partition.items() if p not in emptied}
+            for partition in load.partitions:
+                loads[partition] = [*loads.get(partition, []), load.name]
+            new = Version(old.number + 1, loads, {**old.notes, **(notes or {})})
+            if not old.number or (loads, new.notes) != (old.loads_by_partition, old.notes):
+                text = json.dumps(asdict(new), indent=1, sort_keys=True)
+                files.create_text(self.spark, self._version_file(new.number), text)
+                self._known = new
 
     def compact(self, max_loads: int = 32) -> None:
         """Rewrite the partitions that many small appends have scattered over many folders."""
@@ -175,6 +179,13 @@ class Table:
         ]
         return [folder for folder in folders if folder not in in_use]
 
+    def _open(self, *folders: str) -> DataFrame:
+        ddl = as_ddl(self.layout.columns)
+        if not folders:
+            return literal_rows(self.spark, [], ddl)
+        reader = self.spark.read.schema(f"{ddl}, load string").option("basePath", self.folder)
+        return reader.parquet(*folders).to(self.schema)
+
     def _version_file(self, number: int) -> str:
         return f"{self.folder}/_versions/{number:010d}.json"
 
@@ -188,12 +199,13 @@ class Table:
         ]
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """A folder of tables."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._tables: dict[str, Table] = {}
 
     def table(self, layout: Layout) -> Table:
-        return Table(self.spark, self.root, layout)
+        return self._tables.setdefault(layout.name, Table(self.spark, self.root, layout))

@@ -5,7 +5,7 @@ import pytest
 
 from coverhouse.storage import files
 from coverhouse.storage.scratch import materialize, shared_folder, staged
-from coverhouse.storage.table import Layout
+from coverhouse.storage.table import Layout, Load, Warehouse
 from tests.compare import files_under, values
 
 NUMBERS = Layout("numbers", {"id": "bigint", "tens": "int"}, partition_by="tens")
@@ -52,6 +52,16 @@ def test_failed_and_unpublished_loads_change_neither_rows_nor_notes(spark, wareh
     assert table.notes() == {"step": 1}
 
 
+def test_a_reader_sees_what_another_process_has_published_since(spark, warehouse):
+    table, elsewhere = warehouse.table(NUMBERS), Warehouse(spark, warehouse.root).table(NUMBERS)
+    table.append(numbers(spark, 0, 1))
+    assert values(elsewhere.read(), "id") == [0]
+    for step in range(12):
+        table.publish(Load(), notes={"step": step})
+    table.append(numbers(spark, 1, 2))
+    assert (values(elsewhere.read(), "id"), elsewhere.notes()) == ([0, 1], {"step": 11})
+
+
 def test_appending_nothing_makes_no_new_version(spark, warehouse):
     table = warehouse.table(NUMBERS)
     table.append(numbers(spark, 0, 3))
