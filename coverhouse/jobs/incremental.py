@@ -14,7 +14,7 @@ from coverhouse.operators.lookups import lookup
 from coverhouse.operators.records import extract_dates
 from coverhouse.plans import incremental
 from coverhouse.plans.dimensions import load_dimensions
-from coverhouse.plans.facts import CLAIM, SALES_ACTIVITY, accepted_rows
+from coverhouse.plans.facts import CLAIM, SALES_ACTIVITY, accepted_rows, loaded_for
 from coverhouse.session import literal_rows, run_together
 from coverhouse.settings import DEFAULT_CUTOFFS, DEFAULT_RUN_DATE
 from coverhouse.sources.catalog import SourceLocation
@@ -29,13 +29,15 @@ def upsert_fact_claim(
 ) -> DataFrame:
     """Load the claim fact in batches and without a full reload; the result is the same.
 
-    `last_batch` is the number of the batch that last supplied a claim.
+    `last_batch` is the number of the batch that last supplied a claim. A rerun resumes at the last
+    batch that was applied.
     """
     work = Workspace.open(spark, source, folder)
     load_dimensions(work.warehouse, work.sources, CLAIM.dimensions, calendar_around=run_date)
     batch_dates = [*sorted(day for day in set(cutoffs) if day < run_date), run_date]
     for batch, day in zip(work.sources.batches(batch_dates[:-1]), batch_dates):
-        incremental.upsert_fact(work.warehouse, batch, CLAIM, day)
+        if day >= min(run_date, loaded_for(work.warehouse, CLAIM)):
+            incremental.upsert_fact(work.warehouse, batch, CLAIM, day)
     numbers = literal_rows(spark, enumerate(batch_dates, 1), "last_batch int, day date").select(
         CLAIM.stamp.batch_id("day").alias("batch_id"), "last_batch"
     )

@@ -7,13 +7,14 @@ saved progress, exactly as it does when a scheduler starts it for the files of a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coverhouse.jobs.dimensions import VALIDITY
 from coverhouse.jobs.workspace import Workspace
-from coverhouse.plans.dimensions import CUSTOMER, all_versions, load_dimensions
+from coverhouse.plans.dimensions import CUSTOMER, all_versions, load_dimensions, loaded_through
 from coverhouse.plans.facts import SALES_ACTIVITY
 from coverhouse.settings import DEFAULT_CUTOFFS, DEFAULT_RUN_DATE
 from coverhouse.sources.catalog import SourceLocation
@@ -41,6 +42,8 @@ def stream_dim_customer(
 ) -> DataFrame:
     """Every version of every customer, merged extract by extract as the files arrive."""
     work = Workspace.open(spark, source, folder)
+    if (merged := loaded_through(work.warehouse, CUSTOMER)) > date.min:
+        work = replace(work, sources=work.sources.delivered(after=merged))
     _backfill(work, CUSTOMER_FEED, cutoffs)
     versions = all_versions(work.warehouse, CUSTOMER)
     return versions.select(CUSTOMER.key, *CUSTOMER.tracking.columns, *VALIDITY)

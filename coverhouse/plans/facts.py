@@ -426,10 +426,15 @@ def fact_rows(fact: Fact, sources: Sources, keys: DimensionKeys, run_date: date)
     )
 
 
+def loaded_for(warehouse: Warehouse, fact: Fact) -> date:
+    """The run date of the last reload or upsert, or the earliest possible date."""
+    day = warehouse.table(fact.layout).notes().get("loaded_for")
+    return date.fromisoformat(day) if day else date.min
+
+
 def refuse_backdating(warehouse: Warehouse, fact: Fact, run_date: date) -> None:
-    """A reload for an earlier day than the last would silently drop everything since."""
-    last = warehouse.table(fact.layout).notes().get("reloaded_for")
-    if last and run_date < date.fromisoformat(last):
+    """A load for an earlier day than the last would silently undo everything since."""
+    if run_date < (last := loaded_for(warehouse, fact)):
         raise ValueError(f"{fact.name} is loaded for {last}; rebuild {run_date} in a new warehouse")
 
 
@@ -439,7 +444,7 @@ def load_fact(warehouse: Warehouse, sources: Sources, fact: Fact, run_date: date
     table = warehouse.table(fact.layout)
     load = table.write(fact_rows(fact, sources, DimensionKeys(warehouse), run_date))
     if load.partitions - {str(REJECTED)}:
-        table.publish(load, table.partitions(), {"reloaded_for": run_date.isoformat()})
+        table.publish(load, table.partitions(), {"loaded_for": run_date.isoformat()})
         log.info("%s is reloaded for %s", fact.name, run_date)
     else:
         table.publish(load, replacing=[REJECTED])

@@ -13,7 +13,14 @@ from coverhouse.operators.merges import not_yet_stored, partitions_of, upsert
 from coverhouse.operators.ordered import number_rows
 from coverhouse.operators.records import earliest_per_key
 from coverhouse.operators.summaries import stack_rows
-from coverhouse.plans.facts import REJECTED, SALES_ACTIVITY, DimensionKeys, Fact, fact_rows
+from coverhouse.plans.facts import (
+    REJECTED,
+    SALES_ACTIVITY,
+    DimensionKeys,
+    Fact,
+    fact_rows,
+    refuse_backdating,
+)
 from coverhouse.sources.catalog import Sources
 from coverhouse.sources.schemas import CLAIMS
 from coverhouse.storage.scratch import staged
@@ -59,8 +66,12 @@ def upsert_fact(warehouse: Warehouse, batch: Sources, fact: Fact, run_date: date
 
     A record that has become unloadable moves to the rejected rows, and a corrected one moves back.
     """
-    table = warehouse.table(fact.layout)
-    upsert(table, fact_rows(fact, batch, DimensionKeys(warehouse), run_date), [fact.grain])
+    if len(fact.reads) > 1:
+        raise ValueError(f"{fact.name} combines whole source tables, so it must be reloaded")
+    refuse_backdating(warehouse, fact, run_date)
+    rows = fact_rows(fact, batch, DimensionKeys(warehouse), run_date)
+    notes = {"loaded_for": run_date.isoformat()}
+    upsert(warehouse.table(fact.layout), rows, [fact.grain], notes=notes)
 
 
 def append_new_to_fact(warehouse: Warehouse, batch: Sources, fact: Fact, run_date: date) -> None:

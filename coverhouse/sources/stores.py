@@ -65,11 +65,13 @@ class CsvFolder:
 
     CSV cannot tell null from '', so both are read as null. Values may span lines, which keeps Spark
     from splitting a file; backups are therefore written as many files, and read file by file.
-    For files from other tools, `line_ending=None` detects Unix or Windows line endings.
+    For files from other tools, `line_ending=None` detects Unix or Windows line endings, and
+    `multiline=False` lets Spark split a large file that has one line for each record.
     """
 
     folder: str
     line_ending: str | None = "\n"
+    multiline: bool = True
     rows_per_file: int = 1_000_000
     kind: ClassVar[str] = "csv"
 
@@ -84,7 +86,7 @@ class CsvFolder:
 
         A missing column, an unreadable value or a file with another header is an error.
         """
-        reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
+        reader = spark.read.options(**CSV_DIALECT, multiLine=self.multiline, mode="FAILFAST")
         path = newest_generation(spark, self.path(table.name))
         read = partial(reader.csv, path, lineSep=self.line_ending)
         in_file = [f"`{name}` {table.columns.get(name, 'string')}" for name in read().columns]

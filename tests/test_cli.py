@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from coverhouse.cli import main
+from coverhouse.cli import main, named_jobs
 from coverhouse.jobs.transfers import in_process_database
 from coverhouse.plans.facts import CLAIM, accepted_rows
 from coverhouse.streaming.claims import CLAIM_STATES
@@ -55,6 +55,11 @@ def test_a_report_is_listed_and_run_by_name(spark, tables, tmp_path, capsys):
     assert values(spark.read.parquet(f"{tmp_path}/mix"), "status", "share_pct") == [("Paid", 100)]
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in named_jobs() if f"- `{name}`: " not in readme] == []
+
+
 def test_a_missing_source_ends_with_a_plain_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         run(f"run claim_coverage --parquet {tmp_path}")

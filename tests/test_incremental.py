@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from coverhouse.jobs import incremental as jobs
-from coverhouse.plans.facts import CLAIM, accepted_rows, load_fact, rejected_rows
+from coverhouse.plans.facts import CLAIM, INVESTMENT, accepted_rows, load_fact, rejected_rows
 from coverhouse.plans.incremental import SALES_SNAPSHOTS, upsert_fact
 from coverhouse.sources.catalog import open_sources
 from coverhouse.storage.table import Warehouse
@@ -47,6 +47,19 @@ def test_a_claim_moves_to_the_rejected_rows_and_back(one_policy, upsert):
     assert rejected_rows(one_policy, CLAIM).isEmpty()
 
 
+def test_an_upsert_that_would_give_wrong_rows_is_refused(spark, tables, one_policy, upsert):
+    upsert(claim("A", APRIL))
+    batch = open_sources(spark, tables())
+    with pytest.raises(ValueError, match="loaded for 2025-07-09"):
+        upsert_fact(one_policy, batch, CLAIM, APRIL)
+    with pytest.raises(ValueError, match="must be reloaded"):
+        upsert_fact(one_policy, batch, INVESTMENT, TODAY)
+
+
+def test_a_rerun_of_the_claim_backfill_gives_the_same_fact(spark, awkward, tmp_path):
+    assert_same(*(jobs.upsert_fact_claim(spark, awkward, str(tmp_path)) for _ in range(2)))
+
+
 @pytest.mark.parametrize(
     "job", [jobs.insert_new_claims, jobs.assign_surrogate_keys, jobs.retry_parked_claims]
 )

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from coverhouse.jobs.dimensions import VALIDITY
+from coverhouse.jobs.streams import stream_dim_customer
 from coverhouse.plans.dimensions import CUSTOMER, all_versions, load_dimensions
 from coverhouse.plans.facts import SALES_ACTIVITY, load_fact
 from coverhouse.sources.catalog import open_sources
@@ -142,6 +143,11 @@ def test_contacts_recorded_just_before_a_failure_still_reach_the_summary(
     assert values(service.daily_figures(warehouse), "interactions") == [2]
 
 
+def test_a_second_customer_backfill_delivers_no_old_extract(spark, awkward, warehouse, tmp_path):
+    assert_same(*(stream_dim_customer(spark, awkward, str(tmp_path)) for _ in range(2)))
+    assert not warehouse.table(OVERTAKEN_EXTRACTS).exists()
+
+
 def test_an_overtaken_customer_extract_is_kept_aside(spark, warehouse, tables):
     for address, day in (("new", TODAY), ("old", APRIL), ("old", APRIL)):
         folder = tables(policyholders=[{"customer_id": 1, "address": address, "extract_date": day}])
