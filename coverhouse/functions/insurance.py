@@ -43,7 +43,11 @@ MEDIUM_TIER_FROM = 500_000
 HIGH_TIER_FROM = 2_000_000
 
 DAYS_PER_YEAR = 365
+
+# How long a claim decision, a sales follow-up and the resolution of a contact may take.
 CLAIM_DECISION_LIMIT_DAYS = 30
+FOLLOW_UP_LIMIT_DAYS = 30
+RESOLUTION_LIMIT_HOURS = 120
 
 
 def premium_tier(base_premium: ColumnOrName) -> Column:

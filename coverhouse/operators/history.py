@@ -19,12 +19,16 @@ class Tracking:
 
     A difference in a `tracked` column opens a version; null equals only null, except in the
     `blank_equals_null` columns. A `refreshed` column takes its newest value within a version.
+
+    With `ignore_nulls`, as under SQL's `!=`, a change to or from null is no difference. A row must
+    then be compared with its version and not with the row before, so trace one extract at a time.
     """
 
     business_key: str
     tracked: tuple[str, ...]
     refreshed: tuple[str, ...] = ()
     blank_equals_null: tuple[str, ...] = ()
+    ignore_nulls: bool = False
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -39,6 +43,12 @@ class Tracking:
         ]
         return f"struct({', '.join(fields)})"
 
+    def differs_from(self, other: str) -> str:
+        """SQL for whether a row's state differs from another state."""
+        if self.ignore_nulls:
+            return " OR ".join(f"{self.state}.{name} != {other}.{name}" for name in self.tracked)
+        return f"{self.state} != {other}"
+
 
 def trace_versions(
     extracts: DataFrame,
@@ -73,11 +83,12 @@ def trace_versions(
     sighting = f"struct({', '.join(['extract_date', '_inconsistent', *tracking.refreshed])})"
     compared = timeline.selectExpr(
         "*",
-        f"{tracking.state} != lag({tracking.state}) OVER ({in_time}) AS _differs",
+        f"lag({tracking.state}) OVER ({in_time}) AS _state_before",
         f"lag({sighting}) OVER ({in_time}) AS _before",
         f"last({sighting}) OVER ({ever}) AS _latest",
     )
-    opens = F.expr("_before IS NULL OR _differs OR _before._inconsistent")
+    differs = tracking.differs_from("_state_before")
+    opens = F.expr(f"_before IS NULL OR _before._inconsistent OR {differs}")
     if complete_on:
         opens |= _next_extract(complete_on, "_before.extract_date") < F.col("extract_date")
 

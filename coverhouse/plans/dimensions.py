@@ -254,6 +254,10 @@ def merge_extracts(
 
     With `close_missing` the extracts are taken to be complete, and a key that one lacks is closed.
     """
+    if dimension.tracking.ignore_nulls and len(days) > 1:
+        for day in sorted(days):
+            merge_extracts(warehouse, dimension, extracts, [day], close_missing)
+        return
     table, old = warehouse.table(dimension.layout), _bookmarks(warehouse, dimension)
     if days and min(days).isoformat() < old.loaded_through:
         raise ValueError(f"{min(days)} is too old: {dimension.name} has {old.loaded_through}")

@@ -23,9 +23,6 @@ from coverhouse.sources.views import policies_by_product_type
 from coverhouse.storage.generations import save_rows
 from coverhouse.storage.scratch import scratch_folder
 
-FOLLOW_UP_LIMIT_DAYS = 30
-RESOLUTION_LIMIT_HOURS = 120
-
 
 def find_violations(
     records: DataFrame, rules: Mapping[str, Column], key: str, details: Sequence[str]
@@ -110,7 +107,7 @@ def check_sales_rules(
     rules = {
         "sale_not_completed": F.expr("resulted_in_sale AND status != 'Completed'"),
         "future_not_planned": (F.col("activity_date") > run_date) & ~planned,
-        "follow_up_time": ~days_to_follow_up.between(0, FOLLOW_UP_LIMIT_DAYS),
+        "follow_up_time": ~days_to_follow_up.between(0, insurance.FOLLOW_UP_LIMIT_DAYS),
         "ineligible_staff": _ineligible(),
     }
     records = lookup(activities, eligible_staff(sources, "Sales"), "employee_id")
@@ -139,7 +136,7 @@ def check_service_rules(
         "category_without_complaint": has_category & ~insurance.is_complaint(),
         "outcome_without_closure": has_outcome & F.expr("status != 'Closed'"),
         "rating_range": ~F.col("satisfaction_rating").between(1, 5),
-        "resolution_hours": ~hours.between(1, RESOLUTION_LIMIT_HOURS),
+        "resolution_hours": ~hours.between(1, insurance.RESOLUTION_LIMIT_HOURS),
         "ineligible_staff": _ineligible(),
     }
     records = lookup(interactions, eligible_staff(sources, "Customer Service"), "employee_id")

@@ -20,9 +20,9 @@ from coverhouse.functions.numbers import (
 )
 from coverhouse.operators.lookups import lookup
 from coverhouse.operators.ordered import Running, accumulate_before
-from coverhouse.operators.summaries import with_share
-from coverhouse.settings import DEFAULT_RUN_DATE
-from coverhouse.sources.catalog import SourceLocation, open_sources
+from coverhouse.operators.summaries import stack_rows, with_share
+from coverhouse.settings import DEFAULT_REPORTING_START, DEFAULT_RUN_DATE
+from coverhouse.sources.catalog import SourceLocation, Sources, open_sources
 from coverhouse.sources.views import investment_growth, reported_returns
 from coverhouse.storage.scratch import materialize
 
@@ -79,8 +79,11 @@ def nav_series(spark: SparkSession, source: SourceLocation) -> DataFrame:
 
     Nothing is rounded, and the cumulative return runs from the purchase without ever resetting.
     """
-    sources = open_sources(spark, source)
-    purchases = sources.records("investments", "initial_nav", "units_purchased")
+    return _unit_prices(open_sources(spark, source))
+
+
+def _unit_prices(sources: Sources, *details: str) -> DataFrame:
+    purchases = sources.records("investments", "initial_nav", "units_purchased", *details)
     factor = growth_factor("return_percentage")
     returns = accumulate_before(
         lookup(reported_returns(sources), purchases, "investment_id", "inner"),
@@ -100,6 +103,42 @@ def nav_series(spark: SparkSession, source: SourceLocation) -> DataFrame:
         (F.col("initial_nav") * growth_after).alias("current_nav"),
         (previous_nav * F.expr("return_percentage * units_purchased") / 100).alias("return_amount"),
         ((growth_after - 1) * 100).alias("cumulative_return"),
+        *details,
+    )
+
+
+def fund_value_monthly(
+    spark: SparkSession,
+    source: SourceLocation,
+    run_date: date = DEFAULT_RUN_DATE,
+    since: date = DEFAULT_REPORTING_START,
+) -> DataFrame:
+    """What each fund's units are worth month by month, and how much is new money or gain.
+
+    The last month ends on the run date. Investments are not expanded to the months in which they
+    are held; only each fund's monthly sums are carried forward.
+    """
+    sources = open_sources(spark, source)
+    purchases = sources.read("investments").selectExpr(
+        "investment_type", "investment_date AS day", "double(units_purchased * initial_nav) AS cost"
+    )
+    gains = _unit_prices(sources, "investment_type").selectExpr(
+        "investment_type", "return_date AS day", "return_amount AS gain"
+    )
+    first_shown = F.greatest("month", F.trunc(F.lit(min(since, run_date)), "month"))
+    later_months = F.sequence(first_shown, F.lit(run_date), F.expr("INTERVAL 1 MONTH"))
+    return (
+        stack_rows([purchases, gains])
+        .where(F.col("day") <= run_date)
+        .groupBy("investment_type", F.trunc("day", "month").alias("month"))
+        .agg(F.expr("coalesce(sum(cost), 0) AS cost"), F.expr("coalesce(sum(gain), 0) AS gain"))
+        .withColumn("month_start", F.explode(later_months))
+        .groupBy("investment_type", "month_start")
+        .agg(
+            F.expr("sum(IF(month = month_start, cost, 0))").alias("purchased"),
+            F.expr("sum(IF(month = month_start, gain, 0))").alias("gained"),
+            F.expr("sum(cost + gain)").alias("closing_value"),
+        )
     )
 
 

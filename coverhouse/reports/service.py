@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverhouse.functions.dates import exact_hours
-from coverhouse.functions.insurance import is_complaint
+from coverhouse.functions.insurance import RESOLUTION_LIMIT_HOURS, is_complaint
 from coverhouse.functions.numbers import percent
 from coverhouse.functions.text import blank_to_null
 from coverhouse.operators.summaries import with_share
+from coverhouse.settings import DEFAULT_RUN_DATE
 from coverhouse.sources.catalog import SourceLocation, open_sources
 
 
@@ -41,3 +44,34 @@ def kpi_channel_performance(spark: SparkSession, source: SourceLocation) -> Data
         F.avg(exact_hours("interaction_date", "resolution_time")).alias("avg_resolution_hours"),
         F.avg("satisfaction_rating").alias("avg_satisfaction"),
     )
+
+
+def kpi_service_level(
+    spark: SparkSession,
+    source: SourceLocation,
+    run_date: date = DEFAULT_RUN_DATE,
+    limit_hours: float = RESOLUTION_LIMIT_HOURS,
+) -> DataFrame:
+    """The share of each month's contacts that were resolved within the limit, by type.
+
+    A mean resolution time hides the contacts that are never resolved. Here one counts as missed
+    once it is past the limit at the start of the run date, and is left out of the share until then.
+    """
+    interactions = open_sources(spark, source).records(
+        "service_interactions", "interaction_type", "interaction_date", "resolution_time"
+    )
+    resolved = F.isnotnull("resolution_time")
+    until = F.coalesce("resolution_time", F.lit(run_date).cast("timestamp_ntz"))
+    past_limit = exact_hours("interaction_date", until) > limit_hours
+    return (
+        interactions.where("interaction_date IS NOT NULL")
+        .withColumn("month_start", F.trunc(F.to_date("interaction_date"), "month"))
+        .groupBy("month_start", "interaction_type")
+        .agg(
+            F.count("*").alias("interactions"),
+            F.count_if(resolved & ~past_limit).alias("in_time"),
+            F.count_if(resolved & past_limit).alias("late"),
+            F.count_if(~resolved & past_limit).alias("overdue"),
+        )
+        .withColumn("service_level", percent("in_time", F.expr("in_time + late + overdue")))
+    )

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -88,6 +89,14 @@ def test_a_change_to_or_from_null_opens_a_version_but_a_blank_referral_does_not(
     ]
 
 
+def test_changes_to_or_from_null_can_be_ignored(spark, warehouse, tables):
+    lenient = replace(CUSTOMER, tracking=replace(CUSTOMER.tracking, ignore_nulls=True))
+    rows = list(map(living_at, ["A", None, "B", None], EXTRACT_DAYS))
+    load_dimension(warehouse, open_sources(spark, tables(policyholders=rows)), lenient)
+    history = values(all_versions(warehouse, lenient), "address", "valid_from", "valid_to")
+    assert history == [("A", OCTOBER, APRIL), ("B", APRIL, None)]
+
+
 def test_closing_a_version_stamps_it_and_leaves_closed_files_alone(load_customers, warehouse):
     load_customers(living_at("A", OCTOBER), living_at("B", JANUARY))
     closed = warehouse.table(CUSTOMER.layout).read([False]).inputFiles()
