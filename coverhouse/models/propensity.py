@@ -101,9 +101,9 @@ def _report_quality(scores: DataFrame, saved: ModelFolder) -> None:
         "avg(power(score - label, 2)) AS brier_score",
     ).first()
     has_both_outcomes = totals.observed_rate not in (None, 0, 1)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
-    # The evaluator sorts the distinct scores; at four decimals there are at most 10,001.
-    banded = labelled.withColumn("score", F.rint(F.col("score") * 10_000))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count")
+    # Counted by score to four decimals, the evaluator has at most 20,002 rows to sort.
+    banded = labelled.groupBy("label", F.expr("rint(score * 10000) AS score")).count()
     area = evaluator.evaluate(banded) if has_both_outcomes else None
     saved.report(**totals.asDict(), area_under_roc=area)
 

@@ -7,14 +7,30 @@ neighbours are only ever aggregated, so a huge component is no harder than many
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverhouse.operators.lookups import lookup
 from coverhouse.storage.scratch import materialize, staged
 
+_PARTS = 16_384
+
+
+def link_alike(rows: DataFrame, node: str, alike: Sequence[str]) -> DataFrame:
+    """Edges that connect all nodes with equal values in `alike`, at most one for each row.
+
+    A group is salted into parts. Each node is linked to the smallest of its part, and those to the
+    smallest of all, so no task holds more than one part or one node from each.
+    """
+    salt = F.pmod(F.xxhash64(node), F.lit(_PARTS))
+    leader = F.min(node).over(Window.partitionBy(*alike, salt))
+    part_unless_leader = F.when(F.col(node) != F.col("_leader"), salt)
+    target = F.min("_leader").over(Window.partitionBy(*alike, part_unless_leader))
+    return rows.withColumn("_leader", leader).select(node, target.alias("linked_to"))
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From two columns of linked nodes, give each `node` the smallest node it reaches as `root`.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coverhouse.functions.numbers import money_or_zero, percent
 from coverhouse.functions.text import matching_form
-from coverhouse.operators.components import connected_components
+from coverhouse.operators.components import connected_components, link_alike
 from coverhouse.operators.history import compare_extracts
 from coverhouse.operators.lookups import lookup
 from coverhouse.operators.records import extract_dates
@@ -102,8 +102,7 @@ def duplicate_customer_clusters(spark: SparkSession, source: SourceLocation) ->
     """Group the customer records of one person, under the smallest id among them.
 
     Records match if they share the birth date and either the name or the address; matches chain.
-    Records that share such a trait are linked to the smallest of them, not to each other, so there
-    are at most two links for each record.
+    Records that share such a trait are not paired; each record gets at most two links.
     """
     customers = open_sources(spark, source).records(
         "policyholders", "birth_date", "customer_name", "address"
@@ -118,13 +117,7 @@ def duplicate_customer_clusters(spark: SparkSession, source: SourceLocation) ->
         .toDF("customer_id", "birth_date", "kind", "text")
         .where("text IS NOT NULL")
     )
-    trait = ["birth_date", "kind", "text"]
-    shared = (
-        traits.groupBy(*trait)
-        .agg(F.min("customer_id").alias("smallest_id"), F.count("*").alias("records"))
-        .where("records > 1")
-    )
-    links = lookup(traits, shared, trait, "inner").select("customer_id", "smallest_id")
+    links = link_alike(traits, "customer_id", ["birth_date", "kind", "text"])
     members = connected_components(links).toDF("customer_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.expr("count(*) + 1").alias("cluster_size"))
     labelled = (

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from coverhouse.operators.components import connected_components
+from coverhouse.operators.components import connected_components, link_alike
 from coverhouse.operators.lookups import lookup
 from coverhouse.operators.ordered import Running, accumulate_before, add_next_value, number_rows
 from coverhouse.operators.records import latest_per_key
@@ -74,6 +74,12 @@ def test_components_of_a_long_chain_a_large_star_and_random_links(spark):
     assert values(found, "node", "root") == sorted(expected)
 
 
+def test_a_group_larger_than_its_number_of_salts_is_still_connected(spark):
+    rows = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS trait")
+    members = connected_components(link_alike(rows, "id", ["trait"]))
+    assert values(members.groupBy("root").count(), "root", "count") == [(0, 19_999)]
+
+
 def test_a_lookup_in_a_freshly_grouped_table_splits_its_hot_key(spark, configure, capsys):
     configure(
         {
