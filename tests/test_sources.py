@@ -12,7 +12,7 @@ from coverhouse.quality.completeness import check_sources_present, source_routes
 from coverhouse.sources.catalog import MissingSourceError, Sources, open_sources
 from coverhouse.sources.database import Database
 from coverhouse.sources.operational import OperationalSnapshot
-from coverhouse.sources.schemas import SALES_ACTIVITIES, SERVICE_INTERACTIONS
+from coverhouse.sources.schemas import POLICIES, SALES_ACTIVITIES, SERVICE_INTERACTIONS
 from coverhouse.sources.stores import CatalogSchema, CsvFolder
 from tests.compare import assert_same, records, values
 from tests.made_up import APRIL, JANUARY, TODAY
@@ -137,6 +137,22 @@ def test_operational_dumps_are_renamed_typed_and_dated(spark, tmp_path):
     assert (contact["satisfaction_rating"], contact["follow_up_required"]) == (4, True)
 
 
+def test_an_operational_database_with_inferred_types_is_read_as_declared(spark):
+    database = transfers.in_process_database(spark)
+    stored = spark.sql(
+        """SELECT 'P' AS policy_id, 12345678D AS customer_id, double(NULL) AS product_id,
+                  TIMESTAMP_NTZ '2025-04-01 00:00:00' AS tanggal_mulai,
+                  '2025-07-09' AS tanggal_berakhir, 'Active' AS status, 1000.5D AS premium,
+                  'Annual' AS payment_frequency, 'Cash' AS payment_method, 90000L AS sum_assured"""
+    )
+    database.publish(stored, "policy")
+    policies = Sources(spark, (OperationalSnapshot(database, TODAY),)).read("policies")
+    assert policies.dtypes == list(POLICIES.columns.items())
+    assert values(policies, "customer_id", "product_id", "start_date", "end_date", "premium") == [
+        (12345678, None, APRIL, TODAY, Decimal("1000.50"))
+    ]
+
+
 def parse_by_hand(line: str) -> list | None:
     """The values of a backup line, read one character at a time, or None if it is damaged."""
     fields, quoted = [""], False
