@@ -86,7 +86,8 @@ class PieceCodec:
             raise ValueError("Only vocabularies with byte fallback can encode every text.")
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._costs = {piece: -library.get_score(number) for piece, number in self._ids.items()}
-        self._is_free_gap = np.ones(1 << 16, bool)
+        # A gap is free if a character starts there and no piece holds the bytes on its two sides.
+        self._is_free_gap = np.arange(1 << 16) & 0xC0 != 0x80
         for piece in self._ids:
             self._is_free_gap[_byte_pairs(np.frombuffer(piece.encode(), np.uint8))] = False
         self._is_control = np.array([*map(library.is_control, range(len(library)))])
