@@ -52,7 +52,7 @@ def _between_pre_tokens(data: np.ndarray) -> np.ndarray:
     return ends_word | (is_letter & ((after == ord(".")) | (after == ord(","))))
 
 
-class _Encoder:
+class BatchEncoder:
     """Encodes batches with the tokenizers library; by distinct fragments where that is exact."""
 
     def __init__(self, definition: str, special_tokens_as_text: bool):
@@ -104,8 +104,8 @@ class _Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str, special_tokens_as_text: bool) -> _Encoder:
-    return _Encoder(definition, special_tokens_as_text)
+def _encoder(definition: str, special_tokens_as_text: bool) -> BatchEncoder:
+    return BatchEncoder(definition, special_tokens_as_text)
 
 
 def write_token_files(
@@ -128,6 +128,7 @@ def write_token_files(
         if (first := next(parts, None)) is None:
             return
         encoder = _encoder(definition.value, special_tokens_as_text)
+        dtype = encoder.dtype if end_id < 1 << 16 else "<u4"
         name, n_documents, n_tokens = blobs.attempt_name("shard"), 0, 0
         with (
             blobs.create(f"{folder}/{name}.tokens") as tokens,
@@ -136,13 +137,14 @@ def write_token_files(
         ):
             offsets.write(np.zeros(1, "<u8"))
             for part in chain([first], parts):
-                ids = encoder(part["text"]).framed([], [end_id])
+                ids = encoder(part["text"])
+                ids = Ragged(ids.values.astype(dtype, copy=False), ids.offsets).framed([], [end_id])
                 tokens.write(ids.values)
                 offsets.write((ids.offsets[1:] + n_tokens).astype("<u8"))
                 doc_ids.write(part["doc_id"].drop_null().to_numpy().astype("<i8"))
                 n_documents += len(ids)
                 n_tokens += len(ids.values)
-        yield [TaskContext.get().partitionId()], [name], [encoder.dtype], [n_documents], [n_tokens]
+        yield [TaskContext.get().partitionId()], [name], [dtype], [n_documents], [n_tokens]
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order)
