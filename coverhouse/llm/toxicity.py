@@ -5,8 +5,9 @@ is toxic if any sentence is, or for an unseen reason with a small `leak` (a leak
 
     score = 1 - (1 - leak) * product of (1 - score of sentence)
 
-Harmless uses of suspect words add up in a long text, so the odds of a sentence fall with a learned
-power of the number of sentences around it. Features can only raise a score.
+Features can only raise a score, and scores are rescaled so that a sentence without any has 0: length
+alone makes no text toxic. Harmless uses of suspect words do add up in a long text, so the odds of a
+sentence fall with a learned power of the number of sentences around it.
 
 Each input row gives one output row. A null or empty text has no sentences and scores the leak. So
 does every text if training saw no toxic one. Scoring shuffles nothing.
@@ -180,31 +181,30 @@ def _occurrences(sample: DataFrame, slots: np.ndarray) -> DataFrame:
 
 
 def _fit(
-    bags: pa.Table, slots: np.ndarray, penalty: float = 1.0, steps: int = 400
+    bags: pa.Table, slots: np.ndarray, penalty: float = 2.0, steps: int = 400
 ) -> ToxicityModel:
     """Maximize the likelihood of the labels with Adam, under an L1 penalty on the weights."""
     toxic, importance = bags["label"].to_numpy(), bags["weight"].to_numpy()
-    n_sentences = bags["n_sentences"].to_numpy()
-    log_count = np.log(np.maximum(n_sentences, 1))
+    log_count = np.log(bags["n_sentences"].to_numpy())
     numbers, features = (
         Ragged.from_lists(bags[name].combine_chunks()) for name in ("sentences", "features")
     )
-    # Sentences without a suspect feature all score alike, so only the others are listed.
+    # Sentences without a suspect feature score 0, so only the others are listed.
     places = numbers.row_of_values() << 32 | numbers.values
     listed, sentence = np.unique(places, return_inverse=True)
     text = listed >> 32
-    n_plain = n_sentences - np.bincount(text, minlength=len(bags))
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         (bias, dilution, leak), weights = parameters[:3], parameters[3:]
-        plain = bias - dilution * log_count
-        marked = plain[text] + np.bincount(sentence, weights[features.values], len(text))
-        hazard = np.bincount(text, _softplus(marked), len(bags)) + n_plain * _softplus(plain)
+        plain = bias - dilution * log_count[text]
+        marked = plain + np.bincount(sentence, weights[features.values], len(text))
+        hazard = np.bincount(text, _softplus(marked) - _softplus(plain), len(bags))
         pull = importance * (1 + toxic / np.expm1(-hazard - _softplus(leak)))
         on_marked = pull[text] * _sigmoid(marked)
-        on_text = np.bincount(text, on_marked, len(bags)) + pull * n_plain * _sigmoid(plain)
+        on_bias = on_marked - pull[text] * _sigmoid(plain)
+        on_leak = pull.sum() * _sigmoid(leak)
         on_weights = np.bincount(features.values, on_marked[sentence], len(slots)) + penalty
-        return np.r_[on_text.sum(), -on_text @ log_count, pull.sum() * _sigmoid(leak), on_weights]
+        return np.r_[on_bias.sum(), -on_bias @ log_count[text], on_leak, on_weights]
 
     parameters = np.r_[-4.0, 0.5, -5.0, np.zeros(len(slots))]
     lowest = np.r_[-12.0, 0.0, -12.0, np.zeros(len(slots))]
@@ -233,10 +233,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
         for part in slices(batches):
             sentences = _Sentences(part["text"])
             of_words = weights[sentences.features].sum(1, dtype=float)[sentences.words.values]
-            hazards = _softplus(
-                np.bincount(sentences.words.row_of_values(), of_words, len(sentences.text))
-                + (model.bias - model.dilution * np.log(sentences.per_text[sentences.text]))
-            )
+            evidence = np.bincount(sentences.words.row_of_values(), of_words, len(sentences.text))
+            plain = model.bias - model.dilution * np.log(sentences.per_text[sentences.text])
+            hazards = _softplus(plain + evidence) - _softplus(plain)
             hazard = np.bincount(sentences.text, hazards, len(part)) + leak
             scores, sentence_scores = -np.expm1(-hazard), -np.expm1(-hazards)
 
