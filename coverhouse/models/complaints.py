@@ -1,41 +1,79 @@
-"""Routing complaints to a category by the words of their description."""
+"""Routing complaints to a category by the words of their description, with naive Bayes.
+
+The model is a table of word weights and is applied by a join, so it may hold any number of words
+and categories.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverhouse.functions.insurance import is_complaint
 from coverhouse.functions.text import blank_to_null
 from coverhouse.models.registry import ModelFolder
+from coverhouse.operators.lookups import lookup
 from coverhouse.sources.catalog import SourceLocation, open_sources
 from coverhouse.storage.scratch import materialize, staged
 
-# The model holds a weight for each hashed word and category, and is sent to every task.
-HASHED_WORDS = 2**13
-MAX_CATEGORIES = 1_000
+SMOOTHING = 0.5
+
 
-# Far below the usual 1, because most hashed slots hold no word and would all be smoothed.
-SMOOTHING = 0.05
+def _words() -> Column:
+    """Ticket and other numbers are ignored."""
+    return F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
 
 
-def fit_router(complaints: DataFrame) -> PipelineModel:
-    """Naive Bayes from `text` to `predicted_category`. Ticket and other numbers are ignored."""
-    categories = StringIndexer(inputCol="label", outputCol="target").fit(complaints)
-    stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS),
-        NaiveBayes(labelCol="target", smoothing=SMOOTHING),
-        IndexToString(
-            inputCol="prediction", outputCol="predicted_category", labels=categories.labels
-        ),
-    ]
-    return Pipeline(stages=stages).fit(categories.transform(complaints))
+def fit_router(complaints: DataFrame) -> DataFrame:
+    """One row for each `label` and `word` seen together; the word is null for a text without any.
+
+    A label's log-probability is its `prior`, plus `unseen` for each known word of a text, plus the
+    `gain` of each word that it was seen with.
+    """
+    counts = (
+        complaints.select("label", F.explode_outer(_words()).alias("word"))
+        .groupBy("label", "word")
+        .agg(F.count("word").alias("times"))
+    )
+    labels = complaints.groupBy("label").agg(
+        F.ln(F.count("*")).alias("prior"), F.sum(F.size(_words())).alias("length")
+    )
+    vocabulary = counts.agg(F.count_distinct("word") + 1).scalar()
+    return lookup(counts, labels, "label").select(
+        "label",
+        "word",
+        "prior",
+        F.ln(SMOOTHING / (F.col("length") + SMOOTHING * vocabulary)).alias("unseen"),
+        F.log1p(F.col("times") / SMOOTHING).alias("gain"),
+    )
+
+
+def route(complaints: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the likeliest of the categories that share a word with `text`, or else the commonest.
+
+    Texts with the same words are scored once.
+    """
+    worded = complaints.withColumn("words", F.sort_array(_words()))
+    worded = worded.withColumn("bag", F.md5(F.array_join("words", " ")))
+    bags = worded.select("bag", "words").distinct()
+    uses = bags.select("bag", F.explode("words").alias("word")).join(model, "word", "left_semi")
+    lengths = uses.groupBy("bag").agg(F.count("*").alias("known"))
+    # Exact sums keep a tie from depending on the order of the rows.
+    gains = (
+        uses.join(model, "word")
+        .groupBy("bag", "label", "prior", "unseen")
+        .agg(F.expr("sum(CAST(gain AS decimal(18, 9))) AS gain"))
+    )
+    best = (
+        lookup(gains, lengths, "bag")
+        .groupBy("bag")
+        .agg(F.expr("max_by(label, struct(prior + known * unseen + gain, label)) AS likeliest"))
+    )
+    commonest = model.agg(F.expr("max_by(label, struct(prior, label))")).scalar()
+    predicted = F.coalesce("likeliest", commonest).alias("predicted_category")
+    return lookup(worded, best, "bag").select(*complaints.columns, predicted)
 
 
 def complaint_category_model(
@@ -70,14 +108,7 @@ def complaint_category_model(
     saved = ModelFolder.open(spark, folder, "complaint_category")
     with staged(complaints) as complaints:
         history, others = complaints.where("is_history"), complaints.where("NOT is_history")
-        categories = history.select("label").distinct().count()
-        if categories > MAX_CATEGORIES:
-            raise ValueError(f"{categories} complaint categories are too many to be codes")
-        if not categories:
-            routed = others.withColumn("predicted_category", F.lit(None).cast("string"))
-        else:
-            saved.save(fit_router(history))
-            routed = saved.load().transform(others)
+        routed = route(others, saved.save_table(fit_router(history)))
         routed = materialize(routed.select("service_id", "label", "predicted_category"))
     quality = routed.selectExpr(
         "count(label) AS labelled_rows", "avg(int(label = predicted_category)) AS accuracy"

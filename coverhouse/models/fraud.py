@@ -3,19 +3,23 @@
 No claim is labelled as fraud, so claims are ranked by how unusual they are. Each signal scores
 -ln(p), where p is the share of claims of the same type that are at least as extreme, and the scores
 add up (compare Li et al., "ECOD", IEEE TKDE 2022). A score of 4.6 thus reads "one in a hundred".
+Types match whatever their case and spacing, and a rare type borrows from the claims of all types.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coverhouse.functions.text import matching_form
 from coverhouse.operators.lookups import lookup
 from coverhouse.operators.ordered import number_rows
 from coverhouse.sources.catalog import SourceLocation, Sources, open_sources
 from coverhouse.storage.scratch import staged
 
 RECENT_DAYS = 90
+# Each type is judged as if it held this many more claims, drawn from all types.
+BORROWED_CLAIMS = 50
 
 
 def _log_band(value: str, bands_per_doubling: int) -> str:
@@ -58,24 +62,33 @@ def _levels(claims: DataFrame, sources: Sources) -> DataFrame:
     others = F.sum(F.count("*")).over(by_day.rangeBetween(-RECENT_DAYS, 0)) - 1
     days = claims.groupBy("customer_id", "claim_date").agg(others.alias("recent_claims"))
     history = days.join(customers, "customer_id")
-    return lookup(claims, history, ["customer_id", "claim_date"]).selectExpr(
+    return lookup(claims, history, ["customer_id", "claim_date"]).select(
         *_DETAILS,
-        "struct(claim_type) AS peers",
-        *[f"{level} AS {name}" for name, level in SIGNALS.items()],
+        F.coalesce(matching_form("claim_type"), F.lit("")).alias("peers"),
+        *[F.expr(level).alias(name) for name, level in SIGNALS.items()],
     )
 
 
 def _surprise(levels: DataFrame) -> DataFrame:
     """The score of every level of every signal among a group of peers."""
-    peers = Window.partitionBy("peers", "signal")
-    at_least = F.sum(F.count("*")).over(peers.orderBy(F.desc("level")))
-    return (
+    counts = (
         levels.unpivot("peers", list(SIGNALS), "signal", "level")
         .where("level IS NOT NULL")
         .groupBy("peers", "signal", "level")
-        .agg(F.ln(F.sum(F.count("*")).over(peers) / at_least).alias("score"))
+        .count()
     )
 
+    def tail_and_total(*group: str) -> tuple[Column, Column]:
+        whole = Window.partitionBy(*group)
+        return F.sum("count").over(whole.orderBy(F.desc("level"))), F.sum("count").over(whole)
+
+    pooled = counts.groupBy("signal", "level").agg(F.sum("count").alias("count"))
+    overall = pooled.withColumn("share", F.try_divide(*tail_and_total("signal"))).drop("count")
+    at_least, total = tail_and_total("peers", "signal")
+    rarity = (total + BORROWED_CLAIMS) / (at_least + BORROWED_CLAIMS * F.col("share"))
+    shrunk = lookup(counts, overall, ["signal", "level"])
+    return shrunk.select("peers", "signal", "level", F.ln(rarity).alias("score"))
+
 
 def _scores(levels: DataFrame, surprise: DataFrame) -> DataFrame:
     """Replace each signal's level by its score, and add the scores up."""

@@ -1,19 +1,20 @@
 """Probabilities that an activity sells, a claim is rejected or a policy lapses.
 
 All three are logistic regressions on categories. Numbers are cut into bands, so a model can follow
-a curve and mistyped values do no harm; categories are hashed, so none is ever unknown and the model
-has a fixed size. Each learns from the records before `split_date` and scores the later ones.
+a curve and mistyped values do no harm; categories are hashed, so none is ever unknown. Employees
+have a hash space of their own, which grows with their number. Each model learns from the records
+before `split_date` and scores the later ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from coverhouse.sources.catalog import SourceLocation, open_sources
 from coverhouse.storage.scratch import materialize, staged
 
 HASHED_FEATURES = 2**15
+# The features whose values grow with the data, and the slots that each value brings.
+ID_FEATURES = ("employee",)
+SLOTS_PER_ID = 32
 
 # The inputs of each model, as SQL expressions. None of them reveals the outcome.
 SALE_FEATURES = {
@@ -60,6 +64,18 @@ def _label(true_statuses: tuple[str, ...], false_statuses: tuple[str, ...]) -> C
     return F.when(status.isin(*true_statuses, *false_statuses), status.isin(*true_statuses))
 
 
+def _hashing(training: DataFrame, features: Iterable[str]) -> list[Transformer]:
+    spaces = {tuple(name for name in features if name not in ID_FEATURES): HASHED_FEATURES}
+    for name in set(ID_FEATURES).intersection(features):
+        spaces[(name,)] = SLOTS_PER_ID * training.select(name).distinct().count()
+    hashers = [
+        FeatureHasher(inputCols=[*names], outputCol=f"{names[0]}_slots", numFeatures=size)
+        for names, size in spaces.items()
+    ]
+    outputs = [hasher.getOutputCol() for hasher in hashers]
+    return [*hashers, VectorAssembler(inputCols=outputs, outputCol="features")]
+
+
 def fit_and_score(
     records: DataFrame,
     id_column: str,
@@ -77,14 +93,13 @@ def fit_and_score(
     regression = LogisticRegression(
         labelCol="target", weightCol="count", regParam=0.001, standardization=False, maxIter=15
     )
-    hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=HASHED_FEATURES)
     with staged(examples) as examples:
         # One blank example of each outcome is a weak prior, which also covers an empty history.
         prior = literal_rows(records.sparkSession, [(True,), (False,)], "label boolean")
         history = stack_rows([examples.where("is_history AND label IS NOT NULL"), prior])
         # Equal examples are counted first, so each pass of the solver reads far fewer rows.
         training = history.groupBy(*features, F.expr("double(label) AS target")).count()
-        saved.save(Pipeline(stages=[hasher, regression]).fit(training))
+        saved.save(Pipeline(stages=[*_hashing(training, features), regression]).fit(training))
         scored = saved.load().transform(examples.where("NOT is_history"))
         score = vector_to_array(F.col("probability"))[1].alias("score")
         scores = materialize(scored.select(id_column, "label", score))

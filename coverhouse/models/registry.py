@@ -31,6 +31,10 @@ class ModelFolder:
     def load(self) -> PipelineModel:
         return PipelineModel.load(newest_generation(self.spark, f"{self.path}/model"))
 
+    def save_table(self, model: DataFrame) -> DataFrame:
+        """Keep a model that is a table, and read it from there."""
+        return save_rows(model, f"{self.path}/model")
+
     def report(self, **metrics: float | None) -> None:
         rows = literal_rows(self.spark, metrics.items(), "metric string, value double")
         save_rows(rows.coalesce(1), f"{self.path}/quality")

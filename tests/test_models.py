@@ -1,6 +1,7 @@
 import math
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pytest
@@ -98,6 +99,23 @@ def test_complaints_are_routed_whatever_their_case_and_even_without_text(spark,
     assert route(complaint("rude")) == {"rude": None}
 
 
+def test_any_number_of_categories_is_learned(spark, tables):
+    names = ["".join(letters) for letters in product("abcdefghijk", repeat=3)]
+    complaints = [
+        {
+            "service_id": f"{name} {year}",
+            "interaction_type": "Keluhan",
+            "interaction_date": datetime(year, 5, 1),
+            "complaint_category": name,
+            "description": name,
+        }
+        for name in names
+        for year in (2024, 2025)
+    ]
+    routed = complaint_category_model(spark, tables(service_interactions=complaints))
+    assert values(routed, "label", "predicted_category") == [*zip(names, names)]
+
+
 def test_segments_are_compact_settled_and_reusable(spark, largest, tmp_path):
     segmented = customer_segments(spark, largest, str(tmp_path))
     measures = f"SELECT customer_id, {', '.join(MEASURES)} FROM $customer_profile"
@@ -151,3 +169,13 @@ def test_planted_oddities_lead_the_fraud_list(spark, tables):
     ]
     assert ranked[4]["fraud_score"] < 0.1
     assert ranked[0]["amount_score"] == pytest.approx(2 * math.log(99))
+
+
+def test_an_extreme_claim_leads_whatever_the_spelling_or_rarity_of_its_type(spark, tables):
+    usual = {"policy_id": "P", "claim_type": "Theft", "claim_date": APRIL, "claim_amount": 100}
+    extreme = {**usual, "claim_date": OCTOBER, "claim_amount": 99_000}
+    claims = [{**usual, "claim_id": str(number)} for number in range(97)]
+    claims += [{**extreme, "claim_id": kind, "claim_type": kind} for kind in ("Theft", "theft", "?")]
+    policies = [{"policy_id": "P", "start_date": OCTOBER, "sum_assured": Decimal(1000)}]
+    ranked = claim_fraud_scores(spark, tables(policies=policies, claims=claims))
+    assert values(ranked.where("fraud_rank <= 3"), "claim_id") == ["?", "Theft", "theft"]
