@@ -115,12 +115,18 @@ def fund_value_monthly(
 ) -> DataFrame:
     """What each fund's units are worth month by month, and how much is new money or gain.
 
-    The last month ends on the run date. Investments are not expanded to the months in which they
-    are held; only each fund's monthly sums are carried forward.
+    The last month ends on the run date. A purchase is booked no later than its first return, also
+    if it is undated, so a gain never counts without its principal. Investments are not expanded to
+    the months in which they are held; only each fund's monthly sums are carried forward.
     """
     sources = open_sources(spark, source)
-    purchases = sources.read("investments").selectExpr(
-        "investment_type", "investment_date AS day", "double(units_purchased * initial_nav) AS cost"
+    first_returns = (
+        reported_returns(sources).groupBy("investment_id").agg(F.min("return_date").alias("first"))
+    )
+    purchases = lookup(sources.read("investments"), first_returns, "investment_id").selectExpr(
+        "investment_type",
+        "least(investment_date, first) AS day",
+        "double(units_purchased * initial_nav) AS cost",
     )
     gains = _unit_prices(sources, "investment_type").selectExpr(
         "investment_type", "return_date AS day", "return_amount AS gain"

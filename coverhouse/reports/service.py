@@ -56,22 +56,25 @@ def kpi_service_level(
 
     A mean resolution time hides the contacts that are never resolved. Here one counts as missed
     once it is past the limit at the start of the run date, and is left out of the share until then.
+    One resolved before it began is `impossible` and left out too. What happened on a later day
+    than the run date is not known yet.
     """
     interactions = open_sources(spark, source).records(
         "service_interactions", "interaction_type", "interaction_date", "resolution_time"
     )
-    resolved = F.isnotnull("resolution_time")
-    until = F.coalesce("resolution_time", F.lit(run_date).cast("timestamp_ntz"))
-    past_limit = exact_hours("interaction_date", until) > limit_hours
+    resolution = F.when(F.to_date("resolution_time") <= run_date, F.col("resolution_time"))
+    hours = exact_hours("interaction_date", resolution)
+    waited = exact_hours("interaction_date", F.lit(run_date).cast("timestamp_ntz"))
     return (
-        interactions.where("interaction_date IS NOT NULL")
+        interactions.where(F.to_date("interaction_date") <= run_date)
         .withColumn("month_start", F.trunc(F.to_date("interaction_date"), "month"))
         .groupBy("month_start", "interaction_type")
         .agg(
             F.count("*").alias("interactions"),
-            F.count_if(resolved & ~past_limit).alias("in_time"),
-            F.count_if(resolved & past_limit).alias("late"),
-            F.count_if(~resolved & past_limit).alias("overdue"),
+            F.count_if(hours.between(0, limit_hours)).alias("in_time"),
+            F.count_if(hours > limit_hours).alias("late"),
+            F.count_if(resolution.isNull() & (waited > limit_hours)).alias("overdue"),
+            F.count_if(hours < 0).alias("impossible"),
         )
         .withColumn("service_level", percent("in_time", F.expr("in_time + late + overdue")))
     )
