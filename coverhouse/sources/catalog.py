@@ -3,21 +3,30 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverhouse.operators.records import latest_per_key
+from coverhouse.session import run_together
 from coverhouse.sources.schemas import SOURCE_TABLES, Delivery
 from coverhouse.sources.stores import ParquetFolder, Store
+from coverhouse.storage.files import TemporaryFolder
+from coverhouse.storage.scratch import shared_folder
 
 
 class MissingSourceError(LookupError):
     """A table is in none of the stores. It is never taken for an empty one."""
 
+    def __init__(self, message: str, tables: Iterable[str] = ()):
+        super().__init__(message)
+        self.tables = tuple(tables)
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -47,15 +56,34 @@ class Sources:
     def locate(self, name: str) -> Store | None:
         return next((store for store in self.stores if store.has(self.spark, name)), None)
 
-    def require(self, names: Iterable[str]) -> None:
-        if missing := sorted(name for name in set(names) if self.locate(name) is None):
-            raise MissingSourceError(f"Missing source tables: {', '.join(missing)}")
+    def require(self, names: Iterable[str], with_rows: bool = False) -> None:
+        """Raise an error that names every table that is missing or, if asked, has no rows."""
+
+        def blocks(name: str) -> bool:
+            return self.locate(name) is None or (with_rows and self.read(name).isEmpty())
+
+        if blocking := sorted(filter(blocks, set(names))):
+            problem = "Missing or empty" if with_rows else "Missing"
+            raise MissingSourceError(f"{problem} source tables: {', '.join(blocking)}", blocking)
+
+    @contextmanager
+    def landed(self, names: Iterable[str]) -> Iterator[Sources]:
+        """The same view, with the tables of databases and CSV files copied to Parquet first.
+
+        Each is then fetched and parsed once, and all loads of a run see the same rows.
+        """
+        costly = [name for name in names if self.locate(name).needs_landing]
+        with TemporaryFolder(self.spark, shared_folder(self.spark)) as folder:
+            landing = ParquetFolder(folder)
+            steps = [partial(self.read(name).write.parquet, landing.path(name)) for name in costly]
+            run_together(self.spark, steps)
+            yield replace(self, stores=(landing, *self.stores)) if costly else self
 
     def read(self, name: str) -> DataFrame:
         """Every delivered row, repeats and older extracts included."""
         store = self.locate(name)
         if store is None:
-            raise MissingSourceError(f"Missing source table: {name}")
+            raise MissingSourceError(f"Missing source table: {name}", [name])
         table = SOURCE_TABLES[name]
         rows = store.read(self.spark, table)
         if self.after and "extract_date" in table.columns:

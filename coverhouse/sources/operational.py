@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverhouse.functions.numbers import whole_number
 from coverhouse.sources.schemas import SourceTable
-from coverhouse.sources.stores import Store
+from coverhouse.sources.stores import CsvFolder, Store
 
 # What the operational system calls each table.
 TABLE_NAMES = {
@@ -62,11 +63,13 @@ _WHOLE_NUMBERS = ("int", "bigint")
 class OperationalSnapshot:
     """Presents the operational database, or its CSV dumps, as the extract of one day.
 
-    Whole numbers are read as text first, because a column with nulls is often dumped as '123.0'.
+    A dump written before that day is the extract of its own day, so that stale rows never pass for
+    new ones. Whole numbers are read as text first, because they are often dumped as '123.0'.
     """
 
     store: Store
     extract_date: date
+    needs_landing: ClassVar[bool] = True
 
     @property
     def kind(self) -> str:
@@ -76,6 +79,9 @@ class OperationalSnapshot:
         return name in TABLE_NAMES and self.store.has(spark, TABLE_NAMES[name])
 
     def read(self, spark: SparkSession, table: SourceTable) -> DataFrame:
+        taken_on = self.extract_date
+        if isinstance(self.store, CsvFolder):
+            taken_on = min(taken_on, self.store.written_on(spark, TABLE_NAMES[table.name]))
         renamed = COLUMN_NAMES.get(table.name, {})
         stored_as = {
             renamed.get(name, name): "string" if kind in _WHOLE_NUMBERS else kind
@@ -85,7 +91,7 @@ class OperationalSnapshot:
 
         def convert(name: str, kind: str) -> Column:
             if name == "extract_date":
-                return F.lit(self.extract_date)
+                return F.lit(taken_on)
             stored = F.col(renamed.get(name, name))
             return whole_number(stored, kind) if kind in _WHOLE_NUMBERS else stored
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from coverhouse.storage.table import as_ddl
@@ -232,6 +232,9 @@ LEGACY_CUSTOMER_DIM = SourceTable(
     },
 )
 
+# Corrected customer extracts, each sent later on the day of the extract that it corrects.
+POLICYHOLDER_REDELIVERIES = replace(POLICYHOLDERS, name="policyholder_redeliveries")
+
 # The tables that the operational system delivers every night.
 NIGHTLY_TABLES = (
     POLICYHOLDERS,
@@ -246,6 +249,6 @@ NIGHTLY_TABLES = (
     INVESTMENT_RETURNS,
 )
 
-SOURCE_TABLES = {
-    table.name: table for table in (*NIGHTLY_TABLES, ACTIVITY_BACKUP_LINES, LEGACY_CUSTOMER_DIM)
-}
+_OCCASIONAL_TABLES = (ACTIVITY_BACKUP_LINES, LEGACY_CUSTOMER_DIM, POLICYHOLDER_REDELIVERIES)
+
+SOURCE_TABLES = {table.name: table for table in (*NIGHTLY_TABLES, *_OCCASIONAL_TABLES)}

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coverhouse.sources.schemas import SourceTable
 from coverhouse.storage import files
@@ -31,6 +33,8 @@ CSV_OUTPUT = {
 
 class Store(Protocol):
     kind: str
+    # Whether reading is so slow, or the rows so liable to change, that a run should do it once.
+    needs_landing: bool
 
     def has(self, spark: SparkSession, name: str) -> bool: ...
 
@@ -48,6 +52,7 @@ class ParquetFolder:
 
     folder: str
     kind: ClassVar[str] = "table"
+    needs_landing: ClassVar[bool] = False
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -63,17 +68,18 @@ class ParquetFolder:
 class CsvFolder:
     """A folder with one `<table>.csv` file or subfolder for each table.
 
-    CSV cannot tell null from '', so both are read as null. Values may span lines, which keeps Spark
-    from splitting a file; backups are therefore written as many files, and read file by file.
-    For files from other tools, `line_ending=None` detects Unix or Windows line endings, and
-    `multiline=False` lets Spark split a large file that has one line for each record.
+    CSV cannot tell null from '', so both are read as null. Spark can split a file among tasks only
+    if no value spans lines. Unless `multiline` says so, that is found out for each table; backups
+    are written as many files for the same reason. For files from other tools, `line_ending=None`
+    detects Unix or Windows line endings.
     """
 
     folder: str
     line_ending: str | None = "\n"
-    multiline: bool = True
+    multiline: bool | None = None
     rows_per_file: int = 1_000_000
     kind: ClassVar[str] = "csv"
+    needs_landing: ClassVar[bool] = True
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.csv"
@@ -86,12 +92,22 @@ class CsvFolder:
 
         A missing column, an unreadable value or a file with another header is an error.
         """
-        reader = spark.read.options(**CSV_DIALECT, multiLine=self.multiline, mode="FAILFAST")
         path = newest_generation(spark, self.path(table.name))
+        multiline = self._spans_lines(spark, path) if self.multiline is None else self.multiline
+        reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, mode="FAILFAST")
         read = partial(reader.csv, path, lineSep=self.line_ending)
         in_file = [f"`{name}` {table.columns.get(name, 'string')}" for name in read().columns]
         return read(schema=", ".join(in_file), enforceSchema=False).select(*table.columns)
 
+    def _spans_lines(self, spark: SparkSession, path: str) -> bool:
+        """A line that ends inside a value has an odd number of quotes."""
+        lines = spark.read.text(path, lineSep=self.line_ending)
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        return not lines.where(quotes % 2 == 1).isEmpty()
+
+    def written_on(self, spark: SparkSession, name: str) -> date:
+        return files.changed_on(spark, newest_generation(spark, self.path(name)))
+
     def write(self, rows: DataFrame, name: str) -> None:
         """Replace a table's copy. Until the new one is complete, readers get the old one."""
         with new_generation(rows.sparkSession, self.path(name)) as path:
@@ -104,6 +120,7 @@ class CatalogSchema:
 
     schema: str
     kind: ClassVar[str] = "table"
+    needs_landing: ClassVar[bool] = False
 
     def has(self, spark: SparkSession, name: str) -> bool:
         return spark.catalog.tableExists(f"{self.schema}.{name}")
@@ -118,6 +135,7 @@ class Frames:
 
     frames: Mapping[str, DataFrame]
     kind: ClassVar[str] = "frame"
+    needs_landing: ClassVar[bool] = False
 
     def has(self, spark: SparkSession, name: str) -> bool:
         return name in self.frames

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def changed_on(spark: SparkSession, path: str) -> date:
+    """The local day of the last change to a file, or to the files in a folder."""
+    system, location = _resolve(spark, path)
+    times = [entry.getModificationTime() for entry in system.listStatus(location)]
+    return date.fromtimestamp(max(times, default=0) / 1000)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if the folder is missing."""
     system, location = _resolve(spark, folder)

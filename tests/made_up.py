@@ -150,6 +150,9 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
     for row in rows["legacy_customer_dim"]:
         if row["customer_id"] in newest and chance.random() < 0.7:
             row.update(newest[row["customer_id"]])
+    repeated = [row for row in rows["policyholders"] if row["customer_id"] % 3 == 0]
+    corrected = [row for row in rows["policyholder_redeliveries"] if row["customer_id"] % 3 == 1]
+    rows["policyholder_redeliveries"] = repeated + corrected
     for table in rows.values():
         chance.shuffle(table)
     return write_tables(folder, rows)

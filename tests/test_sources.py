@@ -1,5 +1,8 @@
 import csv
+import os
 import re
+from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -8,11 +11,12 @@ import pytest
 
 from coverhouse.jobs import transfers
 from coverhouse.operators.summaries import stack_rows
+from coverhouse.plans.dimensions import CUSTOMER, all_versions, load_dimension
 from coverhouse.quality.completeness import check_sources_present, source_routes
 from coverhouse.sources.catalog import MissingSourceError, Sources, open_sources
 from coverhouse.sources.database import Database
 from coverhouse.sources.operational import OperationalSnapshot
-from coverhouse.sources.schemas import POLICIES, SALES_ACTIVITIES, SERVICE_INTERACTIONS
+from coverhouse.sources.schemas import POLICIES, PRODUCTS, SALES_ACTIVITIES, SERVICE_INTERACTIONS
 from coverhouse.sources.stores import CatalogSchema, CsvFolder
 from tests.compare import assert_same, records, values
 from tests.made_up import APRIL, JANUARY, TODAY
@@ -88,6 +92,55 @@ def test_each_source_comes_from_the_first_store_that_has_it(spark, awkward, tmp_
         sources.read("claims")
 
 
+def test_a_broken_connection_is_no_missing_table_unless_the_database_is_optional(spark, awkward):
+    copies = open_sources(spark, awkward).stores
+    with pytest.raises(Exception, match="No suitable"):
+        Sources(spark, (Database("jdbc:nowhere:insurance"), *copies)).read("products")
+    optional = Sources(spark, (Database("jdbc:nowhere:insurance", optional=True), *copies))
+    assert optional.locate("products") is copies[0]
+
+
+def test_a_stale_dump_does_not_rewrite_history(spark, tables, warehouse, tmp_path):
+    current = tables(policyholders=[{"customer_id": 1, "address": "new", "extract_date": APRIL}])
+    load_dimension(warehouse, open_sources(spark, current), CUSTOMER)
+    dump = tmp_path / "customer.csv"
+    dump.write_text("customer_id,nama,tanggal_lahir,alamat,referral_code,tanggal_daftar\n1,,,old,,\n")
+    os.utime(dump, (0, datetime(2025, 1, 1, 12).timestamp()))
+    dumps = Sources(spark, (OperationalSnapshot(CsvFolder(str(tmp_path)), TODAY),))
+    assert values(dumps.read("policyholders"), "extract_date") == [JANUARY]
+    load_dimension(warehouse, dumps, CUSTOMER)
+    assert values(all_versions(warehouse, CUSTOMER), "address") == ["new"]
+
+
+@pytest.mark.parametrize("id_type", [{}, {"createTableColumnTypes": "claim_id VARCHAR(40)"}], ids=len)
+def test_mistyped_dates_and_text_ids_are_read_in_even_parts(spark, delivered, id_type):
+    database = replace(transfers.in_process_database(spark), options=id_type)
+    claims = open_sources(spark, delivered).read("claims").select("claim_id", "claim_date")
+    database.publish(claims, "claims")
+    extracted = database.extract(spark, "claims", dict(claims.dtypes))
+    assert_same(extracted, claims)
+    sizes = Counter(values(extracted, "spark_partition_id()"))
+    assert max(sizes.values()) <= 1.25 * sizes.total() / database.connections
+
+
+def test_a_dump_with_one_line_for_each_record_is_read_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4096"})
+    lines = [",".join(PRODUCTS.columns), *(f'{n},"a, ""b""",,,,2025-07-09' for n in range(900))]
+    (tmp_path / "products.csv").write_text("\n".join(lines))
+    products = Sources(spark, (CsvFolder(str(tmp_path)),)).read("products")
+    assert len(set(values(products, "spark_partition_id()"))) > 4
+    assert values(products, "product_id", "product_name") == [(n, 'a, "b"') for n in range(900)]
+
+
+def test_landed_tables_are_not_fetched_again(spark, awkward):
+    database = transfers.in_process_database(spark)
+    products = open_sources(spark, awkward).read("products")
+    database.publish(products, "products")
+    with Sources(spark, (database,)).landed(["products"]) as sources:
+        database.publish(products.limit(1), "products")
+        assert_same(sources.read("products"), products)
+
+
 def test_batches_divide_a_view_without_widening_it(spark, awkward):
     view = open_sources(spark, awkward).delivered(through=APRIL)
     batches = [batch.read("claims") for batch in view.batches([TODAY, JANUARY])]
