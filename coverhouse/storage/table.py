@@ -7,7 +7,7 @@ JSON file name the partition folders that now make up the table:
     fact_claim/_versions/0000000002.json
 
 Files are never changed or deleted, so a failed load is invisible and a load can read the table
-that it replaces. One process writes to a table at a time.
+that it replaces. A load is refused if another writer has changed the partitions that it replaces.
 """
 
 from __future__ import annotations
@@ -29,6 +29,10 @@ from coverhouse.storage import files
 Notes = Mapping[str, Any]
 
 
+class ConflictingWriteError(RuntimeError):
+    """Publishing would discard another writer's rows. Nothing was changed; run the load again."""
+
+
 def as_ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
@@ -44,12 +48,16 @@ class Layout:
 
     With `rebalance`, rows are gathered by partition before they are written. Spark splits large
     partitions and combines small ones, so neither a busy month nor many months make poor files.
+    Files are sorted by `sort_by`, so that a search for some keys can skip most of their pages.
+    The `quarantine` partition is read only when it is asked for.
     """
 
     name: str
     columns: Mapping[str, str]
     partition_by: str
     rebalance: bool = False
+    sort_by: str | None = None
+    quarantine: object = None
 
 
 @dataclass(frozen=True)
@@ -75,6 +83,7 @@ class Table:
         self.layout = layout
         self.folder = f"{root}/{layout.name}"
         self._known = Version()
+        self._last_read: Version | None = None
         self._publishing = Lock()
         # Published folders never change, so a listing of their files can be used again.
         self._scan = lru_cache(maxsize=4)(self._open)
@@ -112,7 +121,10 @@ class Table:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows as they are now, of all or some partitions. Later loads do not affect them."""
-        return self._scan(*self._folders(self.version(), partitions))
+        version = self._last_read = self.version()
+        if partitions is None:
+            partitions = version.loads_by_partition.keys() - _labels([self.layout.quarantine])
+        return self._scan(*self._folders(version, partitions))
 
     def create(self) -> bool:
         """Create the table without rows unless it exists, and say whether it was created."""
@@ -129,10 +141,15 @@ class Table:
         rows: DataFrame,
         partitions: Iterable[object] | None = None,
         notes: Notes | None = None,
+        based_on: Version | None = None,
     ) -> None:
-        """Empty the given partitions, by default all, and add the rows, in one step."""
-        replacing = self.partitions() if partitions is None else partitions
-        self.publish(self.write(rows), replacing, notes)
+        """Empty the given partitions, by default all, and add the rows, in one step.
+
+        They must still be as in the version `based_on`, by default the one that was read last.
+        """
+        based_on = based_on or self._last_read or self.version()
+        load = self.write(rows)
+        self.publish(load, self.partitions() if partitions is None else partitions, notes, based_on)
 
     def write(self, rows: DataFrame) -> Load:
         """Write the declared columns of `rows` to a new folder that no reader knows yet."""
@@ -140,18 +157,26 @@ class Table:
         rows = rows.to(self.schema)
         if self.layout.rebalance:
             rows = rows.hint("rebalance", column)
+        if self.layout.sort_by:
+            rows = rows.sortWithinPartitions(column, self.layout.sort_by)
         folder = f"{self.folder}/load={name}"
         rows.write.partitionBy(column).parquet(folder)
         entries = [entry.partition("=") for entry in files.names_in(self.spark, folder)]
         return Load(name, frozenset(value for prefix, _, value in entries if prefix == column))
 
     def publish(
-        self, load: Load, replacing: Iterable[object] = (), notes: Notes | None = None
+        self,
+        load: Load,
+        replacing: Iterable[object] = (),
+        notes: Notes | None = None,
+        based_on: Version | None = None,
     ) -> None:
         """Make a load visible in place of the partitions in `replacing`."""
         emptied = _labels(replacing)
         with self._publishing:
-            old = self.version()
+            old, self._last_read = self.version(), None
+            if based_on and self._folders(based_on, emptied) != self._folders(old, emptied):
+                raise ConflictingWriteError(f"{self.layout.name} has changed since it was read")
             loads = {p: names for p, names in old.loads_by_partition.items() if p not in emptied}
             for partition in load.partitions:
                 loads[partition] = [*loads.get(partition, []), load.name]
@@ -163,9 +188,10 @@ class Table:
 
     def compact(self, max_loads: int = 32) -> None:
         """Rewrite the partitions that many small appends have scattered over many folders."""
-        loads = self.version().loads_by_partition
+        version = self.version()
+        loads = version.loads_by_partition
         if scattered := [partition for partition in loads if len(loads[partition]) > max_loads]:
-            self.replace(self.read(scattered), scattered)
+            self.replace(self.read(scattered), scattered, based_on=version)
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded, failed and running loads, for the operator's retention job."""

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,7 +6,7 @@ import pytest
 
 from coverhouse.storage import files
 from coverhouse.storage.scratch import materialize, shared_folder, staged
-from coverhouse.storage.table import Layout, Load, Warehouse
+from coverhouse.storage.table import ConflictingWriteError, Layout, Load, Warehouse
 from tests.compare import files_under, values
 
 NUMBERS = Layout("numbers", {"id": "bigint", "tens": "int"}, partition_by="tens")
@@ -62,6 +63,27 @@ def test_a_reader_sees_what_another_process_has_published_since(spark, warehouse
     assert (values(elsewhere.read(), "id"), elsewhere.notes()) == ([0, 1], {"step": 11})
 
 
+def test_a_load_that_would_discard_another_writers_rows_is_refused(spark, warehouse):
+    table, elsewhere = warehouse.table(NUMBERS), Warehouse(spark, warehouse.root).table(NUMBERS)
+    table.append(numbers(spark, 0, 2))
+    rewritten = table.read().where("id = 0")
+    elsewhere.append(numbers(spark, 2, 3))
+    with pytest.raises(ConflictingWriteError):
+        table.replace(rewritten)
+
+    rewritten = table.read().where("id != 1")
+    elsewhere.append(numbers(spark, 10, 11))
+    table.replace(rewritten, partitions=[0])
+    assert values(table.read(), "id") == [0, 2, 10]
+
+
+def test_a_quarantine_is_read_only_on_request_and_never_listed_as_unused(spark, warehouse):
+    table = warehouse.table(replace(NUMBERS, quarantine=0))
+    table.append(numbers(spark, 9, 11))
+    assert (values(table.read(), "id"), values(table.read([0]), "id")) == ([10], [9])
+    assert table.unused_folders() == []
+
+
 def test_appending_nothing_makes_no_new_version(spark, warehouse):
     table = warehouse.table(NUMBERS)
     table.append(numbers(spark, 0, 3))
