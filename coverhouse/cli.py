@@ -59,15 +59,16 @@ def named_jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def _database(url: str, options_file: Path | None) -> Database:
-    return Database(url, json.loads(options_file.read_text()) if options_file else {})
+def _database(url: str, options_file: Path | None, optional: bool = False) -> Database:
+    options = json.loads(options_file.read_text()) if options_file else {}
+    return Database(url, options, optional=optional)
 
 
 def _sources(spark: SparkSession, options: Options) -> Sources:
     """The given stores, most authoritative first, as they stood on the run date."""
     stores = []
     if options.jdbc_url:
-        stores.append(_database(options.jdbc_url, options.jdbc_options))
+        stores.append(_database(options.jdbc_url, options.jdbc_options, options.jdbc_optional))
     if options.catalog_schema:
         stores.append(CatalogSchema(options.catalog_schema))
     if options.parquet:
@@ -95,8 +96,10 @@ def _init(spark: SparkSession, options: Options) -> None:
 
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Run the nightly refresh: dimensions, facts and dashboards."""
+    if options.after and not options.incremental:
+        raise ValueError("--after needs --incremental; a full refresh reads all deliveries")
     paths = refresh(
-        _sources(spark, options),
+        _sources(spark, options).delivered(options.after),
         Warehouse(spark, options.warehouse),
         options.exports,
         options.run_date,
@@ -105,6 +108,9 @@ def _refresh(spark: SparkSession, options: Options) -> None:
         close_missing=options.close_missing,
         months_lookback=options.months_lookback,
         dashboards=options.dashboards,
+        incremental=options.incremental,
+        require_rows=options.require_rows,
+        native_headers=options.native_headers,
     )
     print(*paths.values(), sep="\n")
 
@@ -132,13 +138,14 @@ def _export(spark: SparkSession, options: Options) -> None:
         options.months_lookback,
         options.dashboards,
         options.calendar_order,
+        options.native_headers,
     )
     print(*paths.values(), sep="\n")
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Load the files that have arrived in a landing folder."""
-    feed = _FEEDS.get(options.feed) or sales_feed(options.run_date)
+    feed = _FEEDS.get(options.feed) or sales_feed(options.run_date or date.today)
     warehouse = _existing_warehouse(spark, options)
     follow(feed, warehouse, options.landing, options.every).awaitTermination()
 
@@ -193,6 +200,7 @@ def _source_options() -> argparse.ArgumentParser:
     add = parser.add_argument_group("sources, each table from the first that has it").add_argument
     add("--jdbc-url", metavar="URL")
     add("--jdbc-options", type=Path, metavar="FILE", help="JSON with user, password and the like")
+    add("--jdbc-optional", action="store_true", help="fall back also if it cannot be reached")
     add("--catalog-schema", metavar="NAME")
     add("--parquet", metavar="FOLDER", help="holds <table>.parquet")
     add("--csv", metavar="FOLDER", help="holds <table>.csv")
@@ -207,6 +215,9 @@ def _export_options() -> argparse.ArgumentParser:
         "--months-lookback", type=month_count, default=dashboards.DEFAULT_LOOKBACK_MONTHS
     )
     parser.add_argument("--dashboards", nargs="+", choices=dashboards.DASHBOARDS)
+    parser.add_argument(
+        "--native-headers", action="store_true", help="name columns as the operational system does"
+    )
     return parser
 
 
@@ -233,6 +244,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--run-mode", choices=[mode.value for mode in RunMode], default=RunMode.FULL.value)
     add("--skip-init", action="store_true")
     add("--close-missing", action="store_true", help="close versions that an extract lacks")
+    add("--require-rows", action="store_true", help="refuse to run if a source is empty")
+    add("--incremental", action="store_true", help="update the event facts without a reload")
+    add("--after", type=date.fromisoformat, metavar="DATE", help="read only later deliveries")
 
     add = command("load", _load, sources, warehouse, dated)
     add("table", choices=[*_DIMENSIONS, *_FACTS])
@@ -241,7 +255,8 @@ def _parser() -> argparse.ArgumentParser:
     add = command("export", _export, warehouse, exports, dated)
     add("--calendar-order", action="store_true", help="sort months by date and not by name")
 
-    add = command("stream", _stream, warehouse, dated)
+    add = command("stream", _stream, warehouse)
+    add("--run-date", type=date.fromisoformat, metavar="DATE", help="default: each batch's day")
     add("feed", choices=[*_FEEDS, "sales"])
     add("--landing", required=True, metavar="FOLDER")
     add("--every", metavar="INTERVAL", help="keep running and look again, as in '5 minutes'")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Iterable, Mapping
 from datetime import date
 
@@ -13,8 +14,10 @@ from coverhouse.jobs.workspace import Workspace
 from coverhouse.operators.summaries import stack_rows
 from coverhouse.plans import dashboards
 from coverhouse.plans.dashboards import DASHBOARDS, DEFAULT_LOOKBACK_MONTHS, Dashboard
+from coverhouse.session import literal_rows
 from coverhouse.settings import DEFAULT_RUN_DATE
 from coverhouse.sources.catalog import SourceLocation
+from coverhouse.storage import files
 from coverhouse.storage.scratch import materialize
 
 HALF_YEAR = 6
@@ -131,3 +134,18 @@ def file_totals(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
             )
         )
     return stack_rows(totals)
+
+
+def newest_files(spark: SparkSession, folder: str) -> DataFrame:
+    """What readers find of each dashboard: its newest file's name, header and records, or nulls."""
+    present, paths, headers = files.names_in(spark, folder), {}, []
+    for name in DASHBOARDS:
+        header_line = None
+        if dated := fnmatch.filter(present, f"{name}_metrics_????????.csv"):
+            paths[name] = f"{folder}/{max(dated)}"
+            (header_line,) = spark.read.text(paths[name]).first()
+        headers.append((name, header_line))
+    known = literal_rows(spark, headers, "dashboard string, header_line string")
+    if not paths:
+        return known.selectExpr("*", "string(NULL) AS file_name", "bigint(NULL) AS row_count")
+    return known.join(file_totals(spark, paths).drop("counted_total"), "dashboard", "left")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverhouse.jobs.workspace import Workspace
+from coverhouse.operators.history import close_ranks
 from coverhouse.operators.lookups import lookup
 from coverhouse.operators.records import extract_dates
 from coverhouse.plans.calendar import CALENDAR, extend_calendar
@@ -21,12 +22,18 @@ from coverhouse.plans.dimensions import (
     Dimension,
     adopt_history,
     all_versions,
+    backfill_extract,
     load_dimension,
     load_dimensions,
+    loaded_through,
+    merge_deliveries,
     merge_extracts,
 )
-from coverhouse.settings import DEFAULT_RUN_DATE
+from coverhouse.settings import DEFAULT_CUTOFFS, DEFAULT_RUN_DATE
 from coverhouse.sources.catalog import SourceLocation
+from coverhouse.sources.schemas import LEGACY_CUSTOMER_DIM
+from coverhouse.storage.scratch import materialize
+from coverhouse.storage.table import Layout
 
 LEGACY_BATCH = "LEGACY"
 VALIDITY = ("valid_from", "valid_to", "is_current")
@@ -34,6 +41,8 @@ VALIDITY = ("valid_from", "valid_to", "is_current")
 # The periods in which each policy was on the books, without links to other dimensions.
 POLICY_PRESENCE = replace(POLICY, name="policy_presence", parents=())
 
+OWNERLESS_VERSIONS = Layout("legacy_customer_quarantine", LEGACY_CUSTOMER_DIM.columns, "is_current")
+
 
 def _load(work: Workspace, dimension: Dimension) -> DataFrame:
     load_dimensions(work.warehouse, work.sources, [dimension])
@@ -137,3 +146,82 @@ def merge_into_legacy_dimension(
     return all_versions(work.warehouse, CUSTOMER).select(
         "customer_key", legacy_key.alias("legacy_key"), *CUSTOMER.tracking.columns, *VALIDITY
     )
+
+
+def load_dimension_incrementally(
+    spark: SparkSession,
+    source: SourceLocation,
+    folder: str | None = None,
+    dimension: Dimension = CUSTOMER,
+    redeliveries: str | None = "policyholder_redeliveries",
+) -> DataFrame:
+    """Continue a dimension with one delivery per run: each day's extract, then its correction.
+
+    `delivery` tells which of the two opened a version. One that was corrected on its first day
+    stays, with no length. A rerun resumes at the last delivery that was applied.
+    """
+    work = Workspace.open(spark, source, folder)
+    if dimension.parents:
+        load_dimensions(work.warehouse, work.sources, dimension.parents)
+    tables = [work.sources.read(name) for name in (dimension.source.name, redeliveries) if name]
+    runs = sorted((day, n) for n, rows in enumerate(tables, 1) for day in extract_dates(rows))
+
+    def labelled(delivery: int) -> Dimension:
+        return replace(
+            dimension,
+            derived={**dimension.derived, "delivery": "int"},
+            derive=lambda on: dimension.derive(on) | {"delivery": F.lit(delivery)},
+        )
+
+    newest = loaded_through(work.warehouse, labelled(1))
+    opened = all_versions(work.warehouse, labelled(1)).where(f"valid_from = DATE '{newest}'")
+    applied = newest, opened.agg(F.max("delivery")).first()[0] or 1
+    for day, delivery in runs:
+        if (day, delivery) >= applied:
+            merge_extracts(work.warehouse, labelled(delivery), tables[delivery - 1], [day])
+    return all_versions(work.warehouse, labelled(1)).select(
+        dimension.key, *dimension.tracking.columns, *dimension.derived, *VALIDITY, "delivery"
+    )
+
+
+def backfill_missed_extract(
+    spark: SparkSession,
+    source: SourceLocation,
+    folder: str | None = None,
+    missed: date = DEFAULT_CUTOFFS[0],
+) -> DataFrame:
+    """Load the customer history without one extract, then work that in and keep every key.
+
+    `former_from` is the day on which a version began before, and null for a new one.
+    """
+    work = Workspace.open(spark, source, folder)
+    extracts = work.sources.read(CUSTOMER.source.name)
+    merge_deliveries(work.warehouse, CUSTOMER, extracts.where(F.col("extract_date") != missed))
+    before = all_versions(work.warehouse, CUSTOMER)
+    backfill_extract(work.warehouse, CUSTOMER, extracts, missed)
+    starts = before.selectExpr(CUSTOMER.key, "valid_from AS former_from")
+    return lookup(all_versions(work.warehouse, CUSTOMER), starts, CUSTOMER.key).select(
+        CUSTOMER.key, *CUSTOMER.tracking.columns, *CUSTOMER.derived, *VALIDITY, "former_from"
+    )
+
+
+def repair_customer_history(
+    spark: SparkSession, source: SourceLocation, folder: str | None = None
+) -> DataFrame:
+    """Start the customer dimension from the inherited history, without its gaps and overlaps.
+
+    Only `valid_to` and `is_current` change, and `action` says where. Rows without a customer are
+    quarantined. A dimension that already has rows is left alone.
+    """
+    work = Workspace.open(spark, source, folder)
+    inherited = work.sources.read(LEGACY_CUSTOMER_DIM.name)
+    ending = F.struct("valid_to", "is_current")
+    owned = inherited.where("customer_id IS NOT NULL").withColumn("former", ending)
+    action = F.when(ending == F.col("former"), "kept").otherwise("repaired")
+    mended = close_ranks(owned, CUSTOMER.business_key, CUSTOMER.key).withColumn("action", action)
+    mended = materialize(mended.drop("former"))
+
+    quarantine = work.warehouse.table(OWNERLESS_VERSIONS)
+    quarantine.replace(inherited.where("customer_id IS NULL"))
+    adopt_history(work.warehouse, CUSTOMER, mended, LEGACY_BATCH, is_sound=True)
+    return mended.unionByName(quarantine.read().withColumn("action", F.lit("quarantined")))

@@ -54,8 +54,7 @@ def load_fact_sales_activity(
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """One row for each sales activity. Its program is optional, and no outcome means no sale."""
-    work = Workspace.open(spark, source, folder)
-    return _reload(work, facts.SALES_ACTIVITY, run_date).drop("outcome_reported")
+    return _reload(Workspace.open(spark, source, folder), facts.SALES_ACTIVITY, run_date)
 
 
 def load_fact_investment(

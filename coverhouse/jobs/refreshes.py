@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,19 @@ from pyspark.sql import functions as F
 
 from coverhouse.functions.numbers import money_sum
 from coverhouse.jobs.dashboards import file_totals
+from coverhouse.jobs.facts import load_stars
 from coverhouse.jobs.workspace import Workspace
+from coverhouse.operators.lookups import lookup
 from coverhouse.operators.records import extract_dates
 from coverhouse.operators.summaries import stack_rows, summarize_each
 from coverhouse.plans.calendar import CALENDAR
 from coverhouse.plans.dimensions import DIMENSIONS
+from coverhouse.plans.facts import FACTS, all_rows, loaded_for
 from coverhouse.plans.refresh import RunMode, initialize, refresh, star_schema_tables
+from coverhouse.quality.reconciliation import reconcile
 from coverhouse.settings import DEFAULT_CUTOFFS, DEFAULT_RUN_DATE
 from coverhouse.sources.catalog import SourceLocation, Sources
-from coverhouse.storage.table import Warehouse
+from coverhouse.storage.table import Layout, Warehouse
 
 # The measure whose sum is compared with the source system after a load.
 CONTROL_MEASURES = {
@@ -29,6 +34,22 @@ CONTROL_MEASURES = {
     "fact_customer_service": "duration_minutes",
 }
 
+CONTROL_TOTALS = Layout(
+    "control_totals",
+    {
+        "run_date": "date",
+        "output_name": "string",
+        "row_count": "bigint",
+        "current_rows": "bigint",
+        "control_total": "decimal(38,2)",
+        "customers": "bigint",
+        "rejected_rows": "bigint",
+        "counted_total": "bigint",
+    },
+    partition_by="run_date",
+    rebalance=True,
+)
+
 
 def init_warehouse(
     spark: SparkSession, source: SourceLocation, folder: str | None = None
@@ -61,18 +82,61 @@ def refresh_warehouse(
     paths = refresh(
         work.sources, work.warehouse, work.exports, run_date, run_mode=run_mode, skip_init=skip_init
     )
-    measured = {dimension.name: "is_current" for dimension in DIMENSIONS}
+    totals = _control_totals(work.warehouse, paths)
+    return totals.select("output_name", "row_count", "current_rows", "control_total")
+
+
+def refresh_incrementally(
+    spark: SparkSession,
+    source: SourceLocation,
+    folder: str | None = None,
+    cutoffs: Sequence[date] = DEFAULT_CUTOFFS,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Refresh on each cutoff and the run date from only what came since; report after each run.
+
+    Each run leaves the records and dashboards of a full refresh. A rerun resumes at the last run
+    that was begun, and the reports of earlier ones are kept in the warehouse.
+    """
+    work = Workspace.open(spark, source, folder)
+    warehouse, reports = work.warehouse, work.warehouse.table(CONTROL_TOTALS)
+    days = [*sorted(day for day in set(cutoffs) if day < run_date), run_date]
+    begun = min(run_date, max(loaded_for(warehouse, fact) for fact in FACTS))
+    for batch, day in zip(work.sources.batches(days[:-1]), days):
+        if day >= begun:
+            paths = refresh(batch, warehouse, work.exports, day, incremental=True)
+            totals = lookup(_control_totals(warehouse, paths), _coverage(warehouse), "output_name")
+            reports.replace(totals.withColumn("run_date", F.lit(day)), [day])
+    return reports.read(days)
+
+
+def _control_totals(warehouse: Warehouse, paths: Mapping[str, str]) -> DataFrame:
+    versioned = [dimension.name for dimension in DIMENSIONS]
+    measured = dict.fromkeys(versioned, "is_current")
     measured |= {fact: f"{measure} AS control" for fact, measure in CONTROL_MEASURES.items()}
     tables = summarize_each(
-        _narrow(star_schema_tables(work.warehouse), measured),
+        _narrow(star_schema_tables(warehouse), measured),
         "output_name",
-        current_rows=F.expr("sum(int(is_current))"),
+        current_rows=F.count_if("is_current"),
         control_total=money_sum("control"),
     )
-    exported = file_totals(spark, paths).selectExpr(
-        "concat('dashboard_', dashboard) AS output_name", "row_count"
+    current_rows = F.when(F.col("output_name").isin(versioned), F.zeroifnull("current_rows"))
+    exported = file_totals(warehouse.spark, paths).selectExpr(
+        "concat('dashboard_', dashboard) AS output_name", "row_count", "counted_total"
     )
-    return stack_rows([tables, exported])
+    return stack_rows([tables.withColumn("current_rows", current_rows), exported])
+
+
+def _coverage(warehouse: Warehouse) -> DataFrame:
+    """How many customers each fact holds, and how many records it still rejects."""
+    kept = ("customer_id", "reject_reason")
+    counts = summarize_each(
+        {fact.name: all_rows(warehouse, fact).select(*kept) for fact in FACTS},
+        "output_name",
+        customers=F.expr("count(DISTINCT IF(reject_reason IS NULL, customer_id, NULL))"),
+        rejected_rows=F.count("reject_reason"),
+    )
+    return counts.drop("row_count").fillna(0)
 
 
 def refresh_by_run_mode(
@@ -96,6 +160,24 @@ def refresh_by_run_mode(
     return first.unionByName(second)
 
 
+def reconcile_facts_with_sources(
+    spark: SparkSession,
+    source: SourceLocation,
+    folder: str | None = None,
+    loaded_on: date = DEFAULT_CUTOFFS[-1],
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """List the fact rows that are missing, surplus or out of date against the sources.
+
+    If the folder holds no facts yet, they are first loaded as they stood on `loaded_on`.
+    """
+    work = Workspace.open(spark, source, folder)
+    if not any(work.warehouse.table(fact.layout).exists() for fact in FACTS):
+        then = replace(work, sources=work.sources.delivered(through=loaded_on))
+        load_stars(then, loaded_on, *FACTS)
+    return reconcile(work.warehouse, work.sources, run_date, f"{work.folder}/checks")
+
+
 def rows_per_batch(warehouse: Warehouse) -> DataFrame:
     """How many stored rows each load batch wrote, and how many of its versions are current."""
     tables = star_schema_tables(warehouse)

@@ -1,9 +1,10 @@
 -- Every source record of every fact, its required lookups, and which of them hit.
-SELECT 'registration' AS fact_name, p.policy_id AS id, ['customer', 'product', 'date'] AS lookups,
+SELECT 'registration' AS fact_name, p.policy_id AS id,
+       ['customer', 'product', 'date', 'policy'] AS lookups,
        [customer_id IN (SELECT customer_id FROM policyholders
                         WHERE extract_date = DATE '2025-07-09'),
         product_id IN (SELECT product_id FROM products),
-        year(start_date) BETWEEN 2020 AND 2030] AS hits
+        year(start_date) BETWEEN 2020 AND 2030, true] AS hits
 FROM (SELECT DISTINCT * FROM policies WHERE extract_date = DATE '2025-07-09') p
 UNION ALL
 SELECT 'claim', claim_id, ['policy', 'customer', 'date'],

@@ -1,21 +1,21 @@
 """Jobs that backfill a stream from the rows delivered so far.
 
 The rows reach the landing folder in instalments. The stream stops after each and resumes from its
-saved progress, exactly as it does when a scheduler starts it for the files of a new day.
+saved progress, exactly as it does when a scheduler starts it for the files of a new day. A rerun delivers
+only the rows that the landing folder does not hold yet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coverhouse.jobs.dimensions import VALIDITY
 from coverhouse.jobs.workspace import Workspace
-from coverhouse.plans.dimensions import CUSTOMER, all_versions, load_dimensions, loaded_through
-from coverhouse.plans.facts import SALES_ACTIVITY
+from coverhouse.plans.dimensions import CUSTOMER, all_versions, load_dimensions
+from coverhouse.plans.facts import SALES_ACTIVITY, all_rows
 from coverhouse.settings import DEFAULT_CUTOFFS, DEFAULT_RUN_DATE
 from coverhouse.sources.catalog import SourceLocation
 from coverhouse.streaming import service
@@ -30,7 +30,7 @@ INSTALMENT_CUTOFFS = DEFAULT_CUTOFFS[-1:]
 def _backfill(work: Workspace, feed: Feed, cutoffs: Sequence[date]) -> None:
     landing_folder = f"{work.folder}/landing/{feed.name}"
     for instalment in work.sources.batches(cutoffs):
-        deliver(instalment.read(feed.source.name).select(*feed.columns), landing_folder)
+        deliver(feed, instalment.read(feed.source.name), landing_folder)
         catch_up(feed, work.warehouse, landing_folder)
 
 
@@ -42,8 +42,6 @@ def stream_dim_customer(
 ) -> DataFrame:
     """Every version of every customer, merged extract by extract as the files arrive."""
     work = Workspace.open(spark, source, folder)
-    if (merged := loaded_through(work.warehouse, CUSTOMER)) > date.min:
-        work = replace(work, sources=work.sources.delivered(after=merged))
     _backfill(work, CUSTOMER_FEED, cutoffs)
     versions = all_versions(work.warehouse, CUSTOMER)
     return versions.select(CUSTOMER.key, *CUSTOMER.tracking.columns, *VALIDITY)
@@ -72,15 +70,14 @@ def stream_fact_sales_activity(
     work = Workspace.open(spark, source, folder)
     load_dimensions(work.warehouse, work.sources, SALES_ACTIVITY.dimensions, run_date)
     _backfill(work, sales_feed(run_date), cutoffs)
-    stored = work.warehouse.table(SALES_ACTIVITY.layout).read()
-    return stored.selectExpr(
+    return all_rows(work.warehouse, SALES_ACTIVITY).select(
         "activity_id",
         "employee_id",
         "customer_id",
         "product_id",
         "activity_date",
         "status",
-        "IF(outcome_reported, resulted_in_sale, NULL) AS resulted_in_sale",
+        "resulted_in_sale",
         "reject_reason",
     )
 

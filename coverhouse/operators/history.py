@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverhouse.operators.keys import slot_of
 from coverhouse.operators.lookups import lookup
+from coverhouse.operators.ordered import add_next_value
 
 
 @dataclass(frozen=True)
@@ -65,10 +65,11 @@ def trace_versions(
     `apply_to_current`. If `complete_on` lists the extracts' days, a key that one lacks is closed.
 
     Inherited history, in which a key may be current twice, needs `one_current_per_key` off.
-    Copies are dropped before the window, so it sees at most one row per key and extract.
+    Each task gathers a key's distinct rows before the only shuffle, so copies do not travel, and
+    the window sees at most one row per key and extract.
     """
     key = tracking.business_key
-    timeline = extracts.select(*tracking.columns, "extract_date").distinct()
+    timeline = extracts.select(*tracking.columns, "extract_date")
     timeline = timeline.withColumn("_inconsistent", F.lit(False))
     if current is not None:
         stored = current.select(*tracking.columns)
@@ -76,9 +77,9 @@ def trace_versions(
             stored = _one_row_per_key(stored, tracking)
         timeline = timeline.unionByName(stored, allowMissingColumns=True)
 
-    # Partitioning by slot lets `add_version_keys` number the result without another shuffle.
-    timeline = timeline.repartition(slot_of(key)).withColumn("_slot", slot_of(key))
-    in_time = f"PARTITION BY _slot, {key} ORDER BY extract_date"
+    gathered = F.collect_set(F.struct(timeline.columns[1:])).alias("rows")
+    timeline = timeline.groupBy(key).agg(gathered).select(key, F.inline_outer("rows"))
+    in_time = f"PARTITION BY {key} ORDER BY extract_date"
     ever = f"{in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     sighting = f"struct({', '.join(['extract_date', '_inconsistent', *tracking.refreshed])})"
     compared = timeline.selectExpr(
@@ -99,9 +100,11 @@ def trace_versions(
         f"coalesce(lead(_before) OVER ({in_time}), _latest) AS _last_seen",
     )
     conflict = F.format_string(f"One extract holds different rows for {key} %s", key)
-    valid_to = F.when(F.expr("_next = extract_date"), F.raise_error(conflict)).otherwise(
-        _next_extract(complete_on, "_last_seen.extract_date") if complete_on else F.col("_next")
-    )
+    ends = F.col("_next")
+    if complete_on:
+        ends = F.least(ends, _next_extract(complete_on, "_last_seen.extract_date"))
+    is_second_of_day = F.expr("_before.extract_date = extract_date")
+    valid_to = F.when(is_second_of_day, F.raise_error(conflict)).otherwise(ends)
     has_effect = ["extract_date IS NOT NULL", "valid_to IS NOT NULL"]
     has_effect += [f"{name} IS DISTINCT FROM _last_seen.{name}" for name in tracking.refreshed]
     return (
@@ -169,6 +172,47 @@ def apply_to_current(
     )
 
 
+def insert_sightings(
+    versions: DataFrame, sightings: DataFrame, tracking: Tracking, key: str
+) -> DataFrame:
+    """Work rows dated within a history without gaps into it; return all versions of their ids.
+
+    A stored version keeps its surrogate `key`, also if a sighting shows that it began earlier. The
+    key is null for the other versions. Of one day, the stored versions come first.
+    """
+    columns = (*tracking.columns, "valid_from")
+    concerned = sightings.select(tracking.business_key).distinct()
+    timeline = (
+        versions.join(concerned, tracking.business_key, "left_semi")
+        .select(*columns, key)
+        .unionByName(sightings.select(*columns), allowMissingColumns=True)
+    )
+    in_time = f"PARTITION BY {tracking.business_key} ORDER BY valid_from, {key} NULLS LAST"
+    before, after = (f"{step}({tracking.state}) OVER ({in_time})" for step in ("lag", "lead"))
+    marked = timeline.selectExpr(
+        "*",
+        f"{key} IS NULL AND {tracking.state} IS DISTINCT FROM {before} AS _opens",
+        f"IF({tracking.state} = {after}, lead({key}) OVER ({in_time}), NULL) AS _taken_over",
+    ).where(f"_opens OR {key} IS NOT NULL")
+    is_taken_over = F.expr(f"({key} = lag(_taken_over) OVER ({in_time})) IS TRUE")
+    return (
+        marked.withColumn("_is_taken_over", is_taken_over)
+        .where("NOT _is_taken_over")
+        .selectExpr(
+            f"coalesce({key}, _taken_over) AS {key}",
+            *columns,
+            f"lead(valid_from) OVER ({in_time}) AS valid_to",
+        )
+    )
+
+
+def close_ranks(history: DataFrame, business_key: str, key: str) -> DataFrame:
+    """Let each version last until the next begins, and the last stay current. No row is dropped."""
+    following = add_next_value(history, business_key, ["valid_from", key], "_next")
+    mended = {"valid_to": F.col("_next"), "is_current": F.isnull("_next")}
+    return following.withColumns(mended).drop("_next")
+
+
 def compare_extracts(old: DataFrame, new: DataFrame, tracking: Tracking) -> DataFrame:
     """Label each key of two extracts new, missing, changed or unchanged, and name what changed."""
     key = tracking.business_key

@@ -5,17 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEYS_PER_EXTRACT = 10**12
 _SLOTS = 100_000
 
 
-def slot_of(business_key: str) -> Column:
-    return F.expr(f"pmod(xxhash64({business_key}), {_SLOTS})")
-
-
 def add_version_keys(
     versions: DataFrame, key: str, business_key: str, days: Sequence[date], above: int
 ) -> DataFrame:
@@ -33,7 +29,7 @@ def add_version_keys(
         " raise_error('One extract opens more versions than it has keys'))"
     )
     return (
-        versions.withColumn("_slot", slot_of(business_key))
+        versions.withColumn("_slot", F.expr(f"pmod(xxhash64({business_key}), {_SLOTS})"))
         .withColumn("_place", F.expr(f"(bigint({turn}) - 1) * {_SLOTS} + _slot + 1"))
         .withColumn(key, F.expr(value))
         .drop("_slot", "_place")

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverhouse.storage.scratch import staged
-from coverhouse.storage.table import Notes, Table
+from coverhouse.storage.table import Notes, Table, Version
 
 
 def not_yet_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -26,27 +23,27 @@ def partitions_of(rows: DataFrame, table: Table) -> list:
     return [row[0] for row in rows.select(table.layout.partition_by).distinct().collect()]
 
 
-def upsert(
+def stored_under(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of `stored` whose key is in `batch`. The batch's range of keys reaches the scan."""
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    in_range = stored.where(F.col(key).between(lowest, highest))
+    return in_range.join(batch.select(key).distinct(), key, "left_semi")
+
+
+def exchange_rows(
     table: Table,
-    rows: DataFrame,
-    key: Sequence[str],
-    removing: DataFrame | None = None,
+    arriving: DataFrame,
+    leaving: DataFrame,
+    based_on: Version,
     notes: Notes | None = None,
 ) -> None:
-    """Store `rows` in place of the rows with their keys, or with the keys in `removing`.
+    """Add the `arriving` rows, and remove those whose key and partition are in `leaving`.
 
-    Only partitions that gain or lose a row are rewritten, and all change at once, so a row that
-    moves is never in two partitions or in none.
+    Only partitions that lose a row are rewritten; the others are appended to. All change at once,
+    so a row that moves is never in two partitions or in none.
     """
-    if not table.partitions():
-        table.append(rows, notes)
-        return
-    with staged(rows.to(table.schema)) as arriving:
-        keys = (arriving if removing is None else removing).select(*key)
-        stored = table.read()
-        leaving = stored.join(keys, list(key), "left_semi")
-        touched = partitions_of(leaving.unionByName(arriving), table)
-        staying = stored.where(F.col(table.layout.partition_by).isin(touched)).join(
-            keys, list(key), "left_anti"
-        )
-        table.replace(staying.unionByName(arriving), touched, notes)
+    key = leaving.drop(table.layout.partition_by).columns
+    losing = partitions_of(leaving, table)
+    staying = table.read(losing).join(leaving.select(key), key, "left_anti")
+    table.replace(staying.unionByName(arriving.to(table.schema)), losing, notes, based_on)
+    table.compact()

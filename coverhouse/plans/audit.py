@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverhouse.operators.summaries import stack_rows
-from coverhouse.plans.facts import FACTS, Fact
+from coverhouse.plans.facts import FACTS, Fact, rows_of_last_load
 from coverhouse.storage.table import Layout, Warehouse
 
 AUDIT = Layout(
@@ -29,22 +29,19 @@ AUDIT = Layout(
 
 
 def write_audit(warehouse: Warehouse, run_date: date, facts: Iterable[Fact] = FACTS) -> None:
-    """Count what the run date's loads stored, and keep the counts under that date."""
-    counts = stack_rows(_lookup_counts(warehouse, fact, run_date) for fact in facts)
+    """Count what each fact's last load stored, and keep the counts under the run date."""
+    counts = stack_rows(_lookup_counts(warehouse, fact) for fact in facts)
     warehouse.table(AUDIT).replace(counts.withColumn("run_date", F.lit(run_date)), [run_date])
 
 
-def _lookup_counts(warehouse: Warehouse, fact: Fact, run_date: date) -> DataFrame:
+def _lookup_counts(warehouse: Warehouse, fact: Fact) -> DataFrame:
     """One row for each required reference. A record can miss several, and is rejected once."""
-    own_keys = {each.key for each in fact.dimensions if each.business_key == fact.grain}
     misses = [
         f"struct('{name}' AS lookup, count_if({key} IS NULL) AS misses)"
         for name, key in fact.required.items()
-        if key not in own_keys
     ]
-    stored = warehouse.table(fact.layout).read()
     return (
-        stored.where(F.col("batch_id") == fact.stamp.batch_id(F.lit(run_date)))
+        rows_of_last_load(warehouse, fact)
         .selectExpr(
             f"'{fact.name.removeprefix('fact_')}' AS fact_name",
             "count(*) AS rows_in",

@@ -16,15 +16,14 @@ from coverhouse.functions.insurance import age_group
 from coverhouse.functions.numbers import money_sum, percent, ratio
 from coverhouse.operators.lookups import lookup
 from coverhouse.plans import facts
-from coverhouse.plans.calendar import CALENDAR
 from coverhouse.plans.dimensions import (
     CUSTOMER,
     EMPLOYEE,
     POLICY,
     PRODUCT,
     Dimension,
-    all_versions,
     current_versions,
+    latest_versions,
 )
 from coverhouse.session import run_together
 from coverhouse.sources.stores import CSV_DIALECT, CSV_OUTPUT
@@ -36,6 +35,17 @@ log = logging.getLogger(__name__)
 
 DEFAULT_LOOKBACK_MONTHS = 12
 MONTH = ("year_actual", "month_name")
+_MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+)
+
+# The headers that readers of the operational system's reports know, where they differ.
+NATIVE_HEADERS = {
+    "product_name": "nama_product",
+    "product_type": "jenis_product",
+    "premium_tier": "kategori_premi",
+    "job_title": "jabatan",
+}
 
 
 @dataclass(frozen=True)
@@ -61,16 +71,17 @@ class Dashboard:
 
 
 def _by_month(warehouse: Warehouse, since: date, fact: facts.Fact) -> DataFrame:
-    calendar = warehouse.table(CALENDAR).read().selectExpr(f"time_key AS {fact.time_key}", *MONTH)
-    return lookup(facts.accepted_rows(warehouse, fact, since), calendar, fact.time_key, "inner")
+    year, month = F.expr("int(event_month DIV 100)"), F.expr("event_month % 100")
+    name = F.element_at(F.split(F.lit(_MONTH_NAMES), " "), month)
+    return facts.accepted_rows(warehouse, fact, since).withColumns(dict(zip(MONTH, (year, name))))
 
 
 def _describe(
     rows: DataFrame, warehouse: Warehouse, dimension: Dimension, *columns: str
 ) -> DataFrame:
-    """Join the version that a row points to, even if a later dimension load has closed it."""
-    versions = all_versions(warehouse, dimension).select(dimension.key, *columns)
-    return lookup(rows, versions, dimension.key, "inner")
+    """Join the latest version of a row's id, whichever version was current when it was loaded."""
+    versions = latest_versions(warehouse, dimension, *columns)
+    return lookup(rows, versions, dimension.business_key, "inner")
 
 
 def _registration_rows(warehouse: Warehouse, since: date) -> DataFrame:
@@ -151,7 +162,7 @@ SALES = Dashboard(
 
 
 def _claim_rows(warehouse: Warehouse, since: date) -> DataFrame:
-    rows = _describe(_by_month(warehouse, since, facts.CLAIM), warehouse, POLICY, "product_key")
+    rows = _describe(_by_month(warehouse, since, facts.CLAIM), warehouse, POLICY, "product_id")
     return _describe(rows, warehouse, PRODUCT, "product_name", "product_type")
 
 
@@ -219,12 +230,14 @@ def export(
     months_lookback: int = DEFAULT_LOOKBACK_MONTHS,
     dashboards: Iterable[str] | None = None,
     calendar_order: bool = False,
+    native_headers: bool = False,
 ) -> dict[str, str]:
     """Write the chosen dashboards from the stored warehouse, and return their paths by name."""
 
     def export_one(dashboard: Dashboard) -> tuple[str, str]:
         figures = dashboard.compute(warehouse, run_date, months_lookback)
-        return dashboard.name, write_file(figures, dashboard, folder, run_date, calendar_order)
+        path = write_file(figures, dashboard, folder, run_date, calendar_order, native_headers)
+        return dashboard.name, path
 
     steps = [partial(export_one, dashboard) for dashboard in choose_dashboards(dashboards)]
     return dict(run_together(warehouse.spark, steps))
@@ -236,6 +249,7 @@ def write_file(
     folder: str,
     run_date: date,
     calendar_order: bool = False,
+    native_headers: bool = False,
 ) -> str:
     """Write one ordered CSV file, in place of any earlier one of the same day.
 
@@ -247,6 +261,8 @@ def write_file(
     if calendar_order and "month_name" in order:
         order["month_name"] = F.to_date("month_name", "MMMM")
     ordered = figures.repartition(1).sortWithinPartitions(*order.values())
+    if native_headers:
+        ordered = ordered.withColumnsRenamed(NATIVE_HEADERS)
     with files.TemporaryFolder(spark, shared_folder(spark)) as parts:
         ordered.write.options(**CSV_OUTPUT, maxRecordsPerFile=0, compression="none").csv(parts)
         (part,) = [name for name in files.names_in(spark, parts) if name.startswith("part-")]

@@ -8,19 +8,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field, fields, replace
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverhouse.functions.dates import age_in_years
 from coverhouse.functions.insurance import policy_status, premium_tier, program_status
-from coverhouse.operators.history import Tracking, apply_to_current, trace_versions
+from coverhouse.operators.history import (
+    Tracking,
+    apply_to_current,
+    insert_sightings,
+    trace_versions,
+)
 from coverhouse.operators.keys import KEYS_PER_EXTRACT, add_version_keys
-from coverhouse.operators.lookups import lookup_version, valid_on
-from coverhouse.operators.records import extract_dates, latest_per_key
+from coverhouse.operators.lookups import lookup, lookup_version, valid_on
+from coverhouse.operators.records import earliest_per_key, extract_dates, latest_per_key
 from coverhouse.operators.summaries import stack_rows
 from coverhouse.plans.batches import DIMENSION_HOUR, Stamp
 from coverhouse.plans.calendar import extend_calendar
@@ -28,7 +33,7 @@ from coverhouse.session import run_together
 from coverhouse.sources import schemas
 from coverhouse.sources.catalog import Sources
 from coverhouse.storage.scratch import staged
-from coverhouse.storage.table import Layout, Load, Warehouse
+from coverhouse.storage.table import Layout, Load, Version, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +80,11 @@ class Dimension:
         }
         return Layout(self.name, columns, partition_by="is_current")
 
+    @property
+    def overtaken(self) -> Layout:
+        """Source rows that came after a newer extract had been merged."""
+        return Layout(f"{self.source.name}_overtaken", self.source.columns, "extract_date")
+
 
 def _age_and_tenure(on: Column, since: str) -> dict[str, Column]:
     return {"age": age_in_years("birth_date", on), "tenure_days": F.datediff(on, since)}
@@ -170,6 +180,21 @@ def current_versions(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     return warehouse.table(dimension.layout).read(partitions=[True])
 
 
+def latest_versions(warehouse: Warehouse, dimension: Dimension, *columns: str) -> DataFrame:
+    """Each business key with `columns` of its last version, even if that was closed as missing."""
+    bookmarks = _bookmarks(warehouse, dimension)
+    if not (bookmarks.adopted or bookmarks.closes_missing):
+        return current_versions(warehouse, dimension).select(dimension.business_key, *columns)
+    recency = f"struct(is_current, valid_from, {dimension.key})"
+    versions = all_versions(warehouse, dimension)
+    return latest_per_key(versions, dimension.business_key, columns, recency)
+
+
+def closes_missing(warehouse: Warehouse, dimension: Dimension) -> bool:
+    """Whether any load has closed the keys that its extract lacked."""
+    return _bookmarks(warehouse, dimension).closes_missing
+
+
 def versions_on(warehouse: Warehouse, dimension: Dimension, day: date) -> DataFrame:
     """The dimension as it stood on a day, with ages and statuses worked out for that day."""
     return _valid_versions(warehouse, dimension, day).withColumns(dimension.derive(F.lit(day)))
@@ -230,17 +255,43 @@ def load_dimensions(
 def load_dimension(
     warehouse: Warehouse, sources: Sources, dimension: Dimension, close_missing: bool = False
 ) -> None:
-    """Catch up on the extracts that came since the last load.
+    """Catch up on the extracts that came since the last load."""
+    merge_deliveries(warehouse, dimension, sources.read(dimension.source.name), close_missing)
+
 
-    Without any, the newest one is merged again, which picks up a corrected delivery.
+def merge_deliveries(
+    warehouse: Warehouse, dimension: Dimension, rows: DataFrame, close_missing: bool = False
+) -> None:
+    """Merge all rows from the day of the newest merged extract on, its late rows included.
+
+    Older rows that were never merged would rewrite closed history, so they are kept aside with a
+    warning; see `backfill_extract`. They are looked for where a day's number of rows has changed.
     """
-    newest = loaded_through(warehouse, dimension)
-    extracts = sources.read(dimension.source.name)
-    if newest > date.min:
-        extracts = extracts.where(F.col("extract_date") >= newest)
-    days = extract_dates(extracts)
-    pending = [day for day in days if day > newest] or days
-    merge_extracts(warehouse, dimension, extracts, pending, close_missing)
+    old, newest = _bookmarks(warehouse, dimension), loaded_through(warehouse, dimension)
+    sizes = dict(rows.groupBy("extract_date").count().collect())
+    altered = [day for day in sizes if day < newest and sizes[day] != old.sizes.get(str(day))]
+    if altered:
+        _set_aside(warehouse, dimension, rows.where(F.col("extract_date").isin(altered)))
+    pending = sorted(day for day in sizes if day >= newest)
+    merge_extracts(warehouse, dimension, rows, pending, close_missing)
+    if sizes:
+        seen = {**old.sizes, **{str(day): size for day, size in sizes.items()}}
+        warehouse.table(dimension.layout).publish(Load(), notes={"sizes": seen})
+
+
+def _set_aside(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> None:
+    """Keep those of `rows` that the version valid on their day does not reflect."""
+    tracking, aside = dimension.tracking, warehouse.table(dimension.overtaken)
+    history = all_versions(warehouse, dimension).selectExpr(
+        tracking.business_key, "valid_from", "valid_to", f"{tracking.state} AS _stored"
+    )
+    compared = lookup_version(rows, history, tracking.business_key, "extract_date")
+    unmerged = compared.where(f"_stored IS NULL OR {tracking.differs_from('_stored')}")
+    with staged(unmerged.to(aside.schema)) as late:
+        if days := extract_dates(late):
+            log.warning("Late rows of %s are kept in %s", [*map(str, days)], aside.layout.name)
+            if not (new := late.subtract(aside.read(days))).isEmpty():
+                aside.append(new)
 
 
 def merge_extracts(
@@ -253,48 +304,91 @@ def merge_extracts(
     """Merge the extracts of `days`, none older than those merged before, as one load.
 
     With `close_missing` the extracts are taken to be complete, and a key that one lacks is closed.
+    That holds for a day's first delivery only, since a later one may be just the rest of it.
     """
     if dimension.tracking.ignore_nulls and len(days) > 1:
         for day in sorted(days):
             merge_extracts(warehouse, dimension, extracts, [day], close_missing)
         return
-    table, old = warehouse.table(dimension.layout), _bookmarks(warehouse, dimension)
+    table = warehouse.table(dimension.layout)
+    merge = _Merge(warehouse, dimension, days, table.version(), close_missing)
+    old = merge.old
     if days and min(days).isoformat() < old.loaded_through:
         raise ValueError(f"{min(days)} is too old: {dimension.name} has {old.loaded_through}")
-    merge = _Merge(warehouse, dimension, days, old)
     current = current_versions(warehouse, dimension) if table.partitions() else None
-    links_are_stale = current is not None and merge.new.parent_versions != old.parent_versions
+    links_are_stale = current is not None and bool(merge.changed_parents)
 
     if not days:
         log.info("%s has no extract to merge", dimension.name)
         if links_are_stale:
-            merge.replace_current(current)
+            merge.replace_current(continued=current)
         return
     traced = trace_versions(
         extracts.where(F.col("extract_date").isin(*days)),
         dimension.tracking,
         current,
-        complete_on=days if close_missing else (),
+        complete_on=[day for day in days if close_missing and str(day) > old.loaded_through],
         one_current_per_key=not old.adopted,
     )
     if current is None:
-        merge.replace_current(merge.new_versions(traced))
+        merge.replace_current(opened_or_closed=merge.new_versions(traced))
         return
     with staged(traced) as changes:
         if links_are_stale or not changes.isEmpty():
-            continued = apply_to_current(current, changes, dimension.tracking, merge.time)
-            merge.replace_current(stack_rows([continued, merge.new_versions(changes)]))
+            stored = apply_to_current(current, changes, dimension.tracking, merge.time)
+            touched = stack_rows([stored.where("NOT is_current"), merge.new_versions(changes)])
+            merge.replace_current(stored.where("is_current"), touched)
         else:
             table.publish(Load(), notes={"loaded_through": merge.new.loaded_through})
             log.info("%s is unchanged through %s", dimension.name, merge.new.loaded_through)
 
 
+def backfill_extract(
+    warehouse: Warehouse, dimension: Dimension, extracts: DataFrame, day: date
+) -> None:
+    """Work the extract of `day` into a history that has moved past it, keeping every key.
+
+    Of the later `extracts`, only each id's next row is used: it says how long a late state lasted.
+    """
+    table, tracking, key = warehouse.table(dimension.layout), dimension.tracking, dimension.key
+    through = max(day, loaded_through(warehouse, dimension))
+    extracts = extracts.where(F.col("extract_date").between(day, through))
+    merge = _Merge(warehouse, dimension, extract_dates(extracts), table.version())
+    if dimension.parents or tracking.refreshed or merge.old.adopted or merge.old.closes_missing:
+        raise ValueError(f"{dimension.name} has links or gaps, so it must be loaded anew")
+    if day not in merge.days:
+        return
+    rows = extracts.selectExpr(*tracking.columns, "extract_date AS valid_from")
+    late = rows.where(F.col("valid_from") == day).distinct()
+    later = rows.where(F.col("valid_from") > day).join(late, tracking.business_key, "left_semi")
+    following = earliest_per_key(later, tracking.business_key, rows.columns[1:], "valid_from")
+
+    stored, period = table.read(), ["valid_from", "valid_to"]
+    traced = insert_sightings(stored, late.union(following), tracking, key)
+    former = stored.select(key, F.struct(*period, "created_at").alias("_former"))
+    moved = " OR ".join(f"{name} IS DISTINCT FROM _former.{name}" for name in period)
+    with staged(lookup(traced, former, key).where(moved)) as changes:
+        if changes.isEmpty():
+            return
+        redated = _describe(changes.where(F.isnotnull(key)), dimension, merge.time).withColumns(
+            {"created_at": F.col("_former.created_at"), "is_current": F.isnull("valid_to")}
+        )
+        new = merge.new_versions(changes.where(F.isnull(key)))
+        versions = stack_rows([stored.join(changes, key, "left_anti"), redated, new])
+        table.replace(versions, notes=asdict(merge.new), based_on=merge.base)
+
+
 def adopt_history(
-    warehouse: Warehouse, dimension: Dimension, history: DataFrame, batch_id: str
+    warehouse: Warehouse,
+    dimension: Dimension,
+    history: DataFrame,
+    batch_id: str,
+    is_sound: bool = False,
 ) -> None:
     """Start an empty dimension from another system's history, with its keys, dates and flags.
 
-    Nothing is repaired. A dimension that already has rows is left alone.
+    Nothing is repaired, so later loads guard against overlaps unless the history `is_sound`.
+    A dimension that already has rows is left alone.
     """
     table = warehouse.table(dimension.layout)
     if table.partitions():
@@ -303,7 +397,7 @@ def adopt_history(
     rows = _describe(history, dimension, dimension.stamp.time("valid_from")).withColumns(
         {"batch_id": F.lit(batch_id), "close_reason": F.lit(None).cast("string")}
     )
-    table.append(rows, asdict(_Bookmarks(keys_through=max(greatest_key, 0), adopted=True)))
+    table.append(rows, asdict(_Bookmarks(keys_through=max(greatest_key, 0), adopted=not is_sound)))
 
 
 @dataclass(frozen=True)
@@ -312,12 +406,21 @@ class _Bookmarks:
 
     loaded_through: str = date.min.isoformat()
     keys_through: int = 0
-    parent_versions: Mapping[str, int] = field(default_factory=dict)
+    # For each parent at the last load: its `loaded_through` and `keys_through`.
+    parents_through: Mapping[str, list] = field(default_factory=dict)
+    # The rows that each extract had when it was last seen.
+    sizes: Mapping[str, int] = field(default_factory=dict)
     adopted: bool = False
+    closes_missing: bool = False
+
+    @classmethod
+    def of(cls, version: Version) -> _Bookmarks:
+        known = {each.name for each in fields(cls)}
+        return cls(**{name: value for name, value in version.notes.items() if name in known})
 
 
 def _bookmarks(warehouse: Warehouse, dimension: Dimension) -> _Bookmarks:
-    return _Bookmarks(**warehouse.table(dimension.layout).notes())
+    return _Bookmarks.of(warehouse.table(dimension.layout).version())
 
 
 def _describe(versions: DataFrame, dimension: Dimension, load_time: Column) -> DataFrame:
@@ -339,18 +442,38 @@ class _Merge:
     warehouse: Warehouse
     dimension: Dimension
     days: Sequence[date]
-    old: _Bookmarks
+    base: Version
+    close_missing: bool = False
+
+    @cached_property
+    def old(self) -> _Bookmarks:
+        return _Bookmarks.of(self.base)
 
     @cached_property
     def new(self) -> _Bookmarks:
-        parents = [self.warehouse.table(parent.layout) for parent in self.dimension.parents]
+        parents = {each.name: _bookmarks(self.warehouse, each) for each in self.dimension.parents}
         return replace(
             self.old,
             loaded_through=max([self.old.loaded_through, *map(date.isoformat, self.days)]),
             keys_through=self.old.keys_through + len(self.days) * KEYS_PER_EXTRACT,
-            parent_versions={table.layout.name: table.version().number for table in parents},
+            parents_through={
+                name: [each.loaded_through, each.keys_through] for name, each in parents.items()
+            },
+            closes_missing=self.old.closes_missing or self.close_missing,
         )
 
+    @cached_property
+    def changed_parents(self) -> list[Dimension]:
+        """Every load that changes a row reserves keys, so those tell whether a parent has."""
+        return [
+            parent
+            for parent in self.dimension.parents
+            if self._last_linked(parent)[1] != self.new.parents_through[parent.name][1]
+        ]
+
+    def _last_linked(self, parent: Dimension) -> list:
+        return self.old.parents_through.get(parent.name, [date.min.isoformat(), 0])
+
     @cached_property
     def time(self) -> Column:
         """The night of the newest extract behind this load, the dimension's own or a parent's."""
@@ -368,22 +491,47 @@ class _Merge:
         )
         return _describe(versions, self.dimension, self.time)
 
-    def replace_current(self, rows: DataFrame) -> None:
-        """Store `rows` in place of the current versions; closed ones among them join the past."""
-        for parent in self.dimension.parents:
-            rows = self._link(rows, parent)
+    def replace_current(
+        self, continued: DataFrame | None = None, opened_or_closed: DataFrame | None = None
+    ) -> None:
+        """Store the rows in place of the current versions; closed ones among them join the past."""
+        parts = [
+            reduce(link, parents, rows)
+            for rows, link, parents in (
+                (continued, self._follow, self.changed_parents),
+                (opened_or_closed, self._link, self.dimension.parents),
+            )
+            if rows is not None
+        ]
         table = self.warehouse.table(self.dimension.layout)
-        table.replace(rows, partitions=[True], notes=asdict(self.new))
+        table.replace(stack_rows(parts), [True], asdict(self.new), self.base)
         log.info("%s is loaded through %s", self.dimension.name, self.new.loaded_through)
 
     def _link(self, rows: DataFrame, parent: Dimension) -> DataFrame:
         """Point closed rows at the parent version of their last day, current rows at the newest."""
         versions = key_history(self.warehouse, parent).withColumnRenamed(parent.key, "_link")
         last_day = "coalesce(date_sub(valid_to, 1), DATE '9999-12-31')"
-        unchanged = F.col(parent.key).eqNullSafe(F.col("_link"))
-        relinked = {
-            "updated_at": F.when(unchanged, F.col("updated_at")).otherwise(self.time),
-            parent.key: F.col("_link"),
-        }
         linked = lookup_version(rows, versions, parent.business_key, last_day)
-        return linked.withColumns(relinked).drop("_link")
+        return self._pointed_at(linked, parent, F.col("_link")).drop("_link")
+
+    def _follow(self, rows: DataFrame, parent: Dimension) -> DataFrame:
+        """Relink current rows from just the parent versions that came or went since last time."""
+        bookmarks = _bookmarks(self.warehouse, parent)
+        since, known_keys = self._last_linked(parent)
+        if bookmarks.adopted or not known_keys:
+            return self._link(rows, parent)
+        news = current_versions(self.warehouse, parent).where(F.col(parent.key) > known_keys)
+        if bookmarks.closes_missing:
+            gone = f"close_reason = 'missing' AND valid_to > DATE '{since}'"
+            news = news.union(all_versions(self.warehouse, parent).where(gone))
+        latest = news.groupBy(parent.business_key).agg(
+            F.expr(f"struct(max(IF(is_current, {parent.key}, NULL)) AS link) AS _news")
+        )
+        link = F.expr(f"IF(_news IS NULL, {parent.key}, _news.link)")
+        followed = lookup(rows, latest, parent.business_key)
+        return self._pointed_at(followed, parent, link).drop("_news")
+
+    def _pointed_at(self, rows: DataFrame, parent: Dimension, link: Column) -> DataFrame:
+        unchanged = F.col(parent.key).eqNullSafe(link)
+        updated_at = F.when(unchanged, F.col("updated_at")).otherwise(self.time)
+        return rows.withColumns({"updated_at": updated_at, parent.key: link})

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverhouse.functions.dates import calendar_years_between, whole_day_hours
@@ -30,12 +30,13 @@ from coverhouse.plans.dimensions import (
     PROGRAM,
     Dimension,
     key_map,
+    loaded_through,
 )
 from coverhouse.session import run_together
 from coverhouse.sources import schemas
 from coverhouse.sources.catalog import Sources
 from coverhouse.sources.views import investment_growth
-from coverhouse.storage.table import Layout, Warehouse
+from coverhouse.storage.table import Layout, Notes, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -74,8 +75,10 @@ class DimensionKeys:
 class Fact:
     """What sets one fact apart.
 
-    `build` gives one row for each value of `grain`, with null keys where lookups miss. `required`
-    names the lookups that a row must pass and their key columns; its 'date' decides the month.
+    `records` gives one row for each value of `grain`, and `link` adds its keys, null where lookups
+    miss. `required` names the lookups that a row must pass and their key columns; its 'date'
+    decides the month. `optional` gives the key column of each value that need not be found. Such
+    a value moves to `unresolved_<name>` while it is not, so a stored row can be linked again.
     """
 
     name: str
@@ -84,9 +87,28 @@ class Fact:
     stamp: Stamp
     reads: tuple[schemas.SourceTable, ...]
     dimensions: tuple[Dimension, ...]
-    build: Callable[[Sources, DimensionKeys, date], DataFrame]
+    records: Callable[[Sources, date], DataFrame]
+    link: Callable[[DataFrame, DimensionKeys], DataFrame]
     required: Mapping[str, str]
     columns: Mapping[str, str]
+    optional: Mapping[str, str] = field(default_factory=dict)
+    # The columns that `link` copies from a dimension, and from which.
+    inherited: Mapping[str, Dimension] = field(default_factory=dict)
+
+    @property
+    def holds_events(self) -> bool:
+        """Whether each row comes from one source record alone, so that it can be upserted."""
+        return len(self.reads) == 1
+
+    @property
+    def delivery_columns(self) -> dict[str, str]:
+        """Where a record is delivered again as it changes, its row remembers which delivery."""
+        changes = self.holds_events and self.reads[0].delivery is schemas.Delivery.VERSIONS
+        return {"extract_date": "date"} if changes else {}
+
+    @property
+    def foreign_keys(self) -> list[str]:
+        return [name for name in self.columns if name.endswith("_key") or "time_key" in name]
 
     @property
     def time_key(self) -> str:
@@ -97,20 +119,20 @@ class Fact:
         columns = {
             self.key: "binary",
             **self.columns,
+            **{f"unresolved_{name}": self.columns[name] for name in self.optional},
+            **self.delivery_columns,
             "batch_id": "string",
             "created_at": "timestamp_ntz",
             "reject_reason": "string",
             "event_month": "int",
         }
-        return Layout(self.name, columns, partition_by="event_month", rebalance=True)
-
-
-def _if_resolved(value: str, key: str) -> Column:
-    """An optional reference is stored only if its lookup found something."""
-    return F.when(F.isnotnull(key), F.col(value))
+        sort_by = self.grain if self.holds_events else None
+        return Layout(
+            self.name, columns, "event_month", rebalance=True, sort_by=sort_by, quarantine=REJECTED
+        )
 
 
-def _registrations(sources: Sources, keys: DimensionKeys, run_date: date) -> DataFrame:
+def _registrations(sources: Sources, run_date: date) -> DataFrame:
     """The policies in the run date's extract. Their holders must be in that day's extract too."""
     policies = sources.extract(
         "policies",
@@ -125,10 +147,7 @@ def _registrations(sources: Sources, keys: DimensionKeys, run_date: date) -> Dat
     holders = sources.extract("policyholders", run_date, "referral_code").selectExpr(
         "customer_id", "referral_code IS NOT NULL AS referral_flag"
     )
-    rows = lookup(
-        keys.attach(policies, POLICY, PRODUCT), keys.attach(holders, CUSTOMER), "customer_id"
-    )
-    return keys.attach_days(rows, time_key="start_date").withColumns(
+    return lookup(policies, holders, "customer_id").withColumns(
         {
             "premium_amount": F.col("premium"),
             "policy_term": calendar_years_between("start_date", "end_date"),
@@ -136,6 +155,12 @@ def _registrations(sources: Sources, keys: DimensionKeys, run_date: date) -> Dat
     )
 
 
+def _link_registrations(rows: DataFrame, keys: DimensionKeys) -> DataFrame:
+    linked = keys.attach_days(keys.attach(rows, CUSTOMER, POLICY, PRODUCT), time_key="start_date")
+    is_in_extract = F.isnotnull("referral_flag")
+    return linked.withColumn("customer_key", F.when(is_in_extract, F.col("customer_key")))
+
+
 REGISTRATION = Fact(
     name="fact_registration",
     key="registration_key",
@@ -143,7 +168,8 @@ REGISTRATION = Fact(
     stamp=Stamp("REG_FACT", FACT_HOUR),
     reads=(schemas.POLICIES, schemas.POLICYHOLDERS),
     dimensions=(CUSTOMER, PRODUCT, POLICY),
-    build=_registrations,
+    records=_registrations,
+    link=_link_registrations,
     required={
         "customer": "customer_key",
         "product": "product_key",
@@ -167,8 +193,8 @@ REGISTRATION = Fact(
 )
 
 
-def _claims(sources: Sources, keys: DimensionKeys, run_date: date) -> DataFrame:
-    claims = sources.records(
+def _claims(sources: Sources, run_date: date) -> DataFrame:
+    return sources.records(
         "claims",
         "policy_id",
         "claim_date",
@@ -177,13 +203,16 @@ def _claims(sources: Sources, keys: DimensionKeys, run_date: date) -> DataFrame:
         "claim_amount",
         "approved_amount",
         "status",
+        "extract_date",
     ).withColumns(claim_outcome())
-    rows = keys.attach_days(
-        keys.attach_policy_and_holder(claims),
+
+
+def _link_claims(rows: DataFrame, keys: DimensionKeys) -> DataFrame:
+    return keys.attach_days(
+        keys.attach_policy_and_holder(rows),
         time_key_submitted="claim_date",
         time_key_decision="decision_date",
     )
-    return rows.withColumn("decision_date", _if_resolved("decision_date", "time_key_decision"))
 
 
 CLAIM = Fact(
@@ -193,7 +222,10 @@ CLAIM = Fact(
     stamp=Stamp("CLAIM_FACT", FACT_HOUR),
     reads=(schemas.CLAIMS,),
     dimensions=(POLICY, CUSTOMER),
-    build=_claims,
+    records=_claims,
+    link=_link_claims,
+    optional={"decision_date": "time_key_decision"},
+    inherited={"customer_id": POLICY},
     required={"policy": "policy_key", "customer": "customer_key", "date": "time_key_submitted"},
     columns={
         "claim_id": "string",
@@ -216,7 +248,7 @@ CLAIM = Fact(
 )
 
 
-def _sales_activities(sources: Sources, keys: DimensionKeys, run_date: date) -> DataFrame:
+def _sales_activities(sources: Sources, run_date: date) -> DataFrame:
     activities = sources.records(
         "sales_activities",
         "employee_id",
@@ -231,18 +263,20 @@ def _sales_activities(sources: Sources, keys: DimensionKeys, run_date: date) ->
         "resulted_in_sale",
         "follow_up_date",
     )
-    rows = keys.attach(activities, CUSTOMER, EMPLOYEE, PRODUCT, PROGRAM)
-    return keys.attach_days(rows, time_key="activity_date").withColumns(
-        {
-            "program_id": _if_resolved("program_id", "program_key"),
-            "resulted_in_sale": F.expr("resulted_in_sale IS TRUE"),
-            "outcome_reported": F.isnotnull("resulted_in_sale"),
-            "follow_up_scheduled": F.isnotnull("follow_up_date"),
-            "snapshot_date": F.lit(run_date),
-        }
+    return activities.withColumns(
+        {"follow_up_scheduled": F.isnotnull("follow_up_date"), "snapshot_date": F.lit(run_date)}
     )
 
 
+def _link_sales_activities(rows: DataFrame, keys: DimensionKeys) -> DataFrame:
+    """No outcome means no sale, but a rejected activity is kept as it was reported."""
+    linked = keys.attach(rows, CUSTOMER, EMPLOYEE, PRODUCT, PROGRAM)
+    is_accepted = " AND ".join(f"{key} IS NOT NULL" for key in SALES_ACTIVITY.required.values())
+    outcome = F.expr(f"IF({is_accepted}, resulted_in_sale IS TRUE, resulted_in_sale)")
+    dated = keys.attach_days(linked, time_key="activity_date")
+    return dated.withColumn("resulted_in_sale", outcome)
+
+
 SALES_ACTIVITY = Fact(
     name="fact_sales_activity",
     key="activity_key",
@@ -250,7 +284,9 @@ SALES_ACTIVITY = Fact(
     stamp=Stamp("SALES_FACT", FACT_HOUR),
     reads=(schemas.SALES_ACTIVITIES,),
     dimensions=(EMPLOYEE, CUSTOMER, PRODUCT, PROGRAM),
-    build=_sales_activities,
+    records=_sales_activities,
+    link=_link_sales_activities,
+    optional={"program_id": "program_key"},
     required={
         "employee": "employee_key",
         "customer": "customer_key",
@@ -276,17 +312,15 @@ SALES_ACTIVITY = Fact(
         "resulted_in_sale": "boolean",
         "follow_up_scheduled": "boolean",
         "snapshot_date": "date",
-        "outcome_reported": "boolean",
     },
 )
 
 
-def _investments(sources: Sources, keys: DimensionKeys, run_date: date) -> DataFrame:
+def _investments(sources: Sources, run_date: date) -> DataFrame:
     growth = investment_growth(sources).select("investment_id", "growth")
     investments = sources.read("investments").join(growth, "investment_id", "left")
-    rows = keys.attach_policy_and_holder(investments)
     age = F.datediff(F.lit(run_date), "investment_date")
-    return keys.attach_days(rows, time_key_investment="investment_date").withColumns(
+    return investments.withColumns(
         {
             "return_percentage": F.expr("100 * (growth - 1)"),
             "days_since_investment": age,
@@ -295,6 +329,11 @@ def _investments(sources: Sources, keys: DimensionKeys, run_date: date) -> DataF
     )
 
 
+def _link_investments(rows: DataFrame, keys: DimensionKeys) -> DataFrame:
+    linked = keys.attach_policy_and_holder(rows)
+    return keys.attach_days(linked, time_key_investment="investment_date")
+
+
 INVESTMENT = Fact(
     name="fact_investment",
     key="investment_key",
@@ -302,7 +341,9 @@ INVESTMENT = Fact(
     stamp=Stamp("INVEST_FACT", FACT_HOUR),
     reads=(schemas.INVESTMENTS, schemas.INVESTMENT_RETURNS),
     dimensions=(POLICY, CUSTOMER),
-    build=_investments,
+    records=_investments,
+    link=_link_investments,
+    inherited={"customer_id": POLICY},
     required={"policy": "policy_key", "customer": "customer_key", "date": "time_key_investment"},
     columns={
         "investment_id": "string",
@@ -325,7 +366,7 @@ INVESTMENT = Fact(
 )
 
 
-def _service_interactions(sources: Sources, keys: DimensionKeys, run_date: date) -> DataFrame:
+def _service_interactions(sources: Sources, run_date: date) -> DataFrame:
     interactions = sources.records(
         "service_interactions",
         "customer_id",
@@ -346,23 +387,23 @@ def _service_interactions(sources: Sources, keys: DimensionKeys, run_date: date)
             "resolution_day": F.to_date("resolution_time"),
         }
     )
-    rows = keys.attach_days(
-        keys.attach(interactions, CUSTOMER, POLICY, EMPLOYEE),
-        time_key_interaction="interaction_day",
-        time_key_resolution="resolution_day",
-    )
-    return rows.withColumn(
-        "resolution_time_hours", whole_day_hours("interaction_day", "resolution_day")
-    ).withColumns(
+    return interactions.withColumns(
         {
-            "policy_id": _if_resolved("policy_id", "policy_key"),
-            "resolution_day": _if_resolved("resolution_day", "time_key_resolution"),
+            "resolution_time_hours": whole_day_hours("interaction_day", "resolution_day"),
             "complaint_category": blank_to_null("complaint_category"),
             "follow_up_required": F.expr("follow_up_required IS TRUE"),
         }
     )
 
 
+def _link_service_interactions(rows: DataFrame, keys: DimensionKeys) -> DataFrame:
+    return keys.attach_days(
+        keys.attach(rows, CUSTOMER, POLICY, EMPLOYEE),
+        time_key_interaction="interaction_day",
+        time_key_resolution="resolution_day",
+    )
+
+
 CUSTOMER_SERVICE = Fact(
     name="fact_customer_service",
     key="service_key",
@@ -370,7 +411,9 @@ CUSTOMER_SERVICE = Fact(
     stamp=Stamp("CS_FACT", FACT_HOUR),
     reads=(schemas.SERVICE_INTERACTIONS,),
     dimensions=(CUSTOMER, EMPLOYEE, POLICY),
-    build=_service_interactions,
+    records=_service_interactions,
+    link=_link_service_interactions,
+    optional={"policy_id": "policy_key", "resolution_day": "time_key_resolution"},
     required={
         "customer": "customer_key",
         "employee": "employee_key",
@@ -403,27 +446,40 @@ FACTS = (REGISTRATION, CLAIM, SALES_ACTIVITY, INVESTMENT, CUSTOMER_SERVICE)
 
 
 def fact_rows(fact: Fact, sources: Sources, keys: DimensionKeys, run_date: date) -> DataFrame:
-    """Every source record in the fact's layout, accepted or rejected.
+    """Every source record in the fact's layout, accepted or rejected."""
+    return link_records(fact, fact.records(sources, run_date), keys, run_date)
+
+
+def link_records(fact: Fact, records: DataFrame, keys: DimensionKeys, run_date: date) -> DataFrame:
+    """Key, accept or reject, and stamp a fact's records.
 
     A row's own key is a 128-bit digest of its business id. That needs no shuffle and no counter,
     and a row keeps its key through reloads, upserts and streams.
     """
     misses = " ".join(f"WHEN {key} IS NULL THEN '{name}'" for name, key in fact.required.items())
     day = F.lit(run_date)
-    return (
-        fact.build(sources, keys, run_date)
-        .withColumn("reject_reason", F.expr(f"CASE {misses} END"))
-        .withColumns(
-            {
-                fact.key: F.unhex(F.md5(fact.grain)),
-                "batch_id": fact.stamp.batch_id(day),
-                "created_at": fact.stamp.time(day),
-                "event_month": F.expr(
-                    f"int(IF(reject_reason IS NULL, {fact.time_key} DIV 100, {REJECTED}))"
-                ),
-            }
-        )
-    )
+    stored = {
+        fact.key: F.unhex(F.md5(fact.grain)),
+        "batch_id": fact.stamp.batch_id(day),
+        "created_at": fact.stamp.time(day),
+        "event_month": F.expr(
+            f"int(IF(reject_reason IS NULL, {fact.time_key} DIV 100, {REJECTED}))"
+        ),
+    }
+    for name, key in fact.optional.items():
+        stored[name] = F.expr(f"IF({key} IS NULL, NULL, {name})")
+        stored[f"unresolved_{name}"] = F.expr(f"IF({key} IS NULL, {name}, NULL)")
+    linked = fact.link(records, keys)
+    return linked.withColumn("reject_reason", F.expr(f"CASE {misses} END")).withColumns(stored)
+
+
+def load_notes(warehouse: Warehouse, fact: Fact, run_date: date) -> Notes:
+    """What a fact remembers of a load that brings all its rows up to date."""
+    return {
+        "loaded_for": run_date.isoformat(),
+        "linked_through": {d.name: str(loaded_through(warehouse, d)) for d in fact.dimensions},
+        "kept_old_rows": False,
+    }
 
 
 def loaded_for(warehouse: Warehouse, fact: Fact) -> date:
@@ -442,12 +498,13 @@ def load_fact(warehouse: Warehouse, sources: Sources, fact: Fact, run_date: date
     """Replace a fact as a whole. If no row is accepted, only its rejected rows are replaced."""
     refuse_backdating(warehouse, fact, run_date)
     table = warehouse.table(fact.layout)
+    before, notes = table.version(), load_notes(warehouse, fact, run_date)
     load = table.write(fact_rows(fact, sources, DimensionKeys(warehouse), run_date))
     if load.partitions - {str(REJECTED)}:
-        table.publish(load, table.partitions(), {"loaded_for": run_date.isoformat()})
+        table.publish(load, table.partitions(), notes, before)
         log.info("%s is reloaded for %s", fact.name, run_date)
     else:
-        table.publish(load, replacing=[REJECTED])
+        table.publish(load, [REJECTED], {"kept_old_rows": True}, before)
         log.warning("%s keeps its old rows: no record was accepted on %s", fact.name, run_date)
 
 
@@ -462,12 +519,24 @@ def accepted_rows(warehouse: Warehouse, fact: Fact, since: date | None = None) -
     """The stored fact. With `since`, earlier months are not even listed."""
     table = warehouse.table(fact.layout)
     if since is None:
-        return table.read().where(f"event_month != {REJECTED}")
+        return table.read()
     first_key = int(f"{since:%Y%m%d}")
     recent = table.read(month for month in table.partitions() if int(month) >= first_key // 100)
     return recent.where(F.col(fact.time_key) >= first_key)
 
 
+def all_rows(warehouse: Warehouse, fact: Fact) -> DataFrame:
+    """The stored fact together with its quarantine."""
+    table = warehouse.table(fact.layout)
+    return table.read(table.partitions())
+
+
+def rows_of_last_load(warehouse: Warehouse, fact: Fact) -> DataFrame:
+    """What became of the last load's records, without any old rows that it left in place."""
+    kept_old_rows = warehouse.table(fact.layout).notes().get("kept_old_rows")
+    return (rejected_rows if kept_old_rows else all_rows)(warehouse, fact)
+
+
 def rejected_rows(warehouse: Warehouse, fact: Fact) -> DataFrame:
     """The fact's quarantine. `reject_reason` names the first required lookup that missed."""
     return warehouse.table(fact.layout).read([REJECTED])

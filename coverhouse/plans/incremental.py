@@ -2,27 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverhouse.operators.lookups import lookup
-from coverhouse.operators.merges import not_yet_stored, partitions_of, upsert
+from coverhouse.operators.merges import exchange_rows, not_yet_stored, partitions_of, stored_under
 from coverhouse.operators.ordered import number_rows
 from coverhouse.operators.records import earliest_per_key
 from coverhouse.operators.summaries import stack_rows
+from coverhouse.plans.dimensions import all_versions, closes_missing
 from coverhouse.plans.facts import (
+    FACTS,
     REJECTED,
     SALES_ACTIVITY,
     DimensionKeys,
     Fact,
+    all_rows,
     fact_rows,
+    link_records,
+    load_fact,
+    load_notes,
     refuse_backdating,
+    rejected_rows,
 )
+from coverhouse.session import run_together
 from coverhouse.sources.catalog import Sources
-from coverhouse.sources.schemas import CLAIMS
+from coverhouse.sources.schemas import CLAIMS, INVESTMENT_RETURNS
+from coverhouse.sources.stores import Frames
 from coverhouse.storage.scratch import staged
 from coverhouse.storage.table import Layout, Warehouse
 
@@ -31,6 +42,14 @@ SALES_SNAPSHOTS = replace(
     name="sales_activity_snapshots",
     partition_by="snapshot_date",
     rebalance=False,
+    sort_by=None,
+    quarantine=None,
+)
+
+RECEIVED_RETURNS = Layout(
+    "investment_returns_received",
+    {**INVESTMENT_RETURNS.columns, "delivered_in": "int"},
+    partition_by="delivered_in",
 )
 
 _FIRST_NOTICE = ("policy_id", "claim_date", "claim_type", "claim_amount", "status", "extract_date")
@@ -62,16 +81,94 @@ ACTIVITY_KEYS = Layout(
 
 
 def upsert_fact(warehouse: Warehouse, batch: Sources, fact: Fact, run_date: date) -> None:
-    """Add or replace the records in `batch`, rewriting only the months they enter or leave.
+    """Apply `batch`, so that the fact holds the records that a reload of everything would give.
 
-    A record that has become unloadable moves to the rejected rows, and a corrected one moves back.
+    Stored rows that the dimensions may now treat differently are linked again with the batch. So a
+    rejected record enters once its parent is known, and one that has become unloadable leaves. An
+    older delivery never replaces a newer one. Rows that come out as they were are not written, and
+    keep their surrogate keys.
     """
-    if len(fact.reads) > 1:
+    if not fact.holds_events:
         raise ValueError(f"{fact.name} combines whole source tables, so it must be reloaded")
     refuse_backdating(warehouse, fact, run_date)
-    rows = fact_rows(fact, batch, DimensionKeys(warehouse), run_date)
-    notes = {"loaded_for": run_date.isoformat()}
-    upsert(warehouse.table(fact.layout), rows, [fact.grain], notes=notes)
+    table, keys = warehouse.table(fact.layout), DimensionKeys(warehouse)
+    before, notes = table.version(), load_notes(warehouse, fact, run_date)
+    if not before.loads_by_partition:
+        table.append(fact_rows(fact, batch, keys, run_date), notes)
+        return
+
+    derived = {fact.grain, *fact.foreign_keys, *fact.inherited}
+    reported = [name for name in (*fact.columns, *fact.delivery_columns) if name not in derived]
+    compared = [name for name in reported if name != "snapshot_date"]
+    compared += [*fact.inherited, *map("unresolved_{}".format, fact.optional)]
+    outcome = F.struct(*compared, "reject_reason", "event_month")
+
+    restored = {name: F.coalesce(name, f"unresolved_{name}") for name in fact.optional}
+    recalled = _rows_in_question(warehouse, fact, batch.read(fact.reads[0].name))
+    recalled = recalled.withColumns({"stored": outcome, **restored})
+    record = F.max_by(F.struct(*reported), F.struct(*fact.delivery_columns, F.isnull("stored")))
+    newest = (
+        stack_rows([fact.records(batch, run_date), recalled])
+        .groupBy(fact.grain)
+        .agg(record.alias("record"), F.max("stored").alias("stored"))
+        .select(fact.grain, "record.*", "stored")
+    )
+    revised = link_records(fact, newest, keys, run_date)
+    with staged(revised.where(~outcome.eqNullSafe(F.col("stored")))) as changed:
+        leaving = changed.where("stored IS NOT NULL").select(fact.grain, "stored.event_month")
+        exchange_rows(table, changed, leaving, before, notes)
+
+
+def _rows_in_question(warehouse: Warehouse, fact: Fact, delivered: DataFrame) -> DataFrame:
+    """The stored rows that were delivered again, missed a lookup, or whose parent has changed."""
+    stored = all_rows(warehouse, fact)
+    found = [stored_under(stored, delivered, fact.grain), rejected_rows(warehouse, fact)]
+    found += [stored.where(F.isnotnull(f"unresolved_{name}")) for name in fact.optional]
+    linked_through = warehouse.table(fact.layout).notes().get("linked_through", {})
+    for dimension in fact.dimensions:
+        reasons = ["missing"] if closes_missing(warehouse, dimension) else []
+        reasons += ["changed"] if dimension in fact.inherited.values() else []
+        if reasons:
+            since = F.to_date(F.lit(linked_through.get(dimension.name, str(date.min))))
+            closed = all_versions(warehouse, dimension).where(
+                F.col("close_reason").isin(reasons) & (F.col("valid_to") >= since)
+            )
+            found.append(stored.join(closed, dimension.business_key, "left_semi"))
+    return stack_rows(found)
+
+
+def update_facts(
+    warehouse: Warehouse, batch: Sources, run_date: date, facts: Iterable[Fact] = FACTS
+) -> None:
+    """Bring facts up to date from only what arrived since the last run.
+
+    Events are upserted. Policies and investments arrive whole each night, so their facts are
+    reloaded; the returns that investments need are collected in a table of their own.
+    """
+
+    def update(fact: Fact) -> None:
+        if fact.holds_events:
+            upsert_fact(warehouse, batch, fact, run_date)
+        elif INVESTMENT_RETURNS in fact.reads:
+            frames = {each.name: batch.read(each.name) for each in fact.reads}
+            frames[INVESTMENT_RETURNS.name] = _collect_returns(warehouse, batch)
+            load_fact(warehouse, Sources(batch.spark, (Frames(frames),)), fact, run_date)
+        else:
+            load_fact(warehouse, batch, fact, run_date)
+
+    run_together(warehouse.spark, [partial(update, fact) for fact in facts])
+
+
+def _collect_returns(warehouse: Warehouse, batch: Sources) -> DataFrame:
+    """Append the new returns, and read all. A copy can only be among those of its own year."""
+    table = warehouse.table(RECEIVED_RETURNS)
+    arrived = batch.read(INVESTMENT_RETURNS.name).withColumn("delivered_in", F.year("extract_date"))
+    if table.partitions():
+        stored = table.read(partitions_of(arrived, table))
+        arrived = not_yet_stored(arrived, stored, INVESTMENT_RETURNS.id_column)
+    table.append(arrived)
+    table.compact()
+    return table.read()
 
 
 def append_new_to_fact(warehouse: Warehouse, batch: Sources, fact: Fact, run_date: date) -> None:
@@ -119,19 +216,20 @@ def number_new_activities(warehouse: Warehouse, activities: DataFrame, batch_num
 
 
 def load_or_park_claims(warehouse: Warehouse, sources: Sources, day: date) -> None:
-    """Attempt the parked and the newly delivered claims: load those whose policy is known by `day`.
+    """Attempt every claim delivered by `day` and not loaded: load those whose policy is known.
 
     Loaded claims are appended and parked ones replaced in a single step, so no claim is ever both.
-    A day that was attempted before is skipped.
+    Repeating the last day attempts only the claims that came since; an earlier day is skipped.
     """
     table = warehouse.table(CLAIM_INTAKE)
-    bookmark = table.notes().get("attempted_through")
-    previous_day = date.fromisoformat(bookmark) if bookmark else None
-    if previous_day and day <= previous_day:
+    before = table.version()
+    last_day = date.fromisoformat(before.notes.get("attempted_through", str(date.min)))
+    if day < last_day:
         return
-    delivered = sources.delivered(after=previous_day, through=day).read("claims")
+    retried, settled = ([], [False, True]) if day == last_day else ([True], [False])
+    claims = sources.delivered(through=day).read("claims")
     candidates = (
-        stack_rows([table.read([True]), delivered.select("claim_id", "policy_id", "extract_date")])
+        stack_rows([table.read(retried), claims.select("claim_id", "policy_id", "extract_date")])
         .groupBy("claim_id")
         .agg(
             F.max_by("policy_id", "extract_date").alias("policy_id"),
@@ -141,6 +239,6 @@ def load_or_park_claims(warehouse: Warehouse, sources: Sources, day: date) -> No
         )
     )
     known = sources.delivered(through=day).records("policies").withColumn("loaded_on", F.lit(day))
-    waiting = not_yet_stored(candidates, table.read([False]), "claim_id")
+    waiting = not_yet_stored(candidates, table.read(settled), "claim_id")
     attempted = lookup(waiting, known, "policy_id").withColumn("is_parked", F.isnull("loaded_on"))
-    table.replace(attempted, partitions=[True], notes={"attempted_through": day.isoformat()})
+    table.replace(attempted, retried, {"attempted_through": day.isoformat()}, before)

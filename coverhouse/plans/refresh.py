@@ -1,4 +1,4 @@
-"""The nightly run: initialize, load dimensions, reload facts, export dashboards."""
+"""The nightly run: initialize, load dimensions, reload or update facts, export dashboards."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from coverhouse.plans.calendar import CALENDAR, extend_calendar
 from coverhouse.plans.dashboards import DEFAULT_LOOKBACK_MONTHS, choose_dashboards, export
 from coverhouse.plans.dimensions import DIMENSIONS, all_versions, load_dimensions
 from coverhouse.plans.facts import FACTS, accepted_rows, load_facts, refuse_backdating
+from coverhouse.plans.incremental import update_facts
 from coverhouse.session import run_together
 from coverhouse.sources.catalog import Sources
 from coverhouse.storage.table import Warehouse
@@ -45,9 +46,16 @@ def refresh(
     close_missing: bool = False,
     months_lookback: int = DEFAULT_LOOKBACK_MONTHS,
     dashboards: Iterable[str] | None = None,
+    incremental: bool = False,
+    require_rows: bool = False,
+    native_headers: bool = False,
 ) -> dict[str, str]:
     """Bring the warehouse up to date with `sources`, and return the exported files by dashboard.
 
+    With `incremental`, the sources need hold only what arrived since the last run, and the event
+    facts are not reloaded; the first such run must be given all investment returns so far. With
+    `require_rows`, an empty source refuses the run just as a missing one does.
+
     Arguments and sources are checked before anything is written. A failure ends the run before the
     next stage starts, and every step can be repeated, so the remedy is to start the same run again.
     """
@@ -55,21 +63,23 @@ def refresh(
     dimensions = () if mode is RunMode.FACT_ONLY else DIMENSIONS
     facts = () if mode is RunMode.DIMENSION_ONLY else FACTS
     chosen = [dashboard.name for dashboard in choose_dashboards(dashboards)]
-    needed = [dimension.source for dimension in dimensions]
-    needed += [table for fact in facts for table in fact.reads]
-    sources.require(table.name for table in needed)
+    needed = {dimension.source.name for dimension in dimensions}
+    needed |= {table.name for fact in facts for table in fact.reads}
+    sources.require(needed, require_rows)
     for fact in facts:
         refuse_backdating(warehouse, fact, run_date)
-
     if skip_init:
         require_initialized(warehouse)
-    else:
-        initialize(warehouse, run_date)
-    if dimensions:
-        load_dimensions(warehouse, sources, dimensions, run_date, close_missing)
-    load_facts(warehouse, sources, run_date, facts)
 
-    reporting = [partial(export, warehouse, export_folder, run_date, months_lookback, chosen)]
+    with sources.landed(needed) as sources:
+        if not skip_init:
+            initialize(warehouse, run_date)
+        if dimensions:
+            load_dimensions(warehouse, sources, dimensions, run_date, close_missing)
+        (update_facts if incremental else load_facts)(warehouse, sources, run_date, facts)
+
+    exporting = partial(export, warehouse, export_folder, run_date, months_lookback, chosen)
+    reporting = [partial(exporting, native_headers=native_headers)]
     if facts:
         reporting.append(partial(write_audit, warehouse, run_date))
     return run_together(warehouse.spark, reporting)[0]

@@ -11,7 +11,6 @@ from coverhouse.functions import insurance
 from coverhouse.functions.dates import months_before
 from coverhouse.functions.numbers import money_or_zero, money_sum, ratio
 from coverhouse.operators.history import Tracking, trace_versions
-from coverhouse.operators.keys import slot_of
 from coverhouse.operators.lookups import lookup, lookup_version
 from coverhouse.operators.summaries import stack_rows, with_share
 from coverhouse.session import literal_rows
@@ -93,7 +92,7 @@ def claim_status_transitions(spark: SparkSession, source: SourceLocation) -> Dat
     stays = trace_versions(
         open_sources(spark, source).read("claims"), Tracking("claim_id", ("status",))
     )
-    in_time = Window.partitionBy(slot_of("claim_id"), "claim_id").orderBy("valid_from")
+    in_time = Window.partitionBy("claim_id").orderBy("valid_from")
     days = F.datediff("valid_to", "valid_from")
     return (
         stays.withColumn("to_status", F.lead("status").over(in_time))

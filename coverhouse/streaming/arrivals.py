@@ -6,39 +6,51 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from coverhouse.operators.records import extract_dates
 from coverhouse.sources.schemas import SourceTable
 from coverhouse.storage import files
 from coverhouse.storage.table import Warehouse
 
+BATCH_BYTES = 16 << 30
+
 
 @dataclass(frozen=True)
 class Feed:
     """A source table's arrivals and what to do with them.
 
     Spark hands a batch over again after a failure, so `apply` must be safe to repeat. Only
-    `columns` are read; Spark cannot prune them once a batch has been handed over.
+    `columns` are read; Spark cannot prune them once a batch has been handed over. With
+    `in_date_order`, files must arrive in the order of their extracts.
     """
 
     name: str
     source: SourceTable
     columns: Sequence[str]
     apply: Callable[[Warehouse, DataFrame], None]
+    in_date_order: bool = False
 
 
 def follow(
-    feed: Feed, warehouse: Warehouse, landing_folder: str, every: str | None = None
+    feed: Feed,
+    warehouse: Warehouse,
+    landing_folder: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Start on the files that no earlier run has read.
 
     The query stops when it has caught up, or with `every='5 minutes'` looks again that often.
-    Its progress is kept in the warehouse, beside the tables that it describes.
+    Its progress is kept in the warehouse, beside the tables that it describes. A backlog is worked
+    off in batches of about `batch_bytes`, oldest files first, so a failure repeats only one.
     """
     if not files.exists(warehouse.spark, landing_folder):
         raise FileNotFoundError(f"There is no landing folder {landing_folder}")
     # By default Spark skips a file dated a week before the newest, as a restored one may be.
     reader = warehouse.spark.readStream.schema(feed.source.ddl).option("maxFileAge", "36500d")
+    reader = reader.option("maxBytesPerTrigger", batch_bytes)
     arrivals = reader.parquet(landing_folder).select(*feed.columns)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -54,6 +66,25 @@ def catch_up(feed: Feed, warehouse: Warehouse, landing_folder: str) -> None:
     follow(feed, warehouse, landing_folder).awaitTermination()
 
 
-def deliver(rows: DataFrame, landing_folder: str) -> None:
-    """Add rows to a landing folder as new files."""
-    rows.write.mode("append").parquet(landing_folder)
+def deliver(feed: Feed, rows: DataFrame, landing_folder: str) -> None:
+    """Add those of `rows` that a landing folder lacks to it, as new files."""
+    spark, rows = rows.sparkSession, rows.select(*dict.fromkeys([*feed.columns, "extract_date"]))
+    if files.exists(spark, landing_folder):
+        landed = spark.read.schema(rows.schema).parquet(landing_folder)
+        offered = _digests_by_day(rows)
+        known = _digests_by_day(landed.where(F.col("extract_date") >= min(offered, default=None)))
+        same = [day for day in offered if offered[day] == known.get(day)]
+        if len(same) == len(offered):
+            return
+        rows = rows.where(~F.col("extract_date").isin(same))
+        if begun := [day for day in offered if known.get(day) not in (None, offered[day])]:
+            rows = rows.subtract(landed.where(F.col("extract_date").isin(begun)))
+    days = extract_dates(rows) if feed.in_date_order else []
+    for part in [rows.where(F.col("extract_date") == day) for day in days] or [rows]:
+        part.write.mode("append").parquet(landing_folder)
+
+
+def _digests_by_day(rows: DataFrame) -> dict:
+    """A sum of row hashes for each day, so that equal days need no comparison of their rows."""
+    digest = F.sum(F.xxhash64("*").cast("decimal(38,0)"))
+    return dict(rows.groupBy("extract_date").agg(digest).collect())

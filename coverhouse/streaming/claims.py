@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverhouse.functions.insurance import claim_outcome
-from coverhouse.operators.merges import upsert
+from coverhouse.operators.merges import exchange_rows, stored_under
 from coverhouse.operators.records import latest_per_key
 from coverhouse.sources.schemas import CLAIMS
+from coverhouse.storage.scratch import staged
 from coverhouse.storage.table import Layout, Warehouse
 from coverhouse.streaming.arrivals import Feed
 
 _STATE = ("policy_id", "claim_date", "claim_type", "claim_amount", "approved_amount", "status")
 _CHANGE = (*_STATE, "decision_date", "extract_date")
 
-# Partitioned by the quarter of the last change: settled claims sink into partitions that later
+# Partitioned by the month of the last change: settled claims sink into partitions that later
 # batches no longer touch.
 CLAIM_STATES = Layout(
     "claim_states",
@@ -29,24 +30,27 @@ CLAIM_STATES = Layout(
     },
     partition_by="changed_in",
     rebalance=True,
+    sort_by="claim_id",
 )
 
 
 def upsert_claim_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     """Store each claim's newest row in the batch, unless the stored one is as new or newer."""
     table = warehouse.table(CLAIM_STATES)
-    stored = (
-        table.read()
-        .selectExpr("claim_id", "extract_date AS stored_date")
-        .join(batch.select("claim_id").distinct(), "claim_id", "left_semi")
+    before = table.version()
+    newest = latest_per_key(batch, "claim_id", _CHANGE).withColumns(
+        {**claim_outcome(), "changed_in": F.trunc("extract_date", "month")}
     )
-    newer = (
-        latest_per_key(batch, "claim_id", _CHANGE)
-        .join(stored, "claim_id", "left")
-        .where("stored_date IS NULL OR stored_date < extract_date")
-        .withColumns({**claim_outcome(), "changed_in": F.trunc("extract_date", "quarter")})
+    if not before.loads_by_partition:
+        table.append(newest)
+        return
+    stored = stored_under(table.read(), batch, "claim_id").selectExpr(
+        "claim_id", "struct(extract_date, changed_in) AS stored"
     )
-    upsert(table, newer, ["claim_id"])
+    compared = newest.join(stored, "claim_id", "left")
+    with staged(compared.where("stored IS NULL OR stored.extract_date < extract_date")) as newer:
+        leaving = newer.where("stored IS NOT NULL").select("claim_id", "stored.changed_in")
+        exchange_rows(table, newer, leaving, before)
 
 
 CLAIM_FEED = Feed("claims", CLAIMS, ("claim_id", *_CHANGE), upsert_claim_batch)

@@ -2,34 +2,21 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from coverhouse.operators.records import extract_dates
-from coverhouse.plans.dimensions import CUSTOMER, loaded_through, merge_extracts
+from coverhouse.plans.dimensions import CUSTOMER, merge_deliveries
 from coverhouse.sources.schemas import POLICYHOLDERS
-from coverhouse.storage.table import Layout, Warehouse
+from coverhouse.storage.table import Warehouse
 from coverhouse.streaming.arrivals import Feed
 
-log = logging.getLogger(__name__)
-
-OVERTAKEN_EXTRACTS = Layout("policyholders_overtaken", POLICYHOLDERS.columns, "extract_date")
+OVERTAKEN_EXTRACTS = CUSTOMER.overtaken
 
 
 def merge_customer_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Merge a batch, which may hold several extracts or the rest of one.
-
-    Rows older than the newest merged extract would rewrite closed history. They are kept aside.
-    """
-    newest, days = loaded_through(warehouse, CUSTOMER), extract_dates(batch)
-    if overtaken := [day for day in days if day < newest]:
-        log.warning("Customer extracts of %s came after that of %s", overtaken, newest)
-        aside = warehouse.table(OVERTAKEN_EXTRACTS)
-        rows = batch.where(F.col("extract_date") < newest).unionByName(aside.read(overtaken))
-        aside.replace(rows.distinct(), overtaken)
-    merge_extracts(warehouse, CUSTOMER, batch, [day for day in days if day >= newest])
+    """Merge a batch, which may hold several extracts or the rest of one."""
+    merge_deliveries(warehouse, CUSTOMER, batch)
 
 
-CUSTOMER_FEED = Feed("customers", POLICYHOLDERS, tuple(POLICYHOLDERS.columns), merge_customer_batch)
+CUSTOMER_FEED = Feed(
+    "customers", POLICYHOLDERS, [*POLICYHOLDERS.columns], merge_customer_batch, in_date_order=True
+)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,16 @@ from coverhouse.storage.table import Warehouse
 from coverhouse.streaming.arrivals import Feed
 
 
-def sales_feed(run_date: date) -> Feed:
-    """Each batch is checked against the dimensions as they are then, and stamped `run_date`."""
+def sales_feed(run_date: date | Callable[[], date]) -> Feed:
+    """Each batch is checked against the dimensions as they are then, and stamped `run_date`.
+
+    A stream that outlives the day is given a function, which is asked for each batch.
+    """
 
     def append_batch(warehouse: Warehouse, batch: DataFrame) -> None:
         arrived = Sources(warehouse.spark, (Frames({SALES_ACTIVITIES.name: batch}),))
-        append_new_to_fact(warehouse, arrived, SALES_ACTIVITY, run_date)
+        day = run_date() if callable(run_date) else run_date
+        append_new_to_fact(warehouse, arrived, SALES_ACTIVITY, day)
         warehouse.table(SALES_ACTIVITY.layout).compact()
 
     columns = [name for name in SALES_ACTIVITIES.columns if name not in ("notes", "extract_date")]

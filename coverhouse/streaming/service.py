@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coverhouse.functions.dates import exact_hours, month_key
 from coverhouse.functions.insurance import is_complaint
 from coverhouse.functions.numbers import ratio
-from coverhouse.operators.merges import partitions_of, upsert
+from coverhouse.operators.merges import exchange_rows, partitions_of
 from coverhouse.operators.summaries import stack_rows
 from coverhouse.sources.schemas import SERVICE_INTERACTIONS
 from coverhouse.storage.scratch import staged
@@ -69,16 +69,21 @@ def _add_to_days(table: Table, contacts: DataFrame, bookmark: Notes) -> None:
 def _add_to_episodes(table: Table, contacts: DataFrame, bookmark: Notes) -> None:
     """Join new contacts to each other and to stored episodes, and rewrite only those they touch."""
     bursts = _bursts(contacts.where("customer_id IS NOT NULL")).withColumn("is_new", F.lit(True))
-    if not table.partitions():
+    before = table.version()
+    if not before.loads_by_partition:
         table.append(_unite(_number_episodes(bursts)), bookmark)
         return
     customers = contacts.select("customer_id").distinct()
-    stored = table.read().drop("last_month").join(customers, "customer_id", "left_semi")
+    reach = F.min("interaction_date") - F.expr(f"INTERVAL {EPISODE_GAP_HOURS} HOURS")
+    (first_month,) = contacts.agg(month_key(reach)).first()
+    in_reach = table.read(month for month in table.partitions() if int(month) >= first_month)
+    stored = in_reach.drop("last_month").join(customers, "customer_id", "left_semi")
     pieces = _number_episodes(bursts.unionByName(stored.withColumn("is_new", F.lit(False))))
     has_news = F.bool_or("is_new").over(Window.partitionBy("customer_id", "episode"))
     with staged(pieces.withColumn("has_news", has_news).where("has_news")) as touched:
-        key = ["customer_id", "first_contact"]
-        upsert(table, _unite(touched), key, touched.where("NOT is_new"), bookmark)
+        last_month = month_key("last_contact").alias("last_month")
+        leaving = touched.where("NOT is_new").select("customer_id", "first_contact", last_month)
+        exchange_rows(table, _unite(touched), leaving, before, bookmark)
 
 
 def _bursts(contacts: DataFrame) -> DataFrame:

@@ -42,6 +42,12 @@ def test_a_warehouse_is_operated_from_the_command_line(spark, tables, warehouse,
     run(f"stream claims {target} --landing {tmp_path}/landing")
     assert values(warehouse.table(CLAIM_STATES).read(), "claim_id") == ["streamed"]
 
+    later = "--incremental --after 2025-04-01 --native-headers --run-date 2025-07-09"
+    with pytest.raises(SystemExit, match="2"):
+        run(f"refresh {nightly} {later} --require-rows")
+    assert run(f"refresh {nightly} {later}") == 0
+    assert values(accepted_rows(warehouse, CLAIM), "claim_id") == ["early", "late"]
+
     assert run(f"verify {target}") == 0
     warehouse.table(CLAIM.layout).append(accepted_rows(warehouse, CLAIM))
     assert run(f"verify {target}") == 1

@@ -11,6 +11,7 @@ from coverhouse.plans.dimensions import (
     POLICY,
     PRODUCT,
     all_versions,
+    backfill_extract,
     current_versions,
     load_dimension,
     load_dimensions,
@@ -131,6 +132,86 @@ def test_an_extract_older_than_the_history_is_refused(load_customers, warehouse)
         merge_extracts(warehouse, CUSTOMER, history, [APRIL])
 
 
+@pytest.mark.parametrize("close_missing", [False, True])
+def test_the_rest_of_an_extract_counts_even_beside_a_newer_one(
+    spark, tables, warehouse, close_missing
+):
+    for delivery in ([(1, APRIL)], [(2, APRIL), (3, APRIL), (1, TODAY), (3, TODAY)]):
+        rows = [{"customer_id": number, "extract_date": day} for number, day in delivery]
+        sources = open_sources(spark, tables(policyholders=rows))
+        load_dimension(warehouse, sources, CUSTOMER, close_missing)
+    assert values(all_versions(warehouse, CUSTOMER), "customer_id", "valid_from", "valid_to") == [
+        (1, APRIL, None),
+        (2, APRIL, TODAY if close_missing else None),
+        (3, APRIL, None),
+    ]
+
+
+def test_only_unmerged_rows_of_older_extracts_are_set_aside(load_customers, warehouse, caplog):
+    merged = [living_at("A", OCTOBER), living_at("B", TODAY)]
+    late = [living_at("A", JANUARY), living_at("C", APRIL), living_at("D", OCTOBER, customer_id=2)]
+    before = load_customers(*merged)
+    assert_same(load_customers(*merged, *late), before)
+    assert values(warehouse.table(CUSTOMER.overtaken).read(), "address") == ["C", "D"]
+    assert "policyholders_overtaken" in caplog.text
+
+
+def test_a_backfill_keeps_every_key_and_later_loads_continue_it(
+    spark, tables, warehouse, load_customers
+):
+    moves = {1: "ABA", 2: "ABB", 3: "AAB", 4: "-B-", 5: "A-B"}
+    rows = [
+        living_at(address, day, customer_id=number)
+        for number, addresses in moves.items()
+        for address, day in zip(addresses, EXTRACT_DAYS)
+        if address != "-"
+    ]
+    old_keys = values(load_customers(*[r for r in rows if r["extract_date"] != JANUARY]), CUSTOMER.key)
+    extracts = open_sources(spark, tables(policyholders=rows)).read("policyholders")
+    backfill_extract(warehouse, CUSTOMER, extracts, JANUARY)
+    once = files_under(warehouse.root)
+    backfill_extract(warehouse, CUSTOMER, extracts, JANUARY)
+    assert files_under(warehouse.root) == once
+
+    history = load_customers(living_at("C", TODAY, customer_id=4))
+    is_new = f"customer_key > {max(old_keys)}"
+    assert values(history, "customer_id", "valid_from", "valid_to", "address", is_new) == [
+        (1, OCTOBER, JANUARY, "A", False),
+        (1, JANUARY, APRIL, "B", True),
+        (1, APRIL, None, "A", True),
+        (2, OCTOBER, JANUARY, "A", False),
+        (2, JANUARY, None, "B", False),
+        (3, OCTOBER, APRIL, "A", False),
+        (3, APRIL, None, "B", False),
+        (4, JANUARY, TODAY, "B", True),
+        (4, TODAY, None, "C", True),
+        (5, OCTOBER, APRIL, "A", False),
+        (5, APRIL, None, "B", False),
+    ]
+    assert sorted(set(values(history, CUSTOMER.key)))[:-4] == old_keys
+
+
+@pytest.mark.parametrize("job", [jobs.load_dimension_incrementally, jobs.repair_customer_history])
+def test_a_rerun_leaves_the_stored_history_alone(spark, awkward, tmp_path, job):
+    first = job(spark, awkward, str(tmp_path))
+    before = files_under(tmp_path / "warehouse" / CUSTOMER.name)
+    assert_same(job(spark, awkward, str(tmp_path)), first)
+    assert files_under(tmp_path / "warehouse" / CUSTOMER.name) == before
+
+
+def test_a_policy_loses_and_regains_a_customer_who_skips_an_extract(spark, warehouse, tables):
+    links = []
+    for day, customer in zip(EXTRACT_DAYS, (1, 2, 1)):
+        folder = tables(
+            policyholders=[{"customer_id": customer, "extract_date": day}],
+            policies=[{"policy_id": "P", "customer_id": 1, "extract_date": day}],
+        )
+        load_dimensions(warehouse, open_sources(spark, folder), [POLICY], close_missing=True)
+        links += values(all_versions(warehouse, POLICY), "customer_key")
+    first, again = values(all_versions(warehouse, CUSTOMER).where("customer_id = 1"), CUSTOMER.key)
+    assert links == [first, None, again]
+
+
 def test_stored_ages_stay_frozen_but_can_be_read_for_any_day(load_customers, warehouse):
     born = {"birth_date": date(2000, 1, 1)}
     history = load_customers(living_at("A", OCTOBER, **born), living_at("A", TODAY, **born))

@@ -3,8 +3,21 @@ from datetime import date
 import pytest
 
 from coverhouse.jobs import incremental as jobs
-from coverhouse.plans.facts import CLAIM, INVESTMENT, accepted_rows, load_fact, rejected_rows
-from coverhouse.plans.incremental import SALES_SNAPSHOTS, upsert_fact
+from coverhouse.plans.dimensions import load_dimensions
+from coverhouse.plans.facts import (
+    CLAIM,
+    INVESTMENT,
+    accepted_rows,
+    all_rows,
+    load_fact,
+    rejected_rows,
+)
+from coverhouse.plans.incremental import (
+    CLAIM_INTAKE,
+    SALES_SNAPSHOTS,
+    load_or_park_claims,
+    upsert_fact,
+)
 from coverhouse.sources.catalog import open_sources
 from coverhouse.storage.table import Warehouse
 from tests.compare import assert_same, values
@@ -47,6 +60,48 @@ def test_a_claim_moves_to_the_rejected_rows_and_back(one_policy, upsert):
     assert rejected_rows(one_policy, CLAIM).isEmpty()
 
 
+def test_new_claims_leave_all_stored_files_in_place(one_policy, upsert):
+    upsert(claim("A", APRIL), claim("orphan", APRIL, policy="unknown"))
+    before = all_rows(one_policy, CLAIM).inputFiles()
+    assert values(upsert(claim("B", APRIL)), "claim_id") == ["A", "B"]
+    assert set(before) < set(all_rows(one_policy, CLAIM).inputFiles())
+
+
+def test_an_older_delivery_never_replaces_a_newer_one(upsert):
+    upsert(claim("A", APRIL))
+    assert values(upsert(claim("A", JANUARY) | {"extract_date": APRIL}), "claim_date") == [APRIL]
+
+
+def test_stored_rows_follow_parents_that_arrive_change_or_leave(spark, tables, one_policy, upsert):
+    def night(day, holders, close_missing=False):
+        policies = [dict(policy_id=p, customer_id=c, extract_date=day) for p, c in holders.items()]
+        customers = [dict(customer_id=number, extract_date=day) for number in (1, 2)]
+        batch = open_sources(spark, tables(policies=policies, policyholders=customers))
+        load_dimensions(one_policy, batch, CLAIM.dimensions, day, close_missing)
+        upsert_fact(one_policy, batch, CLAIM, day)
+        return values(accepted_rows(one_policy, CLAIM), "claim_id", "customer_id", "decision_date")
+
+    beyond = date(2031, 1, 1)
+    upsert(claim("A", APRIL), claim("B", APRIL, policy="Q") | {"decision_date": beyond})
+    assert night(date(2025, 7, 10), {"P": 2, "Q": 1}) == [("A", 2, None), ("B", 1, None)]
+    assert night(date(2026, 7, 10), {"P": 9, "Q": 1}) == [("B", 1, beyond)]
+    assert night(date(2026, 7, 11), {"P": 1}, close_missing=True) == [("A", 1, None)]
+
+
+def test_a_claim_that_comes_after_its_day_is_still_attempted(spark, tables, warehouse):
+    claims = []
+    for name, day in (("A", APRIL), ("same night", APRIL), ("next night", TODAY)):
+        claims.append(claim(name, JANUARY) | {"extract_date": JANUARY})
+        folder = tables(claims=claims, policies=[{"policy_id": "P"}])
+        load_or_park_claims(warehouse, open_sources(spark, folder), day)
+    intake = warehouse.table(CLAIM_INTAKE).read()
+    assert values(intake, "claim_id", "first_attempt", "attempts", "loaded_on") == [
+        ("A", APRIL, 2, TODAY),
+        ("next night", TODAY, 1, TODAY),
+        ("same night", APRIL, 2, TODAY),
+    ]
+
+
 def test_an_upsert_that_would_give_wrong_rows_is_refused(spark, tables, one_policy, upsert):
     upsert(claim("A", APRIL))
     batch = open_sources(spark, tables())

@@ -37,8 +37,10 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "EqualTo(resulted_in_sale,true)" in plan_of("kpi_revenue_per_salesperson")
 
 
-def test_history_is_traced_and_keyed_in_two_shuffles_and_two_sorts(spark, awkward, capsys):
+def test_extracts_are_shuffled_once_and_only_new_versions_again(spark, awkward, capsys):
     versions = trace_versions(open_sources(spark, awkward).read("policies"), POLICY.tracking)
-    add_version_keys(versions, POLICY.key, POLICY.business_key, EXTRACT_DAYS, above=0).explain()
+    versions.explain()
     plan = capsys.readouterr().out
-    assert (plan.count("Exchange "), plan.count("Sort ")) == (2, 2)
+    assert plan.count("Exchange ") == 1 and "partial_collect_set" in plan
+    add_version_keys(versions, POLICY.key, POLICY.business_key, EXTRACT_DAYS, above=0).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 2

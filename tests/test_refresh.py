@@ -7,8 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from coverhouse.jobs.dashboards import newest_files
+from coverhouse.jobs.refreshes import (
+    reconcile_facts_with_sources,
+    refresh_incrementally,
+    refresh_warehouse,
+    rows_per_batch,
+)
+from coverhouse.plain_sql import statement
 from coverhouse.plans import dashboards
-from coverhouse.plans.audit import AUDIT
+from coverhouse.plans.audit import AUDIT, write_audit
 from coverhouse.plans.dimensions import (
     CUSTOMER,
     DIMENSIONS,
@@ -19,11 +27,13 @@ from coverhouse.plans.dimensions import (
     current_versions,
 )
 from coverhouse.plans.facts import CLAIM, FACTS, accepted_rows, load_fact, rejected_rows
-from coverhouse.plans.refresh import STAR_SCHEMA, initialize, refresh
-from coverhouse.quality.star_schema import constraint_report
-from coverhouse.sources.catalog import MissingSourceError, open_sources
+from coverhouse.plans.refresh import STAR_SCHEMA, initialize, refresh, star_schema_tables
+from coverhouse.quality.completeness import NIGHTLY_NAMES
+from coverhouse.quality.star_schema import constraint_report, quarantine
+from coverhouse.sources.catalog import MissingSourceError, Sources, open_sources
+from coverhouse.sources.stores import Frames
 from coverhouse.storage.table import Table, Warehouse
-from tests.compare import assert_matches_statement, files_under, values
+from tests.compare import assert_matches_statement, assert_same, files_under, run_sql, values
 from tests.made_up import APRIL, TODAY
 
 
@@ -55,7 +65,7 @@ def test_stored_dimensions(loaded, delivered, dimension):
 
 @pytest.mark.parametrize("fact", FACTS, ids=by_name)
 def test_stored_facts_point_to_the_current_versions_of_their_ids(loaded, delivered, fact):
-    stored = accepted_rows(loaded, fact).select(*fact.columns, "batch_id").drop("outcome_reported")
+    stored = accepted_rows(loaded, fact).select(*fact.columns, "batch_id")
     assert_matches_statement(stored, f"load_{fact.name}", delivered)
     for dimension in fact.dimensions:
         pair = (dimension.business_key, dimension.key)
@@ -79,6 +89,87 @@ def test_each_run_leaves_its_audit(loaded, delivered):
     assert_matches_statement(audit.read([TODAY]).drop("run_date"), "load_audit", delivered)
 
 
+def test_batches_account_for_every_stored_row(loaded):
+    counted = rows_per_batch(loaded).groupBy("table_name").sum("row_count")
+    stored = {name: rows.count() for name, rows in star_schema_tables(loaded).items()}
+    assert dict(counted.collect()) | {"dim_time": 4018} == stored
+
+
+def test_incremental_runs_store_what_a_full_refresh_does(spark, awkward, warehouse, tmp_path):
+    report = refresh_incrementally(spark, awkward, str(tmp_path))
+    assert report.count() == 51
+    last = report.where(F.col("run_date") == TODAY)
+    totals = last.select("output_name", "row_count", "current_rows", "control_total")
+    assert_matches_statement(totals, "refresh_warehouse", awkward)
+    assert_matches_statement(quarantine(warehouse), "list_rejected_records", awkward)
+    for fact in FACTS:
+        expected = run_sql(statement(f"load_{fact.name}"), awkward)
+        same = [name for name in expected.column_names if name not in ("batch_id", "snapshot_date")]
+        assert_same(accepted_rows(warehouse, fact).select(same), expected.select(same))
+        assert values(last.where(f"output_name = '{fact.name}'"), "customers", "rejected_rows") == [
+            (len(expected["customer_id"].unique()), rejected_rows(warehouse, fact).count())
+        ]
+    for name, dashboard in dashboards.DASHBOARDS.items():
+        assert_matches_statement(dashboard.compute(warehouse, TODAY), f"dashboard_{name}", awkward)
+
+    upserted = [warehouse.table(fact.layout) for fact in FACTS if fact.holds_events]
+    versions = [table.version() for table in upserted]
+    assert_same(refresh_incrementally(spark, awkward, str(tmp_path)), report)
+    assert [table.version() for table in upserted] == versions
+
+
+def test_reconciliation_names_what_differs_and_changes_nothing(spark, tables, one_policy, tmp_path):
+    def sources(**claims):
+        known = {"policy_id": "P", "claim_date": APRIL}
+        folder = tables(
+            policyholders=[{"customer_id": 1}],
+            policies=[{"policy_id": "P", "customer_id": 1}],
+            claims=[{"claim_id": name, **known, **more} for name, more in claims.items()],
+        )
+        return open_sources(spark, folder)
+
+    orphan, paid = {"policy_id": "unknown"}, {"status": "Paid"}
+    load_fact(one_policy, sources(A={}, B={}, C={}, D=orphan, E=orphan), CLAIM, APRIL)
+    before = files_under(one_policy.root)
+    today = sources(A={}, B=paid, C=orphan, D={}, E=orphan)
+    found = reconcile_facts_with_sources(spark, today, str(tmp_path))
+    assert values(found, "fact_name", "record_id", "difference", "changed_columns") == [
+        ("claim", "B", "changed", "status,paid_flag"),
+        ("claim", "C", "surplus", None),
+        ("claim", "D", "missing", None),
+    ]
+    assert files_under(one_policy.root) == before
+
+
+def test_an_empty_dimension_has_no_current_rows_and_other_outputs_no_such_count(spark, tables):
+    counted = refresh_warehouse(spark, tables()).where("current_rows IS NOT NULL")
+    assert values(counted, "output_name", "current_rows") == sorted((d.name, 0) for d in DIMENSIONS)
+
+
+def test_the_gate_names_every_missing_and_empty_source(spark, awkward, tmp_path, warehouse):
+    given = open_sources(spark, awkward)
+    frames = {name: given.read(name) for name in NIGHTLY_NAMES if name != "products"}
+    sources = Sources(spark, (Frames(frames | {"claims": frames["claims"].limit(0)}),))
+    with pytest.raises(MissingSourceError, match="empty source tables: claims, products$"):
+        refresh(sources, warehouse, warehouse.root, TODAY, require_rows=True)
+    assert not Path(warehouse.root).exists()
+
+
+def test_files_can_carry_the_operational_systems_headers(spark, loaded, tmp_path):
+    dashboards.export(loaded, str(tmp_path), TODAY, dashboards=["sales"], native_headers=True)
+    headers = dict(values(newest_files(spark, str(tmp_path)), "dashboard", "header_line"))
+    assert "department,jabatan,nama_product,jenis_product,total_activities" in headers["sales"]
+    assert headers["claims"] is None
+
+
+def test_the_audit_of_a_rejected_reload_leaves_out_that_days_earlier_rows(spark, tables, one_policy):
+    for claim, policy in (("A", "P"), ("B", "unknown")):
+        folder = tables(claims=[{"claim_id": claim, "policy_id": policy, "claim_date": APRIL}])
+        load_fact(one_policy, open_sources(spark, folder), CLAIM, TODAY)
+    write_audit(one_policy, TODAY, [CLAIM])
+    assert set(values(one_policy.table(AUDIT).read(), "rows_in", "rows_kept")) == {(1, 0)}
+
+
 def test_every_constraint_holds(loaded):
     report = values(constraint_report(loaded), "constraint_type", "checked", "violations")
     assert all(checked > 0 and violations == 0 for _, checked, violations in report)

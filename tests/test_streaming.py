@@ -10,9 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from coverhouse.jobs.dimensions import VALIDITY
-from coverhouse.jobs.streams import stream_dim_customer
+from coverhouse.jobs.streams import stream_dim_customer, stream_fact_claim
 from coverhouse.plans.dimensions import CUSTOMER, all_versions, load_dimensions
-from coverhouse.plans.facts import SALES_ACTIVITY, load_fact
+from coverhouse.plans.facts import SALES_ACTIVITY, all_rows, load_fact
 from coverhouse.sources.catalog import open_sources
 from coverhouse.storage.table import Table
 from coverhouse.streaming import service
@@ -20,7 +20,7 @@ from coverhouse.streaming.arrivals import catch_up, follow
 from coverhouse.streaming.claims import CLAIM_FEED, CLAIM_STATES
 from coverhouse.streaming.customers import CUSTOMER_FEED, OVERTAKEN_EXTRACTS
 from coverhouse.streaming.sales import sales_feed
-from tests.compare import assert_matches_statement, assert_same, values
+from tests.compare import assert_matches_statement, assert_same, files_under, values
 from tests.made_up import APRIL, TODAY, write_rows
 
 
@@ -61,12 +61,12 @@ def test_claim_states_from_changes_in_any_order(trickle, warehouse, awkward):
 
 
 def test_streamed_sales_equal_a_full_reload(spark, trickle, warehouse, awkward):
-    sources, table = open_sources(spark, awkward), warehouse.table(SALES_ACTIVITY.layout)
+    sources = open_sources(spark, awkward)
     load_dimensions(warehouse, sources, SALES_ACTIVITY.dimensions, calendar_around=TODAY)
     trickle(sales_feed(TODAY))
-    streamed = table.read()
+    streamed = all_rows(warehouse, SALES_ACTIVITY)
     load_fact(warehouse, sources, SALES_ACTIVITY, TODAY)
-    assert_same(streamed, table.read())
+    assert_same(streamed, all_rows(warehouse, SALES_ACTIVITY))
 
 
 def test_daily_figures_count_late_and_repeated_rows_once(trickle, warehouse, awkward):
@@ -154,3 +154,39 @@ def test_an_overtaken_customer_extract_is_kept_aside(spark, warehouse, tables):
         CUSTOMER_FEED.apply(warehouse, open_sources(spark, folder).read("policyholders"))
     assert values(all_versions(warehouse, CUSTOMER), "address") == ["new"]
     assert values(warehouse.table(OVERTAKEN_EXTRACTS).read(), "address") == ["old"]
+
+
+def test_a_customer_backfill_delivers_the_rest_of_a_merged_extract(spark, tables, tmp_path):
+    rows = [(1, APRIL), (2, APRIL), (3, APRIL), (1, TODAY), (3, TODAY)]
+    rows = [{"customer_id": number, "extract_date": day} for number, day in rows]
+    for known in (rows[:1], rows):
+        history = stream_dim_customer(spark, tables(policyholders=known), str(tmp_path))
+    assert values(history, "customer_id", "valid_from") == [(1, APRIL), (2, APRIL), (3, APRIL)]
+
+
+def test_a_rerun_copies_nothing_to_the_landing_folder(spark, awkward, tmp_path):
+    stream_fact_claim(spark, awkward, str(tmp_path))
+    before = files_under(tmp_path / "landing")
+    stream_fact_claim(spark, awkward, str(tmp_path))
+    assert files_under(tmp_path / "landing") == before
+
+
+def test_a_backlog_is_worked_off_in_several_batches(warehouse, tmp_path):
+    for number, (claim, day) in enumerate([("A", TODAY), ("B", TODAY), ("A", APRIL)]):
+        row = {"claim_id": claim, "extract_date": day}
+        write_rows(tmp_path / "landing" / f"{number}.parquet", "claims", [row])
+    query = follow(CLAIM_FEED, warehouse, str(tmp_path / "landing"), batch_bytes=1)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 2
+    states = warehouse.table(CLAIM_STATES)
+    assert values(states.read(), "claim_id", "extract_date") == [("A", TODAY), ("B", TODAY)]
+    assert states.unused_folders() == []
+
+
+def test_a_long_running_sales_stream_stamps_each_batch_with_its_day(spark, tables, one_policy):
+    feed = sales_feed(iter([APRIL, TODAY]).__next__)
+    for name in "AB":
+        folder = tables(sales_activities=[{"activity_id": name}])
+        feed.apply(one_policy, open_sources(spark, folder).read("sales_activities"))
+    assert values(all_rows(one_policy, SALES_ACTIVITY), "snapshot_date") == [APRIL, TODAY]
+    assert one_policy.table(SALES_ACTIVITY.layout).read().isEmpty()
