@@ -19,13 +19,12 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverhouse.llm.corpus import texts_of
 from coverhouse.llm.tasks import map_slices
-from coverhouse.llm.training import labelled_sample
-from coverhouse.storage.scratch import staged
+from coverhouse.llm.training import collect_within, labelled_sample
 
 _WINDOW_BYTES = 1_024
 _LEVEL = 3
@@ -103,10 +102,7 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from a sample of whole texts, within both bounds for each label (1 is good)."""
     sample = labelled_sample(docs, labels, label, documents_per_class)
-    with staged(sample.withColumn("turn", F.xxhash64("text"))) as texts:
-        used = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("turn"))
-        fitting = texts.select("turn", used.alias("used")).where(F.col("used") <= bytes_per_class)
-        table = texts.join(F.broadcast(fitting), "turn", "semi").toArrow().sort_by("turn")
+    table = collect_within(sample, F.octet_length("text"), bytes_per_class)
     texts = table["text"].cast(pa.large_binary()).to_pylist()
     good, weights = table["label"].to_numpy() == 1, table["weight"].to_numpy()
     return _fit(texts, good, weights, dictionary_bytes)

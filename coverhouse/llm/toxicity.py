@@ -5,9 +5,9 @@ is toxic if any sentence is, or for an unseen reason with a small `leak` (a leak
 
     score = 1 - (1 - leak) * product of (1 - score of sentence)
 
-Features can only raise a score, and scores are rescaled so that a sentence without any has 0: length
-alone makes no text toxic. Harmless uses of suspect words do add up in a long text, so the odds of a
-sentence fall with a learned power of the number of sentences around it.
+Features can only raise a score, and scores are rescaled so that a sentence without any has 0, so
+length alone makes no text toxic. Harmless uses of suspect words do add up in a long text, so the
+odds of a sentence fall with a learned power of the number of sentences around it.
 
 Each input row gives one output row. A null or empty text has no sentences and scores the leak. So
 does every text if training saw no toxic one. Scoring shuffles nothing.
@@ -22,13 +22,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverhouse.llm.corpus import texts_of
 from coverhouse.llm.fragments import Fragments, Ragged, flat_bytes, offsets_of, scramble
 from coverhouse.llm.tasks import map_partitions, map_slices, slices
-from coverhouse.llm.training import labelled_sample
+from coverhouse.llm.training import collect_within, labelled_sample
 from coverhouse.storage.scratch import staged
 
 # Slot 0 stands for a feature that a word is too short to have, and never gets a weight.
@@ -108,19 +108,17 @@ def train_toxicity_model(
     label: str = "toxic",
     documents_per_class: int = 12_000,
     max_features: int = 20_000,
-    max_occurrences: int = 2_000_000,
+    occurrences_per_class: int = 1_000_000,
 ) -> ToxicityModel:
     """Learn from a sample of at most `documents_per_class` whole texts for each label (1 is toxic).
 
     Spark picks the `max_features` that lean most towards toxic texts and reduces each text to their
-    occurrences. The weights are then fitted on as many texts as `max_occurrences` allows.
+    occurrences. The weights are then fitted on as many texts as `occurrences_per_class` allows.
     """
     with staged(labelled_sample(docs, labels, label, documents_per_class)) as sample:
         slots = _suspect_slots(sample, max_features)
-        with staged(_occurrences(sample, slots)) as bags:
-            used = F.sum(F.size("features")).over(Window.orderBy("turn"))
-            fitting = bags.withColumn("used", used).where(F.col("used") <= max_occurrences)
-            return _fit(fitting.toArrow().sort_by("turn"), slots)
+        bags = _occurrences(sample, slots)
+        return _fit(collect_within(bags, F.size("features"), occurrences_per_class), slots)
 
 
 def _suspect_slots(sample: DataFrame, most: int) -> np.ndarray:
@@ -173,7 +171,7 @@ def _occurrences(sample: DataFrame, slots: np.ndarray) -> DataFrame:
         return batch["turn"], batch["label"], batch["weight"], sentences.per_text, *lists
 
     return map_slices(
-        sample.withColumn("turn", F.xxhash64("text")),
+        sample,
         reduce,
         "turn long, label int, weight double, n_sentences long,"
         " sentences array<int>, features array<int>",

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverhouse.llm.corpus import texts_of
-from coverhouse.storage.scratch import materialize
+from coverhouse.storage.scratch import materialize, staged
 
 
 def is_held_out(folds: int = 4, fold: int = 2) -> Column:
@@ -17,8 +18,8 @@ def is_held_out(folds: int = 4, fold: int = 2) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """At most `per_class` distinct texts with each of the labels 0 and 1, chosen by hash.
 
-    Returns `text`, `label` and the `weight` that undoes the sampling. Other labels, labels of
-    unknown documents and empty texts are left out. Where labels disagree, 1 wins.
+    Returns `text`, `label`, the `weight` that undoes the sampling, and a random `turn`. Other
+    labels, labels of unknown documents and empty texts are left out. Where labels disagree, 1 wins.
     """
     known = materialize(
         labels.where(F.col(label).cast("int").isin(0, 1))
@@ -39,4 +40,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
         chosen.where("text != ''")
         .groupBy("text")
         .agg(F.max("label").alias("label"), F.max_by("weight", "label").alias("weight"))
+        .withColumn("turn", F.xxhash64("text"))
     )
+
+
+def collect_within(sample: DataFrame, size: Column, per_class: int) -> pa.Table:
+    """Fetch whole rows of a sample in their turn, until their `size` fills each label's allowance.
+
+    A row that would fill a tenth of it alone is passed over. The weights make up for what is left.
+    """
+    with staged(sample) as rows:
+        label = Window.partitionBy("label")
+        counted = F.when(size <= per_class / 10, size)
+        fits = F.isnotnull("size") & (F.sum("size").over(label.orderBy("turn")) <= per_class)
+        chosen = (
+            rows.select("turn", "label", counted.alias("size"))
+            .withColumn("fits", fits)
+            .withColumn("share", F.avg(F.col("fits").cast("int")).over(label))
+            .where("fits")
+        )
+        fetched = rows.join(F.broadcast(chosen.select("turn", "share")), "turn")
+        return fetched.withColumn("weight", F.expr("weight / share")).toArrow().sort_by("turn")

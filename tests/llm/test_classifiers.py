@@ -3,10 +3,11 @@ import random
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from coverhouse.llm import quality, toxicity
 from coverhouse.llm.jobs import quality_scores, toxicity_scores
-from coverhouse.llm.training import labelled_sample
+from coverhouse.llm.training import collect_within, labelled_sample
 from tests.compare import assert_same, records, values
 from tests.llm.made_up import ODD_TEXTS, frame, prose
 
@@ -20,7 +21,8 @@ def labelled_corpus(count: int) -> dict:
     chance, documents, labels = random.Random(6), [], []
     for number in range(count):
         is_good, is_toxic = number % 3 > 0, number % 5 == 0
-        text = " ".join([prose(chance, 4), *[INSULT] * is_toxic, prose(chance, chance.randint(1, 30))])
+        opening, ending = prose(chance, 4), prose(chance, chance.randint(1, 30))
+        text = " ".join([opening, *[INSULT] * is_toxic, ending])
         documents.append((number, text if is_good else text.upper().replace(" ", " $$$ ")))
         labels.append((number, int(is_good), int(is_toxic)))
     return {"documents": documents, "labels": labels}
@@ -79,10 +81,18 @@ def test_a_sample_keeps_its_bound_and_its_weights_undo_it(training_tables):
     assert values(sample, "label", "weight") == [(0, 8)] * 30 + [(1, 2)] * 30
 
 
+def test_one_huge_text_does_not_crowd_the_others_out_of_a_sample(spark):
+    rows = [("x" * size, 1, 1.0, turn) for turn, size in enumerate([990, *[10] * 199])]
+    sample = spark.createDataFrame(rows, "text string, label int, weight double, turn long")
+    fetched = collect_within(sample, F.length("text"), per_class=1_000)
+    assert fetched["turn"].to_pylist() == [*range(1, 101)]
+    assert set(fetched["weight"].to_pylist()) == {2}
+
+
 def test_an_insult_is_located_even_at_the_end_of_a_long_text(docs, training_tables):
     model, chance = toxicity.train_toxicity_model(*training_tables), random.Random(7)
-    texts = [f"😀 {prose(chance, 3)}\n{INSULT} {prose(chance, 3)}", f"{prose(chance, 9_000)} {INSULT}"]
-    texts.append(prose(chance, 9_000))
+    short, long = prose(chance, 3), prose(chance, 9_000)
+    texts = [f"😀 {short}\n{INSULT} {short}", f"{long} {INSULT}", long]
     scored = records(toxicity.score_toxicity(docs(texts), model).orderBy("doc_id"))
     quoted = [
         [text[span["start"] : span["end"]].strip() for span in row["offending"]]
