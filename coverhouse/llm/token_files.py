@@ -99,8 +99,12 @@ class BatchEncoder:
             some = fragments[start : start + 256]
             ids = self._encode([some], in_fragments=True).values
             edges = offsets_of([len(fragment.encode()) for fragment in some])
-            offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), edges)
-            yield from binaries(ids, offsets).to_numpy(zero_copy_only=False)
+            covered = offsets_of(self._token_bytes[ids])
+            if covered[-1] == edges[-1]:
+                encoded = Ragged(ids, np.searchsorted(covered, edges))
+            else:  # The vocabulary lacks a byte, or marks its tokens.
+                encoded = self._encode(some, in_fragments=False)
+            yield from binaries(encoded.values, encoded.offsets).to_numpy(zero_copy_only=False)
 
 
 @lru_cache(maxsize=1)
