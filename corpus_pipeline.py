@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverhouse.llm import jobs, mixing, pieces, quality, secret_scan
-from coverhouse.llm.corpus import read_table, tokenizer_file
+from coverhouse.llm.corpus import numbered_as_stored, read_table, tokenizer_file
 from coverhouse.llm.jaccard import JaccardJoin
 from coverhouse.storage.scratch import materialize
 
@@ -41,9 +41,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, `n_tokens` and SentencePiece `ids` for each use of a document."""
-    encoded = pieces.encode(docs, tokenizer_file(jobs.PIECE_MODEL))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """For each use of a document, its `position` in training and its SentencePiece `ids`."""
+    model = tokenizer_file(jobs.PIECE_MODEL)
+    encoded = pieces.encode(numbered_as_stored(docs), model, keep=("position", "doc_id"))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverhouse.storage.scratch import materialize
@@ -39,3 +40,22 @@ def one_row_per_id(rows: DataFrame, key: str, greatest: list[str]) -> DataFrame:
         return keyed
     chosen = F.max_by(F.struct("*"), F.struct(*greatest)).alias("chosen")
     return materialize(keyed.groupBy(key).agg(chosen).select("chosen.*"))
+
+
+def numbered_as_stored(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text` and each row's `position` in the Parquet files, taken in order of name.
+
+    Spark reads files by size, so a sorted table loses its order unless that is recorded. Rows that
+    do not come straight from files are numbered as they come, with gaps.
+    """
+    try:
+        stored = docs.metadataColumn("_metadata")
+        file = stored["file_path"].alias("file")
+        rows = docs.select("doc_id", "text", file, stored["row_index"].alias("place"))
+    except AnalysisException:
+        return docs.select("doc_id", "text", F.monotonically_increasing_id().alias("position"))
+    # This window and the broadcast hold one row for each task that wrote a file.
+    base = F.sum(F.count("*")).over(Window.orderBy("file")) - F.count("*")
+    bases = rows.groupBy("file").agg(base.alias("base")).selectExpr("xxhash64(file) AS key", "base")
+    placed = rows.join(F.broadcast(bases), F.expr("xxhash64(file) = key"))
+    return placed.selectExpr("doc_id", "text", "base + place AS position")

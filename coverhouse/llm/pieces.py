@@ -14,7 +14,7 @@ gives only the begin and end ids, and null ids decode to an empty text.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from operator import add
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from coverhouse.llm.corpus import texts_of
+from coverhouse.llm.corpus import text_or_empty, texts_of
 from coverhouse.llm.fragments import FragmentEncoder, Fragments, Ragged, binaries, flat_bytes
 from coverhouse.llm.tasks import map_slices
 
@@ -165,15 +165,21 @@ def _codec_in_tasks(rows: DataFrame, model_file: str | Path) -> Callable[[], Pie
 
 
 def encode(
-    docs: DataFrame, model_file: str | Path, begin: bool = True, end: bool = True
+    docs: DataFrame,
+    model_file: str | Path,
+    begin: bool = True,
+    end: bool = True,
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """`doc_id` and the `ids` of its text."""
+    """The columns to `keep`, and the `ids` of each text."""
     codec = _codec_in_tasks(docs, model_file)
-    return map_slices(
-        texts_of(docs),
-        lambda batch: (batch["doc_id"], codec().encode(batch["text"], begin, end).as_lists()),
-        "doc_id long, ids array<int>",
-    )
+
+    def with_ids(batch: pa.RecordBatch):
+        return batch["kept"], codec().encode(batch["text"], begin, end).as_lists()
+
+    rows = docs.select(F.struct(*keep).alias("kept"), text_or_empty().alias("text"))
+    ddl = f"{rows.select('kept').schema.toNullable().toDDL()}, ids array<int>"
+    return map_slices(rows, with_ids, ddl).select("kept.*", "ids")
 
 
 def decode(encoded: DataFrame, model_file: str | Path) -> DataFrame:

@@ -35,7 +35,7 @@ def drifting_texts() -> list[str]:
         for _ in range(chance.randint(0, 3)):
             copy[chance.randrange(150)] = "edit"
         chained[chance.randrange(120)] = "drift"
-        texts += [" ".join(each) for each in (copy, chained, passage + words(chance, len(texts) % 17))]
+        texts += map(" ".join, (copy, chained, passage + words(chance, len(texts) % 17)))
     chance.shuffle(texts)
     return texts
 

@@ -25,7 +25,7 @@ def targets_by_hand(sizes: Counter) -> dict:
 
 
 def assert_mixed_to_targets(plan, rows):
-    counted = [(doc_id, source, len((text or "").encode().split())) for doc_id, text, source in rows]
+    counted = [(n, source, len((text or "").encode().split())) for n, text, source in rows]
     found = records(plan)
     assert Counter((row["doc_id"], row["source"], row["size"]) for row in found) == Counter(counted)
     sizes = Counter()
@@ -75,7 +75,8 @@ def test_the_words_taken_follow_each_schedule_throughout(docs):
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_nothing_to_mix(docs, texts):
-    assert values(mixing.plan_mix(docs(texts), CURRICULUM), "target", "taken") == [(0, 0)] * len(texts)
+    plan = mixing.plan_mix(docs(texts), CURRICULUM)
+    assert values(plan, "target", "taken") == [(0, 0)] * len(texts)
 
 
 def test_a_negative_weight_is_refused(docs):

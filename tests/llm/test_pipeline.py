@@ -4,7 +4,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from coverhouse.llm import jobs, merkle
+from coverhouse.llm import jobs, merkle, mixing
 from coverhouse.llm.corpus import read_table, tokenizer_file
 from coverhouse.storage.scratch import materialize
 from tests.compare import records, values
@@ -27,7 +27,7 @@ def test_every_decision_takes_effect(spark, delivered, documents):
     linked = {doc_id for pair in links_by_hand(good) for doc_id in pair}
     assert linked and good.keys() - linked <= unique.keys() and not links_by_hand(unique)
     secret = re.compile("[0-9a-f]{40}").search
-    assert {n for n in unique if unique[n] != redacted[n]} == {n for n in unique if secret(unique[n])}
+    assert all((text != redacted[doc_id]) == bool(secret(text)) for doc_id, text in unique.items())
     assert not any(map(secret, redacted.values()))
 
     mixed = sorted(row["doc_id"] for row in kept["mixing"])
@@ -46,6 +46,15 @@ def test_each_stage_takes_odd_rows(spark, docs, delivered, documents, name, stag
     assert name == "encoding" or result.dtypes == rows.dtypes
 
 
+def test_token_ids_keep_the_order_of_the_curriculum(spark, delivered, like_a_cluster):
+    docs = read_table(spark, delivered, "documents")
+    uses = values(mixing.plan_mix(docs, jobs.CURRICULUM), "explode(positions)", "doc_id")
+    mixed = materialize(corpus_pipeline.mix_sources(spark, docs, delivered))
+    assert len(mixed.inputFiles()) > 1
+    encoded = corpus_pipeline.encode_documents(spark, mixed, delivered)
+    assert values(encoded, "position", "doc_id") == [*enumerate(use[1] for use in sorted(uses))]
+
+
 def test_an_empty_corpus_passes_all_stages(spark, corpus):
     assert corpus_pipeline.run(spark, corpus()).isEmpty()
 

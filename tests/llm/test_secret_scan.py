@@ -3,7 +3,7 @@
 import hashlib
 import random
 import re
-import string
+from string import ascii_letters, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,17 +47,18 @@ def test_the_corpus_matches_regular_expressions(spark, delivered, documents):
 
 def test_odd_rows_and_jumbled_near_misses(spark, corpus):
     chance = random.Random(10)
-    parts = ["token", "API_KEY", "paſswd", "=", ": ", '"', " ", "\n", "😀", "AKIA", "ABCD1234", "abc123"]
-    parts += ["0123456789ab", "0123456789a", "token=", "secret='"]
+    parts = ["token", "API_KEY", "paſswd", "=", ": ", '"', " ", "\n", "😀"]
+    parts += ["AKIA", "ABCD1234", "abc123", "0123456789ab", "0123456789a", "token=", "secret='"]
     texts = ["".join(chance.choices(parts, k=25)) for _ in range(600)]
-    rows = [*enumerate([*texts, *ODD_TEXTS, "é token=abcdef " * 20_000]), (None, "token=no_id_here")]
+    texts += [*ODD_TEXTS, "é token=abcdef " * 20_000]
+    rows = [*enumerate(texts), (None, "token=no_id_here")]
     assert_found_as_by_hand(secret_findings(spark, corpus(documents=rows + rows[:2])), dict(rows))
     assert secret_findings(spark, corpus()).isEmpty()
 
 
 @pytest.mark.parametrize(
     "alphabet",
-    [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + "234567", "0123456789ABCDEF"],
+    [ascii_letters + digits + "+/", ascii_uppercase + "234567", digits + "ABCDEF"],
     ids=len,
 )
 def test_unseen_random_keys_are_found(docs, model, alphabet):
@@ -77,7 +78,7 @@ def test_unseen_ordinary_identifiers_are_left_alone(docs, model):
 
 
 def test_a_model_follows_the_labels_it_is_given(spark):
-    rows = [("xyxyxyxy", True, "a"), ("abababab", False, "a"), (None, True, None), ("ab", None, "a")]
+    rows = [("xyxyxy", True, "a"), ("ababab", False, "a"), (None, True, None), ("ab", None, "a")]
     samples = spark.createDataFrame(rows, "sample string, is_random boolean, family string")
     trained, blank = secret_scan.train_model(samples), secret_scan.train_model(samples.limit(0))
     scores = [each.score(F.lit(token)) for each in (trained, blank) for token in ("xyx", "aba", "")]

@@ -88,12 +88,13 @@ def test_several_merge_passes_order_all_histories_and_split_a_hot_address(spark,
     index = build_index(captures.repartition(11), f"{tmp_path}/index", fan_in=3)
 
     found = records(capture_histories(index).orderBy("position"))
-    expected = sorted((f"example,{url[7:-9]})/", f"{seen:%Y%m%d%H%M%S}") for _, url, _, seen in pages)
+    expected = sorted((f"example,{url[7:-9]})/", f"{at:%Y%m%d%H%M%S}") for _, url, _, at in pages)
     assert [(row["url_key"], row["timestamp"]) for row in found] == expected
     assert [row["position"] for row in found] == [*range(3_000)]
     hot = [row for row in found if "hot" in row["url"]]
     assert [row["capture_number"] for row in hot] == [*range(1, hot[0]["n_captures"] + 1)]
-    assert max(values(index.groupBy("range").agg(F.sum(F.size("lines"))), "`sum(size(lines))`")) < 700
+    ranges = index.groupBy("range").agg(F.sum(F.size("lines")).alias("lines"))
+    assert max(values(ranges, "lines")) < 700 < len(hot)
     assert values(index_entries(index), "page_id") == [*range(3_000)]
 
 
