@@ -1,8 +1,8 @@
 """Jobs that backfill a stream from the rows delivered so far.
 
 The rows reach the landing folder in instalments. The stream stops after each and resumes from its
-saved progress, exactly as it does when a scheduler starts it for the files of a new day. A rerun delivers
-only the rows that the landing folder does not hold yet.
+saved progress, exactly as it does when a scheduler starts it for the files of a new day. A rerun
+delivers only the rows that the landing folder does not hold yet.
 """
 
 from __future__ import annotations

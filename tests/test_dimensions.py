@@ -166,7 +166,8 @@ def test_a_backfill_keeps_every_key_and_later_loads_continue_it(
         for address, day in zip(addresses, EXTRACT_DAYS)
         if address != "-"
     ]
-    old_keys = values(load_customers(*[r for r in rows if r["extract_date"] != JANUARY]), CUSTOMER.key)
+    on_time = [row for row in rows if row["extract_date"] != JANUARY]
+    old_keys = values(load_customers(*on_time), CUSTOMER.key)
     extracts = open_sources(spark, tables(policyholders=rows)).read("policyholders")
     backfill_extract(warehouse, CUSTOMER, extracts, JANUARY)
     once = files_under(warehouse.root)

@@ -175,7 +175,7 @@ def test_an_extreme_claim_leads_whatever_the_spelling_or_rarity_of_its_type(spar
     usual = {"policy_id": "P", "claim_type": "Theft", "claim_date": APRIL, "claim_amount": 100}
     extreme = {**usual, "claim_date": OCTOBER, "claim_amount": 99_000}
     claims = [{**usual, "claim_id": str(number)} for number in range(97)]
-    claims += [{**extreme, "claim_id": kind, "claim_type": kind} for kind in ("Theft", "theft", "?")]
+    claims += [dict(extreme, claim_id=kind, claim_type=kind) for kind in ("Theft", "theft", "?")]
     policies = [{"policy_id": "P", "start_date": OCTOBER, "sum_assured": Decimal(1000)}]
     ranked = claim_fraud_scores(spark, tables(policies=policies, claims=claims))
     assert values(ranked.where("fraud_rank <= 3"), "claim_id") == ["?", "Theft", "theft"]

@@ -162,7 +162,7 @@ def test_files_can_carry_the_operational_systems_headers(spark, loaded, tmp_path
     assert headers["claims"] is None
 
 
-def test_the_audit_of_a_rejected_reload_leaves_out_that_days_earlier_rows(spark, tables, one_policy):
+def test_the_audit_of_a_rejected_reload_omits_that_days_earlier_rows(spark, tables, one_policy):
     for claim, policy in (("A", "P"), ("B", "unknown")):
         folder = tables(claims=[{"claim_id": claim, "policy_id": policy, "claim_date": APRIL}])
         load_fact(one_policy, open_sources(spark, folder), CLAIM, TODAY)

@@ -104,7 +104,7 @@ def test_a_stale_dump_does_not_rewrite_history(spark, tables, warehouse, tmp_pat
     current = tables(policyholders=[{"customer_id": 1, "address": "new", "extract_date": APRIL}])
     load_dimension(warehouse, open_sources(spark, current), CUSTOMER)
     dump = tmp_path / "customer.csv"
-    dump.write_text("customer_id,nama,tanggal_lahir,alamat,referral_code,tanggal_daftar\n1,,,old,,\n")
+    dump.write_text("customer_id,nama,tanggal_lahir,alamat,referral_code,tanggal_daftar\n1,,,old,,")
     os.utime(dump, (0, datetime(2025, 1, 1, 12).timestamp()))
     dumps = Sources(spark, (OperationalSnapshot(CsvFolder(str(tmp_path)), TODAY),))
     assert values(dumps.read("policyholders"), "extract_date") == [JANUARY]
@@ -112,7 +112,7 @@ def test_a_stale_dump_does_not_rewrite_history(spark, tables, warehouse, tmp_pat
     assert values(all_versions(warehouse, CUSTOMER), "address") == ["new"]
 
 
-@pytest.mark.parametrize("id_type", [{}, {"createTableColumnTypes": "claim_id VARCHAR(40)"}], ids=len)
+@pytest.mark.parametrize("id_type", [{}, {"createTableColumnTypes": "claim_id VARCHAR(40)"}])
 def test_mistyped_dates_and_text_ids_are_read_in_even_parts(spark, delivered, id_type):
     database = replace(transfers.in_process_database(spark), options=id_type)
     claims = open_sources(spark, delivered).read("claims").select("claim_id", "claim_date")
