@@ -27,6 +27,7 @@ from coverhouse.llm.arrays import let
 from coverhouse.llm.corpus import text_or_empty
 from coverhouse.llm.tasks import map_groups, map_partitions, shuffle_partitions
 from coverhouse.operators.lookups import lookup
+from coverhouse.operators.ordered import number_rows
 from coverhouse.storage.scratch import materialize, write_and_reread
 
 T = TypeVar("T")
@@ -99,7 +100,8 @@ def build_index(
 ) -> DataFrame:
     """Merge captures, as `warc` writes or scans them, into the blocks of a new index folder.
 
-    Every row is indexed. A missing address or time sorts first.
+    Every row is indexed, and no rows give an empty index. A missing address or time sorts first,
+    and captures of the same second are ordered by their other fields.
     """
     digits = F.regexp_replace(text_or_empty("captured_at"), r"\D", "")
     line = F.concat_ws(
@@ -130,11 +132,12 @@ def _as_run(batches: Iterator[pa.RecordBatch]):
 
 
 def _splitters(runs: DataFrame, n_lines: int, n_ranges: int) -> list[str]:
-    """The borders of the ranges, from a sample whose size follows the number of tasks."""
+    """The borders of the ranges: evenly spaced lines of a sample, one for each task."""
     fraction = min(1.0, _SAMPLES_PER_RANGE * n_ranges / n_lines)
-    sampled = runs.select(F.explode("lines")).sample(fraction, seed=0)
-    sample = sorted(line for (line,) in sampled.collect())
-    return [sample[len(sample) * step // n_ranges] for step in range(1, n_ranges) if sample]
+    sample = materialize(runs.select(F.explode("lines").alias("line")).sample(fraction, seed=0))
+    spacing = math.ceil(fraction * n_lines / n_ranges)
+    borders = number_rows(sample, "rank", ["line"]).where(F.col("rank") % spacing == 0)
+    return sorted(row.line for row in borders.collect())
 
 
 def _merge_pass(runs: DataFrame, splitters: list[str], fan_in: int) -> DataFrame:
