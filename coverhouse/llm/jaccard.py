@@ -36,7 +36,7 @@ from coverhouse.storage.scratch import materialize, staged
 
 _BLANKS = "".join(map(chr, range(33)))
 _TILE = ("bucket", "at_home", "first_block", "second_block")
-# A text fills one place in a block, and one more for each this many n-grams.
+# A text fills one place in a block, and one more for each this many n-grams, up to half the block.
 _GRAMS_PER_PLACE = 2_000
 
 
@@ -112,7 +112,7 @@ class JaccardJoin:
             contents = [xxh3_128_digest(grams[row]) for row in range(len(grams))]
             hashes = _band_hashes(grams, bands, rows).ravel().view(np.int64)
             buckets = Ragged(hashes, np.arange(len(grams) + 1) * bands)
-            places = 1 + grams.lengths // _GRAMS_PER_PLACE
+            places = 1 + np.minimum(grams.lengths // _GRAMS_PER_PLACE, (self.block_size - 1) // 2)
             return batch["doc_id"], contents, places, buckets.as_lists()
 
         ddl = "id long, content binary, places long, buckets array<long>"
