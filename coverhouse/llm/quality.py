@@ -5,8 +5,8 @@ that the good one saves over the bad one, for each byte of text. Texts are compr
 windows, because a dictionary stops mattering once a text can refer back to itself. Isotonic
 regression turns margins into probabilities, fitted on texts that the dictionaries had not seen.
 
-Each input row gives one output row. A null or empty text scores 0. If only one label or none was
-seen in training, all other texts get the smoothed share of good ones. Scoring shuffles nothing.
+Each input row gives one output row. A null or empty text scores 0. If training saw no bad text all
+others score 1, and if it saw only bad ones they score alike and low. Scoring shuffles nothing.
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ def _margins(saved: np.ndarray, sizes: np.ndarray, typical: float) -> np.ndarray
 def _calibrate(margins: np.ndarray, good: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Pool adjacent violators; return the mean margin and the share of good texts in each pool."""
     if good.all() or not good.any():
-        return np.array([[0.0], [(good.sum() + 1) / (len(good) + 2)]])
+        return np.array([[0.0], [(good.sum() + 1) / (len(good) + 1)]])
     pools: list[np.ndarray] = []
     for pool in np.column_stack([weights, weights * margins, weights * good])[np.argsort(margins)]:
         while pools and pools[-1][2] * pool[0] >= pool[2] * pools[-1][0]:
@@ -138,4 +138,6 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFra
         scores, _ = model.judge(texts)
         return batch.filter(scores >= threshold).columns
 
-    return map_slices(docs, keep, docs.schema.toDDL())
+    # Arrow tasks cannot take every column name, so the others travel under their numbers.
+    rows = docs.toDF(*[name if name == "text" else f"_{n}" for n, name in enumerate(docs.columns)])
+    return map_slices(rows, keep, rows.schema.toDDL()).toDF(*docs.columns)

@@ -112,4 +112,5 @@ def test_a_document_is_the_noisy_or_of_its_sentences(docs, training_tables):
 def test_junk_after_a_good_start_is_rejected_and_other_columns_stay(docs, training_tables):
     model, text = quality.train_quality_model(*training_tables), prose(random.Random(8), 900)
     rows = docs([text, text[:5_000] + text.upper().replace(" ", " $$$ "), None])
+    rows = rows.withColumn("seen.at", F.expr("array(TIMESTAMP '2025-07-09 12:00:00', NULL)"))
     assert_same(quality.keep_good(rows, model, 0.7), rows.where("doc_id = 0"))
