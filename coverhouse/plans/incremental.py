@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -26,6 +26,7 @@ from coverhouse.plans.facts import (
     fact_rows,
     link_records,
     load_fact,
+    load_facts,
     load_notes,
     refuse_backdating,
     rejected_rows,
@@ -159,10 +160,23 @@ def update_facts(
     run_together(warehouse.spark, [partial(update, fact) for fact in facts])
 
 
+def reload_facts(
+    warehouse: Warehouse, sources: Sources, run_date: date, facts: Sequence[Fact] = FACTS
+) -> None:
+    """Reload facts in full, and keep the returns from which `update_facts` can go on."""
+    steps = [partial(load_facts, warehouse, sources, run_date, facts)]
+    if any(INVESTMENT_RETURNS in fact.reads for fact in facts):
+        steps.append(lambda: warehouse.table(RECEIVED_RETURNS).replace(_returns(sources)))
+    run_together(warehouse.spark, steps)
+
+
+def _returns(sources: Sources) -> DataFrame:
+    return sources.read(INVESTMENT_RETURNS.name).withColumn("delivered_in", F.year("extract_date"))
+
+
 def _collect_returns(warehouse: Warehouse, batch: Sources) -> DataFrame:
     """Append the new returns, and read all. A copy can only be among those of its own year."""
-    table = warehouse.table(RECEIVED_RETURNS)
-    arrived = batch.read(INVESTMENT_RETURNS.name).withColumn("delivered_in", F.year("extract_date"))
+    table, arrived = warehouse.table(RECEIVED_RETURNS), _returns(batch)
     if table.partitions():
         stored = table.read(partitions_of(arrived, table))
         arrived = not_yet_stored(arrived, stored, INVESTMENT_RETURNS.id_column)

@@ -13,8 +13,8 @@ from coverhouse.plans.audit import write_audit
 from coverhouse.plans.calendar import CALENDAR, extend_calendar
 from coverhouse.plans.dashboards import DEFAULT_LOOKBACK_MONTHS, choose_dashboards, export
 from coverhouse.plans.dimensions import DIMENSIONS, all_versions, load_dimensions
-from coverhouse.plans.facts import FACTS, accepted_rows, load_facts, refuse_backdating
-from coverhouse.plans.incremental import update_facts
+from coverhouse.plans.facts import FACTS, accepted_rows, refuse_backdating
+from coverhouse.plans.incremental import reload_facts, update_facts
 from coverhouse.session import run_together
 from coverhouse.sources.catalog import Sources
 from coverhouse.storage.table import Warehouse
@@ -53,8 +53,7 @@ def refresh(
     """Bring the warehouse up to date with `sources`, and return the exported files by dashboard.
 
     With `incremental`, the sources need hold only what arrived since the last run, and the event
-    facts are not reloaded; the first such run must be given all investment returns so far. With
-    `require_rows`, an empty source refuses the run just as a missing one does.
+    facts are not reloaded. With `require_rows`, an empty source refuses the run like a missing one.
 
     Arguments and sources are checked before anything is written. A failure ends the run before the
     next stage starts, and every step can be repeated, so the remedy is to start the same run again.
@@ -76,7 +75,7 @@ def refresh(
             initialize(warehouse, run_date)
         if dimensions:
             load_dimensions(warehouse, sources, dimensions, run_date, close_missing)
-        (update_facts if incremental else load_facts)(warehouse, sources, run_date, facts)
+        (update_facts if incremental else reload_facts)(warehouse, sources, run_date, facts)
 
     exporting = partial(export, warehouse, export_folder, run_date, months_lookback, chosen)
     reporting = [partial(exporting, native_headers=native_headers)]

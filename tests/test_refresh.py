@@ -26,7 +26,7 @@ from coverhouse.plans.dimensions import (
     all_versions,
     current_versions,
 )
-from coverhouse.plans.facts import CLAIM, FACTS, accepted_rows, load_fact, rejected_rows
+from coverhouse.plans.facts import CLAIM, FACTS, INVESTMENT, accepted_rows, load_fact, rejected_rows
 from coverhouse.plans.refresh import STAR_SCHEMA, initialize, refresh, star_schema_tables
 from coverhouse.quality.completeness import NIGHTLY_NAMES
 from coverhouse.quality.star_schema import constraint_report, quarantine
@@ -118,6 +118,26 @@ def test_incremental_runs_store_what_a_full_refresh_does(spark, awkward, warehou
     assert [table.version() for table in upserted] == versions
 
 
+def test_an_incremental_run_goes_on_from_a_full_one(spark, tables, warehouse, tmp_path):
+    for day, department in ((APRIL, "Sales"), (TODAY, "Finance")):
+        ids = {"customer_id": 1, "employee_id": 1, "product_id": 1, "extract_date": day}
+        ids |= {"policy_id": "P", "investment_id": "I"}
+        folder = tables(
+            **dict.fromkeys(["policyholders", "products", "policies"], [ids]),
+            employees=[dict(ids, department=department)],
+            sales_activities=[dict(ids, activity_id=department, activity_date=APRIL)],
+            investments=[dict(ids, investment_date=APRIL)],
+            investment_returns=[
+                dict(ids, return_id=str(day), return_date=day, return_percentage=100)
+            ],
+        )
+        sources = open_sources(spark, folder)
+        refresh(sources, warehouse, str(tmp_path), day, dashboards=[], incremental=day == TODAY)
+    assert values(accepted_rows(warehouse, INVESTMENT), "return_percentage") == [300]
+    sales = dashboards.SALES.compute(warehouse, TODAY)
+    assert values(sales, "department", "total_activities") == [("Finance", 2)]
+
+
 def test_reconciliation_names_what_differs_and_changes_nothing(spark, tables, one_policy, tmp_path):
     def sources(**claims):
         known = {"policy_id": "P", "claim_date": APRIL}
