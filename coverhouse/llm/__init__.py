@@ -1,5 +1,8 @@
 """Preparing text corpora for the training of language models.
 
 Operators on documents read `doc_id` and `text`, ignore any other column and take a null text as
-empty. Nothing else in the library depends on this package.
+empty. They process texts of any length whole, and give an empty result for an empty table. Each
+module says what it does with ties, and with null or repeated ids.
+
+Nothing else in the library depends on this package.
 """

@@ -59,7 +59,8 @@ def _dictionary(texts: Sequence[bytes], chosen: np.ndarray, size: int) -> bytes:
     windows = [window for text in compress(texts, chosen) for window in _windows(text)]
     if sum(map(len, windows)) <= max(size, 8 * _WINDOW_BYTES):
         return b"".join(windows)  # Text that fits as a whole is its own dictionary.
-    return zstandard.train_dictionary(size, windows, k=200, d=8, level=_LEVEL).as_bytes()
+    # Long segments keep a passage that both classes quote whole, so it favours neither.
+    return zstandard.train_dictionary(size, windows, k=min(size, 1_000), d=8).as_bytes()
 
 
 def _bytes_saved(texts: Sequence[bytes], good: bytes, bad: bytes) -> np.ndarray:
