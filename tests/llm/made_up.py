@@ -32,9 +32,9 @@ ODD_TEXTS = [
     "one",
     "  two  spaces   and\ttabs \r\n then a line \n",
     "it's 1,000.50 -- isn't it? 'll 'S",
-    "é combining é, no break     wide　 \n\u0085 next",
-    "漢字とかな。😀 emoji 👩‍👩‍👧 \U0010ffff",
-    "null\0byte \x1c \x7f � ﻿",
+    "é combining e\u0301, no\u00a0break \u00a0 \u2003 wide\u3000 \n\u0085 next",
+    "漢字とかな。😀 emoji 👩\u200d👩\u200d👧 \U0010ffff",
+    "null\0byte \x1c \x7f � \ufeff",
     "▁marks ▁▁ <s> </s> <unk> <0x41> a<|endoftext|>b <|endoftext|> c",
     " " * 70 + "x" + " " * 37,
     "a" * 30_000,

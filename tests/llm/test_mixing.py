@@ -45,7 +45,7 @@ def test_the_corpus_meets_its_targets(spark, delivered, documents):
 
 
 def test_odd_rows_and_a_hot_source_in_any_partitioning(docs, configure, like_a_cluster):
-    chance, sources = random.Random(9), [None, "", "Z", "a", "￿", "😀", *["hot"] * 40]
+    chance, sources = random.Random(9), [None, "", "Z", "a", "\uffff", "😀", *["hot"] * 40]
     rows = [(n, "word " * chance.randint(0, 40), chance.choice(sources)) for n in range(1_500)]
     rows += [(n, text, "odd") for n, text in enumerate(ODD_TEXTS)]
     rows += [(None, "no id", "hot")] * 300 + [(7, None, "silent")]

@@ -69,7 +69,7 @@ def test_no_documents_give_no_shards(spark, corpus):
     assert export_token_files(spark, corpus()).isEmpty()
 
 
-TRICKY = st.lists(st.sampled_from([*"as'.,1 \n\té  　\x85漢", "<|endoftext|>"]))
+TRICKY = st.lists(st.sampled_from([*"as'.,1 \n\té\u00a0\u2003\u3000\x85漢", "<|endoftext|>"]))
 
 
 @settings(deadline=None, max_examples=500)

@@ -78,7 +78,7 @@ def test_a_cut_off_archive_is_an_error(spark, tmp_path):
 
 def test_several_merge_passes_order_all_histories_and_split_a_hot_address(spark, corpus, tmp_path):
     chance, start = random.Random(1), datetime(2025, 3, 9)
-    hosts = ["hot", "hot", "é", "z", "😀", "￿"]
+    hosts = ["hot", "hot", "é", "z", "😀", "\uffff"]
     pages = [
         (n, f"http://{chance.choice(hosts)}.example/", str(n), start + timedelta(hours=n % 97))
         for n in range(3_000)
