@@ -59,3 +59,12 @@ def numbered_as_stored(docs: DataFrame) -> DataFrame:
     bases = rows.groupBy("file").agg(base.alias("base")).selectExpr("xxhash64(file) AS key", "base")
     placed = rows.join(F.broadcast(bases), F.expr("xxhash64(file) = key"))
     return placed.selectExpr("doc_id", "text", "base + place AS position")
+
+
+def sample_by_hash(rows: DataFrame, key: str, size: int, n_rows: int) -> DataFrame:
+    """A repeatable sample of at most `size` of the `n_rows` rows, whose keys are distinct.
+
+    A limit alone would gather `size` rows from every partition, so they are thinned out first.
+    """
+    thinned = rows.where(F.pmod(F.xxhash64(key), F.lit(max(1, n_rows))) < 2 * size)
+    return thinned.orderBy(F.xxhash64(key)).limit(size)

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverhouse.llm.corpus import texts_of
+from coverhouse.llm.corpus import sample_by_hash, texts_of
 from coverhouse.storage.scratch import materialize, staged
 
 
@@ -28,14 +28,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
         .join(docs.select("doc_id").distinct(), "doc_id", "semi")
     )
     totals = dict(known.groupBy("label").count().collect())
-    negatives, positives = (
-        known.where(F.col("label") == value)
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(per_class)
-        .withColumn("weight", F.lit(max(1.0, totals.get(value, 0) / per_class)))
-        for value in (0, 1)
-    )
-    chosen = texts_of(docs).join(F.broadcast(negatives.union(positives)), "doc_id")
+
+    def of_class(value: int) -> DataFrame:
+        total = totals.get(value, 0)
+        ids = sample_by_hash(known.where(F.col("label") == value), "doc_id", per_class, total)
+        return ids.withColumn("weight", F.lit(max(1.0, total / per_class)))
+
+    chosen = texts_of(docs).join(F.broadcast(of_class(0).union(of_class(1))), "doc_id")
     return (
         chosen.where("text != ''")
         .groupBy("text")
