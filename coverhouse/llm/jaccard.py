@@ -129,13 +129,15 @@ class JaccardJoin:
         seated = lookup(candidates, _seats(candidates, self.block_size), "node", "inner")
         copies = collapse_copies(sketches).select("node", "copies")
         wanted = materialize(lookup(seated, copies, "node"))
+        # Tiles differ in size, and ranges deal them out more evenly than a hash would.
         return (
-            lookup(texts.withColumnRenamed("doc_id", "node"), wanted, "node", "inner")
+            materialize(lookup(texts.withColumnRenamed("doc_id", "node"), wanted, "node", "inner"))
             .selectExpr("node", "copies", "home", "shared", "text", "inline(seats)")
             .withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
             .withColumn("first_block", F.least("block", "partner"))
             .withColumn("second_block", F.greatest("block", "partner"))
             .drop("partner", "partners")
+            .repartitionByRange(*_TILE)
         )
 
     def _verify(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
