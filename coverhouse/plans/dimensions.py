@@ -29,7 +29,7 @@ from coverhouse.operators.records import earliest_per_key, extract_dates, latest
 from coverhouse.operators.summaries import stack_rows
 from coverhouse.plans.batches import DIMENSION_HOUR, Stamp
 from coverhouse.plans.calendar import extend_calendar
-from coverhouse.session import run_together
+from coverhouse.session import meanwhile, run_together
 from coverhouse.sources import schemas
 from coverhouse.sources.catalog import Sources
 from coverhouse.storage.scratch import staged
@@ -242,25 +242,38 @@ def load_dimensions(
     calendar_around: date | None = None,
     close_missing: bool = False,
 ) -> None:
-    """Load dimensions side by side, their parents first, and with them the calendar if asked."""
+    """Load dimensions and their parents side by side, and with them the calendar if asked.
+
+    A child finds its changes while its parents load, and is stored only after them.
+    """
     wanted = list(dict.fromkeys(each for one in dimensions for each in (*one.parents, one)))
     load = partial(load_dimension, warehouse, sources, close_missing=close_missing)
     independent = [partial(load, dimension) for dimension in wanted if not dimension.parents]
     if calendar_around:
         independent.append(partial(extend_calendar, warehouse, calendar_around))
-    run_together(warehouse.spark, independent)
-    run_together(warehouse.spark, [partial(load, child) for child in wanted if child.parents])
+    with meanwhile(warehouse.spark, independent) as wait:
+        children = [partial(load, each, await_parents=wait) for each in wanted if each.parents]
+        run_together(warehouse.spark, children)
 
 
 def load_dimension(
-    warehouse: Warehouse, sources: Sources, dimension: Dimension, close_missing: bool = False
+    warehouse: Warehouse,
+    sources: Sources,
+    dimension: Dimension,
+    close_missing: bool = False,
+    await_parents: Callable[[], object] | None = None,
 ) -> None:
     """Catch up on the extracts that came since the last load."""
-    merge_deliveries(warehouse, dimension, sources.read(dimension.source.name), close_missing)
+    rows = sources.read(dimension.source.name)
+    merge_deliveries(warehouse, dimension, rows, close_missing, await_parents)
 
 
 def merge_deliveries(
-    warehouse: Warehouse, dimension: Dimension, rows: DataFrame, close_missing: bool = False
+    warehouse: Warehouse,
+    dimension: Dimension,
+    rows: DataFrame,
+    close_missing: bool = False,
+    await_parents: Callable[[], object] | None = None,
 ) -> None:
     """Merge all rows from the day of the newest merged extract on, its late rows included.
 
@@ -273,7 +286,7 @@ def merge_deliveries(
     if altered:
         _set_aside(warehouse, dimension, rows.where(F.col("extract_date").isin(altered)))
     pending = sorted(day for day in sizes if day >= newest)
-    merge_extracts(warehouse, dimension, rows, pending, close_missing)
+    merge_extracts(warehouse, dimension, rows, pending, close_missing, await_parents)
     if sizes:
         seen = {**old.sizes, **{str(day): size for day, size in sizes.items()}}
         warehouse.table(dimension.layout).publish(Load(), notes={"sizes": seen})
@@ -300,6 +313,7 @@ def merge_extracts(
     extracts: DataFrame,
     days: Sequence[date],
     close_missing: bool = False,
+    await_parents: Callable[[], object] | None = None,
 ) -> None:
     """Merge the extracts of `days`, none older than those merged before, as one load.
 
@@ -308,7 +322,7 @@ def merge_extracts(
     """
     if dimension.tracking.ignore_nulls and len(days) > 1:
         for day in sorted(days):
-            merge_extracts(warehouse, dimension, extracts, [day], close_missing)
+            merge_extracts(warehouse, dimension, extracts, [day], close_missing, await_parents)
         return
     table = warehouse.table(dimension.layout)
     merge = _Merge(warehouse, dimension, days, table.version(), close_missing)
@@ -316,11 +330,12 @@ def merge_extracts(
     if days and min(days).isoformat() < old.loaded_through:
         raise ValueError(f"{min(days)} is too old: {dimension.name} has {old.loaded_through}")
     current = current_versions(warehouse, dimension) if table.partitions() else None
-    links_are_stale = current is not None and bool(merge.changed_parents)
+    wait = await_parents or (lambda: None)
 
     if not days:
         log.info("%s has no extract to merge", dimension.name)
-        if links_are_stale:
+        wait()
+        if current is not None and merge.changed_parents:
             merge.replace_current(continued=current)
         return
     traced = trace_versions(
@@ -330,11 +345,14 @@ def merge_extracts(
         complete_on=[day for day in days if close_missing and str(day) > old.loaded_through],
         one_current_per_key=not old.adopted,
     )
-    if current is None:
+    if current is None and not dimension.parents:
         merge.replace_current(opened_or_closed=merge.new_versions(traced))
         return
     with staged(traced) as changes:
-        if links_are_stale or not changes.isEmpty():
+        wait()
+        if current is None:
+            merge.replace_current(opened_or_closed=merge.new_versions(changes))
+        elif merge.changed_parents or not changes.isEmpty():
             stored = apply_to_current(current, changes, dimension.tracking, merge.time)
             touched = stack_rows([stored.where("NOT is_current"), merge.new_versions(changes)])
             merge.replace_current(stored.where("is_current"), touched)

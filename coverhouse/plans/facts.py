@@ -475,8 +475,10 @@ def link_records(fact: Fact, records: DataFrame, keys: DimensionKeys, run_date:
 
 def load_notes(warehouse: Warehouse, fact: Fact, run_date: date) -> Notes:
     """What a fact remembers of a load that brings all its rows up to date."""
+    looked_up = [CALENDAR, *(dimension.layout for dimension in fact.dimensions)]
     return {
         "loaded_for": run_date.isoformat(),
+        "linked_to": [warehouse.table(layout).version().number for layout in looked_up],
         "linked_through": {d.name: str(loaded_through(warehouse, d)) for d in fact.dimensions},
         "kept_old_rows": False,
     }

@@ -105,7 +105,9 @@ def upsert_fact(warehouse: Warehouse, batch: Sources, fact: Fact, run_date: date
     outcome = F.struct(*compared, "reject_reason", "event_month")
 
     restored = {name: F.coalesce(name, f"unresolved_{name}") for name in fact.optional}
-    recalled = _rows_in_question(warehouse, fact, batch.read(fact.reads[0].name))
+    recalled = stored_under(all_rows(warehouse, fact), batch.read(fact.reads[0].name), fact.grain)
+    if notes["linked_to"] != before.notes.get("linked_to"):
+        recalled = recalled.unionByName(_rows_in_question(warehouse, fact))
     recalled = recalled.withColumns({"stored": outcome, **restored})
     record = F.max_by(F.struct(*reported), F.struct(*fact.delivery_columns, F.isnull("stored")))
     newest = (
@@ -120,10 +122,9 @@ def upsert_fact(warehouse: Warehouse, batch: Sources, fact: Fact, run_date: date
         exchange_rows(table, changed, leaving, before, notes)
 
 
-def _rows_in_question(warehouse: Warehouse, fact: Fact, delivered: DataFrame) -> DataFrame:
-    """The stored rows that were delivered again, missed a lookup, or whose parent has changed."""
-    stored = all_rows(warehouse, fact)
-    found = [stored_under(stored, delivered, fact.grain), rejected_rows(warehouse, fact)]
+def _rows_in_question(warehouse: Warehouse, fact: Fact) -> DataFrame:
+    """The stored rows that missed a lookup, or whose parent has changed or gone since."""
+    stored, found = all_rows(warehouse, fact), [rejected_rows(warehouse, fact)]
     found += [stored.where(F.isnotnull(f"unresolved_{name}")) for name in fact.optional]
     linked_through = warehouse.table(fact.layout).notes().get("linked_through", {})
     for dimension in fact.dimensions:

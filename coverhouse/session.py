@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -54,6 +55,15 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     return [future.result() for future in futures]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, steps: Iterable[Callable]) -> Iterator[Callable[[], object]]:
+    """Run steps beside a `with` block, which gets a function that waits for them or fails."""
+    with ThreadPoolExecutor(1) as pool:
+        done = pool.submit(inheritable_thread_target(spark)(lambda: run_together(spark, steps)))
+        yield done.result
+        done.result()
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows embedded in the plan: Spark knows their size and starts no Python worker."""
     schema = StructType.fromDDL(ddl)

@@ -233,6 +233,14 @@ def test_a_policy_follows_its_product_without_a_new_policy_extract(spark, wareho
     assert values(policies, "product_key", "date(updated_at)") == [(newest, TODAY)]
 
 
+def test_policies_are_not_stored_if_their_customers_fail_to_load(spark, warehouse, tables):
+    contradictory = [living_at("A", TODAY), living_at("B", TODAY)]
+    folder = tables(policyholders=contradictory, policies=[{"policy_id": "P", "customer_id": 1}])
+    with pytest.raises(Exception, match="different rows"):
+        load_dimensions(warehouse, open_sources(spark, folder), [POLICY])
+    assert not warehouse.table(POLICY.layout).exists()
+
+
 def test_legacy_keys_are_kept_and_a_second_merge_changes_nothing(spark, awkward, tmp_path):
     merged = jobs.merge_into_legacy_dimension(spark, awkward, str(tmp_path))
     new_keys = values(merged.where("legacy_key IS NULL"), "customer_key")
