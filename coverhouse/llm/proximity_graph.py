@@ -126,17 +126,18 @@ def both_ways(graph: np.ndarray) -> Ragged:
 
 
 def expand_range(
-    points: np.ndarray, edges: Ragged, queries: np.ndarray, seeds: np.ndarray, least: float
+    points: np.ndarray, edges: Ragged, queries: np.ndarray, best: np.ndarray, least: float
 ) -> np.ndarray:
-    """Spread from each query's seeds for as long as nodes have a cosine of `least` or more.
+    """Spread from each query's `best` nodes for as long as nodes have a cosine of `least` or more.
 
+    The very best are spread from in any case, as a node in range may have edges only towards them.
     Returns a matrix that marks the nodes in range which each query reached, however many they are.
     """
     seen = np.zeros((len(queries), len(points)), bool)
     within, reached = seen.copy(), seen.copy()
-    rows, places = np.nonzero(seeds >= 0)
-    nodes = seeds[rows, places]
-    reached[rows, nodes] = True
+    reached[np.nonzero(best >= 0)[0], best[best >= 0]] = True
+    rows, places = np.nonzero(best[:, : 1 + best.shape[1] // 8] >= 0)
+    nodes = best[rows, places]
     while len(rows):
         for some in _steps(len(rows)):
             onward = edges.take(nodes[some])

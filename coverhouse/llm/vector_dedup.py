@@ -23,11 +23,11 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverhouse.llm import proximity_graph as graphs
-from coverhouse.llm.corpus import one_row_per_id
+from coverhouse.llm.corpus import one_row_per_id, sample_by_hash
 from coverhouse.llm.fragments import Ragged, offsets_of
 from coverhouse.llm.links import LINK_SUMMARY, LinkTally, collapse_copies, link_classes
 from coverhouse.llm.tasks import map_groups, map_paired_groups, map_partitions, shuffle_partitions
@@ -93,32 +93,35 @@ class VectorDedup:
         placed = place_in_cells(nodes, self.shard_size, self.fan_out, self.spread * deviation)
 
         # A cell that k-means could not split is cut into parts by hash; its queries visit them all.
+        # Many queries are cut into lots likewise, and a search takes one part and one lot.
         is_stored, most = F.col("role") != VISITOR, 4 * self.shard_size
         sizes = placed.groupBy("cell").agg(
             F.greatest(F.ceil(F.count_if(is_stored) / most), F.lit(1)).alias("parts"),
             F.ceil(F.count("*") / most).alias("lots"),
         )
-        rows = lookup(placed, materialize(sizes), "cell")
-        stored = rows.where(is_stored).withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
+        rows = lookup(placed, materialize(sizes), "cell").withColumns(
+            {name: F.pmod(F.xxhash64("node"), f"{name}s") for name in ("part", "lot")}
+        )
         tasks = shuffle_partitions(nodes.sparkSession)
         lists = map_groups(
-            stored.repartition(tasks, "cell", "part"),
+            rows.where(is_stored).repartition(tasks, "cell", "part"),
             ["cell", "part"],
             self._build,
-            "node long, neighbours array<long>",
-        )
-        united = lists.groupBy("node").agg(
-            F.expr("sort_array(array_distinct(flatten(collect_list(neighbours)))) AS neighbours")
+            "cell long, part long, lots long, node long, neighbours array<long>",
         )
-        shards = lookup(stored, united, "node").withColumn(
-            "lot", F.expr("explode(sequence(0L, lots - 1))")
-        )
-        queries = rows.withColumn("part", F.expr("explode(sequence(0L, parts - 1))")).withColumn(
-            "lot", F.expr("pmod(xxhash64(node), lots)")
+        united = (
+            lists.groupBy("node")
+            .agg(
+                F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
+                F.collect_list(F.struct("cell", "part", "lots")).alias("shards"),
+            )
+            .selectExpr("node", "neighbours", "inline(shards)")
+            .withColumn("lot", F.expr("explode(sequence(0L, lots - 1))"))
         )
+        searched = rows.select("node", "copies", "embedding", "cell", "role", F.inline(_duties()))
         keys = ["cell", "part", "lot"]
         return map_paired_groups(
-            shards, queries.repartition(tasks, *keys), keys, self._search, LINK_SUMMARY
+            searched.repartition(tasks, *keys), united, keys, self._search, LINK_SUMMARY
         )
 
     @property
@@ -131,12 +134,14 @@ class VectorDedup:
         points = unit_vectors(shard["embedding"]).astype(np.float32)
         graph = graphs.build_graph(points, self.degree, self.beam, self._nearly_in_range)
         nodes, is_edge = shard["node"].to_numpy(), graph >= 0
-        return nodes, Ragged(nodes[graph[is_edge]], offsets_of(is_edge.sum(1))).as_lists()
+        neighbours = Ragged(nodes[graph[is_edge]], offsets_of(is_edge.sum(1)))
+        return shard["cell"], shard["part"], shard["lots"], nodes, neighbours.as_lists()
 
-    def _search(self, shard: pa.Table, visits: pa.Table):
+    def _search(self, present: pa.Table, adjacency: pa.Table):
+        present = present.sort_by("node")
+        shard, visits = present.filter(present["hosts"]), present.filter(present["asks"])
         if not len(shard) or not len(visits):
             return [], [], []
-        shard, visits = shard.sort_by("node"), visits.sort_by("node")
         nodes, askers = shard["node"].to_numpy(), visits["node"].to_numpy()
         exact, exact_queries = unit_vectors(shard["embedding"]), unit_vectors(visits["embedding"])
         points, is_home = exact.astype(np.float32), shard["role"].to_numpy() == HOME
@@ -145,7 +150,7 @@ class VectorDedup:
             return pc.index_in(ids, pa.array(nodes)).fill_null(-1).to_numpy()
 
         # Edges from any shard count here, as long as this one stores both their ends.
-        neighbours = Ragged.from_lists(shard["neighbours"].combine_chunks())
+        neighbours = Ragged.from_lists(adjacency.sort_by("node")["neighbours"].combine_chunks())
         graph = -np.sort(-graphs.padded(Ragged(places(neighbours.values), neighbours.offsets)))
         graph = graph[:, : max(1, (graph >= 0).sum(1).max())]
         edges, entry = graphs.both_ways(graph), graphs.medoid(points)
@@ -159,8 +164,7 @@ class VectorDedup:
             some = slice(first, first + graphs.QUERY_BATCH)
             queries = exact_queries[some].astype(np.float32)
             best = graphs.greedy_search(points, graph, queries, starts[some], self.beam)
-            seeds = best[:, : 1 + self.beam // 8]
-            reached = graphs.expand_range(points, edges, queries, seeds, self._nearly_in_range)
+            reached = graphs.expand_range(points, edges, queries, best, self._nearly_in_range)
             rows, found = np.nonzero(reached & is_home & (askers[some, None] > nodes))
             columns, column_of = np.unique(found, return_inverse=True)
             linked = (exact_queries[some] @ exact[columns].T)[rows, column_of] >= self.threshold
@@ -169,8 +173,8 @@ class VectorDedup:
 
     def _brute_force_counts(self, nodes: DataFrame) -> DataFrame:
         """The `expected` number of links of each audited `node` that has any."""
-        chosen = nodes.orderBy(F.xxhash64("node")).limit(self.audit_queries).toArrow()
-        audited = nodes.sparkSession.sparkContext.broadcast(chosen.sort_by("cell"))
+        chosen = sample_by_hash(nodes, "node", self.audit_queries, nodes.count())
+        audited = nodes.sparkSession.sparkContext.broadcast(chosen.toArrow())
 
         def count(batches: Iterator[pa.RecordBatch]):
             queries = audited.value
@@ -192,6 +196,19 @@ class VectorDedup:
         return partial.groupBy("node").agg(F.sum("links").alias("expected"))
 
 
+def _duties() -> Column:
+    """The searches that need a row: as a node of its part's graph, or as a query of its lot."""
+
+    def duty(part: Column, lot: Column) -> Column:
+        hosts = ((F.col("role") != VISITOR) & (part == F.col("part"))).alias("hosts")
+        asks = (lot == F.col("lot")).alias("asks")
+        return F.struct(part.alias("part"), lot.alias("lot"), hosts, asks)
+
+    asking = F.transform(F.expr("sequence(0L, parts - 1)"), lambda part: duty(part, F.col("lot")))
+    hosting = F.transform(F.expr("sequence(0L, lots - 1)"), lambda lot: duty(F.col("part"), lot))
+    return F.concat(asking, F.filter(hosting, lambda each: each["hosts"] & ~each["asks"]))
+
+
 def _with_content(rows: DataFrame) -> DataFrame:
     """Add the first `cell`, and a 128-bit `content` hash for the vectors that can link."""
     is_usable = (

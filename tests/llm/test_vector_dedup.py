@@ -55,6 +55,12 @@ def test_the_audit_widens_a_poor_search_or_fails_it(planted):
     assert VectorDedup(**poor).components(planted[0]).first().audited_recall >= 0.9
 
 
+def test_a_crowd_that_no_clustering_splits_is_cut_into_parts_and_loses_no_link(spark):
+    parallel = [(number, [2.0**number, 0], 0) for number in range(-60, 60)]
+    result = VectorDedup(shard_size=8).components(frame(spark, "embeddings", parallel))
+    assert values(result, "n_links", "component_id") == [(119, -60)] * 120
+
+
 def test_odd_rows(spark, corpus):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]]
     rows = [(n, vector, 0) for n, vector in enumerate(unusable * 2, 10)]
