@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from itertools import accumulate
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverhouse.llm.corpus import sample_by_hash, texts_of
@@ -48,15 +51,16 @@ def collect_within(sample: DataFrame, size: Column, per_class: int) -> pa.Table:
 
     A row that would fill a tenth of it alone is passed over. The weights make up for what is left.
     """
+    is_modest = size <= per_class / 10
     with staged(sample) as rows:
-        label = Window.partitionBy("label")
-        counted = F.when(size <= per_class / 10, size)
-        fits = F.isnotnull("size") & (F.sum("size").over(label.orderBy("turn")) <= per_class)
-        chosen = (
-            rows.select("turn", "label", counted.alias("size"))
-            .withColumn("fits", fits)
-            .withColumn("share", F.avg(F.col("fits").cast("int")).over(label))
-            .where("fits")
-        )
-        fetched = rows.join(F.broadcast(chosen.select("turn", "share")), "turn")
-        return fetched.withColumn("weight", F.expr("weight / share")).toArrow().sort_by("turn")
+        listed = rows.select("label", "turn", size, is_modest).collect()
+        shares = []
+        for label in (0, 1):
+            own = sorted(row[1:] for row in listed if row.label == label)
+            modest = [(turn, length) for turn, length, counts in own if counts]
+            taken = bisect_right([*accumulate(length for _, length in modest)], per_class)
+            if taken:
+                is_taken = (F.col("label") == label) & (F.col("turn") <= modest[taken - 1][0])
+                shares.append(F.when(is_modest & is_taken, taken / len(own)))
+        weight = F.col("weight") / F.coalesce(*shares, F.lit(None).cast("double"))
+        return rows.withColumn("weight", weight).dropna(subset="weight").toArrow().sort_by("turn")
