@@ -38,8 +38,10 @@ def test_a_failed_backup_leaves_the_last_one_in_force(spark, awkward, tmp_path):
     assert_same(Sources(spark, (backups,)).read("products"), before)
 
 
-def test_a_backup_is_csv_that_other_tools_read(spark, tables, tmp_path):
+@pytest.mark.parametrize("spanning_lines", [True, False])
+def test_a_backup_is_csv_that_other_tools_read(spark, tables, tmp_path, spanning_lines):
     texts = ["a\rb", "a\r\nb", "\n", ' "x", y ', "\\", 'ends\\"', '""', "#1", "a\0b", "é" * 40_000]
+    texts = [text for text in texts if spanning_lines or "\n" not in text]
     rows = [{"customer_id": number, "address": text} for number, text in enumerate(texts)]
     restored = transfers.backup_source_csv(spark, tables(policyholders=rows), str(tmp_path))
     assert values(restored, "customer_id", "address") == list(enumerate(texts))
