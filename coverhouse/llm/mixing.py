@@ -167,15 +167,19 @@ def plan_mix(
 
 
 def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """One row for each use of a document, range-sorted: `position`, `epoch` and the `document`."""
+    """One row for each use of a document, range-sorted: `position`, `epoch` and the `document`.
+
+    Uses at the same position are ordered by `doc_id`.
+    """
+    # As one plain string, the key lets the join reuse the shuffle that removed repeated rows.
     uses = plan.select(
-        F.struct("doc_id", "source", "text_hash").alias("identity"),
+        F.to_json(F.struct("doc_id", "source", "text_hash")).alias("key"),
         F.posexplode("positions").alias("epoch", "position"),
     )
-    documents = docs.select(_identity().alias("identity"), F.struct("*").alias("document"))
+    documents = docs.select(F.to_json(_identity()).alias("key"), F.struct("*").alias("document"))
     return (
         materialize(uses)
-        .join(documents.dropDuplicates(["identity"]), "identity")
-        .orderBy("position", "identity")
+        .join(documents.dropDuplicates(["key"]), "key")
+        .orderBy("position", "document.doc_id", "key")
         .select("position", "epoch", "document")
     )
