@@ -2,7 +2,7 @@
 
 1. Each text is reduced to a few band hashes, and texts with the same words to one node.
 2. The band hashes are shuffled. Nodes that share one, a bucket, are candidates.
-3. Candidates are verified on their full n-gram sets, in tiles of bounded size.
+3. Candidates are verified on their full sets of n-grams (64-bit hashes), in tiles of bounded size.
 
 Near copies share most of their buckets, and shipping their texts to each would multiply the corpus.
 So every node first picks a `home`, the largest bucket near it. Candidates with the same home are
@@ -30,7 +30,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from coverhouse.llm.corpus import one_row_per_id, texts_of
 from coverhouse.llm.fragments import Fragments, Ragged, offsets_of, ranges, scramble
 from coverhouse.llm.links import LINK_SUMMARY, LinkTally, collapse_copies, link_classes
-from coverhouse.llm.tasks import map_groups, map_slices
+from coverhouse.llm.tasks import map_groups, map_slices, shuffle_partitions
 from coverhouse.operators.lookups import lookup
 from coverhouse.storage.scratch import materialize, staged
 
@@ -129,7 +129,8 @@ class JaccardJoin:
         seated = lookup(candidates, _seats(candidates, self.block_size), "node", "inner")
         copies = collapse_copies(sketches).select("node", "copies")
         wanted = materialize(lookup(seated, copies, "node"))
-        # Tiles differ in size, and ranges deal them out more evenly than a hash would.
+        # Tiles differ in size, and ranges deal them out more evenly than a hash would. Their number
+        # is given, because Spark would merge these small but laborious partitions.
         return (
             materialize(lookup(texts.withColumnRenamed("doc_id", "node"), wanted, "node", "inner"))
             .selectExpr("node", "copies", "home", "shared", "text", "inline(seats)")
@@ -137,7 +138,7 @@ class JaccardJoin:
             .withColumn("first_block", F.least("block", "partner"))
             .withColumn("second_block", F.greatest("block", "partner"))
             .drop("partner", "partners")
-            .repartitionByRange(*_TILE)
+            .repartitionByRange(shuffle_partitions(texts.sparkSession), *_TILE)
         )
 
     def _verify(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
