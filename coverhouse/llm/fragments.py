@@ -120,7 +120,7 @@ class FragmentEncoder:
     _LONGEST_REMEMBERED = 48
 
     def __init__(
-        self, encode: Callable[[list[str]], Iterable[bytes]], dtype: str, capacity: int = 700_000
+        self, encode: Callable[[list[str]], Iterable[bytes]], dtype: str, capacity: int = 550_000
     ):
         self._encode = encode
         self._dtype = np.dtype(dtype)

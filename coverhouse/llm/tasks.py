@@ -22,7 +22,7 @@ from coverhouse.storage.scratch import scratch_folder
 # The values of each output column, in the order of the schema.
 Columns = Sequence
 
-SLICE_SIZE = 3 << 20
+SLICE_SIZE = 2 << 20
 
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -99,7 +99,10 @@ def slices(batches: Iterable[pa.RecordBatch], sized_by: str = "text") -> Iterato
         sizes = length(column).fill_null(0).to_numpy()
         slice_of_row = (np.cumsum(sizes) - sizes) // SLICE_SIZE
         _, starts, counts = np.unique(slice_of_row, return_index=True, return_counts=True)
-        yield from map(batch.slice, starts, counts)
+        for start, count in zip(starts, counts):
+            yield batch.slice(start, count)
+            # Arrow would keep what it has freed, for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
