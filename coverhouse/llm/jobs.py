@@ -1,7 +1,8 @@
 """The operators applied to a corpus folder with their production settings.
 
 The folder holds the Parquet tables `documents`, `labels`, `pages` and `embeddings`. Each job
-returns one row for each row of its table, with digests in place of bulky results.
+returns one row for each row of its table, with digests in place of bulky results. Archives and token
+files go to the new folder `target`, or else to the shared scratch space.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from coverhouse.llm import capture_index, mixing, pieces, quality, secret_scan, toxicity, warc
 from coverhouse.llm.corpus import read_table, tokenizer_file
 from coverhouse.llm.jaccard import JaccardJoin
+from coverhouse.llm.merkle import fingerprints
 from coverhouse.llm.token_files import read_token_files, write_token_files
 from coverhouse.llm.training import is_held_out
 from coverhouse.llm.vector_dedup import VectorDedup
@@ -26,9 +28,9 @@ QUALITY_THRESHOLD = 0.7
 CURRICULUM = mixing.in_rotation([(1.5, 0.5), (2, 2), (1, 5)])
 
 
-def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+def archive_pages(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Archive and index all pages, then report what the index finds in the archives."""
-    target = scratch_folder(spark, "archives")
+    target = target or scratch_folder(spark, "archives")
     captures = warc.write_archives(read_table(spark, folder, "pages"), target)
     index = capture_index.build_index(captures, f"{target}/index")
     records = warc.fetch_records(capture_index.index_entries(index), target)
@@ -57,16 +59,22 @@ def encode_pieces(spark: SparkSession, folder: str, tokenizers: str | None = Non
     )
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle tree of each document, by which a later version's edits can be located."""
+    return fingerprints(read_table(spark, folder, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class and the number of links of each document, by its five-word shingles."""
     return JaccardJoin().classes(read_table(spark, folder, "documents"))
 
 
 def export_token_files(
-    spark: SparkSession, folder: str, tokenizers: str | None = None
+    spark: SparkSession, folder: str, tokenizers: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Write all documents as flat token files, and report each one's place and checksum in them."""
-    target, tokenizer = scratch_folder(spark, "tokens"), tokenizer_file(BYTE_TOKENIZER, tokenizers)
+    target = target or scratch_folder(spark, "tokens")
+    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizers)
     write_token_files(read_table(spark, folder, "documents"), target, tokenizer, END_ID)
     stored = read_token_files(spark, target, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
