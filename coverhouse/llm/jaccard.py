@@ -9,6 +9,10 @@ So every node first picks a `home`, the largest bucket near it. Candidates with
 verified there, and only the rest in the first bucket they share. Either way each is verified once.
 No bucket is cut short: a large one is split into blocks, with one tile for each pair of blocks.
 
+Tiles grow with the square of a home, so each node of a crowded one is first compared with just its
+centre. Those near enough form the `core`: their links are proven, and they never meet each other.
+A group of close copies thus costs one comparison for each, however large it is.
+
 Words are separated by ASCII white space or control characters, and compared in lower case. A text
 of fewer than n words is one n-gram, so null and empty texts are copies of each other. Rows that
 share a `doc_id` are one document, with the greatest of their texts. A row without a `doc_id` links
@@ -29,7 +33,13 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from coverhouse.llm.corpus import one_row_per_id, texts_of
 from coverhouse.llm.fragments import Fragments, Ragged, offsets_of, ranges, scramble
-from coverhouse.llm.links import LINK_SUMMARY, LinkTally, collapse_copies, link_classes
+from coverhouse.llm.links import (
+    LINK_SUMMARY,
+    LinkTally,
+    clique_summaries,
+    collapse_copies,
+    link_classes,
+)
 from coverhouse.llm.tasks import map_groups, map_slices, shuffle_partitions
 from coverhouse.operators.lookups import lookup
 from coverhouse.storage.scratch import materialize, staged
@@ -70,7 +80,7 @@ class JaccardJoin:
         The class is the smallest id that links lead to, and that document is the one kept.
         """
         texts = texts_of(docs)
-        classes = self._classes(one_row_per_id(texts, "doc_id", ["text"]))
+        classes = self._classes(one_row_per_id(texts, "doc_id", ["text"]), count_links=True)
         named = classes.selectExpr("id AS doc_id", "class_id", "n_links", "id = class_id AS kept")
         unnamed = texts.where("doc_id IS NULL").selectExpr("doc_id", "doc_id", "0L", "true")
         return named.union(unnamed)
@@ -78,7 +88,8 @@ class JaccardJoin:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each class, with all its columns."""
         unique = one_row_per_id(docs, "doc_id", ["text"])
-        surplus = self._classes(texts_of(unique)).where("id != class_id").selectExpr("id AS doc_id")
+        classes = self._classes(texts_of(unique), count_links=False)
+        surplus = classes.where("id != class_id").selectExpr("id AS doc_id")
         kept = lookup(unique, materialize(surplus), "doc_id", "anti")
         return docs.where("doc_id IS NULL").unionByName(kept)
 
@@ -90,10 +101,11 @@ class JaccardJoin:
             left, right, similarity = self._verify(tile)
             return *np.sort(tile["node"].to_numpy()[[left, right]], axis=0), similarity
 
-        tiles = self._tiles(texts, self._sketches(texts))
+        candidates = _candidates(texts, self._sketches(texts))
+        tiles = self._tiles(candidates, cores=candidates.where(F.lit(False)))
         return map_groups(tiles, _TILE, listed, "left_id long, right_id long, similarity double")
 
-    def _classes(self, texts: DataFrame) -> DataFrame:
+    def _classes(self, texts: DataFrame, count_links: bool) -> DataFrame:
         def summarized(tile: pa.Table):
             tally = LinkTally(tile["node"].to_numpy(), tile["copies"].to_numpy())
             left, right, _ = self._verify(tile)
@@ -101,8 +113,12 @@ class JaccardJoin:
             return tally.summary()
 
         sketches = self._sketches(texts)
-        summaries = map_groups(self._tiles(texts, sketches), _TILE, summarized, LINK_SUMMARY)
-        return link_classes(sketches, materialize(summaries))
+        candidates = _candidates(texts, sketches)
+        cores = materialize(self._cores(candidates, all_linked=count_links))
+        verified = map_groups(self._tiles(candidates, cores), _TILE, summarized, LINK_SUMMARY)
+        summaries = materialize(verified.union(clique_summaries(cores, "home")))
+        classes = link_classes(sketches, summaries)
+        return classes if count_links else classes.drop("n_links")
 
     def _sketches(self, texts: DataFrame) -> DataFrame:
         bands, rows = self.banding
@@ -118,27 +134,48 @@ class JaccardJoin:
         ddl = "id long, content binary, places long, buckets array<long>"
         return materialize(map_slices(texts, sketch, ddl))
 
-    def _tiles(self, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    def _cores(self, candidates: DataFrame, all_linked: bool) -> DataFrame:
+        """`node`, `copies` and `home` of those near the centre of a home of several blocks.
+
+        With `all_linked`, any two of a core are linked: they would reach the threshold even if
+        they departed from the centre in wholly different n-grams. Otherwise the centre is itself
+        a node, and the core is all that link to it. One block chooses the centre; a poor choice
+        only leaves more pairs to the tiles.
+        """
+
+        def centre_of(block: pa.Table):
+            grams = word_grams(block.sort_by("node")["text"].combine_chunks(), self.n)
+            centre = _centre([np.unique(grams[row]) for row in range(len(grams))], all_linked)
+            return block["home"][:1], [centre.tobytes()]
+
+        def near_centre(batch: pa.RecordBatch):
+            size, missing, extra = _departures(word_grams(batch["text"], self.n), batch["centre"])
+            sides = 2 if all_linked else 1
+            is_near = (size - sides * missing) / (size + sides * extra) >= self.threshold
+            return batch.select(["node", "copies", "home"]).filter(is_near).columns
+
+        blocks = F.ceil(F.sum("places") / self.block_size).alias("blocks")
+        crowded = materialize(candidates.groupBy("home").agg(blocks).where("blocks > 1"))
+        members = candidates.select("node", "copies", "home", "text")
+        voters = lookup(members, crowded, "home", "inner").where("pmod(hash(node), blocks) = 0")
+        centres = materialize(map_groups(voters, ["home"], centre_of, "home long, centre binary"))
+        crowds = lookup(members, centres, "home", "inner")
+        return map_slices(crowds, near_centre, "node long, copies long, home long")
+
+    def _tiles(self, candidates: DataFrame, cores: DataFrame) -> DataFrame:
         """Each candidate's text, once for each tile in which it may have a pair to verify."""
-        members = collapse_copies(sketches, "places", "buckets").select(
-            "node", "places", F.posexplode("buckets").alias("band", "bucket")
-        )
-        shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        with staged(lookup(members, shared, "bucket", "inner")) as in_company:
-            candidates = materialize(_with_homes(in_company))
-        seated = lookup(candidates, _seats(candidates, self.block_size), "node", "inner")
-        copies = collapse_copies(sketches).select("node", "copies")
-        wanted = materialize(lookup(seated, copies, "node"))
+        marked = lookup(candidates, cores.selectExpr("node", "home AS core"), "node")
+        seats = materialize(_seats(marked, self.block_size))
         # Tiles differ in size, and ranges deal them out more evenly than a hash would. Their number
         # is given, because Spark would merge these small but laborious partitions.
         return (
-            materialize(lookup(texts.withColumnRenamed("doc_id", "node"), wanted, "node", "inner"))
+            lookup(candidates, seats, "node", "inner")
             .selectExpr("node", "copies", "home", "shared", "text", "inline(seats)")
             .withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
             .withColumn("first_block", F.least("block", "partner"))
             .withColumn("second_block", F.greatest("block", "partner"))
             .drop("partner", "partners")
-            .repartitionByRange(shuffle_partitions(texts.sparkSession), *_TILE)
+            .repartitionByRange(shuffle_partitions(candidates.sparkSession), *_TILE)
         )
 
     def _verify(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -184,6 +221,37 @@ def _band_hashes(grams: Ragged, bands: int, rows: int) -> np.ndarray:
     return hashes
 
 
+def _candidates(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, with their `text`, `copies`, `places` and `home`."""
+    members = collapse_copies(sketches, "places", "buckets").select(
+        "node", "places", F.posexplode("buckets").alias("band", "bucket")
+    )
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    copies = collapse_copies(sketches).select("node", "copies")
+    with staged(lookup(members, shared, "bucket", "inner")) as in_company:
+        housed = materialize(lookup(_with_homes(in_company), copies, "node"))
+    return materialize(lookup(texts.withColumnRenamed("doc_id", "node"), housed, "node", "inner"))
+
+
+def _centre(sets: list[np.ndarray], may_be_new: bool) -> np.ndarray:
+    """The n-grams that most of the sets hold, or else the set that differs least from those."""
+    grams, holders = np.unique(np.concatenate(sets), return_counts=True)
+    consensus = grams[2 * holders > len(sets)]
+    if may_be_new:
+        return consensus
+    return min(sets, key=lambda own: len(np.setxor1d(own, consensus, assume_unique=True)))
+
+
+def _departures(grams: Ragged, centres: pa.Array) -> np.ndarray:
+    """The size of each text's centre, and the numbers of n-grams that the text lacks and adds."""
+    counts = np.empty((len(grams), 3), np.int64)
+    for row, packed in enumerate(centres):
+        own, centre = np.unique(grams[row]), np.frombuffer(packed.as_py(), np.uint64)
+        common = len(np.intersect1d(own, centre, assume_unique=True))
+        counts[row] = len(centre), len(centre) - common, len(own) - common
+    return counts.T
+
+
 def _with_homes(members: DataFrame) -> DataFrame:
     """Each node with its `shared` buckets, and as `home` the largest that any neighbour is in."""
     largest = members.groupBy("node").agg(F.max(F.struct("size", "bucket")).alias("largest"))
@@ -201,32 +269,33 @@ def _with_homes(members: DataFrame) -> DataFrame:
 def _seats(candidates: DataFrame, block_size: int) -> DataFrame:
     """For each node, its `block` in each home or bucket where it meets the first `partners` blocks.
 
-    In a bucket, those from its best-represented home have met there already. They sit in the last
-    blocks and meet only the strangers, so a bucket without strangers has no tiles at all.
+    The hosts are a `party` whose links are known: at home the core, and in a bucket those from its
+    best-represented home. They sit in the last blocks and meet only the strangers, so a meeting
+    without strangers has no tiles at all.
     """
     meetings = F.expr(
         "array_append(transform(shared, each -> named_struct('bucket', each.bucket, 'at_home',"
-        " false)), named_struct('bucket', home, 'at_home', true))"
+        " false, 'party', home)), named_struct('bucket', home, 'at_home', true, 'party', core))"
     )
-    entries = candidates.select("node", "places", "home", F.inline(meetings))
+    entries = candidates.select("node", "places", F.inline(meetings))
     layouts = (
-        entries.groupBy("bucket", "at_home", "home")
+        entries.groupBy("bucket", "at_home", "party")
         .agg(F.sum("places").alias("places"))
         .groupBy("bucket", "at_home")
         .agg(
-            F.expr("max(struct(places, home)) FILTER (WHERE NOT at_home) AS hosts"),
+            F.expr("max(struct(places, party)) FILTER (WHERE party IS NOT NULL) AS hosts"),
             F.sum("places").alias("everyone"),
         )
         .selectExpr(
             "bucket",
             "at_home",
-            "hosts.home AS host_home",
+            "hosts.party AS host_party",
             f"int(ceil(coalesce(hosts.places, 0) / {block_size})) AS host_blocks",
             f"int(ceil((everyone - coalesce(hosts.places, 0)) / {block_size})) AS stranger_blocks",
         )
         .where("stranger_blocks > 0")
     )
-    is_host, spread = F.expr("home <=> host_home"), F.hash("node")
+    is_host, spread = F.expr("party = host_party"), F.hash("node")
     seat = F.struct(
         "bucket",
         "at_home",

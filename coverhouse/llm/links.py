@@ -51,6 +51,15 @@ def collapse_copies(items: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def clique_summaries(nodes: DataFrame, clique: str) -> DataFrame:
+    """The link summary of each `node` with `copies` that is linked to all others of its clique."""
+    wholes = nodes.groupBy(clique).agg(
+        F.sum("copies").alias("everyone"), F.min("node").alias("joined_to")
+    )
+    members = lookup(nodes, wholes, clique)
+    return members.selectExpr("node", "everyone - copies AS links", "joined_to")
+
+
 def link_classes(items: DataFrame, summaries: DataFrame) -> DataFrame:
     """For each `id` and `content`: its `n_links` to other items, and its `class_id`.
 

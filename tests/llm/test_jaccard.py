@@ -56,6 +56,46 @@ def test_buckets_larger_than_a_block_lose_no_link_and_count_none_twice(docs, lik
     )
 
 
+def test_deduplication_of_crowded_homes_keeps_one_of_each_class(docs):
+    texts = drifting_texts()
+    expected = classes_of(range(len(texts)), links_by_hand(dict(enumerate(texts))))
+    kept = JaccardJoin(block_size=24).deduplicate(docs(texts))
+    assert values(kept, "doc_id") == [row[0] for row in expected if row[3]]
+
+
+@pytest.fixture
+def join_without_tiles():
+    class Join(JaccardJoin):
+        def _verify(self, tile):
+            raise AssertionError("A tile of pairs was verified.")
+
+    return Join(block_size=64)
+
+
+def form_letters(count: int, blanks: int) -> list[str]:
+    """A form, and letters that each fill some words of it in differently."""
+    chance = random.Random(5)
+    form = words(chance, 200)
+    letters = []
+    for number in range(count):
+        letter = [*form]
+        for place in chance.sample(range(200), chance.randint(1, blanks)):
+            letter[place] = f"entry{number}"
+        letters.append(" ".join(letter))
+    return [" ".join(form), *letters]
+
+
+def test_close_copies_are_all_linked_without_comparing_their_pairs(docs, join_without_tiles):
+    texts = form_letters(1_500, blanks=1)
+    texts += texts[:40]
+    found = values(join_without_tiles.classes(docs(texts)), "n_links", "class_id")
+    assert found == [(len(texts) - 1, 0)] * len(texts)
+
+
+def test_looser_copies_are_dropped_without_comparing_their_pairs(docs, join_without_tiles):
+    assert values(join_without_tiles.deduplicate(docs(form_letters(1_500, 3))), "doc_id") == [0]
+
+
 def test_odd_rows(docs):
     at_threshold = ["a b c d e f g h", "A  b c d e f g h i", "a b c d e f g h i j k"]
     texts = dict(enumerate([*ODD_TEXTS, ODD_TEXTS[-1] + "more", *at_threshold]))
