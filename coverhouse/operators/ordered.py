@@ -31,7 +31,11 @@ class Running:
 
     @classmethod
     def count(cls) -> Running:
-        return cls(F.lit(1), F.sum, operator.add, 0)
+        return cls.sum(F.lit(1))
+
+    @classmethod
+    def sum(cls, value: Column) -> Running:
+        return cls(value, F.sum, operator.add, 0)
 
     @classmethod
     def product(cls, factor: Column) -> Running:
