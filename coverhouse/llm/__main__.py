@@ -13,6 +13,7 @@ from coverhouse.session import build_session
 _JOBS = (
     jobs.archive_pages,
     jobs.encode_pieces,
+    jobs.encode_byte_pairs,
     jobs.document_fingerprints,
     jobs.near_duplicate_documents,
     jobs.export_token_files,
@@ -21,6 +22,8 @@ _JOBS = (
     jobs.source_mix,
     jobs.secret_findings,
     jobs.near_duplicate_embeddings,
+    jobs.ranked_documents,
+    jobs.repaired_conversations,
 )
 
 
@@ -32,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("corpus", help="the folder that holds the Parquet tables")
         command.add_argument("output", help="a new folder for the result, as Parquet")
-        if job in (jobs.encode_pieces, jobs.export_token_files):
+        if job in (jobs.encode_pieces, jobs.encode_byte_pairs, jobs.export_token_files):
             command.add_argument("--tokenizers", help="the vocabularies; by default TOKENIZER_DIR")
         if job in (jobs.archive_pages, jobs.export_token_files):
             command.add_argument("--target", required=True, help="a new folder for the files")

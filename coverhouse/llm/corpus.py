@@ -42,6 +42,11 @@ def one_row_per_id(rows: DataFrame, key: str, greatest: list[str]) -> DataFrame:
     return materialize(keyed.groupBy(key).agg(chosen).select("chosen.*"))
 
 
+def told_apart(rows: DataFrame) -> DataFrame:
+    """Add a unique `copy`. As the last key of a sort, it spreads equal rows over many ranges."""
+    return materialize(rows.withColumn("copy", F.monotonically_increasing_id()))
+
+
 def numbered_as_stored(docs: DataFrame) -> DataFrame:
     """`doc_id`, `text` and each row's `position` in the Parquet files, taken in order of name.
 

@@ -113,16 +113,21 @@ class Fragments:
 class FragmentEncoder:
     """Turns fragments into token ids, and remembers the ids of up to `capacity` short fragments.
 
-    `encode` gets the fragments not seen before and returns the bytes of their ids, as `dtype`.
-    When the memory is full its newer half is dropped, since frequent fragments turn up early.
+    `encode` gets the fragments not seen before, as text unless they are to stay `binary`, and
+    returns the bytes of their ids, as `dtype`. When the memory is full its newer half is dropped,
+    since frequent fragments turn up early.
     """
 
     _LONGEST_REMEMBERED = 48
 
     def __init__(
-        self, encode: Callable[[list[str]], Iterable[bytes]], dtype: str, capacity: int = 550_000
+        self,
+        encode: Callable[[list], Iterable[bytes]],
+        dtype: str,
+        capacity: int = 550_000,
+        binary: bool = False,
     ):
-        self._encode = encode
+        self._encode = encode if binary else lambda unknown: encode([*map(bytes.decode, unknown)])
         self._dtype = np.dtype(dtype)
         self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
@@ -139,7 +144,7 @@ class FragmentEncoder:
         fragments = distinct.to_numpy(zero_copy_only=False).tolist()
         found = [*map(self._known.get, fragments)]
         unknown = [place for place, ids in enumerate(found) if ids is None]
-        encoded = self._encode([fragments[place].decode() for place in unknown]) if unknown else []
+        encoded = self._encode([fragments[place] for place in unknown]) if unknown else []
         for place, ids in zip(unknown, encoded, strict=True):
             found[place] = ids
             if len(fragments[place]) <= self._LONGEST_REMEMBERED:

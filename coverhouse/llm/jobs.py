@@ -1,8 +1,8 @@
 """The operators applied to a corpus folder with their production settings.
 
-The folder holds the Parquet tables `documents`, `labels`, `pages` and `embeddings`. Each job
-returns one row for each row of its table, with digests in place of bulky results. Archives and token
-files go to the new folder `target`, or else to the shared scratch space.
+The folder holds the Parquet tables `documents`, `labels`, `pages`, `embeddings`, `benchmark` and
+`conversations`. Each job covers its whole table, and returns digests in place of bulky results.
+Archives and token files go to the new folder `target`, or else to the shared scratch space.
 """
 
 from __future__ import annotations
@@ -10,9 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverhouse.llm import capture_index, mixing, pieces, quality, secret_scan, toxicity, warc
+from coverhouse.llm import (
+    byte_pairs,
+    capture_index,
+    mixing,
+    pieces,
+    quality,
+    secret_scan,
+    toxicity,
+    warc,
+)
+from coverhouse.llm.conversation_repair import repair_segments, repaired_turns
 from coverhouse.llm.corpus import read_table, tokenizer_file
 from coverhouse.llm.jaccard import JaccardJoin
+from coverhouse.llm.lexical_search import LexicalSearch
 from coverhouse.llm.merkle import fingerprints
 from coverhouse.llm.token_files import read_token_files, write_token_files
 from coverhouse.llm.training import is_held_out
@@ -51,7 +62,17 @@ def archive_pages(spark: SparkSession, folder: str, target: str | None = None) -
 def encode_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode all documents with SentencePiece, and digest both results."""
     model = tokenizer_file(PIECE_MODEL, tokenizers)
-    return pieces.encode_and_decode(read_table(spark, folder, "documents"), model).select(
+    return _digested(pieces.encode_and_decode(read_table(spark, folder, "documents"), model))
+
+
+def encode_byte_pairs(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode and decode all documents with byte-level BPE, and digest both results."""
+    file = tokenizer_file(BYTE_TOKENIZER, tokenizers)
+    return _digested(byte_pairs.encode_and_decode(read_table(spark, folder, "documents"), file))
+
+
+def _digested(round_trips: DataFrame) -> DataFrame:
+    return round_trips.select(
         "doc_id",
         F.expr("length(packed_ids) div 4").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
@@ -139,6 +160,17 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return VectorDedup().components(read_table(spark, folder, "embeddings"))
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, which shows where items have leaked."""
+    items, docs = (read_table(spark, folder, name) for name in ("benchmark", "documents"))
+    return LexicalSearch().rank(items, docs)
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The turns of all conversations, after the cheapest edits that make their roles alternate."""
+    return repaired_turns(repair_segments(read_table(spark, folder, "conversations")))
+
+
 def _listed(spans: Column, *fields: str) -> Column:
     """Spans as text: their fields joined by colons, and they by commas."""
     spelled = F.transform(spans, lambda span: F.concat_ws(":", *[span[name] for name in fields]))

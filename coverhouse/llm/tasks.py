@@ -12,9 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from coverhouse.storage.files import create_file, qualified
 from coverhouse.storage.scratch import scratch_folder
@@ -91,6 +92,23 @@ def map_paired_groups(
     return pairs.applyInArrow(lambda one, other: pa.table(as_batch(compute(one, other))), ddl)
 
 
+def once_per_distinct(spark: SparkSession, compute: Callable, kind: str) -> Callable[..., Column]:
+    """A column function that calls `compute` once for each distinct row of arguments in a batch.
+
+    Only the arguments reach Python, so bulky columns beside them are never converted.
+    """
+    _supply_package(spark)
+    arrow_type = to_arrow_type(DataType.fromDDL(kind))
+
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        codes: dict[tuple, int] = {}
+        rows = zip(*[column.to_pylist() for column in columns])
+        places = [codes.setdefault(row, len(codes)) for row in rows]
+        return pa.array([compute(*row) for row in codes], arrow_type).take(np.array(places, int))
+
+    return F.arrow_udf(on_batch, kind)
+
+
 def slices(batches: Iterable[pa.RecordBatch], sized_by: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that a column holds at most `SLICE_SIZE` bytes or elements, plus one row."""
     for batch in filter(len, batches):

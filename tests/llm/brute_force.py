@@ -1,8 +1,12 @@
-"""What a list of links implies, worked out in plain Python."""
+"""What the operators must return, worked out in plain Python."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from hashlib import sha256
+from heapq import heappop, heappush
+from itertools import pairwise
 
 
 def classes_of(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> list[tuple]:
@@ -19,3 +23,42 @@ def classes_of(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> list[tup
                 roots[node] = start
                 waiting += neighbours[node]
     return [(n, len(linked), roots[n], roots[n] == n) for n, linked in neighbours.items()]
+
+
+def repair_by_hand(rows: Iterable[tuple]) -> tuple:
+    """The measures, audit and digest of one conversation's rows of turn, role and text."""
+    filled = [(turn, role or "", text or "") for turn, role, text in rows]
+    filled.sort(key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+    said, faults = [row[1:] for row in filled], []
+    for place, (role, text) in enumerate(said):
+        ending = text.strip(" \t\n\v\f\r")[-1:]
+        found = [not ending, (role, text) in said[:place], ending not in ".!?", True]
+        faults.append(["blank", "duplicate", "truncated", None][found.index(True)])
+    numbers = {row[0] for row in filled} - {None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in pairwise(said))
+    cost, script, lines = _search_scripts(said, faults)
+    counts = map(faults.count, ("blank", "duplicate", "truncated"))
+    return gaps, *counts, illegal, cost, script, sha256("\n".join(lines).encode()).hexdigest()
+
+
+def _search_scripts(said: list[tuple], faults: list) -> tuple:
+    """Try all scripts, the cheapest first and of those the first in ASCII order."""
+    waiting, tried = [(0, "", 0, ())], set()
+    while True:
+        cost, script, place, lines = heappop(waiting)
+        initials = "".join(line[0] for line in lines)
+        if not re.fullmatch("s?(ua)*u?", initials) or (place, initials[-1:]) in tried:
+            continue
+        tried.add((place, initials[-1:]))
+        if place == len(said) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, script, lines
+        edits = [(2, "I", [f"{role}:"]) for role in ("user", "assistant")]
+        if place < len(said):
+            (own, text), extra = said[place], faults[place] == "truncated"
+            edits.append((3, "D", []))
+            if faults[place] in (None, "truncated"):
+                edits.append((extra, "K", [f"{own}:{text}"]))
+                edits += [(2 + extra, "R", [f"{role}:{text}"]) for role in ("user", "assistant")]
+        for price, edit, new in edits:
+            heappush(waiting, (cost + price, script + edit, place + (edit != "I"), (*lines, *new)))

@@ -15,11 +15,14 @@ _COLUMNS = {
     "labels": dict(doc_id=pa.int64(), quality=pa.int32(), toxic=pa.int32()),
     "pages": dict(page_id=pa.int64(), url=pa.string(), html=pa.string(), seen=pa.timestamp("us")),
     "embeddings": dict(vec_id=pa.int64(), embedding=pa.list_(pa.float32()), label=pa.int32()),
+    "benchmark": dict(item_id=pa.int64(), text=pa.string()),
+    "conversations": dict(conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string()),
 }
 # Every table also gets these columns, whose names the operators use for their own purposes.
 CLASHING = """
     id node score size spans ids tree digest payload page original row new word weight turn
     content cell bucket position identity document target before copies _range
+    rank terms length block place copy segment symbols cost audit fault rows key
 """.split()
 
 ODD_TEXTS = [
@@ -45,8 +48,9 @@ ODD_TEXTS = [
 def table(name: str, rows: Sequence[tuple]) -> pa.Table:
     """Columns that a tuple leaves out are null."""
     columns = _COLUMNS[name]
-    schema = pa.schema(columns | dict.fromkeys(CLASHING, pa.string()))
-    filled = [dict(zip(columns, row)) | dict.fromkeys(CLASHING, "mine") for row in rows]
+    extra = [name for name in CLASHING if name not in columns]
+    schema = pa.schema(columns | dict.fromkeys(extra, pa.string()))
+    filled = [dict(zip(columns, row)) | dict.fromkeys(extra, "mine") for row in rows]
     return pa.Table.from_pylist(filled, schema)
 
 
