@@ -1,6 +1,9 @@
+from datetime import date
+
 from coverhouse.quality.completeness import check_not_null
 from coverhouse.quality.integrity import check_foreign_keys
 from coverhouse.quality.rules import check_sales_rules
+from coverhouse.quality.volumes import monitor_source_volumes
 from coverhouse.storage.generations import saved_rows
 from tests.compare import values
 from tests.made_up import APRIL
@@ -31,3 +34,23 @@ def test_empty_tables_are_reported_with_zeros(spark, tables):
     assert orphans == [(0, 0, 0)] * 12
     profile = check_not_null(spark, folder, ["products"])
     assert values(profile, "row_count", "null_count", "completeness") == [(0, 0, None)] * 6
+
+
+def test_volumes_are_judged_by_the_median_of_the_days_before(spark, tables):
+    claims = [
+        {"claim_id": f"C{number}", "extract_date": date(2025, 7, day)}
+        for day, count in {1: 4, 2: 2, 3: 7, 4: 1}.items()
+        for number in range(count)
+    ]
+    folder = tables(claims=claims * 2, products=[dict(product_id=1, extract_date=date(2025, 7, 5))])
+    report = monitor_source_volumes(spark, folder, history=3)
+    columns = ("day(extract_date)", "records", "new_ids", "baseline", "status")
+    assert values(report.where("source_name = 'claims'"), *columns) == [
+        (1, 4, 4, None, "unknown"),
+        (2, 2, 0, 4, "normal"),
+        (3, 7, 3, 3, "high"),
+        (4, 1, 0, 4, "low"),
+        (5, 0, 0, 2, "missing"),
+    ]
+    assert values(report.where("source_name != 'claims'"), "records") == [0, 0, 0, 0, 1]
+    assert monitor_source_volumes(spark, tables()).isEmpty()
