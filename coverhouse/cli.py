@@ -13,12 +13,14 @@ from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coverhouse import jobs, models, quality, reports
 from coverhouse.plans import dashboards
 from coverhouse.plans.dimensions import DIMENSIONS, load_dimensions
-from coverhouse.plans.facts import FACTS, load_fact
-from coverhouse.plans.incremental import upsert_fact
+from coverhouse.plans.facts import FACTS
+from coverhouse.plans.incremental import reload_facts, update_facts
+from coverhouse.plans.lineage import delivery_usage, trace_rows
 from coverhouse.plans.refresh import (
     RunMode,
     initialize,
@@ -111,6 +113,7 @@ def _refresh(spark: SparkSession, options: Options) -> None:
         incremental=options.incremental,
         require_rows=options.require_rows,
         native_headers=options.native_headers,
+        run_id=options.run_id,
     )
     print(*paths.values(), sep="\n")
 
@@ -124,9 +127,9 @@ def _load(spark: SparkSession, options: Options) -> None:
         load_dimensions(warehouse, sources, [_DIMENSIONS[options.table]])
     elif options.after:
         batch = sources.delivered(options.after, options.run_date)
-        upsert_fact(warehouse, batch, _FACTS[options.table], options.run_date)
+        update_facts(warehouse, batch, options.run_date, [_FACTS[options.table]])
     else:
-        load_fact(warehouse, sources, _FACTS[options.table], options.run_date)
+        reload_facts(warehouse, sources, options.run_date, [_FACTS[options.table]])
 
 
 def _export(spark: SparkSession, options: Options) -> None:
@@ -160,6 +163,21 @@ def _verify(spark: SparkSession, options: Options) -> int:
     return 1 if broken else 0
 
 
+def _deliveries(spark: SparkSession, options: Options) -> None:
+    """List what the runs received and what became of it, the newest first."""
+    usage = delivery_usage(_existing_warehouse(spark, options))
+    if options.set_aside:
+        usage = usage.where("outcome != 'applied'")
+    _hand_out(usage.orderBy(F.desc("run_number"), F.desc("extract_date")), options.output)
+
+
+def _trace(spark: SparkSession, options: Options) -> None:
+    """Show the deliveries that brought the stored rows of one record."""
+    table = (_DIMENSIONS | _FACTS)[options.table]
+    rows = trace_rows(_existing_warehouse(spark, options), [table])
+    rows.where(F.col("record_id") == options.id).orderBy("extract_date").show(1_000, False, True)
+
+
 def _backup(spark: SparkSession, options: Options) -> None:
     """Back source tables up as CSV."""
     sources, backups = _sources(spark, options), CsvFolder(options.to)
@@ -182,9 +200,12 @@ def _run(spark: SparkSession, options: Options) -> None:
     offered = {"run_date": options.run_date, "folder": options.folder}
     parameters = inspect.signature(job).parameters
     accepted = {name: value for name, value in offered.items() if name in parameters}
-    result = job(spark, _sources(spark, options), **accepted)
-    if options.output:
-        result.write.parquet(options.output)
+    _hand_out(job(spark, _sources(spark, options), **accepted), options.output)
+
+
+def _hand_out(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=40)
 
@@ -247,6 +268,15 @@ def _parser() -> argparse.ArgumentParser:
     add("--require-rows", action="store_true", help="refuse to run if a source is empty")
     add("--incremental", action="store_true", help="update the event facts without a reload")
     add("--after", type=date.fromisoformat, metavar="DATE", help="read only later deliveries")
+    add("--run-id", help="the scheduler's name for this run, which is recorded with its deliveries")
+
+    add = command("deliveries", _deliveries, warehouse)
+    add("--set-aside", action="store_true", help="only those that were not wholly applied")
+    add("--output", metavar="FOLDER", help="a new folder for the list; else its start is shown")
+
+    add = command("trace", _trace, warehouse)
+    add("table", choices=[*_DIMENSIONS, *_FACTS])
+    add("id", help="the record's id in its source")
 
     add = command("load", _load, sources, warehouse, dated)
     add("table", choices=[*_DIMENSIONS, *_FACTS])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,11 @@ from coverhouse.jobs.workspace import Workspace
 from coverhouse.operators.history import close_ranks
 from coverhouse.operators.lookups import lookup
 from coverhouse.operators.records import extract_dates
+from coverhouse.operators.summaries import stack_rows
 from coverhouse.plans.calendar import CALENDAR, extend_calendar
 from coverhouse.plans.dimensions import (
     CUSTOMER,
+    DIMENSIONS,
     EMPLOYEE,
     POLICY,
     PRODUCT,
@@ -37,6 +39,7 @@ from coverhouse.storage.table import Layout
 
 LEGACY_BATCH = "LEGACY"
 VALIDITY = ("valid_from", "valid_to", "is_current")
+BOOKKEEPING = ("close_reason", "created_at", "updated_at", "run_number")
 
 # The periods in which each policy was on the books, without links to other dimensions.
 POLICY_PRESENCE = replace(POLICY, name="policy_presence", parents=())
@@ -46,7 +49,7 @@ OWNERLESS_VERSIONS = Layout("legacy_customer_quarantine", LEGACY_CUSTOMER_DIM.co
 
 def _load(work: Workspace, dimension: Dimension) -> DataFrame:
     load_dimensions(work.warehouse, work.sources, [dimension])
-    return all_versions(work.warehouse, dimension).drop("close_reason", "created_at", "updated_at")
+    return all_versions(work.warehouse, dimension).drop(*BOOKKEEPING)
 
 
 def load_dim_time(
@@ -205,6 +208,32 @@ def backfill_missed_extract(
     )
 
 
+def set_aside_late_extract(
+    spark: SparkSession,
+    source: SourceLocation,
+    folder: str | None = None,
+    missed: date = DEFAULT_CUTOFFS[0],
+) -> DataFrame:
+    """Deliver one day's extracts after all others, and list the records that are set aside.
+
+    They are those that the history does not already reflect, and the work list for a backfill.
+    """
+    work = Workspace.open(spark, source, folder)
+    earlier, late, later = work.sources.batches([missed - timedelta(days=1), missed])
+    for batch in (earlier, later, late):
+        load_dimensions(work.warehouse, batch)
+    return stack_rows(
+        work.warehouse.table(each.overtaken)
+        .read([missed])
+        .selectExpr(
+            f"'{each.name}' AS table_name",
+            f"string({each.business_key}) AS record_id",
+            "extract_date",
+        )
+        for each in DIMENSIONS
+    )
+
+
 def repair_customer_history(
     spark: SparkSession, source: SourceLocation, folder: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -16,6 +16,7 @@ from coverhouse.jobs.workspace import Workspace
 from coverhouse.operators.lookups import lookup
 from coverhouse.operators.records import extract_dates
 from coverhouse.operators.summaries import stack_rows, summarize_each
+from coverhouse.plans.audit import AUDIT
 from coverhouse.plans.calendar import CALENDAR
 from coverhouse.plans.dimensions import DIMENSIONS
 from coverhouse.plans.facts import FACTS, all_rows, loaded_for
@@ -100,16 +101,41 @@ def refresh_incrementally(
     """
     work = Workspace.open(spark, source, folder)
     warehouse, reports = work.warehouse, work.warehouse.table(CONTROL_TOTALS)
-    days = [*sorted(day for day in set(cutoffs) if day < run_date), run_date]
-    begun = min(run_date, max(loaded_for(warehouse, fact) for fact in FACTS))
-    for batch, day in zip(work.sources.batches(days[:-1]), days):
-        if day >= begun:
-            paths = refresh(batch, warehouse, work.exports, day, incremental=True)
-            totals = lookup(_control_totals(warehouse, paths), _coverage(warehouse), "output_name")
-            reports.replace(totals.withColumn("run_date", F.lit(day)), [day])
+    days = _run_dates(cutoffs, run_date)
+    for batch, day in _runs_due(work, days):
+        paths = refresh(batch, warehouse, work.exports, day, incremental=True)
+        totals = lookup(_control_totals(warehouse, paths), _coverage(warehouse), "output_name")
+        reports.replace(totals.withColumn("run_date", F.lit(day)), [day])
     return reports.read(days)
 
 
+def audit_incremental_loads(
+    spark: SparkSession,
+    source: SourceLocation,
+    folder: str | None = None,
+    cutoffs: Sequence[date] = DEFAULT_CUTOFFS,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """The load audit after each incremental run, kept up to date without reading the facts.
+
+    Each covers all records received by then, and equals the audit of a full reload of those.
+    """
+    work, days = Workspace.open(spark, source, folder), _run_dates(cutoffs, run_date)
+    for batch, day in _runs_due(work, days):
+        refresh(batch, work.warehouse, work.exports, day, incremental=True, dashboards=[])
+    return work.warehouse.table(AUDIT).read(days)
+
+
+def _run_dates(cutoffs: Sequence[date], run_date: date) -> list[date]:
+    return [*sorted(day for day in set(cutoffs) if day < run_date), run_date]
+
+
+def _runs_due(work: Workspace, days: Sequence[date]) -> Iterator[tuple[Sources, date]]:
+    """Each run's batch and date, from the last run that was begun."""
+    begun = min(days[-1], max(loaded_for(work.warehouse, fact) for fact in FACTS))
+    return (run for run in zip(work.sources.batches(days[:-1]), days) if run[1] >= begun)
+
+
 def _control_totals(warehouse: Warehouse, paths: Mapping[str, str]) -> DataFrame:
     versioned = [dimension.name for dimension in DIMENSIONS]
     measured = dict.fromkeys(versioned, "is_current")

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from itertools import groupby
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverhouse.storage.table import Notes, Table, Version
+from coverhouse.operators.lookups import lookup
+from coverhouse.storage.table import NewNotes, Table, Version
+
+# Keys are grouped by all but this many of their last characters, from one group to one for each.
+_IGNORED_ENDINGS = (1 << 30, 9, 6, 4, 3, 2, 1, 0)
 
 
 def not_yet_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -23,11 +32,49 @@ def partitions_of(rows: DataFrame, table: Table) -> list:
     return [row[0] for row in rows.select(table.layout.partition_by).distinct().collect()]
 
 
-def stored_under(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of `stored` whose key is in `batch`. The batch's range of keys reaches the scan."""
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    in_range = stored.where(F.col(key).between(lowest, highest))
-    return in_range.join(batch.select(key).distinct(), key, "left_semi")
+def key_ranges(rows: DataFrame, key: str, most: int = 32) -> list[tuple]:
+    """The ends of at most `most` ranges that hold every key but null.
+
+    Keys that begin alike share a range, and the finest grouping that is few enough is chosen. So
+    a few keys each get their own, and one old id does not stretch the range of many new ones.
+    """
+    stem = F.expr(f"left(string({key}), length(string({key})) - ignored)")
+    coarsest_first = (
+        rows.where(F.isnotnull(key))
+        .select(key, F.explode(F.lit([*_IGNORED_ENDINGS])).alias("ignored"))
+        .groupBy("ignored", stem)
+        .agg(F.min(key).alias("lowest"), F.max(key).alias("highest"))
+        .orderBy(F.desc("ignored"))
+        .take(most * len(_IGNORED_ENDINGS) + 1)
+    )
+    ranges = []
+    for _, groups in groupby(coarsest_first, lambda group: group.ignored):
+        if len(finer := [(group.lowest, group.highest) for group in groups]) > most:
+            break
+        ranges = finer
+    return sorted(ranges)
+
+
+def stored_under(
+    stored: DataFrame, batches: Mapping[str, DataFrame], or_where: Iterable[Column] = ()
+) -> DataFrame:
+    """The rows of `stored` that have a key of the batch for that column, or meet a condition.
+
+    It takes one scan, which all conditions and the batches' ranges of keys reach. Parquet then
+    skips by its statistics and page indexes, and for single keys by its Bloom filters too.
+    """
+    ranges = {key: key_ranges(batch, key) for key, batch in batches.items()}
+    is_wanted = reduce(or_, or_where, F.lit(False))
+    may_be_wanted = [
+        F.col(key) == lowest if lowest == highest else F.col(key).between(lowest, highest)
+        for key in batches
+        for lowest, highest in ranges[key]
+    ]
+    found = stored.where(reduce(or_, may_be_wanted, is_wanted))
+    for key in filter(ranges.get, batches):
+        keys = batches[key].select(key).distinct().withColumn(f"_has_{key}", F.lit(True))
+        found, is_wanted = lookup(found, keys, key), is_wanted | F.col(f"_has_{key}")
+    return found.where(is_wanted).select(stored.columns)
 
 
 def exchange_rows(
@@ -35,7 +82,7 @@ def exchange_rows(
     arriving: DataFrame,
     leaving: DataFrame,
     based_on: Version,
-    notes: Notes | None = None,
+    notes: NewNotes = None,
 ) -> None:
     """Add the `arriving` rows, and remove those whose key and partition are in `leaving`.
 

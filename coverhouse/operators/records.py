@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -37,3 +37,15 @@ def _pick_per_key(
 def extract_dates(rows: DataFrame) -> list[date]:
     """The days on which rows were delivered, in order. There is at most one per calendar day."""
     return sorted(row.extract_date for row in rows.select("extract_date").distinct().collect())
+
+
+def row_hash(columns: Iterable[str]) -> Column:
+    """A 64-bit hash that can be summed. Spark's hash skips nulls, so their places are added."""
+    parts = ", ".join(f"{name}, {name} IS NULL" for name in columns)
+    return F.expr(f"CAST(xxhash64({parts}) AS decimal(28,0))")
+
+
+def digests_by_day(rows: DataFrame) -> dict[date, str]:
+    """A digest of each day's rows in any order, so that equal days need no comparison of rows."""
+    digest = F.sum(row_hash(rows.columns)).cast("string")
+    return dict(rows.groupBy("extract_date").agg(digest).collect())

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from coverhouse.operators.summaries import stack_rows
-from coverhouse.plans.facts import FACTS, Fact, rows_of_last_load
-from coverhouse.storage.table import Layout, Warehouse
+from coverhouse.plans.facts import FACTS, Fact, kept_old_rows, stored_tally
+from coverhouse.session import literal_rows
+from coverhouse.storage.table import Layout, Warehouse, as_ddl
 
 AUDIT = Layout(
     "load_audit",
@@ -29,25 +26,18 @@ AUDIT = Layout(
 
 
 def write_audit(warehouse: Warehouse, run_date: date, facts: Iterable[Fact] = FACTS) -> None:
-    """Count what each fact's last load stored, and keep the counts under the run date."""
-    counts = stack_rows(_lookup_counts(warehouse, fact) for fact in facts)
-    warehouse.table(AUDIT).replace(counts.withColumn("run_date", F.lit(run_date)), [run_date])
+    """Keep, under the run date, the counts that the loads took while writing. No fact is read.
+
+    After an upsert they cover all records received so far, as those of a reload would.
+    """
+    rows = [(*counts, run_date) for fact in facts for counts in _lookup_counts(warehouse, fact)]
+    audit = literal_rows(warehouse.spark, rows, as_ddl(AUDIT.columns))
+    warehouse.table(AUDIT).replace(audit, [run_date])
 
 
-def _lookup_counts(warehouse: Warehouse, fact: Fact) -> DataFrame:
+def _lookup_counts(warehouse: Warehouse, fact: Fact) -> Iterator[tuple]:
     """One row for each required reference. A record can miss several, and is rejected once."""
-    misses = [
-        f"struct('{name}' AS lookup, count_if({key} IS NULL) AS misses)"
-        for name, key in fact.required.items()
-    ]
-    return (
-        rows_of_last_load(warehouse, fact)
-        .selectExpr(
-            f"'{fact.name.removeprefix('fact_')}' AS fact_name",
-            "count(*) AS rows_in",
-            "count(reject_reason) AS rows_rejected",
-            f"array({', '.join(misses)}) AS lookups",
-        )
-        .selectExpr("*", "inline(lookups)", "rows_in - rows_rejected AS rows_kept")
-        .drop("lookups")
-    )
+    tally, name = stored_tally(warehouse, fact), fact.name.removeprefix("fact_")
+    kept, rejected = 0 if kept_old_rows(warehouse, fact) else tally["kept"], tally["rejected"]
+    for lookup in fact.required:
+        yield name, lookup, kept + rejected, tally[f"no_{lookup}"], rejected, kept

@@ -25,7 +25,12 @@ from coverhouse.operators.history import (
 )
 from coverhouse.operators.keys import KEYS_PER_EXTRACT, add_version_keys
 from coverhouse.operators.lookups import lookup, lookup_version, valid_on
-from coverhouse.operators.records import earliest_per_key, extract_dates, latest_per_key
+from coverhouse.operators.records import (
+    digests_by_day,
+    earliest_per_key,
+    extract_dates,
+    latest_per_key,
+)
 from coverhouse.operators.summaries import stack_rows
 from coverhouse.plans.batches import DIMENSION_HOUR, Stamp
 from coverhouse.plans.calendar import extend_calendar
@@ -45,6 +50,7 @@ HISTORY_COLUMNS = {
     "close_reason": "string",
     "created_at": "timestamp_ntz",
     "updated_at": "timestamp_ntz",
+    "run_number": "int",
 }
 
 
@@ -265,7 +271,7 @@ def load_dimension(
 ) -> None:
     """Catch up on the extracts that came since the last load."""
     rows = sources.read(dimension.source.name)
-    merge_deliveries(warehouse, dimension, rows, close_missing, await_parents)
+    merge_deliveries(warehouse, dimension, rows, close_missing, await_parents, sources.run_number)
 
 
 def merge_deliveries(
@@ -274,26 +280,39 @@ def merge_deliveries(
     rows: DataFrame,
     close_missing: bool = False,
     await_parents: Callable[[], object] | None = None,
+    run_number: int | None = None,
 ) -> None:
     """Merge all rows from the day of the newest merged extract on, its late rows included.
 
     Older rows that were never merged would rewrite closed history, so they are kept aside with a
-    warning; see `backfill_extract`. They are looked for where a day's number of rows has changed.
+    warning; see `backfill_extract`. A day is passed over only if a digest of its content shows
+    that it is the delivery which was last seen for that day.
     """
     old, newest = _bookmarks(warehouse, dimension), loaded_through(warehouse, dimension)
-    sizes = dict(rows.groupBy("extract_date").count().collect())
-    altered = [day for day in sizes if day < newest and sizes[day] != old.sizes.get(str(day))]
-    if altered:
-        _set_aside(warehouse, dimension, rows.where(F.col("extract_date").isin(altered)))
-    pending = sorted(day for day in sizes if day >= newest)
-    merge_extracts(warehouse, dimension, rows, pending, close_missing, await_parents)
-    if sizes:
-        seen = {**old.sizes, **{str(day): size for day, size in sizes.items()}}
-        warehouse.table(dimension.layout).publish(Load(), notes={"sizes": seen})
-
-
-def _set_aside(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> None:
-    """Keep those of `rows` that the version valid on their day does not reflect."""
+    digests = digests_by_day(rows.select(*dimension.tracking.columns, "extract_date"))
+    unseen = sorted(day for day, digest in digests.items() if digest != old.digests.get(str(day)))
+    set_aside = dict(old.set_aside)
+    if overtaken := [day for day in unseen if day < newest]:
+        counts = _set_aside(warehouse, dimension, rows.where(F.col("extract_date").isin(overtaken)))
+        set_aside |= {str(day): counts.get(day) for day in overtaken}
+    pending = [day for day in unseen if day >= newest]
+    merge_extracts(warehouse, dimension, rows, pending, close_missing, await_parents, run_number)
+    if unseen:
+        notes = {
+            "digests": {**old.digests, **{str(day): digests[day] for day in unseen}},
+            "set_aside": {day: count for day, count in set_aside.items() if count},
+        }
+        warehouse.table(dimension.layout).publish(Load(), notes=notes)
+
+
+def set_aside_by_day(warehouse: Warehouse, dimension: Dimension) -> dict[date, int]:
+    """The days whose last delivery had records that were set aside, and how many."""
+    counts = _bookmarks(warehouse, dimension).set_aside
+    return {date.fromisoformat(day): count for day, count in counts.items()}
+
+
+def _set_aside(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> dict[date, int]:
+    """Keep those of `rows` that the version valid on their day does not reflect, and count them."""
     tracking, aside = dimension.tracking, warehouse.table(dimension.overtaken)
     history = all_versions(warehouse, dimension).selectExpr(
         tracking.business_key, "valid_from", "valid_to", f"{tracking.state} AS _stored"
@@ -301,10 +320,13 @@ def _set_aside(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> N
     compared = lookup_version(rows, history, tracking.business_key, "extract_date")
     unmerged = compared.where(f"_stored IS NULL OR {tracking.differs_from('_stored')}")
     with staged(unmerged.to(aside.schema)) as late:
-        if days := extract_dates(late):
-            log.warning("Late rows of %s are kept in %s", [*map(str, days)], aside.layout.name)
+        records = F.count_distinct(tracking.business_key)
+        if counts := dict(late.groupBy("extract_date").agg(records).collect()):
+            days = sorted(map(str, counts))
+            log.warning("Late rows of %s are kept in %s", days, aside.layout.name)
             if not (new := late.subtract(aside.read(days))).isEmpty():
                 aside.append(new)
+    return counts
 
 
 def merge_extracts(
@@ -314,6 +336,7 @@ def merge_extracts(
     days: Sequence[date],
     close_missing: bool = False,
     await_parents: Callable[[], object] | None = None,
+    run_number: int | None = None,
 ) -> None:
     """Merge the extracts of `days`, none older than those merged before, as one load.
 
@@ -322,10 +345,12 @@ def merge_extracts(
     """
     if dimension.tracking.ignore_nulls and len(days) > 1:
         for day in sorted(days):
-            merge_extracts(warehouse, dimension, extracts, [day], close_missing, await_parents)
+            merge_extracts(
+                warehouse, dimension, extracts, [day], close_missing, await_parents, run_number
+            )
         return
     table = warehouse.table(dimension.layout)
-    merge = _Merge(warehouse, dimension, days, table.version(), close_missing)
+    merge = _Merge(warehouse, dimension, days, table.version(), close_missing, run_number)
     old = merge.old
     if days and min(days).isoformat() < old.loaded_through:
         raise ValueError(f"{min(days)} is too old: {dimension.name} has {old.loaded_through}")
@@ -383,17 +408,24 @@ def backfill_extract(
 
     stored, period = table.read(), ["valid_from", "valid_to"]
     traced = insert_sightings(stored, late.union(following), tracking, key)
-    former = stored.select(key, F.struct(*period, "created_at").alias("_former"))
+    remembered = F.struct(*period, "created_at", F.col("run_number").alias("run"))
+    former = stored.select(key, remembered.alias("_former"))
     moved = " OR ".join(f"{name} IS DISTINCT FROM _former.{name}" for name in period)
     with staged(lookup(traced, former, key).where(moved)) as changes:
         if changes.isEmpty():
             return
         redated = _describe(changes.where(F.isnotnull(key)), dimension, merge.time).withColumns(
-            {"created_at": F.col("_former.created_at"), "is_current": F.isnull("valid_to")}
+            {
+                "created_at": F.col("_former.created_at"),
+                "is_current": F.isnull("valid_to"),
+                "run_number": F.expr("IF(valid_from = _former.valid_from, _former.run, NULL)"),
+            }
         )
         new = merge.new_versions(changes.where(F.isnull(key)))
         versions = stack_rows([stored.join(changes, key, "left_anti"), redated, new])
-        table.replace(versions, notes=asdict(merge.new), based_on=merge.base)
+        waiting = {other: n for other, n in merge.old.set_aside.items() if other != str(day)}
+        notes = asdict(replace(merge.new, set_aside=waiting))
+        table.replace(versions, notes=notes, based_on=merge.base)
 
 
 def adopt_history(
@@ -426,8 +458,9 @@ class _Bookmarks:
     keys_through: int = 0
     # For each parent at the last load: its `loaded_through` and `keys_through`.
     parents_through: Mapping[str, list] = field(default_factory=dict)
-    # The rows that each extract had when it was last seen.
-    sizes: Mapping[str, int] = field(default_factory=dict)
+    # For each day: the digest of its last delivery, and how many of its records were set aside.
+    digests: Mapping[str, str] = field(default_factory=dict)
+    set_aside: Mapping[str, int] = field(default_factory=dict)
     adopted: bool = False
     closes_missing: bool = False
 
@@ -441,7 +474,9 @@ def _bookmarks(warehouse: Warehouse, dimension: Dimension) -> _Bookmarks:
     return _Bookmarks.of(warehouse.table(dimension.layout).version())
 
 
-def _describe(versions: DataFrame, dimension: Dimension, load_time: Column) -> DataFrame:
+def _describe(
+    versions: DataFrame, dimension: Dimension, load_time: Column, run_number: int | None = None
+) -> DataFrame:
     return versions.withColumns(
         {
             **dimension.derive(F.col("valid_from")),
@@ -449,6 +484,7 @@ def _describe(versions: DataFrame, dimension: Dimension, load_time: Column) -> D
             "batch_id": dimension.stamp.batch_id("valid_from"),
             "created_at": load_time,
             "updated_at": load_time,
+            "run_number": F.lit(run_number).cast("int"),
         }
     )
 
@@ -462,6 +498,7 @@ class _Merge:
     days: Sequence[date]
     base: Version
     close_missing: bool = False
+    run_number: int | None = None
 
     @cached_property
     def old(self) -> _Bookmarks:
@@ -507,7 +544,7 @@ class _Merge:
             self.days,
             above=self.old.keys_through,
         )
-        return _describe(versions, self.dimension, self.time)
+        return _describe(versions, self.dimension, self.time, self.run_number)
 
     def replace_current(
         self, continued: DataFrame | None = None, opened_or_closed: DataFrame | None = None

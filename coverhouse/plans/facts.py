@@ -3,6 +3,8 @@
 A fact is partitioned by the month of its event. Rows that miss a required lookup are set aside,
 with the reason, in a partition of their own. Accepted and rejected rows are thus computed in one
 pass and published in one step, and no row is ever in both or in neither.
+
+Every load counts its rows as it writes them, and publishes the fact's new tally along with them.
 """
 
 from __future__ import annotations
@@ -13,13 +15,14 @@ from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverhouse.functions.dates import calendar_years_between, whole_day_hours
 from coverhouse.functions.insurance import claim_outcome, investment_status
 from coverhouse.functions.text import blank_to_null
 from coverhouse.operators.lookups import lookup
+from coverhouse.operators.tallies import Tally
 from coverhouse.plans.batches import FACT_HOUR, Stamp
 from coverhouse.plans.calendar import CALENDAR
 from coverhouse.plans.dimensions import (
@@ -34,7 +37,7 @@ from coverhouse.plans.dimensions import (
 )
 from coverhouse.session import run_together
 from coverhouse.sources import schemas
-from coverhouse.sources.catalog import Sources
+from coverhouse.sources.catalog import ORIGIN, Sources
 from coverhouse.sources.views import investment_growth
 from coverhouse.storage.table import Layout, Notes, Warehouse
 
@@ -101,10 +104,11 @@ class Fact:
         return len(self.reads) == 1
 
     @property
-    def delivery_columns(self) -> dict[str, str]:
-        """Where a record is delivered again as it changes, its row remembers which delivery."""
-        changes = self.holds_events and self.reads[0].delivery is schemas.Delivery.VERSIONS
-        return {"extract_date": "date"} if changes else {}
+    def outcomes(self) -> dict[str, Column]:
+        """Whether a row is kept or rejected, and whether it misses each required lookup."""
+        misses = {f"no_{name}": F.isnull(key) for name, key in self.required.items()}
+        is_kept = F.isnull("reject_reason")
+        return {"kept": is_kept, "rejected": ~is_kept, **misses}
 
     @property
     def foreign_keys(self) -> list[str]:
@@ -120,7 +124,7 @@ class Fact:
             self.key: "binary",
             **self.columns,
             **{f"unresolved_{name}": self.columns[name] for name in self.optional},
-            **self.delivery_columns,
+            **ORIGIN,
             "batch_id": "string",
             "created_at": "timestamp_ntz",
             "reject_reason": "string",
@@ -132,21 +136,18 @@ class Fact:
         )
 
 
+# What registrations use of the two extracts, besides their ids.
+REGISTRATION_INPUTS = {
+    "policies": ("customer_id", "product_id", "start_date", "end_date", "premium", "sum_assured"),
+    "policyholders": ("referral_code",),
+}
+
+
 def _registrations(sources: Sources, run_date: date) -> DataFrame:
     """The policies in the run date's extract. Their holders must be in that day's extract too."""
-    policies = sources.extract(
-        "policies",
-        run_date,
-        "customer_id",
-        "product_id",
-        "start_date",
-        "end_date",
-        "premium",
-        "sum_assured",
-    )
-    holders = sources.extract("policyholders", run_date, "referral_code").selectExpr(
-        "customer_id", "referral_code IS NOT NULL AS referral_flag"
-    )
+    policies = sources.extract("policies", run_date, *REGISTRATION_INPUTS["policies"], *ORIGIN)
+    holders = sources.extract("policyholders", run_date, *REGISTRATION_INPUTS["policyholders"])
+    holders = holders.selectExpr("customer_id", "referral_code IS NOT NULL AS referral_flag")
     return lookup(policies, holders, "customer_id").withColumns(
         {
             "premium_amount": F.col("premium"),
@@ -203,7 +204,7 @@ def _claims(sources: Sources, run_date: date) -> DataFrame:
         "claim_amount",
         "approved_amount",
         "status",
-        "extract_date",
+        *ORIGIN,
     ).withColumns(claim_outcome())
 
 
@@ -262,6 +263,7 @@ def _sales_activities(sources: Sources, run_date: date) -> DataFrame:
         "status",
         "resulted_in_sale",
         "follow_up_date",
+        *ORIGIN,
     )
     return activities.withColumns(
         {"follow_up_scheduled": F.isnotnull("follow_up_date"), "snapshot_date": F.lit(run_date)}
@@ -318,7 +320,7 @@ SALES_ACTIVITY = Fact(
 
 def _investments(sources: Sources, run_date: date) -> DataFrame:
     growth = investment_growth(sources).select("investment_id", "growth")
-    investments = sources.read("investments").join(growth, "investment_id", "left")
+    investments = sources.traced("investments").join(growth, "investment_id", "left")
     age = F.datediff(F.lit(run_date), "investment_date")
     return investments.withColumns(
         {
@@ -381,6 +383,7 @@ def _service_interactions(sources: Sources, run_date: date) -> DataFrame:
         "status",
         "satisfaction_rating",
         "follow_up_required",
+        *ORIGIN,
     ).withColumns(
         {
             "interaction_day": F.to_date("interaction_date"),
@@ -478,7 +481,7 @@ def load_notes(warehouse: Warehouse, fact: Fact, run_date: date) -> Notes:
     looked_up = [CALENDAR, *(dimension.layout for dimension in fact.dimensions)]
     return {
         "loaded_for": run_date.isoformat(),
-        "linked_to": [warehouse.table(layout).version().number for layout in looked_up],
+        "linked_versions": {t.name: warehouse.table(t).version().number for t in looked_up},
         "linked_through": {d.name: str(loaded_through(warehouse, d)) for d in fact.dimensions},
         "kept_old_rows": False,
     }
@@ -501,12 +504,15 @@ def load_fact(warehouse: Warehouse, sources: Sources, fact: Fact, run_date: date
     refuse_backdating(warehouse, fact, run_date)
     table = warehouse.table(fact.layout)
     before, notes = table.version(), load_notes(warehouse, fact, run_date)
-    load = table.write(fact_rows(fact, sources, DimensionKeys(warehouse), run_date))
+    tally = Tally(fact.grain, fact.outcomes)
+    load = table.write(fact_rows(fact, sources, DimensionKeys(warehouse), run_date), tally.watch)
     if load.partitions - {str(REJECTED)}:
-        table.publish(load, table.partitions(), notes, before)
+        table.publish(load, table.partitions(), {**notes, "tally": tally.added_to({})}, before)
         log.info("%s is reloaded for %s", fact.name, run_date)
     else:
-        table.publish(load, [REJECTED], {"kept_old_rows": True}, before)
+        old = stored_tally(warehouse, fact)
+        totals = tally.added_to({name: old[name] for name in ("kept", "greatest")})
+        table.publish(load, [REJECTED], {"kept_old_rows": True, "tally": totals}, before)
         log.warning("%s keeps its old rows: no record was accepted on %s", fact.name, run_date)
 
 
@@ -533,10 +539,24 @@ def all_rows(warehouse: Warehouse, fact: Fact) -> DataFrame:
     return table.read(table.partitions())
 
 
-def rows_of_last_load(warehouse: Warehouse, fact: Fact) -> DataFrame:
-    """What became of the last load's records, without any old rows that it left in place."""
-    kept_old_rows = warehouse.table(fact.layout).notes().get("kept_old_rows")
-    return (rejected_rows if kept_old_rows else all_rows)(warehouse, fact)
+def kept_old_rows(warehouse: Warehouse, fact: Fact) -> bool:
+    """Whether the last load accepted no record, and so left the accepted rows as they were."""
+    return warehouse.table(fact.layout).notes().get("kept_old_rows", False)
+
+
+def stored_tally(warehouse: Warehouse, fact: Fact) -> Mapping:
+    """How many stored rows have each of the fact's `outcomes`, and the `greatest` of their ids.
+
+    Only a fact whose rows were stored without a tally is read for this.
+    """
+    version = warehouse.table(fact.layout).version()
+    if "tally" in version.notes:
+        return version.notes["tally"]
+    if not version.loads_by_partition:
+        return dict.fromkeys(fact.outcomes, 0) | {"greatest": None}
+    counts = [F.count_if(flag).alias(name) for name, flag in fact.outcomes.items()]
+    totals = all_rows(warehouse, fact).agg(F.max(fact.grain).alias("greatest"), *counts)
+    return totals.first().asDict()
 
 
 def rejected_rows(warehouse: Warehouse, fact: Fact) -> DataFrame:

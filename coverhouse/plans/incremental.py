@@ -15,13 +15,16 @@ from coverhouse.operators.merges import exchange_rows, not_yet_stored, partition
 from coverhouse.operators.ordered import number_rows
 from coverhouse.operators.records import earliest_per_key
 from coverhouse.operators.summaries import stack_rows
-from coverhouse.plans.dimensions import all_versions, closes_missing
+from coverhouse.operators.tallies import Tally
+from coverhouse.plans.calendar import CALENDAR
+from coverhouse.plans.dimensions import Dimension, all_versions, closes_missing
 from coverhouse.plans.facts import (
     FACTS,
     REJECTED,
     SALES_ACTIVITY,
     DimensionKeys,
     Fact,
+    accepted_rows,
     all_rows,
     fact_rows,
     link_records,
@@ -30,13 +33,14 @@ from coverhouse.plans.facts import (
     load_notes,
     refuse_backdating,
     rejected_rows,
+    stored_tally,
 )
+from coverhouse.plans.received import gather, restart_gathering
 from coverhouse.session import run_together
-from coverhouse.sources.catalog import Sources
-from coverhouse.sources.schemas import CLAIMS, INVESTMENT_RETURNS
-from coverhouse.sources.stores import Frames
+from coverhouse.sources.catalog import ORIGIN, Sources
+from coverhouse.sources.schemas import CLAIMS, Delivery
 from coverhouse.storage.scratch import staged
-from coverhouse.storage.table import Layout, Warehouse
+from coverhouse.storage.table import Layout, NewNotes, Notes, Warehouse
 
 SALES_SNAPSHOTS = replace(
     SALES_ACTIVITY.layout,
@@ -47,12 +51,6 @@ SALES_SNAPSHOTS = replace(
     quarantine=None,
 )
 
-RECEIVED_RETURNS = Layout(
-    "investment_returns_received",
-    {**INVESTMENT_RETURNS.columns, "delivered_in": "int"},
-    partition_by="delivered_in",
-)
-
 _FIRST_NOTICE = ("policy_id", "claim_date", "claim_type", "claim_amount", "status", "extract_date")
 CLAIM_REGISTER = Layout(
     "claim_register",
@@ -95,48 +93,85 @@ def upsert_fact(warehouse: Warehouse, batch: Sources, fact: Fact, run_date: date
     table, keys = warehouse.table(fact.layout), DimensionKeys(warehouse)
     before, notes = table.version(), load_notes(warehouse, fact, run_date)
     if not before.loads_by_partition:
-        table.append(fact_rows(fact, batch, keys, run_date), notes)
+        _append(warehouse, fact, fact_rows(fact, batch, keys, run_date), notes)
         return
 
     derived = {fact.grain, *fact.foreign_keys, *fact.inherited}
-    reported = [name for name in (*fact.columns, *fact.delivery_columns) if name not in derived]
+    reported = [name for name in fact.columns if name not in derived]
+    version = ["extract_date"] if fact.reads[0].delivery is Delivery.VERSIONS else []
     compared = [name for name in reported if name != "snapshot_date"]
-    compared += [*fact.inherited, *map("unresolved_{}".format, fact.optional)]
-    outcome = F.struct(*compared, "reject_reason", "event_month")
+    compared += [*version, *fact.inherited, *map("unresolved_{}".format, fact.optional)]
+    flags = [flag.alias(name) for name, flag in fact.outcomes.items()]
+    outcome = F.struct(*compared, *flags, "event_month")
 
     restored = {name: F.coalesce(name, f"unresolved_{name}") for name in fact.optional}
-    recalled = stored_under(all_rows(warehouse, fact), batch.read(fact.reads[0].name), fact.grain)
-    if notes["linked_to"] != before.notes.get("linked_to"):
-        recalled = recalled.unionByName(_rows_in_question(warehouse, fact))
-    recalled = recalled.withColumns({"stored": outcome, **restored})
-    record = F.max_by(F.struct(*reported), F.struct(*fact.delivery_columns, F.isnull("stored")))
+    recalled = rows_in_question(warehouse, batch, fact).withColumns({"stored": outcome, **restored})
+    record = F.max_by(F.struct(*reported, *ORIGIN), F.struct(*version, F.isnull("stored")))
     newest = (
         stack_rows([fact.records(batch, run_date), recalled])
         .groupBy(fact.grain)
-        .agg(record.alias("record"), F.max("stored").alias("stored"))
+        .agg(record.alias("record"), F.collect_list("stored").alias("stored"))
         .select(fact.grain, "record.*", "stored")
     )
-    revised = link_records(fact, newest, keys, run_date)
-    with staged(revised.where(~outcome.eqNullSafe(F.col("stored")))) as changed:
-        leaving = changed.where("stored IS NOT NULL").select(fact.grain, "stored.event_month")
-        exchange_rows(table, changed, leaving, before, notes)
-
-
-def _rows_in_question(warehouse: Warehouse, fact: Fact) -> DataFrame:
-    """The stored rows that missed a lookup, or whose parent has changed or gone since."""
-    stored, found = all_rows(warehouse, fact), [rejected_rows(warehouse, fact)]
-    found += [stored.where(F.isnotnull(f"unresolved_{name}")) for name in fact.optional]
-    linked_through = warehouse.table(fact.layout).notes().get("linked_through", {})
+    revised = link_records(fact, newest, keys, run_date).where(F.array(outcome) != F.col("stored"))
+    gains = {
+        name: flag.cast("int") - F.size(F.array_remove(f"stored.{name}", False))
+        for name, flag in fact.outcomes.items()
+    }
+    tally = Tally(fact.grain, gains)
+    with staged(tally.watch(revised)) as changed:
+        leaving = changed.select(fact.grain, F.explode("stored.event_month").alias("event_month"))
+        exchange_rows(table, changed, leaving, before, _adding(tally, warehouse, fact, notes))
+
+
+def rows_in_question(warehouse: Warehouse, batch: Sources, fact: Fact) -> DataFrame:
+    """The stored rows that an upsert must look at again, found in one pruned pass over the fact.
+
+    They are those in the batch, those that missed a lookup in a table which has changed since, and
+    those whose parent has changed or gone. Ids above the greatest stored one are not looked for.
+    """
+    arrived = batch.read(fact.reads[0].name)
+    may_be_stored = F.col(fact.grain) <= stored_tally(warehouse, fact)["greatest"]
+    sought = {fact.grain: arrived.where(may_be_stored)}
+    notes = warehouse.table(fact.layout).notes()
+
+    def has_changed(layout: Layout) -> bool:
+        linked = notes.get("linked_versions", {}).get(layout.name)
+        return warehouse.table(layout).version().number != linked
+
+    layouts = {dimension.key: dimension.layout for dimension in fact.dimensions}
+    if not any(map(has_changed, [CALENDAR, *layouts.values()])):
+        return stored_under(all_rows(warehouse, fact), sought)
     for dimension in fact.dimensions:
-        reasons = ["missing"] if closes_missing(warehouse, dimension) else []
-        reasons += ["changed"] if dimension in fact.inherited.values() else []
-        if reasons:
-            since = F.to_date(F.lit(linked_through.get(dimension.name, str(date.min))))
-            closed = all_versions(warehouse, dimension).where(
-                F.col("close_reason").isin(reasons) & (F.col("valid_to") >= since)
+        if has_changed(dimension.layout) and (reasons := _closings(warehouse, fact, dimension)):
+            since = notes.get("linked_through", {}).get(dimension.name, date.min)
+            sought[dimension.business_key] = all_versions(warehouse, dimension).where(
+                F.col("close_reason").isin(reasons) & F.expr(f"valid_to >= DATE '{since}'")
             )
-            found.append(stored.join(closed, dimension.business_key, "left_semi"))
-    return stack_rows(found)
+    unresolved = [
+        F.isnotnull(f"unresolved_{name}")
+        for name, key in fact.optional.items()
+        if has_changed(layouts.get(key, CALENDAR))
+    ]
+    found = stored_under(accepted_rows(warehouse, fact), sought, unresolved)
+    return found.union(rejected_rows(warehouse, fact))
+
+
+def _closings(warehouse: Warehouse, fact: Fact, dimension: Dimension) -> list[str]:
+    """The reasons for closing a version that can alter the fact's rows."""
+    reasons = ["missing"] if closes_missing(warehouse, dimension) else []
+    return reasons + ["changed"] * (dimension in fact.inherited.values())
+
+
+def _adding(tally: Tally, warehouse: Warehouse, fact: Fact, notes: Notes) -> NewNotes:
+    """The notes, with a write's tally added to the one that is stored when it is published."""
+    known = stored_tally(warehouse, fact)
+    return lambda stored: {**notes, "tally": tally.added_to(stored.get("tally", known))}
+
+
+def _append(warehouse: Warehouse, fact: Fact, rows: DataFrame, notes: Notes) -> None:
+    table, tally = warehouse.table(fact.layout), Tally(fact.grain, fact.outcomes)
+    table.publish(table.write(rows, tally.watch), notes=_adding(tally, warehouse, fact, notes))
 
 
 def update_facts(
@@ -144,19 +179,16 @@ def update_facts(
 ) -> None:
     """Bring facts up to date from only what arrived since the last run.
 
-    Events are upserted. Policies and investments arrive whole each night, so their facts are
-    reloaded; the returns that investments need are collected in a table of their own.
+    Events are upserted. Policies and investments come as whole extracts, so their facts are
+    reloaded, from all the parts of those extracts that this run and earlier ones received.
     """
 
     def update(fact: Fact) -> None:
         if fact.holds_events:
             upsert_fact(warehouse, batch, fact, run_date)
-        elif INVESTMENT_RETURNS in fact.reads:
-            frames = {each.name: batch.read(each.name) for each in fact.reads}
-            frames[INVESTMENT_RETURNS.name] = _collect_returns(warehouse, batch)
-            load_fact(warehouse, Sources(batch.spark, (Frames(frames),)), fact, run_date)
         else:
-            load_fact(warehouse, batch, fact, run_date)
+            refuse_backdating(warehouse, fact, run_date)
+            load_fact(warehouse, gather(warehouse, batch, fact, run_date), fact, run_date)
 
     run_together(warehouse.spark, [partial(update, fact) for fact in facts])
 
@@ -164,26 +196,12 @@ def update_facts(
 def reload_facts(
     warehouse: Warehouse, sources: Sources, run_date: date, facts: Sequence[Fact] = FACTS
 ) -> None:
-    """Reload facts in full, and keep the returns from which `update_facts` can go on."""
-    steps = [partial(load_facts, warehouse, sources, run_date, facts)]
-    if any(INVESTMENT_RETURNS in fact.reads for fact in facts):
-        steps.append(lambda: warehouse.table(RECEIVED_RETURNS).replace(_returns(sources)))
-    run_together(warehouse.spark, steps)
-
-
-def _returns(sources: Sources) -> DataFrame:
-    return sources.read(INVESTMENT_RETURNS.name).withColumn("delivered_in", F.year("extract_date"))
-
-
-def _collect_returns(warehouse: Warehouse, batch: Sources) -> DataFrame:
-    """Append the new returns, and read all. A copy can only be among those of its own year."""
-    table, arrived = warehouse.table(RECEIVED_RETURNS), _returns(batch)
-    if table.partitions():
-        stored = table.read(partitions_of(arrived, table))
-        arrived = not_yet_stored(arrived, stored, INVESTMENT_RETURNS.id_column)
-    table.append(arrived)
-    table.compact()
-    return table.read()
+    """Reload facts in full, and keep the source rows from which `update_facts` can go on."""
+    for fact in facts:
+        refuse_backdating(warehouse, fact, run_date)
+    whole = [source for fact in facts if not fact.holds_events for source in fact.reads]
+    steps = [partial(restart_gathering, warehouse, sources, each, run_date) for each in whole]
+    run_together(sources.spark, [partial(load_facts, warehouse, sources, run_date, facts), *steps])
 
 
 def append_new_to_fact(warehouse: Warehouse, batch: Sources, fact: Fact, run_date: date) -> None:
@@ -194,12 +212,12 @@ def append_new_to_fact(warehouse: Warehouse, batch: Sources, fact: Fact, run_dat
     table = warehouse.table(fact.layout)
     rows = fact_rows(fact, batch, DimensionKeys(warehouse), run_date).to(table.schema)
     if not table.partitions():
-        table.append(rows)
+        _append(warehouse, fact, rows, {})
         return
     with staged(rows) as arrived:
         dated = arrived.selectExpr(f"{fact.time_key} DIV 100 AS event_month").dropna()
         stored = table.read([REJECTED, *partitions_of(dated, table)])
-        table.append(not_yet_stored(arrived, stored, fact.grain))
+        _append(warehouse, fact, not_yet_stored(arrived, stored, fact.grain), {})
 
 
 def take_sales_snapshot(warehouse: Warehouse, sources: Sources, day: date) -> None:

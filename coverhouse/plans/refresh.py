@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date
 from enum import Enum
 from functools import partial
@@ -15,6 +16,7 @@ from coverhouse.plans.dashboards import DEFAULT_LOOKBACK_MONTHS, choose_dashboar
 from coverhouse.plans.dimensions import DIMENSIONS, all_versions, load_dimensions
 from coverhouse.plans.facts import FACTS, accepted_rows, refuse_backdating
 from coverhouse.plans.incremental import reload_facts, update_facts
+from coverhouse.plans.lineage import begin_run, finish_run
 from coverhouse.session import run_together
 from coverhouse.sources.catalog import Sources
 from coverhouse.storage.table import Warehouse
@@ -49,11 +51,14 @@ def refresh(
     incremental: bool = False,
     require_rows: bool = False,
     native_headers: bool = False,
+    run_id: str | None = None,
 ) -> dict[str, str]:
     """Bring the warehouse up to date with `sources`, and return the exported files by dashboard.
 
-    With `incremental`, the sources need hold only what arrived since the last run, and the event
-    facts are not reloaded. With `require_rows`, an empty source refuses the run like a missing one.
+    With `incremental`, the sources need hold only what arrived since the last run, be that just the
+    rest of an extract, and the event facts are not reloaded. With `require_rows`, an empty source
+    refuses the run like a missing one. The run's deliveries are recorded, with a scheduler's
+    `run_id` if there is one; see `coverhouse.plans.lineage`.
 
     Arguments and sources are checked before anything is written. A failure ends the run before the
     next stage starts, and every step can be repeated, so the remedy is to start the same run again.
@@ -71,14 +76,19 @@ def refresh(
         require_initialized(warehouse)
 
     with sources.landed(needed) as sources:
+        opening = [partial(begin_run, warehouse, sources, (*dimensions, *facts), run_date, run_id)]
         if not skip_init:
-            initialize(warehouse, run_date)
+            opening.append(partial(initialize, warehouse, run_date))
+        sources = replace(sources, run_number=run_together(warehouse.spark, opening)[0])
         if dimensions:
             load_dimensions(warehouse, sources, dimensions, run_date, close_missing)
         (update_facts if incremental else reload_facts)(warehouse, sources, run_date, facts)
 
     exporting = partial(export, warehouse, export_folder, run_date, months_lookback, chosen)
-    reporting = [partial(exporting, native_headers=native_headers)]
+    reporting = [
+        partial(exporting, native_headers=native_headers),
+        partial(finish_run, warehouse, sources.run_number),
+    ]
     if facts:
         reporting.append(partial(write_audit, warehouse, run_date))
     return run_together(warehouse.spark, reporting)[0]

@@ -19,6 +19,9 @@ from coverhouse.sources.stores import ParquetFolder, Store
 from coverhouse.storage.files import TemporaryFolder
 from coverhouse.storage.scratch import shared_folder
 
+# The columns that name the delivery in which a row came.
+ORIGIN = {"extract_date": "date", "run_number": "int"}
+
 
 class MissingSourceError(LookupError):
     """A table is in none of the stores. It is never taken for an empty one."""
@@ -32,13 +35,15 @@ class MissingSourceError(LookupError):
 class Sources:
     """The source tables, each from the first of `stores` that has it.
 
-    `after` and `through` narrow the view to the rows delivered in that period.
+    `after` and `through` narrow the view to the rows delivered in that period. `run_number` is that
+    of the refresh which has received them, if any.
     """
 
     spark: SparkSession
     stores: tuple[Store, ...]
     after: date | None = None
     through: date | None = None
+    run_number: int | None = None
 
     def delivered(self, after: date | None = None, through: date | None = None) -> Sources:
         """Narrow the view further; it never widens."""
@@ -92,19 +97,32 @@ class Sources:
             rows = rows.where(F.col("extract_date") <= self.through)
         return rows
 
+    def traced(self, name: str) -> DataFrame:
+        """Like `read`, with the `ORIGIN` of each row. Rows that already have theirs keep it."""
+        rows, known = self.read(name), {"run_number": self.run_number}
+        lacking = {column: kind for column, kind in ORIGIN.items() if column not in rows.columns}
+        return rows.withColumns({c: F.lit(known.get(c)).cast(kind) for c, kind in lacking.items()})
+
     def records(self, name: str, *columns: str) -> DataFrame:
-        """One row for each id: the id and the given columns in their newest state."""
-        table, rows = SOURCE_TABLES[name], self.read(name)
+        """One row for each id: the id and the given columns or origin in their newest state."""
+        table, rows = SOURCE_TABLES[name], self._offering(name, columns)
         if table.delivery is Delivery.VERSIONS and columns:
             return latest_per_key(rows, table.id_column, columns)
         rows = rows.select(table.id_column, *columns)
-        return rows if table.delivery is Delivery.ONCE else rows.distinct()
+        if table.delivery is Delivery.ONCE:
+            return rows
+        if last_delivery := [F.max(column).alias(column) for column in columns if column in ORIGIN]:
+            return rows.groupBy(rows.drop(*ORIGIN).columns).agg(*last_delivery)
+        return rows.distinct()
 
     def extract(self, name: str, day: date, *columns: str) -> DataFrame:
         """One row for each id in the extract of one day."""
-        rows = self.read(name).where(F.col("extract_date") == day)
+        rows = self._offering(name, columns).where(F.col("extract_date") == day)
         return rows.select(SOURCE_TABLES[name].id_column, *columns).distinct()
 
+    def _offering(self, name: str, columns: Iterable[str]) -> DataFrame:
+        return self.traced(name) if "run_number" in columns else self.read(name)
+
 
 SourceLocation = str | os.PathLike | Sources
 

@@ -16,11 +16,11 @@ def policies_by_product_type(sources: Sources, *columns: str) -> DataFrame:
     return lookup(policies, sources.records("products", "product_type"), "product_id")
 
 
-def reported_returns(sources: Sources) -> DataFrame:
+def reported_returns(sources: Sources, *more: str) -> DataFrame:
     """The period returns that can be compounded: each once, with an investment, date and rate."""
     columns = ("investment_id", "return_date", "return_percentage")
     complete = " AND ".join(f"{name} IS NOT NULL" for name in columns)
-    return sources.records("investment_returns", *columns).where(complete)
+    return sources.records("investment_returns", *columns, *more).where(complete)
 
 
 def investment_growth(sources: Sources) -> DataFrame:

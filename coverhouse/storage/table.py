@@ -13,7 +13,7 @@ that it replaces. A load is refused if another writer has changed the partitions
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import cached_property, lru_cache
 from threading import Lock
@@ -27,6 +27,8 @@ from coverhouse.session import literal_rows
 from coverhouse.storage import files
 
 Notes = Mapping[str, Any]
+# Notes that build on the stored ones are a function of those, which is called when they are saved.
+NewNotes = Notes | Callable[[Notes], Notes] | None
 
 
 class ConflictingWriteError(RuntimeError):
@@ -42,13 +44,25 @@ def _labels(partitions: Iterable[object]) -> set[str]:
     return {str(value).lower() for value in partitions}
 
 
+def _bloom_filter(column: str) -> dict[str, object]:
+    """Parquet sizes the filter to each row group, from 1 KiB up to 4 MiB for two million rows."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.fpp#{column}": 0.001,
+        f"parquet.bloom.filter.candidates.number#{column}": 13,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        "parquet.bloom.filter.max.bytes": 4 << 20,
+    }
+
+
 @dataclass(frozen=True)
 class Layout:
     """The declared shape of a table. `partition_by` is a number, date or flag, and never null.
 
     With `rebalance`, rows are gathered by partition before they are written. Spark splits large
     partitions and combines small ones, so neither a busy month nor many months make poor files.
-    Files are sorted by `sort_by`, so that a search for some keys can skip most of their pages.
+    Files are sorted by `sort_by` and have a Bloom filter on it, so that a search for some keys can
+    skip most row groups and pages.
     The `quarantine` partition is read only when it is asked for.
     """
 
@@ -133,14 +147,14 @@ class Table:
             self.publish(Load())
         return missing
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
+    def append(self, rows: DataFrame, notes: NewNotes = None) -> None:
         self.publish(self.write(rows), notes=notes)
 
     def replace(
         self,
         rows: DataFrame,
         partitions: Iterable[object] | None = None,
-        notes: Notes | None = None,
+        notes: NewNotes = None,
         based_on: Version | None = None,
     ) -> None:
         """Empty the given partitions, by default all, and add the rows, in one step.
@@ -151,16 +165,21 @@ class Table:
         load = self.write(rows)
         self.publish(load, self.partitions() if partitions is None else partitions, notes, based_on)
 
-    def write(self, rows: DataFrame) -> Load:
-        """Write the declared columns of `rows` to a new folder that no reader knows yet."""
-        column, name = self.layout.partition_by, uuid4().hex
+    def write(self, rows: DataFrame, watch: Callable[[DataFrame], DataFrame] | None = None) -> Load:
+        """Write the declared columns of `rows` to a new folder that no reader knows yet.
+
+        `watch` may observe the rows after their last shuffle.
+        """
+        column, name, options = self.layout.partition_by, uuid4().hex, {}
         rows = rows.to(self.schema)
         if self.layout.rebalance:
             rows = rows.hint("rebalance", column)
-        if self.layout.sort_by:
-            rows = rows.sortWithinPartitions(column, self.layout.sort_by)
+        if watch:
+            rows = watch(rows)
+        if key := self.layout.sort_by:
+            rows, options = rows.sortWithinPartitions(column, key), _bloom_filter(key)
         folder = f"{self.folder}/load={name}"
-        rows.write.partitionBy(column).parquet(folder)
+        rows.write.options(**options).partitionBy(column).parquet(folder)
         entries = [entry.partition("=") for entry in files.names_in(self.spark, folder)]
         return Load(name, frozenset(value for prefix, _, value in entries if prefix == column))
 
@@ -168,7 +187,7 @@ class Table:
         self,
         load: Load,
         replacing: Iterable[object] = (),
-        notes: Notes | None = None,
+        notes: NewNotes = None,
         based_on: Version | None = None,
     ) -> None:
         """Make a load visible in place of the partitions in `replacing`."""
@@ -180,7 +199,8 @@ class Table:
             loads = {p: names for p, names in old.loads_by_partition.items() if p not in emptied}
             for partition in load.partitions:
                 loads[partition] = [*loads.get(partition, []), load.name]
-            new = Version(old.number + 1, loads, {**old.notes, **(notes or {})})
+            changed = notes(old.notes) if callable(notes) else notes or {}
+            new = Version(old.number + 1, loads, {**old.notes, **changed})
             if not old.number or (loads, new.notes) != (old.loads_by_partition, old.notes):
                 text = json.dumps(asdict(new), indent=1, sort_keys=True)
                 files.create_text(self.spark, self._version_file(new.number), text)

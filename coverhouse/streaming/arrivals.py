@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coverhouse.operators.records import extract_dates
+from coverhouse.operators.records import digests_by_day, extract_dates
 from coverhouse.sources.schemas import SourceTable
 from coverhouse.storage import files
 from coverhouse.storage.table import Warehouse
@@ -71,8 +71,8 @@ def deliver(feed: Feed, rows: DataFrame, landing_folder: str) -> None:
     spark, rows = rows.sparkSession, rows.select(*dict.fromkeys([*feed.columns, "extract_date"]))
     if files.exists(spark, landing_folder):
         landed = spark.read.schema(rows.schema).parquet(landing_folder)
-        offered = _digests_by_day(rows)
-        known = _digests_by_day(landed.where(F.col("extract_date") >= min(offered, default=None)))
+        offered = digests_by_day(rows)
+        known = digests_by_day(landed.where(F.col("extract_date") >= min(offered, default=None)))
         same = [day for day in offered if offered[day] == known.get(day)]
         if len(same) == len(offered):
             return
@@ -82,9 +82,3 @@ def deliver(feed: Feed, rows: DataFrame, landing_folder: str) -> None:
     days = extract_dates(rows) if feed.in_date_order else []
     for part in [rows.where(F.col("extract_date") == day) for day in days] or [rows]:
         part.write.mode("append").parquet(landing_folder)
-
-
-def _digests_by_day(rows: DataFrame) -> dict:
-    """A sum of row hashes for each day, so that equal days need no comparison of their rows."""
-    digest = F.sum(F.xxhash64("*").cast("decimal(38,0)"))
-    return dict(rows.groupBy("extract_date").agg(digest).collect())

@@ -28,5 +28,5 @@ def sales_feed(run_date: date | Callable[[], date]) -> Feed:
         append_new_to_fact(warehouse, arrived, SALES_ACTIVITY, day)
         warehouse.table(SALES_ACTIVITY.layout).compact()
 
-    columns = [name for name in SALES_ACTIVITIES.columns if name not in ("notes", "extract_date")]
+    columns = [name for name in SALES_ACTIVITIES.columns if name != "notes"]
     return Feed("sales", SALES_ACTIVITIES, columns, append_batch)

@@ -46,10 +46,10 @@ def _is_close(found, wanted) -> bool:
 
 
 def assert_matches_statement(actual: DataFrame, name: str, folder: str | Path) -> None:
-    """Compare with a plain SQL statement, which leaves out only freely chosen surrogate keys."""
+    """Compare with a plain SQL statement, which leaves out only surrogate keys and digests."""
     expected = run_sql(statement(name), folder)
     free = [column for column in actual.columns if column not in expected.column_names]
-    assert all(column.endswith("_key") for column in free)
+    assert all(column.endswith("_key") or column == "fingerprint" for column in free)
     assert_same(actual.drop(*free), expected)
 
 

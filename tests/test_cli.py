@@ -45,9 +45,15 @@ def test_a_warehouse_is_operated_from_the_command_line(spark, tables, warehouse,
     later = "--incremental --after 2025-04-01 --native-headers --run-date 2025-07-09"
     with pytest.raises(SystemExit, match="2"):
         run(f"refresh {nightly} {later} --require-rows")
-    assert run(f"refresh {nightly} {later}") == 0
+    assert run(f"refresh {nightly} {later} --run-id nightly-2") == 0
     assert values(accepted_rows(warehouse, CLAIM), "claim_id") == ["early", "late"]
 
+    run(f"trace {target} fact_claim early")
+    assert "CLAIM_FACT_20250401_020000" in capsys.readouterr().out
+    run(f"deliveries {target} --output {tmp_path}/deliveries")
+    newest = spark.read.parquet(f"{tmp_path}/deliveries").where("run_number = 2")
+    assert values(newest, "run_id", "table_name", "records") == [("nightly-2", "fact_claim", 1)]
+
     assert run(f"verify {target}") == 0
     warehouse.table(CLAIM.layout).append(accepted_rows(warehouse, CLAIM))
     assert run(f"verify {target}") == 1

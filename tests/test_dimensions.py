@@ -156,6 +156,69 @@ def test_only_unmerged_rows_of_older_extracts_are_set_aside(load_customers, ware
     assert "policyholders_overtaken" in caplog.text
 
 
+@pytest.mark.parametrize(
+    "late",
+    [
+        living_at("A", APRIL, customer_id=2),
+        living_at("corrected", APRIL),
+        living_at(None, APRIL, customer_name="A"),
+    ],
+    ids=["another customer", "a correction", "a value in another column"],
+)
+def test_a_late_delivery_as_large_as_the_first_is_set_aside(
+    load_customers, warehouse, caplog, late
+):
+    before = load_customers(living_at("A", APRIL), living_at("A", TODAY))
+    assert_same(load_customers(late), before)
+    aside = warehouse.table(CUSTOMER.overtaken).read()
+    assert values(aside, "customer_id", "address") == [(late["customer_id"], late["address"])]
+    assert "policyholders_overtaken" in caplog.text
+
+
+def test_a_delivery_that_was_seen_is_not_merged_again(load_customers, monkeypatch):
+    rows = [living_at("A", APRIL), living_at("B", TODAY), living_at("C", TODAY, customer_id=2)]
+    before = load_customers(*rows)
+    monkeypatch.setattr("coverhouse.plans.dimensions.staged", None)
+    assert_same(load_customers(*rows[::-1]), before)
+
+
+def test_corrections_of_the_day_leave_versions_without_length(spark, tables):
+    folder = tables(
+        policyholders=[living_at("A", APRIL), living_at("B", TODAY)],
+        policyholder_redeliveries=[
+            living_at("A", APRIL, referral_code=""),
+            living_at("A", TODAY),
+            living_at("C", TODAY, customer_id=2),
+        ],
+    )
+    history = jobs.load_dimension_incrementally(spark, folder)
+    assert values(history, "customer_id", "valid_from", "delivery", "valid_to", "address") == [
+        (1, APRIL, 1, TODAY, "A"),
+        (1, TODAY, 1, TODAY, "B"),
+        (1, TODAY, 2, None, "A"),
+        (2, TODAY, 2, None, "C"),
+    ]
+
+
+def test_inherited_gaps_overlaps_and_flags_are_mended(spark, tables):
+    columns = ("customer_key", "customer_id", "valid_from", "valid_to", "is_current")
+    inherited = [
+        (1, 1, OCTOBER, TODAY, True),
+        (2, 1, JANUARY, JANUARY, False),
+        (3, 1, APRIL, TODAY, False),
+        (4, 2, OCTOBER, None, True),
+        (5, None, OCTOBER, None, True),
+    ]
+    folder = tables(legacy_customer_dim=[dict(zip(columns, row)) for row in inherited])
+    assert values(jobs.repair_customer_history(spark, folder), *columns, "action") == [
+        (1, 1, OCTOBER, JANUARY, False, "repaired"),
+        (2, 1, JANUARY, APRIL, False, "repaired"),
+        (3, 1, APRIL, None, True, "repaired"),
+        (4, 2, OCTOBER, None, True, "kept"),
+        (5, None, OCTOBER, None, True, "quarantined"),
+    ]
+
+
 def test_a_backfill_keeps_every_key_and_later_loads_continue_it(
     spark, tables, warehouse, load_customers
 ):

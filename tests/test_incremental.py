@@ -3,14 +3,20 @@ from datetime import date
 import pytest
 
 from coverhouse.jobs import incremental as jobs
+from coverhouse.jobs.streams import stream_fact_sales_activity
+from coverhouse.plans.audit import AUDIT, write_audit
 from coverhouse.plans.dimensions import load_dimensions
 from coverhouse.plans.facts import (
     CLAIM,
     INVESTMENT,
+    SALES_ACTIVITY,
+    DimensionKeys,
     accepted_rows,
     all_rows,
+    fact_rows,
     load_fact,
     rejected_rows,
+    stored_tally,
 )
 from coverhouse.plans.incremental import (
     CLAIM_INTAKE,
@@ -19,8 +25,8 @@ from coverhouse.plans.incremental import (
     upsert_fact,
 )
 from coverhouse.sources.catalog import open_sources
-from coverhouse.storage.table import Warehouse
-from tests.compare import assert_same, values
+from coverhouse.storage.table import Table, Warehouse
+from tests.compare import assert_same, records, values
 from tests.made_up import APRIL, JANUARY, OCTOBER, TODAY
 
 
@@ -28,10 +34,22 @@ def claim(name: str, day: date, policy: str = "P") -> dict:
     return {"claim_id": name, "policy_id": policy, "claim_date": day}
 
 
+def assert_tally_is_true(warehouse, fact):
+    rows = records(all_rows(warehouse, fact))
+    rejected = sum(row["reject_reason"] is not None for row in rows)
+    assert stored_tally(warehouse, fact) == {
+        "greatest": max((row[fact.grain] for row in rows), default=None),
+        "kept": len(rows) - rejected,
+        "rejected": rejected,
+        **{f"no_{name}": [r[key] for r in rows].count(None) for name, key in fact.required.items()},
+    }
+
+
 @pytest.fixture
 def upsert(spark, tables, one_policy):
     def apply(*claims):
         upsert_fact(one_policy, open_sources(spark, tables(claims=list(claims))), CLAIM, TODAY)
+        assert_tally_is_true(one_policy, CLAIM)
         return accepted_rows(one_policy, CLAIM)
 
     return apply
@@ -79,6 +97,7 @@ def test_stored_rows_follow_parents_that_arrive_change_or_leave(spark, tables, o
         batch = open_sources(spark, tables(policies=policies, policyholders=customers))
         load_dimensions(one_policy, batch, CLAIM.dimensions, day, close_missing)
         upsert_fact(one_policy, batch, CLAIM, day)
+        assert_tally_is_true(one_policy, CLAIM)
         return values(accepted_rows(one_policy, CLAIM), "claim_id", "customer_id", "decision_date")
 
     beyond = date(2031, 1, 1)
@@ -88,6 +107,41 @@ def test_stored_rows_follow_parents_that_arrive_change_or_leave(spark, tables, o
     assert night(date(2026, 7, 11), {"P": 1}, close_missing=True) == [("A", 1, None)]
 
 
+def test_the_audit_follows_every_lookup_and_reads_no_fact(one_policy, upsert, monkeypatch):
+    upsert(claim("A", APRIL), claim("B", None, policy="unknown"), claim("C", None))
+    upsert(claim("B", APRIL, policy="unknown"), claim("C", APRIL), claim("D", None))
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", None)
+        write_audit(one_policy, TODAY, [CLAIM])
+    audit = one_policy.table(AUDIT).read()
+    assert values(audit, "lookup", "rows_in", "misses", "rows_rejected", "rows_kept") == [
+        (lookup, 4, 1, 2, 2) for lookup in ("customer", "date", "policy")
+    ]
+
+
+def test_an_upsert_settles_a_claim_that_a_rejected_reload_left_twice(
+    spark, tables, one_policy, upsert
+):
+    upsert(claim("A", APRIL), claim("B", APRIL))
+    load_fact(one_policy, open_sources(spark, tables(claims=[claim("A", None)])), CLAIM, TODAY)
+    assert_tally_is_true(one_policy, CLAIM)
+    upsert(claim("A", JANUARY))
+    assert values(all_rows(one_policy, CLAIM), "claim_date") == [JANUARY, APRIL]
+
+
+def test_a_fact_that_was_stored_without_a_tally_is_counted(spark, tables, one_policy, upsert):
+    sources = open_sources(spark, tables(claims=[claim("A", APRIL), claim("Z", None)]))
+    rows = fact_rows(CLAIM, sources, DimensionKeys(one_policy), TODAY)
+    one_policy.table(CLAIM.layout).append(rows)
+    assert values(upsert(claim("Z", APRIL)), "claim_id") == ["A", "Z"]
+
+
+def test_a_stream_keeps_the_tally_too(spark, awkward, warehouse, tmp_path):
+    stream_fact_sales_activity(spark, awkward, str(tmp_path))
+    assert "tally" in warehouse.table(SALES_ACTIVITY.layout).notes()
+    assert_tally_is_true(warehouse, SALES_ACTIVITY)
+
+
 def test_a_claim_that_comes_after_its_day_is_still_attempted(spark, tables, warehouse):
     claims = []
     for name, day in (("A", APRIL), ("same night", APRIL), ("next night", TODAY)):

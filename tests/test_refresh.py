@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverhouse.jobs.dashboards import newest_files
+from coverhouse.jobs.dimensions import BOOKKEEPING
 from coverhouse.jobs.refreshes import (
     reconcile_facts_with_sources,
     refresh_incrementally,
@@ -59,7 +60,7 @@ def loaded(spark, delivered, tmp_path_factory) -> Warehouse:
 
 @pytest.mark.parametrize("dimension", [CUSTOMER, PRODUCT, EMPLOYEE, PROGRAM], ids=by_name)
 def test_stored_dimensions(loaded, delivered, dimension):
-    stored = all_versions(loaded, dimension).drop("close_reason", "created_at", "updated_at")
+    stored = all_versions(loaded, dimension).drop(*BOOKKEEPING)
     assert_matches_statement(stored, f"load_{dimension.name}", delivered)
 
 
@@ -267,8 +268,8 @@ def test_a_run_that_dies_before_publishing_a_fact_is_completed_by_a_restart(
     arguments = (open_sources(spark, folder), warehouse, str(tmp_path / "exports"), TODAY)
     write = Table.write
 
-    def write_and_die(table, rows):
-        load = write(table, rows)
+    def write_and_die(table, *arguments):
+        load = write(table, *arguments)
         if table.layout.name == CLAIM.name:
             raise ConnectionError("the cluster is gone")
         return load

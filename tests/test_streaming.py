@@ -156,6 +156,16 @@ def test_an_overtaken_customer_extract_is_kept_aside(spark, warehouse, tables):
     assert values(warehouse.table(OVERTAKEN_EXTRACTS).read(), "address") == ["old"]
 
 
+def test_a_late_file_as_large_as_its_days_first_is_kept_aside(warehouse, tmp_path, caplog):
+    landing = tmp_path / "landing"
+    for number, (customer, day) in enumerate([(1, APRIL), (1, TODAY), (2, APRIL)]):
+        row = {"customer_id": customer, "extract_date": day}
+        write_rows(landing / f"{number}.parquet", "policyholders", [row])
+        follow(CUSTOMER_FEED, warehouse, str(landing)).awaitTermination()
+    assert values(warehouse.table(OVERTAKEN_EXTRACTS).read(), "customer_id") == [2]
+    assert "policyholders_overtaken" in caplog.text
+
+
 def test_a_customer_backfill_delivers_the_rest_of_a_merged_extract(spark, tables, tmp_path):
     rows = [(1, APRIL), (2, APRIL), (3, APRIL), (1, TODAY), (3, TODAY)]
     rows = [{"customer_id": number, "extract_date": day} for number, day in rows]
