@@ -2,9 +2,9 @@
 
 A row's first fault counts. It is `blank` without a character other than ASCII white space, a
 `duplicate` if its role and text came earlier, and `truncated` unless it ends in one of `.!?`.
-Keeping a row costs 0, giving it the other role or inserting an empty one 2, and deleting it 3. Blank
-rows and duplicates must go, and a truncated one that stays adds 1. `edit_scripts` finds the cheapest
-edits; only one letter for each row reaches it.
+Keeping a row costs 0, giving it the other role or inserting an empty one 2, and deleting it 3.
+Blank rows and duplicates must go, and a truncated one that stays adds 1. `edit_scripts` finds the
+cheapest edits; only one letter for each row reaches it.
 
 A conversation of more than `segment_bytes` is range-sorted into segments of that size. Each is
 reduced to a small transition matrix, the matrices decide the states at the borders, and then all

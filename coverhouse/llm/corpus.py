@@ -8,9 +8,13 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coverhouse.storage.scratch import materialize
 
+# The numbers of the partition, and of the file within it, in a name that Spark has given.
+_PART_FILE = r"/part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*$"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -30,6 +34,14 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 
+def with_text(row: Column, text: Column, schema: StructType) -> Column:
+    """A document, as a struct of that schema, with another text and any `n_chars` corrected."""
+    changed = row.withField("text", text)
+    if "n_chars" not in schema.names:
+        return changed
+    return changed.withField("n_chars", F.length(text).cast(schema["n_chars"].dataType))
+
+
 def one_row_per_id(rows: DataFrame, key: str, greatest: list[str]) -> DataFrame:
     """The rows that have a key; of those that share one, the row with the `greatest` columns.
 
@@ -48,19 +60,21 @@ def told_apart(rows: DataFrame) -> DataFrame:
 
 
 def numbered_as_stored(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `text` and each row's `position` in the Parquet files, taken in order of name.
+    """`doc_id`, `text` and each row's `position` in the order in which its table was written.
 
     Spark reads files by size, so a sorted table loses its order unless that is recorded. Rows that
-    do not come straight from files are numbered as they come, with gaps.
+    do not come from Parquet files are first written to some, in the order in which they come.
     """
     try:
         stored = docs.metadataColumn("_metadata")
         file = stored["file_path"].alias("file")
         rows = docs.select("doc_id", "text", file, stored["row_index"].alias("place"))
     except AnalysisException:
-        return docs.select("doc_id", "text", F.monotonically_increasing_id().alias("position"))
+        return numbered_as_stored(materialize(docs.select("doc_id", "text")))
+    numbers = [F.regexp_extract("file", _PART_FILE, group).try_cast("long") for group in (1, 2)]
     # This window and the broadcast hold one row for each task that wrote a file.
-    base = F.sum(F.count("*")).over(Window.orderBy("file")) - F.count("*")
+    size = F.max("place") + 1
+    base = F.sum(size).over(Window.orderBy(*numbers, "file")) - size
     bases = rows.groupBy("file").agg(base.alias("base")).selectExpr("xxhash64(file) AS key", "base")
     placed = rows.join(F.broadcast(bases), F.expr("xxhash64(file) = key"))
     return placed.selectExpr("doc_id", "text", "base + place AS position")

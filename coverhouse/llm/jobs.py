@@ -132,10 +132,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the curriculum takes, and where it first trains on them."""
-    plan = mixing.plan_mix(read_table(spark, folder, "documents"), CURRICULUM)
-    first = F.array_min("positions").alias("first_position")
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", first)
+    """Sort the documents into the curriculum, and count the words that it takes of each."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    plan = materialize(mixing.plan_mix(docs, CURRICULUM))
+    return mixing.words_taken(plan, mixing.training_order(docs, plan))
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Training runs from position 0 to 1. A source's `schedule` gives its weight at evenly spaced
 positions, with straight lines between them. The integral of the schedule is its overall weight and
 sets its target. Its documents are queued in a seeded order, epoch after epoch, and each stands
-where the source's cumulative demand reaches the document's middle word. So the words taken miss the
-target by half a document at most, at the end and at any earlier position.
+where the source's cumulative demand reaches the document's middle word. So the words taken are
+within half a document of the demand at any position. Where that would be too far from the target,
+as in a source of a few long texts, its very last use ends with the word that meets the target.
 
 A size is a number of words. Texts without words, null ones too, are never taken. A null source is a
 source of its own, and a repeated row counts each time. Only Spark's own functions are used, and no
@@ -13,14 +14,14 @@ task needs all documents of a source, or all sources.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverhouse.llm.arrays import let, running
-from coverhouse.llm.corpus import text_or_empty
+from coverhouse.llm.arrays import let, running, total
+from coverhouse.llm.corpus import text_or_empty, with_text
+from coverhouse.operators.lookups import lookup
 from coverhouse.operators.ordered import Running, accumulate_before
 from coverhouse.storage.scratch import materialize
 
@@ -60,12 +61,8 @@ def in_rotation(schedules: Sequence[Sequence[float]]) -> Schedules:
     return assign
 
 
-def _sum(value: Column) -> Running:
-    return Running(value, F.sum, operator.add, 0)
-
-
 def _sums_before(rows: DataFrame, order_by: Sequence[Column], **values: Column) -> DataFrame:
-    sums = {name: _sum(value) for name, value in values.items()}
+    sums = {name: Running.sum(value) for name, value in values.items()}
     return accumulate_before(rows.withColumn("whole", F.lit(0)), "whole", order_by, sums)
 
 
@@ -129,15 +126,31 @@ def _identity() -> Column:
     )
 
 
+def _count_words(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(_WORD)).cast("long")
+
+
+def _first_words(text: Column, count: Column) -> Column:
+    rest = F.element_at(F.split(text, _WORD, count.cast("int") + 1), -1)
+    return F.left(text, F.length(text) - F.length(rest))
+
+
 def plan_mix(
-    docs: DataFrame, schedules: Schedules, budget: float = 1.0, max_epochs: int = 3, seed: int = 0
+    docs: DataFrame,
+    schedules: Schedules,
+    budget: float = 1.0,
+    max_epochs: int = 3,
+    seed: int = 0,
+    tolerance: float = 0.005,
 ) -> DataFrame:
     """Decide for each row of `doc_id`, `source` and `text` at which `positions` it is trained on.
 
     The mix has `budget` times the words of the corpus, and takes no document more than `max_epochs`
-    times. Also returns `size`, the words `taken`, and the source's `source_size` and `target`.
+    times. A source misses its target by the share `tolerance` at most, or by half a word; with a
+    tolerance of 1 no text is ever shortened. Also returns `size`, the words `taken`, the source's
+    `source_size` and `target`, and as `queued_at` the words before the document in its queue.
     """
-    size = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")
+    size = _count_words(text_or_empty())
     sized = materialize(
         docs.select(_identity().alias("identity"), size.alias("size")).select("identity.*", "size")
     )
@@ -145,41 +158,82 @@ def plan_mix(
     targets = _with_targets(schedules(sources), budget, max_epochs)
 
     turn = [F.xxhash64(F.lit(seed), "doc_id", "text_hash"), "doc_id", "text_hash"]
-    queued = accumulate_before(sized, "source", turn, {"before": _sum(F.col("size"))})
+    queued = accumulate_before(sized, "source", turn, {"queued_at": Running.sum(F.col("size"))})
     rows = queued.join(targets.withColumnRenamed("source", "name"), F.expr("source <=> name"))
 
-    middles = [F.expr(f"{epoch} * source_size + before + size / 2") for epoch in range(max_epochs)]
-    target, weight = F.col("target"), F.col("weight")
-    positions = F.transform(
-        F.filter(F.array(*middles), lambda middle: (middle < target) & (F.col("size") > 0)),
-        lambda middle: _position_of(middle / target * weight, F.col("schedule"), F.col("curve")),
-    )
-    return rows.withColumn("positions", positions).select(
+    def use(epoch: int) -> Column:
+        start = epoch * F.col("source_size") + F.col("queued_at")
+        lacking = F.col("target") - start
+        all_or_none = F.when(F.col("size") / 2 < lacking, F.col("size")).otherwise(0)
+        is_near = F.abs(all_or_none - lacking) <= tolerance * F.col("target")
+        words = F.when(is_near, all_or_none).otherwise(F.least("size", F.round(lacking)))
+        return F.struct(start.alias("start"), words.cast("long").alias("words"))
+
+    def position(of: Column) -> Column:
+        demand = (of["start"] + of["words"] / 2) / F.col("target") * F.col("weight")
+        return _position_of(demand, F.col("schedule"), F.col("curve"))
+
+    uses = F.filter(F.array(*map(use, range(max_epochs))), lambda each: each["words"] > 0)
+    return rows.withColumn("uses", uses).select(
         "doc_id",
         "size",
         "source_size",
         "target",
-        (F.col("size") * F.size("positions")).alias("taken"),
+        total(F.col("uses.words")).alias("taken"),
         "source",
-        "positions",
+        F.transform("uses", position).alias("positions"),
         "text_hash",
+        "queued_at",
     )
 
 
 def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """One row for each use of a document, range-sorted: `position`, `epoch` and the `document`.
+    """One row for each use, range-sorted: `position`, `epoch`, `queued_at` and the `document`.
 
-    Uses at the same position are ordered by `doc_id`.
+    Uses at the same position are ordered by `doc_id`. The text of a source's last use is shortened
+    to the words that the plan takes.
     """
     # As one plain string, the key lets the join reuse the shuffle that removed repeated rows.
     uses = plan.select(
         F.to_json(F.struct("doc_id", "source", "text_hash")).alias("key"),
         F.posexplode("positions").alias("epoch", "position"),
+        "queued_at",
+        "size",
+        "taken",
     )
     documents = docs.select(F.to_json(_identity()).alias("key"), F.struct("*").alias("document"))
+    whole, left = F.col("document"), F.expr("taken - epoch * size")
+    shortened = with_text(whole, _first_words(whole["text"], left), docs.schema)
     return (
         materialize(uses)
         .join(documents.dropDuplicates(["key"]), "key")
         .orderBy("position", "document.doc_id", "key")
-        .select("position", "epoch", "document")
+        .withColumn("document", F.when(left < F.col("size"), shortened).otherwise(whole))
+        .select("position", "epoch", "queued_at", "document")
+    )
+
+
+def words_taken(plan: DataFrame, ordered: DataFrame) -> DataFrame:
+    """The rows of a plan, with the words `taken` as counted in the texts of its training order.
+
+    They come in the order of their first use, at `first_position`, and the unused ones last.
+    """
+    steps = ordered.select(
+        F.expr("struct(string(document.source) AS source, queued_at) AS place"),
+        _count_words(F.col("document.text")).alias("words"),
+        F.monotonically_increasing_id().alias("step"),
+        "position",
+    )
+    used = materialize(steps).groupBy("place")
+    counted = used.agg(
+        F.sum("words").alias("taken"),
+        F.min("step").alias("first_step"),
+        F.min_by("position", "step").alias("first_position"),
+    )
+    place = F.when(F.col("size") > 0, F.struct("source", "queued_at"))
+    return (
+        lookup(plan.drop("taken").withColumn("place", place), counted, "place")
+        .fillna(0, "taken")
+        .orderBy(F.asc_nulls_last("first_step"), "doc_id", "text_hash")
+        .select("doc_id", "size", "source_size", "target", "taken", "source", "first_position")
     )

@@ -36,12 +36,36 @@ def assert_mixed_to_targets(plan, rows):
         assert all(row["target"] == pytest.approx(target) for row in own)
         assert all(row["source_size"] == sizes[source] for row in own)
         assert all(row["taken"] <= 3 * row["size"] for row in own)
-        assert abs(sum(row["taken"] for row in own) - target) <= max(r["size"] for r in own) / 2
+        assert abs(sum(row["taken"] for row in own) - target) <= max(0.5, 0.005 * target)
 
 
 def test_the_corpus_meets_its_targets(spark, delivered, documents):
     rows = [(row["doc_id"], row["text"], row["source"]) for row in documents]
-    assert_mixed_to_targets(source_mix(spark, delivered), rows)
+    mixed = source_mix(spark, delivered).toArrow()
+    assert_mixed_to_targets(mixed, rows)
+    assert mixed["first_position"] == mixed.sort_by("first_position")["first_position"]
+
+
+def test_the_job_counts_the_words_of_odd_rows_as_the_plan_does(spark, corpus, like_a_cluster):
+    rows = [(n, text, "odd") for n, text in enumerate(ODD_TEXTS)] + [(None, "no id", None)] * 50
+    rows += [(5, "a repeated id", "other"), (6, "word " * 90_000, "other")]
+    assert_mixed_to_targets(source_mix(spark, corpus(documents=rows)), rows)
+    assert source_mix(spark, corpus()).isEmpty()
+
+
+def test_the_last_use_of_a_source_ends_where_its_target_is_met(docs):
+    rows = docs([(1, " é1\té2\n\né3 é4 é5 é6 é7 é8", "long"), (2, "a b c d", "short")])
+    schedules = mixing.by_name({"long": (1, 1), "short": (3, 3)})
+    assert values(mixing.plan_mix(rows, schedules, tolerance=1), "taken") == [0, 8]
+    plan = mixing.plan_mix(rows, schedules)
+    assert values(plan, "target", "taken") == [(3, 3), (9, 9)]
+    used = [row["document"] for row in records(mixing.training_order(rows, plan))]
+    assert [(row["text"], row["n_chars"]) for row in used] == [
+        ("a b c d", None),
+        (" é1\té2\n\né3", 10),
+        ("a b c d", None),
+        ("a", 1),
+    ]
 
 
 def test_odd_rows_and_a_hot_source_in_any_partitioning(docs, configure, like_a_cluster):
