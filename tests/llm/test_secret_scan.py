@@ -1,9 +1,13 @@
 """All passwords, tokens and keys here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
-from string import ascii_letters, ascii_uppercase, digits
+import time
+from collections import Counter
+from itertools import pairwise
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,7 +62,12 @@ def test_odd_rows_and_jumbled_near_misses(spark, corpus):
 
 @pytest.mark.parametrize(
     "alphabet",
-    [ascii_letters + digits + "+/", ascii_uppercase + "234567", digits + "ABCDEF"],
+    [
+        ascii_letters + digits + "+/",
+        ascii_uppercase + "234567",
+        digits + "ABCDEF",
+        ascii_letters,
+    ],
     ids=len,
 )
 def test_unseen_random_keys_are_found(docs, model, alphabet):
@@ -68,6 +77,43 @@ def test_unseen_random_keys_are_found(docs, model, alphabet):
     assert found.count([{"kind": "random", "start": 6, "end": 38}]) >= 190
 
 
+@pytest.mark.parametrize("alphabet", [ascii_lowercase, ascii_uppercase])
+def test_keys_of_letters_in_one_case_are_found(docs, model, alphabet):
+    chance = random.Random(15)
+    text = " ".join("".join(chance.choices(alphabet, k=32)) for _ in range(200))
+    assert values(secret_scan.scan(docs([text]), model), "size(spans)")[0] >= 180
+
+
+def test_the_likelihood_ratio_is_that_of_plain_markov_chains(spark):
+    classes = (ascii_lowercase, ascii_uppercase, digits, "_-/", "+")
+    class_of = {letter: letters for letters in classes for letter in letters}
+
+    def likelihood(token, samples):
+        seen = Counter(pair for sample in samples for pair in pairwise(sample))
+
+        def step(one, other):
+            alike = [b for a, b in seen.elements() if class_of[a] == class_of[one]]
+            into_class = (sum(b in class_of[other] for b in alike) + 1) / (len(alike) + 5)
+            coarse = into_class / len(class_of[other])
+            leaving = sum(a == one for a, _ in seen.elements())
+            return 0.7 * (seen[one, other] + coarse) / (leaving + 1) + 0.3 * coarse
+
+        return math.prod(step(*pair) for pair in pairwise(token))
+
+    families, ordinary = {"hex": ["9f3a07", "c41e9f"], "mixed": ["qZ+x7Kq"]}, ["get_name", "aName"]
+    rows = [(sample, True, name) for name in families for sample in families[name]]
+    rows += [(sample, False, sample) for sample in ordinary]
+    samples = spark.createDataFrame(rows, "sample string, is_random boolean, family string")
+    trained, tokens = secret_scan.train_model(samples), ["9f3ac4", "qZ+qZ", "get_a/Name-7"]
+    expected = [
+        math.log(sum(likelihood(token, own) for own in families.values()) / 2) / (len(token) - 1)
+        - math.log(likelihood(token, ordinary)) / (len(token) - 1)
+        for token in tokens
+    ]
+    scores = spark.range(1).select(*[trained.score(F.lit(token)) for token in tokens]).first()
+    assert [*scores] == pytest.approx(expected, abs=1e-4)
+
+
 def test_unseen_ordinary_identifiers_are_left_alone(docs, model):
     names = """
         internationalization SingletonBeanRegistryListener calculate_monthly_premium_v2
@@ -93,3 +139,11 @@ def test_redaction_replaces_overlapping_spans_once_and_nothing_else(docs, model)
     expected = '😀 token = "[REDACTED]" and\n[REDACTED]'
     assert values(redacted.where("doc_id = 0"), "text", "n_chars") == [(expected, len(expected))]
     assert_same(redacted.where("doc_id > 0"), rows.where("doc_id > 0"))
+
+
+def test_a_dump_of_credentials_is_redacted_in_one_pass(docs, model):
+    started = time.monotonic()
+    redacted = secret_scan.redact(docs(["é😀 token=abcdef\ufeff" * 200_000]), model)
+    assert values(redacted, "text") == ["é😀 token=[REDACTED]\ufeff" * 200_000]
+    # Walking from the start of the text for each secret would take half an hour.
+    assert time.monotonic() - started < 120
