@@ -1,6 +1,6 @@
 """A corpus as flat files of token ids, which a training loop can memory-map.
 
-Documents are range-sorted by `doc_id`, and each partition writes one shard of three files:
+Documents are range-sorted by `doc_id`, and each range writes shards of a set size, of three files:
 
     <name>.tokens    all ids in a row; little-endian, unsigned, 16 bits if they fit and else 32
     <name>.offsets   where each document starts in the shard, and the last ends; unsigned, 64 bits
@@ -15,9 +15,11 @@ Each input row is one document. Null and empty texts hold only the end id. Rows
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -30,10 +32,14 @@ from tokenizers import Tokenizer, pre_tokenizers
 from coverhouse.llm import blobs
 from coverhouse.llm.corpus import texts_of
 from coverhouse.llm.fragments import FragmentEncoder, Fragments, Ragged, binaries, offsets_of
-from coverhouse.llm.tasks import SLICE_SIZE, map_partitions, slices
+from coverhouse.llm.tasks import SLICE_SIZE, map_partitions, shuffle_partitions, slices
 from coverhouse.storage.files import qualified
 
-_SHARD = "shard int, name string, dtype string, n_documents long, n_tokens long"
+_SHARD = "shard long, name string, dtype string, n_documents long, n_tokens long"
+_DOCUMENTS_PER_READ = 1 << 16
+
+# Some `doc_id`s and their token ids.
+_Documents = tuple[pa.Array, Ragged]
 
 
 def _between_pre_tokens(data: np.ndarray) -> np.ndarray:
@@ -118,52 +124,112 @@ def write_token_files(
     tokenizer_file: str | Path,
     end_id: int,
     special_tokens_as_text: bool = False,
+    shard_bytes: int = 256 << 20,
 ) -> None:
     """Encode all documents, append `end_id` to each and write them to a new folder.
 
-    A special token spelled out in a text gets its id, unless `special_tokens_as_text` is set.
+    A special token spelled out in a text gets its id, unless `special_tokens_as_text` is set. The
+    ids of a shard fill `shard_bytes` at most, unless it holds just one document. A task gets about
+    that much text, however few shuffle partitions the session has.
     """
-    spark = docs.sparkSession
+    spark, texts = docs.sparkSession, texts_of(docs)
     folder = qualified(spark, folder)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
-    def write_shard(batches: Iterator[pa.RecordBatch]):
-        parts = slices(batches)
-        if (first := next(parts, None)) is None:
-            return
+    def write_shards(batches: Iterator[pa.RecordBatch]):
         encoder = _encoder(definition.value, special_tokens_as_text)
         dtype = encoder.dtype if end_id < 1 << 16 else "<u4"
-        name, n_documents, n_tokens = blobs.attempt_name("shard"), 0, 0
-        with (
-            blobs.create(f"{folder}/{name}.tokens") as tokens,
-            blobs.create(f"{folder}/{name}.offsets") as offsets,
-            blobs.create(f"{folder}/{name}.doc_ids") as doc_ids,
-        ):
-            offsets.write(np.zeros(1, "<u8"))
-            for part in chain([first], parts):
-                ids = encoder(part["text"])
-                ids = Ragged(ids.values.astype(dtype, copy=False), ids.offsets).framed([], [end_id])
-                tokens.write(ids.values)
-                offsets.write((ids.offsets[1:] + n_tokens).astype("<u8"))
-                doc_ids.write(part["doc_id"].drop_null().to_numpy().astype("<i8"))
-                n_documents += len(ids)
-                n_tokens += len(ids.values)
-        yield [TaskContext.get().partitionId()], [name], [dtype], [n_documents], [n_tokens]
 
+        def encoded(part: pa.RecordBatch) -> _Documents:
+            ids = encoder(part["text"])
+            stored = Ragged(ids.values.astype(dtype, copy=False), ids.offsets)
+            return part["doc_id"], stored.framed([], [end_id])
+
+        capacity = shard_bytes // np.dtype(dtype).itemsize
+        numbered = _with_shard_numbers(map(encoded, slices(batches)), capacity)
+        for number, parts in groupby(numbered, itemgetter(0)):
+            name = blobs.attempt_name("shard")
+            n_documents, n_tokens = _write_shard(f"{folder}/{name}", map(itemgetter(1), parts))
+            shard = TaskContext.get().partitionId() << 32 | number
+            yield [shard], [name], [dtype], [n_documents], [n_tokens]
+
+    (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
+    ranges = max(shuffle_partitions(spark), math.ceil((size or 0) / shard_bytes))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    ordered = texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    # This window sees one row for each partition.
+    ordered = texts.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    # This window sees one row for each shard.
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = {
         "document_base": F.coalesce(F.sum("n_documents").over(earlier), F.lit(0)),
         "token_base": F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)),
     }
-    shards = map_partitions(ordered, write_shard, _SHARD)
+    shards = map_partitions(ordered, write_shards, _SHARD)
     shards.withColumns(bases).write.parquet(f"{folder}/manifest")
 
 
+def _with_shard_numbers(
+    parts: Iterable[_Documents], capacity: int
+) -> Iterator[tuple[int, _Documents]]:
+    """Begin a new shard before each document that would take one beyond `capacity` ids."""
+    number = used = 0
+    for doc_ids, ids in parts:
+        first = 0
+        while first < len(ids):
+            start = ids.offsets[first]
+            if used and used + len(ids[first]) > capacity:
+                number, used = number + 1, 0
+            fitting = np.searchsorted(ids.offsets, start + capacity - used, "right") - 1
+            last = max(fitting, first + 1)
+            end, offsets = ids.offsets[last], ids.offsets[first : last + 1]
+            yield number, (doc_ids[first:last], Ragged(ids.values[start:end], offsets - start))
+            first, used = last, used + end - start
+
+
+def _write_shard(path: str, parts: Iterable[_Documents]) -> tuple[int, int]:
+    n_documents = n_tokens = 0
+    with (
+        blobs.create(f"{path}.tokens") as tokens,
+        blobs.create(f"{path}.offsets") as offsets,
+        blobs.create(f"{path}.doc_ids") as known_ids,
+    ):
+        offsets.write(np.zeros(1, "<u8"))
+        for doc_ids, ids in parts:
+            tokens.write(ids.values)
+            offsets.write((ids.offsets[1:] + n_tokens).astype("<u8"))
+            known_ids.write(doc_ids.drop_null().to_numpy().astype("<i8"))
+            n_documents += len(ids)
+            n_tokens += len(ids.values)
+    return n_documents, n_tokens
+
+
+def _read_shard(path: str, dtype: str, n_documents: int) -> Iterator[tuple[int, _Documents]]:
+    """A shard in slices, each with the place of its first id. Only ranges of its files are read."""
+
+    def numbers(file: pa.NativeFile, kind: str, start: int, stop: int) -> np.ndarray:
+        begin, end = (min(at * np.dtype(kind).itemsize, file.size()) for at in (start, stop))
+        return np.frombuffer(file.read_at(end - begin, begin), kind)
+
+    with (
+        blobs.open_for_seeking(f"{path}.tokens") as tokens,
+        blobs.open_for_seeking(f"{path}.offsets") as offsets,
+        blobs.open_for_seeking(f"{path}.doc_ids") as known_ids,
+    ):
+        for done in range(0, n_documents, _DOCUMENTS_PER_READ):
+            places = numbers(offsets, "<i8", done, done + _DOCUMENTS_PER_READ + 1)
+            known = pa.array(numbers(known_ids, "<i8", done, done + _DOCUMENTS_PER_READ))
+            doc_ids = pa.concat_arrays([known, pa.nulls(len(places) - 1 - len(known), known.type)])
+            _, firsts = np.unique(places[:-1] // SLICE_SIZE, return_index=True)
+            for first, last in pairwise([*firsts, len(doc_ids)]):
+                start = places[first]
+                ids = numbers(tokens, dtype, start, places[last])
+                yield start, (doc_ids[first:last], Ragged(ids, places[first : last + 1] - start))
+
+
 def open_shard(path: str, dtype: str) -> tuple[np.ndarray, Ragged]:
-    """The `doc_id`s and the documents of the shard `<folder>/<name>`, as views of its files."""
+    """The `doc_id`s and the documents of the shard `<folder>/<name>`, for a training loop.
+
+    On a mount they are views of the mapped files. From any other store the shard is loaded whole.
+    """
 
     def mapped(suffix: str, kind: str) -> np.ndarray:
         with blobs.open_for_seeking(f"{path}.{suffix}") as file:
@@ -181,15 +247,10 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
     def read_shards(batches: Iterator[pa.RecordBatch]):
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-            known_ids, documents = open_shard(f"{folder}/{shard['name']}", shard["dtype"])
-            unknown_ids = pa.nulls(len(documents) - len(known_ids), pa.int64())
-            doc_ids = pa.concat_arrays([pa.array(known_ids), unknown_ids])
-            _, firsts = np.unique(documents.offsets[:-1] // SLICE_SIZE, return_index=True)
-            for first, last in zip(firsts, [*firsts[1:], len(documents)]):
-                offsets = documents.offsets[first : last + 1]
-                some = Ragged(documents.values[offsets[0] : offsets[-1]], offsets - offsets[0])
-                ids = some.packed() if packed else some.as_lists()
-                yield doc_ids[first:last], shard["token_base"] + offsets[:-1], some.lengths, ids
+            path = f"{folder}/{shard['name']}"
+            for start, (doc_ids, ids) in _read_shard(path, shard["dtype"], shard["n_documents"]):
+                starts = shard["token_base"] + start + ids.offsets[:-1]
+                yield doc_ids, starts, ids.lengths, ids.packed() if packed else ids.as_lists()
 
     manifest = spark.read.parquet(f"{folder}/manifest")
     return map_partitions(

@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from coverhouse.llm import token_files
+from coverhouse.llm import blobs, token_files
 from coverhouse.llm.corpus import tokenizer_file
+from coverhouse.llm.fragments import Ragged
 from coverhouse.llm.jobs import BYTE_TOKENIZER, export_token_files
 from coverhouse.llm.token_files import read_token_files, write_token_files
 from tests.compare import records, values
@@ -58,6 +59,38 @@ def test_odd_rows_can_be_memory_mapped_by_any_reader(spark, docs, tmp_path, name
     assert np.concatenate(mapped).tolist() == [token for _, ids in expected for token in ids]
 
 
+def test_shards_keep_their_size_even_in_one_partition(spark, docs, tmp_path, configure, by_library):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    rows = [(n, "1,2 " * (n % 40)) for n in range(300)] + [(300, "b " * 900), *[(301, "c")] * 700]
+    file = tokenizer_file(BYTE_TOKENIZER)
+    write_token_files(docs(rows), str(tmp_path), file, end_id=0, shard_bytes=1_000)
+    shards = records(spark.read.parquet(f"{tmp_path}/manifest"))
+    sizes = [(tmp_path / f"{shard['name']}.tokens").stat().st_size for shard in shards]
+    assert [shard["n_documents"] for shard, size in zip(shards, sizes) if size > 1_000] == [1]
+    encoded = [by_library(text) + [0] for _, text in rows]
+    expected = zip(accumulate(map(len, encoded), initial=0), (row[0] for row in rows), encoded)
+    assert values(read_token_files(spark, str(tmp_path)), "start", "doc_id", "ids") == [*expected]
+
+
+def test_a_large_shard_is_read_in_small_ranges(tmp_path, monkeypatch):
+    path, count, lengths = f"file:{tmp_path}/shard", 150_000, []
+    written = Ragged(np.arange(60 * count).astype("<u2"), 60 * np.arange(count + 1))
+    token_files._write_shard(path, [(pa.array([*range(100), *[None] * (count - 100)]), written)])
+
+    class RangesOnly(pa.OSFile):
+        read = read_buffer = None
+
+        def read_at(self, length, offset):
+            lengths.append(length)
+            return super().read_at(length, offset)
+
+    monkeypatch.setattr(blobs, "open_for_seeking", lambda name: RangesOnly(name[len("file:") :]))
+    _, parts = zip(*token_files._read_shard(path, "<u2", count))
+    assert np.array_equal(np.concatenate([ids.values for _, ids in parts]), written.values)
+    assert sum(doc_ids.null_count for doc_ids, _ in parts) == count - 100
+    assert max(lengths) < written.values.nbytes / 4
+
+
 def test_special_tokens_can_be_taken_as_text_and_a_large_end_id_fits(spark, docs, tmp_path):
     file = tokenizer_file(BYTE_TOKENIZER)
     write_token_files(docs(["<|endoftext|>"]), str(tmp_path), file, 70_000, True)
