@@ -101,7 +101,10 @@ def train_quality_model(
     bytes_per_class: int = 12 << 20,
     dictionary_bytes: int = 256 << 10,
 ) -> QualityModel:
-    """Learn from a sample of whole texts, within both bounds for each label (1 is good)."""
+    """Learn from a sample of whole texts, within both bounds for each label (1 is good).
+
+    A label whose texts all exceed `bytes_per_class` is learned from the shortest of them.
+    """
     sample = labelled_sample(docs, labels, label, documents_per_class)
     table = collect_within(sample, F.octet_length("text"), bytes_per_class)
     texts = table["text"].cast(pa.large_binary()).to_pylist()

@@ -1,13 +1,13 @@
 """Toxicity by multiple-instance learning: labels of documents teach the scores of sentences.
 
-A sentence's score is logistic in the hashed words, prefixes and suffixes that it holds. A document
-is toxic if any sentence is, or for an unseen reason with a small `leak` (a leaky noisy-or):
+A sentence's evidence is the sum of the weights of its hashed words, prefixes and suffixes. A
+document is toxic if any sentence is, or for an unseen reason with a small `leak` (a noisy-or):
 
+    score of sentence = tanh(evidence / 2)
     score = 1 - (1 - leak) * product of (1 - score of sentence)
 
-Features can only raise a score, and scores are rescaled so that a sentence without any has 0, so
-length alone makes no text toxic. Harmless uses of suspect words do add up in a long text, so the
-odds of a sentence fall with a learned power of the number of sentences around it.
+No weight is negative, and a sentence's score depends on that sentence alone. So length makes no
+text toxic, and no number of further sentences can hide a toxic one.
 
 Each input row gives one output row. A null or empty text has no sentences and scores the leak. So
 does every text if training saw no toxic one. Scoring shuffles nothing.
@@ -18,17 +18,19 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverhouse.llm.corpus import texts_of
 from coverhouse.llm.fragments import Fragments, Ragged, flat_bytes, offsets_of, scramble
 from coverhouse.llm.tasks import map_partitions, map_slices, slices
-from coverhouse.llm.training import collect_within, labelled_sample
+from coverhouse.llm.training import labelled_sample
 from coverhouse.storage.scratch import staged
 
 # Slot 0 stands for a feature that a word is too short to have, and never gets a weight.
@@ -43,9 +45,7 @@ _PUNCTUATION = string.whitespace + string.punctuation + "¡«»¿–—‘’“
 class ToxicityModel:
     slots: np.ndarray
     weights: np.ndarray
-    bias: float
-    dilution: float
-    leak_log_odds: float
+    leak: float
 
 
 class _Sentences:
@@ -93,13 +93,9 @@ def _word_features(words: pa.Array) -> np.ndarray:
     return np.column_stack(slots).astype(np.int32)
 
 
-def _softplus(log_odds: np.ndarray) -> np.ndarray:
-    """Minus the log of the chance that an event does not happen. A noisy-or adds these up."""
-    return np.logaddexp(0, log_odds)
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return -np.expm1(-_softplus(log_odds))
+def _hazard(evidence: np.ndarray) -> np.ndarray:
+    """Minus the log of the chance that a sentence is harmless. A noisy-or adds these up."""
+    return np.logaddexp(0, evidence) - np.logaddexp(0, 0)
 
 
 def train_toxicity_model(
@@ -107,21 +103,27 @@ def train_toxicity_model(
     labels: DataFrame,
     label: str = "toxic",
     documents_per_class: int = 12_000,
-    max_features: int = 20_000,
-    occurrences_per_class: int = 1_000_000,
+    penalty: float = 2.0,
+    passes: int = 12,
 ) -> ToxicityModel:
     """Learn from a sample of at most `documents_per_class` whole texts for each label (1 is toxic).
 
-    Spark picks the `max_features` that lean most towards toxic texts and reduces each text to their
-    occurrences. The weights are then fitted on as many texts as `occurrences_per_class` allows.
+    The labels' likelihood is raised under an L1 `penalty`. In each pass Spark sums, for every
+    weight, the parts of the gradient that pull it up and down, and it is scaled by their ratio.
+    Only the weights leave the executors, and the hash space bounds their number.
     """
     with staged(labelled_sample(docs, labels, label, documents_per_class)) as sample:
-        slots = _suspect_slots(sample, max_features)
-        bags = _occurrences(sample, slots)
-        return _fit(collect_within(bags, F.size("features"), occurrences_per_class), slots)
+        slots = _suspect_slots(sample)
+        # The last weight is the hazard of the leak.
+        weights = np.r_[np.full(len(slots), 0.1), 0.01]
+        with staged(_occurrences(sample, slots)) as bags:
+            for _ in range(passes):
+                up, down = _pulls(bags, weights)
+                weights = weights * up / (down + penalty)
+    return ToxicityModel(slots, weights[:-1], float(-np.expm1(-weights[-1])))
 
 
-def _suspect_slots(sample: DataFrame, most: int) -> np.ndarray:
+def _suspect_slots(sample: DataFrame) -> np.ndarray:
     """The features whose words are several times as common in toxic texts as in the others."""
 
     def count(batches: Iterator[pa.RecordBatch]):
@@ -139,18 +141,13 @@ def _suspect_slots(sample: DataFrame, most: int) -> np.ndarray:
         seen = np.flatnonzero(counts[0] | counts[1])
         yield seen, *counts[:, seen]
 
-    partial = map_partitions(sample, count, "slot int, clean long, toxic long")
-    summed = partial.groupBy("slot").agg(*[F.sum(name).alias(name) for name in ("clean", "toxic")])
+    counted = map_partitions(sample, count, "slot int, clean long, toxic long")
+    summed = counted.groupBy("slot").agg(*[F.sum(name).alias(name) for name in ("clean", "toxic")])
     with staged(summed) as counts:
         clean, toxic = F.col("clean"), F.col("toxic")
         (ratio,) = counts.agg(F.try_divide(F.sum(toxic), F.sum(clean))).first()
         expected = clean * (ratio or 0)
-        surprise = (toxic - expected) / F.sqrt(toxic + clean)
-        suspects = (
-            counts.where((F.col("slot") > 0) & (toxic >= 3) & (toxic >= 3 * expected))
-            .orderBy(surprise.desc(), "slot")
-            .limit(most)
-        )
+        suspects = counts.where((F.col("slot") > 0) & (toxic >= 3) & (toxic >= 3 * expected))
         return np.sort(suspects.select("slot").toArrow()["slot"].to_numpy())
 
 
@@ -168,53 +165,41 @@ def _occurrences(sample: DataFrame, slots: np.ndarray) -> DataFrame:
         number = sentence - offsets_of(sentences.per_text)[sentences.text[sentence]]
         offsets = of_words.offsets[sentences.words_of_texts.offsets]
         lists = [Ragged(values, offsets).as_lists() for values in (number, of_words.values)]
-        return batch["turn"], batch["label"], batch["weight"], sentences.per_text, *lists
+        return batch["label"], batch["weight"], *lists
 
-    return map_slices(
-        sample,
-        reduce,
-        "turn long, label int, weight double, n_sentences long,"
-        " sentences array<int>, features array<int>",
-    )
+    ddl = "label int, weight double, sentences array<int>, features array<int>"
+    return map_slices(sample, reduce, ddl)
 
 
-def _fit(
-    bags: pa.Table, slots: np.ndarray, penalty: float = 2.0, steps: int = 400
-) -> ToxicityModel:
-    """Maximize the likelihood of the labels with Adam, under an L1 penalty on the weights."""
-    toxic, importance = bags["label"].to_numpy(), bags["weight"].to_numpy()
-    log_count = np.log(bags["n_sentences"].to_numpy())
-    numbers, features = (
-        Ragged.from_lists(bags[name].combine_chunks()) for name in ("sentences", "features")
-    )
+def _pulls(bags: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """The upward and the downward part of the log-likelihood's gradient, over all texts."""
+    shared = bags.sparkSession.sparkContext.broadcast(weights)
+    ddl = "feature int, up double, down double"
+    parts = map_slices(bags, partial(_pulls_of_batch, shared), ddl, sized_by="features")
+    features, *sums = parts.groupBy("feature").sum("up", "down").toArrow().columns
+    shared.destroy()
+    pulls = np.zeros((2, len(weights)))
+    pulls[:, features.to_numpy()] = [each.to_numpy() for each in sums]
+    return pulls
+
+
+def _pulls_of_batch(shared: Broadcast, bags: pa.RecordBatch):
+    weights, down = shared.value, bags["weight"].to_numpy()
+    numbers, features = (Ragged.from_lists(bags[name]) for name in ("sentences", "features"))
     # Sentences without a suspect feature score 0, so only the others are listed.
     places = numbers.row_of_values() << 32 | numbers.values
     listed, sentence = np.unique(places, return_inverse=True)
-    text = listed >> 32
-
-    def gradient(parameters: np.ndarray) -> np.ndarray:
-        (bias, dilution, leak), weights = parameters[:3], parameters[3:]
-        plain = bias - dilution * log_count[text]
-        marked = plain + np.bincount(sentence, weights[features.values], len(text))
-        hazard = np.bincount(text, _softplus(marked) - _softplus(plain), len(bags))
-        pull = importance * (1 + toxic / np.expm1(-hazard - _softplus(leak)))
-        on_marked = pull[text] * _sigmoid(marked)
-        on_bias = on_marked - pull[text] * _sigmoid(plain)
-        on_leak = pull.sum() * _sigmoid(leak)
-        on_weights = np.bincount(features.values, on_marked[sentence], len(slots)) + penalty
-        return np.r_[on_bias.sum(), -on_bias @ log_count[text], on_leak, on_weights]
-
-    parameters = np.r_[-4.0, 0.5, -5.0, np.zeros(len(slots))]
-    lowest = np.r_[-12.0, 0.0, -12.0, np.zeros(len(slots))]
-    highest = np.r_[0.0, 1.0, -2.0, np.full(len(slots), np.inf)]
-    mean = square = np.zeros(len(parameters))
-    for step in range(1, steps + 1):
-        slope = gradient(parameters)
-        mean, square = 0.9 * mean + 0.1 * slope, 0.95 * square + 0.05 * slope**2
-        move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-9)
-        parameters = np.clip(parameters - 0.2 * (1 - step / steps) * move, lowest, highest)
-    used = parameters[3:] > 0
-    return ToxicityModel(slots[used], parameters[3:][used], *map(float, parameters[:3]))
+    text, evidence = listed >> 32, np.bincount(sentence, weights[features.values], len(listed))
+    scores = -np.expm1(-np.bincount(text, _hazard(evidence), len(bags)) - weights[-1])
+    up = np.divide(down, scores, out=np.zeros(len(bags)), where=bags["label"].to_numpy() == 1)
+
+    slopes = 1 / (1 + np.exp(-evidence))
+    present, feature = np.unique(features.values, return_inverse=True)
+    pulls = [
+        np.r_[np.bincount(feature, (pull[text] * slopes)[sentence]), pull.sum()]
+        for pull in (up, down)
+    ]
+    return np.r_[present, len(weights) - 1], *pulls
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -227,13 +212,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     def score(batches: Iterator[pa.RecordBatch]):
         weights = np.zeros(_SLOTS, np.float32)
         weights[model.slots] = model.weights
-        leak = _softplus(model.leak_log_odds)
+        leak = -np.log1p(-model.leak)
         for part in slices(batches):
             sentences = _Sentences(part["text"])
             of_words = weights[sentences.features].sum(1, dtype=float)[sentences.words.values]
             evidence = np.bincount(sentences.words.row_of_values(), of_words, len(sentences.text))
-            plain = model.bias - model.dilution * np.log(sentences.per_text[sentences.text])
-            hazards = _softplus(plain + evidence) - _softplus(plain)
+            hazards = _hazard(evidence)
             hazard = np.bincount(sentences.text, hazards, len(part)) + leak
             scores, sentence_scores = -np.expm1(-hazard), -np.expm1(-hazards)
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from itertools import accumulate
+from collections.abc import Mapping
+from statistics import median
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverhouse.llm.corpus import sample_by_hash, texts_of
+from coverhouse.session import literal_rows
 from coverhouse.storage.scratch import materialize, staged
 
 
@@ -47,20 +48,31 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
 
 
 def collect_within(sample: DataFrame, size: Column, per_class: int) -> pa.Table:
-    """Fetch whole rows of a sample in their turn, until their `size` fills each label's allowance.
+    """Fetch whole rows of a sample, as many as fit into each label's allowance by their `size`.
 
-    A row that would fill a tenth of it alone is passed over. The weights make up for what is left.
+    If none of a label fits, its smallest is fetched all the same, so no label ever vanishes. The
+    weights make up for the rows that are left.
     """
-    is_modest = size <= per_class / 10
     with staged(sample) as rows:
-        listed = rows.select("label", "turn", size, is_modest).collect()
-        shares = []
-        for label in (0, 1):
-            own = sorted(row[1:] for row in listed if row.label == label)
-            modest = [(turn, length) for turn, length, counts in own if counts]
-            taken = bisect_right([*accumulate(length for _, length in modest)], per_class)
-            if taken:
-                is_taken = (F.col("label") == label) & (F.col("turn") <= modest[taken - 1][0])
-                shares.append(F.when(is_modest & is_taken, taken / len(own)))
-        weight = F.col("weight") / F.coalesce(*shares, F.lit(None).cast("double"))
-        return rows.withColumn("weight", weight).dropna(subset="weight").toArrow().sort_by("turn")
+        listed, shares = rows.select("label", "turn", size.alias("size")).collect(), []
+        for label in {row.label for row in listed}:
+            sizes = {row.turn: row.size for row in listed if row.label == label}
+            taken = _fitting(sizes, per_class) or [min(sorted(sizes), key=sizes.get)]
+            shares += [(turn, len(taken) / len(sizes)) for turn in taken]
+        chosen = literal_rows(rows.sparkSession, shares, "turn long, share double")
+        weighted = rows.join(chosen, "turn").withColumn("weight", F.expr("weight / share"))
+        return weighted.drop("share").toArrow().sort_by("turn")
+
+
+def _fitting(sizes: Mapping[int, int], allowance: int) -> list[int]:
+    """Take rows in their turn, and skip only those that no longer fit.
+
+    A row waits behind as many typical rows as it is long, so a huge one crowds nothing out.
+    """
+    typical, taken = median(sizes.values()), []
+    due = {turn: place * typical + sizes[turn] for place, turn in enumerate(sorted(sizes))}
+    for turn in sorted(due, key=due.get):
+        if sizes[turn] <= allowance:
+            allowance -= sizes[turn]
+            taken.append(turn)
+    return taken

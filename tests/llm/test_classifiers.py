@@ -1,8 +1,14 @@
 import math
 import random
+import re
+import string
 import zlib
+from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from coverhouse.llm import quality, toxicity
@@ -12,6 +18,7 @@ from tests.compare import assert_same, records, values
 from tests.llm.made_up import ODD_TEXTS, frame, prose
 
 JOBS = {"quality": (quality_scores, 0.7), "toxic": (toxicity_scores, 0.3)}
+SCORES = ("doc_id", "score")
 # An insult made up for the tests.
 INSULT = "You grobnik, such a zorflax!"
 
@@ -106,7 +113,85 @@ def test_a_document_is_the_noisy_or_of_its_sentences(docs, training_tables):
     (row,) = records(toxicity.score_toxicity(docs(["Ba de. Such lo!\nKi"]), model, threshold=0))
     harmless = math.prod(1 - sentence["score"] for sentence in row["offending"])
     assert row["n_sentences"] == len(row["offending"]) == 3
-    assert row["score"] == pytest.approx(1 - harmless / (1 + math.exp(model.leak_log_odds)))
+    assert row["score"] == pytest.approx(1 - harmless * (1 - model.leak))
+
+
+def test_toxicity_scores_equal_plain_python(spark, docs, delivered, documents):
+    tables = (spark.read.parquet(f"{delivered}/{name}.parquet") for name in ("documents", "labels"))
+    model = toxicity.train_toxicity_model(*tables)
+    weights = dict(zip(model.slots, model.weights))
+
+    @cache
+    def evidence(word):
+        (slots,) = toxicity._word_features(pa.array([word.strip(string.punctuation).lower()]))
+        return sum(weights.get(slot, 0) for slot in slots)
+
+    def score(text):
+        sentences = re.split(r"""[.!?]["')\]]*\s+|\n""", text)
+        own = [math.tanh(sum(map(evidence, sentence.split())) / 2) for sentence in sentences]
+        return 1 - (1 - model.leak) * math.prod(1 - each for each in own)
+
+    texts = [row["text"] for row in documents[:60]]
+    expected = [*map(score, texts)]
+    assert min(expected) < 0.1 and max(expected) > 0.9
+    found = [row[1] for row in values(toxicity.score_toxicity(docs(texts), model), *SCORES)]
+    assert found == pytest.approx(expected, abs=1e-6)
+
+    padded = docs([text + "\nAll is well here." * 5_000 for text in texts])
+    for (_, after), before in zip(values(toxicity.score_toxicity(padded, model), *SCORES), found):
+        assert after >= before
+
+
+def test_the_summed_gradient_is_the_slope_of_the_likelihood(spark):
+    bags = [(1, 2.0, [0, 0, 3], [0, 1, 1]), (0, 1.0, [2, 2], [1, 1]), (1, 1.0, [], [])]
+
+    def log_likelihood(weights):
+        total = 0
+        for label, importance, sentences, features in bags:
+            harmless = math.exp(-weights[-1])
+            for sentence in set(sentences):
+                own = sum(weights[f] for n, f in zip(sentences, features) if n == sentence)
+                harmless *= 1 - math.tanh(own / 2)
+            total += importance * math.log(1 - harmless if label else harmless)
+        return total
+
+    ddl = "label int, weight double, sentences array<int>, features array<int>"
+    up, down = toxicity._pulls(spark.createDataFrame(bags, ddl), at := np.array([0.7, 0.2, 0.05]))
+    slopes = [(log_likelihood(at + step) - log_likelihood(at)) / 1e-7 for step in 1e-7 * np.eye(3)]
+    assert up - down == pytest.approx(slopes, rel=1e-4)
+
+
+def test_quality_scores_equal_plain_zstandard(docs, training_tables):
+    model = quality.train_quality_model(*training_tables)
+
+    def size(part, dictionary):
+        known = zstandard.ZstdCompressionDict(dictionary)
+        return len(zstandard.ZstdCompressor(3, known, write_dict_id=False).compress(part))
+
+    def judged(data):
+        count, saved = math.ceil(len(data) / 1_024), 0
+        for n in range(count):
+            part = data[len(data) * n // count : len(data) * (n + 1) // count]
+            saved += size(part, model.bad_dictionary) - size(part, model.good_dictionary)
+        margin = (saved + 100 * model.typical_margin) / (len(data) + 100)
+        return margin, np.interp(margin, model.margins, model.scores) if data else 0
+
+    good = prose(random.Random(16), 70)
+    texts = [*ODD_TEXTS[:-1], good, good.upper().replace(" ", " $$$ ")]
+    found = values(quality.score_quality(docs(texts), model), "doc_id", "margin", "score")
+    assert found == [(n, *judged((text or "").encode())) for n, text in enumerate(texts)]
+    assert found[-2][2] > 0.9 and found[-1][2] < 0.1
+
+
+@pytest.mark.parametrize("bound", [12 << 20, 1 << 20], ids=["all fit", "none fits"])
+def test_very_long_junk_is_learned_from(spark, docs, bound):
+    chance = random.Random(17)
+    junk = [prose(chance, 16_000).upper().replace(" ", " $$$ ") for _ in range(4)]
+    rows = docs([*junk, *(prose(chance, 20) for _ in range(40))])
+    labels = frame(spark, "labels", [(n, int(n >= 4)) for n in range(44)])
+    model = quality.train_quality_model(rows, labels, bytes_per_class=bound)
+    assert min(map(len, junk)) > 1_280_000
+    assert values(quality.keep_good(rows, model, 0.7), "doc_id") == [*range(4, 44)]
 
 
 def test_junk_after_a_good_start_is_rejected_and_other_columns_stay(docs, training_tables):
