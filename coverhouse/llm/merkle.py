@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverhouse.llm.arrays import let, running, total
-from coverhouse.llm.corpus import texts_of
+from coverhouse.llm.corpus import text_or_empty, texts_of
 from coverhouse.operators.lookups import lookup
 
 # Hashes below this one close a section.
@@ -103,6 +103,32 @@ def first_edit(one: Column, other: Column) -> Column:
     return F.when(one["root"] != other["root"], located)
 
 
+def compare_versions(versions: DataFrame) -> DataFrame:
+    """Compare each `text` with its `edited` version and, as a yardstick, with the `following` text.
+
+    Returns `doc_id`, `n_chars`, a digest of the edited text, both fingerprints, both likenesses and
+    the `first_edit`. Nothing is shuffled.
+    """
+    texts = {name: text_or_empty(name) for name in ("text", "edited", "following")}
+    trees = versions.select(
+        "doc_id",
+        F.length(texts["text"]).cast("long").alias("n_chars"),
+        F.sha2(texts["edited"], 256).alias("edited_sha256"),
+        *[merkle_tree(text).alias(name) for name, text in texts.items()],
+    )
+    own, edited, following = map(F.col, texts)
+    return trees.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        own["root"].alias("fingerprint"),
+        edited["root"].alias("edited_fingerprint"),
+        likeness(own, edited).alias("near_edited"),
+        likeness(own, following).alias("near_next"),
+        first_edit(own, edited).alias("first_edit"),
+    )
+
+
 def changed_paragraphs(old: DataFrame, new: DataFrame) -> DataFrame:
     """Compare two tables of `fingerprints` by `doc_id`, level by level, without their texts.
 

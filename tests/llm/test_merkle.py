@@ -34,6 +34,24 @@ def test_roots_of_odd_rows(docs):
     assert merkle.fingerprints(docs([])).isEmpty()
 
 
+def test_every_column_of_a_comparison_of_versions(docs):
+    def likeness(one, other):
+        ours, theirs = set(one.split("\n")), set(other.split("\n"))
+        return one == other or len("".join(ours & theirs)) / (len("".join(ours | theirs)) + 1)
+
+    edited, following = F.concat("text", F.lit("\nmore")), F.lit("one\ntwo")
+    report = merkle.compare_versions(
+        docs(ODD_TEXTS).withColumns({"edited": edited, "following": following})
+    )
+    expected = []
+    for doc_id, text in enumerate(ODD_TEXTS):
+        old, new = ("", "") if text is None else (text, f"{text}\nmore")
+        digests = hashlib.sha256(new.encode()).hexdigest(), root_by_hand(old), root_by_hand(new)
+        near = likeness(old, new), likeness(old, "one\ntwo")
+        expected.append((doc_id, len(old), *digests, *near, len(old) + 1 if new else None))
+    assert values(report, *report.columns) == expected
+
+
 def test_likeness_and_first_edit_of_all_pairs_of_short_texts(spark):
     chance, paragraphs = random.Random(2), ["", "a", "bé", "c😀c", "dddd", "e e e", "ffffff"]
     texts = {"\n".join(chance.choices(paragraphs, k=chance.randint(0, 6))) for _ in range(25)}
