@@ -7,13 +7,15 @@ table are treated as each operator in `coverhouse.llm` describes.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverhouse.llm import jobs, mixing, pieces, quality, secret_scan
 from coverhouse.llm.corpus import numbered_as_stored, read_table, tokenizer_file
 from coverhouse.llm.jaccard import JaccardJoin
-from coverhouse.storage.scratch import materialize
+from coverhouse.storage.scratch import materialize, staged
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +37,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents to meet the sources' targets, and sort them for training."""
+    """Repeat or leave out documents to meet the sources' targets, and sort them for training.
+
+    Only if whole documents would miss a target by over 0.5% is the source's last use shortened.
+    """
     ordered = mixing.training_order(docs, mixing.plan_mix(docs, jobs.CURRICULUM))
     return ordered.select("document.*")
 
@@ -57,8 +62,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each on the Parquet files of the one before."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents, each on the Parquet files of the one before.
+
+    A stage's files are removed as soon as the next stage has written its own.
+    """
+    *filters, last = (stage for _, stage in STAGES)
+    docs, files = read_table(spark, sf_dir, "documents"), ExitStack()
+    for stage in filters:
+        with files.pop_all():
+            docs = files.enter_context(staged(stage(spark, docs, sf_dir)))
+    with files:
+        return materialize(last(spark, docs, sf_dir))
