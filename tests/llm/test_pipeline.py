@@ -1,14 +1,16 @@
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from coverhouse.llm import jobs, merkle, mixing
-from coverhouse.llm.corpus import read_table, tokenizer_file
+from coverhouse.llm.corpus import numbered_as_stored, read_table, tokenizer_file
+from coverhouse.storage import files
 from coverhouse.storage.scratch import materialize
 from tests.compare import records, values
-from tests.llm.made_up import ODD_TEXTS
+from tests.llm.made_up import ODD_TEXTS, table
 from tests.llm.test_jaccard import links_by_hand
 
 
@@ -34,16 +36,81 @@ def test_every_decision_takes_effect(spark, delivered, documents):
     assert len(mixed) > len(set(mixed)) and set(mixed) < redacted.keys()
     library = SentencePieceProcessor(model_file=str(tokenizer_file(jobs.PIECE_MODEL)))
     decoded = sorted((row["doc_id"], library.decode(row["ids"])) for row in kept["encoding"])
-    assert decoded == [(doc_id, redacted[doc_id]) for doc_id in mixed]
+    assert decoded == sorted((row["doc_id"], row["text"]) for row in kept["mixing"])
+    shortened = [row for row in kept["mixing"] if row["text"] != redacted[row["doc_id"]]]
+    assert len(shortened) == len({row["source"] for row in shortened})
+    assert all(redacted[row["doc_id"]].startswith(row["text"]) for row in shortened)
 
 
-@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_each_stage_takes_odd_rows(spark, docs, delivered, documents, name, stage):
-    usual = [(row["doc_id"] + 100, row["text"], row["source"]) for row in documents[:9]]
-    rows = docs([*ODD_TEXTS, *usual, *usual[:2], (None, usual[3][1])])
-    result = stage(spark, rows, delivered)
-    assert result.toArrow().num_rows > 0
-    assert name == "encoding" or result.dtypes == rows.dtypes
+@pytest.fixture
+def odd_rows(spark, docs, delivered, documents):
+    """Runs a stage on the odd texts, from id 0, and on a good text twice and once without an id."""
+    labels = read_table(spark, delivered, "labels").where("quality = 1 AND toxic = 0")
+    wanted = values(labels, "doc_id")[0]
+    good = next(row["text"] for row in documents if row["doc_id"] == wanted)
+    # The password is made up for the test.
+    rows = [*enumerate(ODD_TEXTS), (50, "password=hunter22"), *[(100, good)] * 2, (None, good)]
+
+    def run(stage, *columns):
+        result = stage(spark, docs(rows), delivered)
+        assert stage is corpus_pipeline.encode_documents or result.dtypes == docs([]).dtypes
+        return rows, values(result, *columns)
+
+    return run
+
+
+def test_the_quality_stage_drops_empty_and_junk_rows_and_keeps_every_good_one(odd_rows):
+    _, kept = odd_rows(corpus_pipeline.drop_low_quality, "doc_id")
+    assert kept[-3:] == [100, 100, None]
+    assert not {0, 1, ODD_TEXTS.index("a" * 30_000)} & set(kept)
+
+
+def test_the_duplicates_stage_keeps_one_blank_row_one_of_each_copy_and_those_without_id(odd_rows):
+    _, kept = odd_rows(corpus_pipeline.drop_near_duplicates, "doc_id")
+    assert kept == [0, 5, *range(7, len(ODD_TEXTS)), 50, 100, None]
+
+
+def test_the_secrets_stage_keeps_every_row_and_changes_only_secrets(odd_rows):
+    rows, kept = odd_rows(corpus_pipeline.redact_secrets, "doc_id", "text")
+    changed = {ODD_TEXTS.index("a" * 30_000): "[REDACTED]", 50: "password=[REDACTED]"}
+    assert kept == [(doc_id, changed.get(doc_id, text)) for doc_id, text in rows]
+
+
+def test_the_mixing_stage_takes_each_row_of_a_single_source_that_has_words(odd_rows):
+    rows, kept = odd_rows(corpus_pipeline.mix_sources, "doc_id", "text")
+    assert kept == [row for row in rows if (row[1] or "").split()]
+
+
+def test_the_encoding_stage_numbers_and_encodes_every_row(odd_rows):
+    rows, encoded = odd_rows(corpus_pipeline.encode_documents, "position", "doc_id", "ids")
+    library = SentencePieceProcessor(model_file=str(tokenizer_file(jobs.PIECE_MODEL)))
+    assert encoded == [
+        (position, doc_id, library.encode(text or "", add_bos=True, add_eos=True))
+        for position, (doc_id, text) in enumerate(rows)
+    ]
+
+
+def test_files_are_ordered_by_their_numbers_and_not_by_their_names(spark, tmp_path):
+    names = ["00007-a-c999", "00007-a-c1000", "20000-a-c000", "100000-a-c000"]
+    for place, name in enumerate(names):
+        rows = table("documents", [(2 * place,), (2 * place + 1,)])
+        pq.write_table(rows, tmp_path / f"part-{name}.snappy.parquet")
+    numbered = numbered_as_stored(spark.read.parquet(str(tmp_path)))
+    assert values(numbered, "position", "doc_id") == [*enumerate(range(8))]
+
+
+def test_a_stages_files_last_only_until_the_next_has_written_its_own(spark, corpus, monkeypatch):
+    inputs, present = [], []
+
+    def stage(spark, docs, folder):
+        inputs.append(docs.inputFiles()[0])
+        present.append([files.exists(spark, path) for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 3)
+    assert values(corpus_pipeline.run(spark, corpus(documents=[(1, "a")])), "text") == ["a"]
+    assert present == [[True], [True, True], [True, False, True]]
+    assert [files.exists(spark, path) for path in inputs] == [True, False, False]
 
 
 def test_token_ids_keep_the_order_of_the_curriculum(spark, delivered, like_a_cluster):
