@@ -11,7 +11,8 @@ No bucket is cut short: a large one is split into blocks, with one tile for each
 
 Tiles grow with the square of a home, so each node of a crowded one is first compared with just its
 centre. Those near enough form the `core`: their links are proven, and they never meet each other.
-A group of close copies thus costs one comparison for each, however large it is.
+A group of close copies thus costs one comparison for each, however large it is. The others meet in
+far larger tiles, which hold only their `departures` from the centre and none of their texts.
 
 Words are separated by ASCII white space or control characters, and compared in lower case. A text
 of fewer than n words is one n-gram, so null and empty texts are copies of each other. Rows that
@@ -32,14 +33,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from coverhouse.llm.corpus import one_row_per_id, texts_of
+from coverhouse.llm.departures import MEMBER, departures_from, member_links
 from coverhouse.llm.fragments import Fragments, Ragged, offsets_of, ranges, scramble
-from coverhouse.llm.links import (
-    LINK_SUMMARY,
-    LinkTally,
-    clique_summaries,
-    collapse_copies,
-    link_classes,
-)
+from coverhouse.llm.links import LINK_SUMMARY, LinkTally, collapse_copies, link_classes
 from coverhouse.llm.tasks import map_groups, map_slices, shuffle_partitions
 from coverhouse.operators.lookups import lookup
 from coverhouse.storage.scratch import materialize, staged
@@ -55,7 +51,8 @@ class JaccardJoin:
     """Links texts whose `n`-gram sets have a similarity of `threshold` or more.
 
     A pair right at the threshold is found with probability `recall`, and a closer one more surely.
-    Of the bandings that achieve this within `max_hashes`, the most selective is used.
+    Of the bandings that achieve this within `max_hashes`, the most selective is used. A block holds
+    about `block_size` short texts, or the departures of `crowd_block_size` near copies.
     """
 
     n: int = 5
@@ -63,6 +60,7 @@ class JaccardJoin:
     recall: float = 0.9999
     max_hashes: int = 256
     block_size: int = 256
+    crowd_block_size: int = 8_192
 
     @property
     def banding(self) -> tuple[int, int]:
@@ -102,7 +100,7 @@ class JaccardJoin:
             return *np.sort(tile["node"].to_numpy()[[left, right]], axis=0), similarity
 
         candidates = _candidates(texts, self._sketches(texts))
-        tiles = self._tiles(candidates, cores=candidates.where(F.lit(False)))
+        tiles = self._tiles(candidates, crowds=candidates.where(F.lit(False)))
         return map_groups(tiles, _TILE, listed, "left_id long, right_id long, similarity double")
 
     def _classes(self, texts: DataFrame, count_links: bool) -> DataFrame:
@@ -114,9 +112,10 @@ class JaccardJoin:
 
         sketches = self._sketches(texts)
         candidates = _candidates(texts, sketches)
-        cores = materialize(self._cores(candidates, all_linked=count_links))
-        verified = map_groups(self._tiles(candidates, cores), _TILE, summarized, LINK_SUMMARY)
-        summaries = materialize(verified.union(clique_summaries(cores, "home")))
+        crowds = materialize(self._crowds(candidates, all_linked=count_links))
+        verified = map_groups(self._tiles(candidates, crowds), _TILE, summarized, LINK_SUMMARY)
+        within = member_links(crowds, self.threshold, self.crowd_block_size)
+        summaries = materialize(verified.union(within))
         classes = link_classes(sketches, summaries)
         return classes if count_links else classes.drop("n_links")
 
@@ -134,8 +133,8 @@ class JaccardJoin:
         ddl = "id long, content binary, places long, buckets array<long>"
         return materialize(map_slices(texts, sketch, ddl))
 
-    def _cores(self, candidates: DataFrame, all_linked: bool) -> DataFrame:
-        """`node`, `copies` and `home` of those near the centre of a home of several blocks.
+    def _crowds(self, candidates: DataFrame, all_linked: bool) -> DataFrame:
+        """The members of each home of several blocks, and how they depart from its centre.
 
         With `all_linked`, any two of a core are linked: they would reach the threshold even if
         they departed from the centre in wholly different n-grams. Otherwise the centre is itself
@@ -148,23 +147,24 @@ class JaccardJoin:
             centre = _centre([np.unique(grams[row]) for row in range(len(grams))], all_linked)
             return block["home"][:1], [centre.tobytes()]
 
-        def near_centre(batch: pa.RecordBatch):
-            size, missing, extra = _departures(word_grams(batch["text"], self.n), batch["centre"])
-            sides = 2 if all_linked else 1
-            is_near = (size - sides * missing) / (size + sides * extra) >= self.threshold
-            return batch.select(["node", "copies", "home"]).filter(is_near).columns
+        def compared(batch: pa.RecordBatch):
+            grams = word_grams(batch["text"], self.n)
+            size, lacking, departures = departures_from(batch["centre"], grams)
+            added, sides = departures.lengths - lacking, 2 if all_linked else 1
+            is_core = (size - sides * lacking) / (size + sides * added) >= self.threshold
+            member = batch.select(["node", "copies", "home"]).columns
+            return *member, is_core, size, lacking, departures.as_lists()
 
         blocks = F.ceil(F.sum("places") / self.block_size).alias("blocks")
         crowded = materialize(candidates.groupBy("home").agg(blocks).where("blocks > 1"))
         members = candidates.select("node", "copies", "home", "text")
         voters = lookup(members, crowded, "home", "inner").where("pmod(hash(node), blocks) = 0")
         centres = materialize(map_groups(voters, ["home"], centre_of, "home long, centre binary"))
-        crowds = lookup(members, centres, "home", "inner")
-        return map_slices(crowds, near_centre, "node long, copies long, home long")
+        return map_slices(lookup(members, centres, "home", "inner"), compared, MEMBER)
 
-    def _tiles(self, candidates: DataFrame, cores: DataFrame) -> DataFrame:
+    def _tiles(self, candidates: DataFrame, crowds: DataFrame) -> DataFrame:
         """Each candidate's text, once for each tile in which it may have a pair to verify."""
-        marked = lookup(candidates, cores.selectExpr("node", "home AS core"), "node")
+        marked = lookup(candidates, crowds.selectExpr("node", "home AS crowd"), "node")
         seats = materialize(_seats(marked, self.block_size))
         # Tiles differ in size, and ranges deal them out more evenly than a hash would. Their number
         # is given, because Spark would merge these small but laborious partitions.
@@ -269,13 +269,13 @@ def _with_homes(members: DataFrame) -> DataFrame:
 def _seats(candidates: DataFrame, block_size: int) -> DataFrame:
     """For each node, its `block` in each home or bucket where it meets the first `partners` blocks.
 
-    The hosts are a `party` whose links are known: at home the core, and in a bucket those from its
-    best-represented home. They sit in the last blocks and meet only the strangers, so a meeting
+    The hosts are a `party` that is verified elsewhere: at home a crowd, and in a bucket those from
+    its largest home. They sit in the last blocks and meet only the strangers, so a meeting
     without strangers has no tiles at all.
     """
     meetings = F.expr(
         "array_append(transform(shared, each -> named_struct('bucket', each.bucket, 'at_home',"
-        " false, 'party', home)), named_struct('bucket', home, 'at_home', true, 'party', core))"
+        " false, 'party', home)), named_struct('bucket', home, 'at_home', true, 'party', crowd))"
     )
     entries = candidates.select("node", "places", F.inline(meetings))
     layouts = (

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from coverhouse.llm.departures import member_tiles
 from coverhouse.llm.jaccard import JaccardJoin
 from coverhouse.llm.jobs import near_duplicate_documents
 from tests.compare import values
@@ -47,7 +48,7 @@ def test_the_corpus_matches_brute_force(spark, delivered, documents):
 
 
 def test_buckets_larger_than_a_block_lose_no_link_and_count_none_twice(docs, like_a_cluster):
-    texts, join = drifting_texts(), JaccardJoin(block_size=24)
+    texts, join = drifting_texts(), JaccardJoin(block_size=24, crowd_block_size=40)
     links = links_by_hand(dict(enumerate(texts)))
     assert values(join.classes(docs(texts)), *COLUMNS) == classes_of(range(len(texts)), links)
     firsts = {texts.index(text) for text in texts}
@@ -59,7 +60,7 @@ def test_buckets_larger_than_a_block_lose_no_link_and_count_none_twice(docs, lik
 def test_deduplication_of_crowded_homes_keeps_one_of_each_class(docs):
     texts = drifting_texts()
     expected = classes_of(range(len(texts)), links_by_hand(dict(enumerate(texts))))
-    kept = JaccardJoin(block_size=24).deduplicate(docs(texts))
+    kept = JaccardJoin(block_size=24, crowd_block_size=40).deduplicate(docs(texts))
     assert values(kept, "doc_id") == [row[0] for row in expected if row[3]]
 
 
@@ -69,17 +70,22 @@ def join_without_tiles():
         def _verify(self, tile):
             raise AssertionError("A tile of pairs was verified.")
 
+        def _crowds(self, candidates, all_linked):
+            crowds = super()._crowds(candidates, all_linked)
+            assert member_tiles(crowds, self.crowd_block_size).isEmpty()
+            return crowds
+
     return Join(block_size=64)
 
 
-def form_letters(count: int, blanks: int) -> list[str]:
+def form_letters(count: int, blanks: int, fewest: int = 1) -> list[str]:
     """A form, and letters that each fill some words of it in differently."""
     chance = random.Random(5)
     form = words(chance, 200)
     letters = []
     for number in range(count):
         letter = [*form]
-        for place in chance.sample(range(200), chance.randint(1, blanks)):
+        for place in chance.sample(range(200), chance.randint(fewest, blanks)):
             letter[place] = f"entry{number}"
         letters.append(" ".join(letter))
     return [" ".join(form), *letters]
@@ -96,6 +102,21 @@ def test_looser_copies_are_dropped_without_comparing_their_pairs(docs, join_with
     assert values(join_without_tiles.deduplicate(docs(form_letters(1_500, 3))), "doc_id") == [0]
 
 
+def test_loose_copies_travel_without_their_texts_to_two_tiles_at_most(docs):
+    tile_rows = []
+
+    class Join(JaccardJoin):
+        def _tiles(self, candidates, crowds):
+            tiles = super()._tiles(candidates, crowds)
+            tile_rows.extend([tiles.count(), member_tiles(crowds, self.crowd_block_size).count()])
+            return tiles
+
+    texts = form_letters(600, blanks=4, fewest=2)
+    expected = classes_of(range(len(texts)), links_by_hand(dict(enumerate(texts))))
+    assert values(Join().classes(docs(texts)), *COLUMNS) == expected
+    assert tile_rows[0] == 0 and len(texts) <= tile_rows[1] <= 2 * len(texts)
+
+
 def test_odd_rows(docs):
     at_threshold = ["a b c d e f g h", "A  b c d e f g h i", "a b c d e f g h i j k"]
     texts = dict(enumerate([*ODD_TEXTS, ODD_TEXTS[-1] + "more", *at_threshold]))
