@@ -7,6 +7,8 @@ work is done by numpy. A graph is a matrix of neighbours, padded with -1.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from coverhouse.llm.fragments import Ragged
@@ -14,40 +16,48 @@ from coverhouse.llm.fragments import Ragged
 # Queries that advance together. Memory grows with this times the size of the shard.
 QUERY_BATCH = 256
 
+# An entry of a beam that is further than any node, stands for node -1 and is not open.
+_VACANT = np.iinfo(np.int64).max - 1
+_PAIRS_ONE_BY_ONE = 1 << 16
+
 
 def medoid(points: np.ndarray) -> int:
     """The point with the greatest total cosine to all others."""
     return int(np.argmax(points @ points.sum(0)))
 
 
-def _cosines(points: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """For each query its cosine with a row of nodes; minus infinity for padding."""
-    return np.where(nodes >= 0, (points[nodes] @ queries[:, :, None])[:, :, 0], -np.inf)
+def _cosines(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """For each query its cosine with a row of vectors."""
+    return (vectors @ queries[:, :, None])[:, :, 0]
 
 
 def greedy_search(
     points: np.ndarray, graph: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int
 ) -> np.ndarray:
-    """The `beam` best nodes that each query finds from its row of `starts`, best first."""
-    best = np.full((len(queries), beam), -1)
-    scores, is_open = np.full(best.shape, -np.inf, np.float32), np.zeros(best.shape, bool)
-    # The extra column takes the padding.
-    seen = np.zeros((len(queries), len(points) + 1), bool)
+    """The `beam` best nodes that each query finds from its row of `starts`, best first.
+
+    An entry of a beam packs the bits of a distance, a node and whether that is still open into one
+    integer, so that a plain sort orders all three.
+    """
+    beams = np.full((len(queries), beam), _VACANT)
+    # The first column takes the padding.
+    unseen = np.ones((len(queries), 1 + len(points)), bool)
+    unseen[:, 0] = False
     active, fresh = np.arange(len(queries)), starts
     while len(active):
-        fresh = np.where(seen[active[:, None], fresh], -1, fresh)
-        seen[active[:, None], fresh] = True
-        pooled = np.hstack([scores[active], _cosines(points, fresh, queries[active])])
-        kept = np.arange(len(active))[:, None], np.argsort(-pooled, axis=1)[:, :beam]
-        scores[active] = pooled[kept]
-        best[active] = np.hstack([best[active], fresh])[kept]
-        is_open[active] = np.hstack([is_open[active], fresh >= 0])[kept]
+        cells = fresh + (active * unseen.shape[1] + 1)[:, None]
+        distances = np.abs(1 - _cosines(points.take(fresh, 0), queries[active]), dtype=np.float32)
+        entries = distances.view(np.int32).astype(np.int64) << 32 | fresh << 1 | 1
+        entries[~unseen.take(cells)] = _VACANT
+        unseen.put(cells, False)
 
-        active = active[is_open[active].any(1)]
-        nearest_open = is_open[active].argmax(1)
-        is_open[active, nearest_open] = False
-        fresh = graph[best[active, nearest_open]]
-    return best
+        pooled = np.sort(np.hstack([beams[active], entries]))[:, :beam]
+        nearest_open = np.arange(len(active)), (pooled & 1).argmax(1)
+        chosen = pooled[nearest_open].astype(np.int32)
+        pooled[nearest_open] &= ~1
+        beams[active], is_open = pooled, chosen & 1 == 1
+        active, fresh = active[is_open], graph[chosen[is_open] >> 1]
+    return beams.astype(np.int32) >> 1
 
 
 def robust_prune(
@@ -60,12 +70,13 @@ def robust_prune(
     """
     candidates = np.sort(np.where(candidates == nodes[:, None], -1, candidates), axis=1)
     candidates[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = -1
-    cosines = _cosines(points, candidates, points[nodes])
+    cosines = _cosines(points.take(candidates, 0), points[nodes])
+    cosines[candidates < 0] = -np.inf
     nearest_first = np.arange(len(nodes))[:, None], np.argsort(-cosines, axis=1)
     candidates, cosines = candidates[nearest_first], cosines[nearest_first]
-    vectors = points[candidates]
+    vectors = points.take(candidates, 0)
     # For unit vectors, one minus the cosine is half the squared distance.
-    shadows = 1.2**2 * (1 - vectors @ vectors.transpose(0, 2, 1)) < (1 - cosines)[:, None, :]
+    shadows = vectors @ vectors.transpose(0, 2, 1) > 1 - (1 - cosines)[:, None, :] / 1.2**2
 
     edges, counts = np.full((len(nodes), degree), -1), np.zeros(len(nodes), int)
     alive, room = candidates >= 0, np.where(cosines >= close, degree // 2, degree)
@@ -119,10 +130,10 @@ def padded(lists: Ragged) -> np.ndarray:
 
 
 def both_ways(graph: np.ndarray) -> Ragged:
-    """Each node's neighbours along edges of either direction."""
-    sources, places = np.nonzero(graph >= 0)
+    """Each node itself, and its neighbours along edges of either direction."""
+    (sources, places), nodes = np.nonzero(graph >= 0), np.arange(len(graph))
     targets = graph[sources, places]
-    return _grouped(np.r_[sources, targets], np.r_[targets, sources], len(graph))
+    return _grouped(np.r_[nodes, sources, targets], np.r_[nodes, targets, sources], len(graph))
 
 
 def expand_range(
@@ -132,25 +143,32 @@ def expand_range(
 
     The very best are spread from in any case, as a node in range may have edges only towards them.
     Returns a matrix that marks the nodes in range which each query reached, however many they are.
+    Each node has one bit for each query, so an edge is followed once for all of them.
     """
-    seen = np.zeros((len(queries), len(points)), bool)
-    within, reached = seen.copy(), seen.copy()
-    reached[np.nonzero(best >= 0)[0], best[best >= 0]] = True
-    rows, places = np.nonzero(best[:, : 1 + best.shape[1] // 8] >= 0)
-    nodes = best[rows, places]
+
+    def as_bits(nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        marks = np.zeros((len(points), 64 * math.ceil(len(queries) / 64)), bool)
+        marks[nodes, rows] = True
+        return np.packbits(marks, axis=1).view(np.uint64)
+
+    within, (rows, places) = np.zeros((len(points), len(queries)), bool), np.nonzero(best >= 0)
+    reached, is_very_best = as_bits(best[rows, places], rows), places <= best.shape[1] // 8
+    nodes, rows, seen = best[rows, places][is_very_best], rows[is_very_best], np.uint64(0)
     while len(rows):
-        for some in _steps(len(rows)):
-            onward = edges.take(nodes[some])
-            reached[np.repeat(rows[some], onward.lengths), onward.values] = True
-        rows, nodes = np.nonzero(reached & ~seen)
-        seen |= reached
-        for some in _steps(len(rows)):
-            cosines = np.einsum("ij,ij->i", queries[rows[some]], points[nodes[some]])
-            within[rows[some], nodes[some]] = cosines >= least
-        inside = within[rows, nodes]
-        rows, nodes = rows[inside], nodes[inside]
-    return within
-
-
-def _steps(count: int, size: int = 8_192) -> list[slice]:
-    return [slice(start, start + size) for start in range(0, count, size)]
+        spreading = as_bits(nodes, rows).take(edges.values, 0)
+        reached = reached | np.bitwise_or.reduceat(spreading, edges.offsets[:-1])
+        is_new, seen = np.unpackbits((reached & ~seen).view(np.uint8)).view(bool), reached
+        nodes, rows = np.divmod(np.flatnonzero(is_new), 64 * reached.shape[1])
+        is_inside = _cosines_of_pairs(points, nodes, queries, rows) >= least
+        nodes, rows = nodes[is_inside], rows[is_inside]
+        within[nodes, rows] = True
+    return within.T
+
+
+def _cosines_of_pairs(
+    points: np.ndarray, nodes: np.ndarray, queries: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
+    """Where most queries have reached the same nodes, one matrix product serves all the pairs."""
+    if len(nodes) > _PAIRS_ONE_BY_ONE:
+        return (points @ queries.T)[nodes, rows]
+    return np.einsum("ij,ij->i", points.take(nodes, 0), queries.take(rows, 0))

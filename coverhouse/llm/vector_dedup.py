@@ -8,6 +8,9 @@
    link, in the home shard of the other, so each is counted once.
 5. Recall is audited against brute force. If it is too low, the search is repeated more widely.
 
+The links within the core of a tight crowd are proven by its centre. They are counted by prefix sums
+and never searched for, so such a crowd costs time in proportion to its size.
+
 A vector links with nothing if it is null, empty or zero, has a null or non-finite component, or has
 no label or no `vec_id`. Vectors of different lengths are never compared. Rows that share a `vec_id`
 are one vector: that with the greatest label, and then the greatest components.
@@ -27,12 +30,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverhouse.llm import proximity_graph as graphs
-from coverhouse.llm.corpus import one_row_per_id, sample_by_hash
+from coverhouse.llm.corpus import one_row_per_id
 from coverhouse.llm.fragments import Ragged, offsets_of
 from coverhouse.llm.links import LINK_SUMMARY, LinkTally, collapse_copies, link_classes
 from coverhouse.llm.tasks import map_groups, map_paired_groups, map_partitions, shuffle_partitions
-from coverhouse.llm.vector_shards import HOME, VISITOR, place_in_cells, unit_vectors
+from coverhouse.llm.vector_shards import CORE, GUEST, HOME, place_in_cells, unit_vectors
 from coverhouse.operators.lookups import lookup
+from coverhouse.operators.ordered import Running, accumulate_before
+from coverhouse.operators.summaries import stack_rows
 from coverhouse.storage.scratch import materialize
 
 
@@ -46,7 +51,10 @@ class VectorDedup:
 
     A shard is the home of about `shard_size` nodes and stores about four times as many at most.
     A query visits the shards within `spread` standard deviations of where a vector at the
-    threshold would fall. The audit compares `audit_queries` nodes, chosen by hash, with all nodes.
+    threshold would fall.
+
+    The audit compares about `audit_queries` nodes at a time, chosen by hash, with all nodes. It
+    draws more until `audit_linked` of them have links, or it has drawn the `audit_share` of all.
     """
 
     threshold: float = 0.93
@@ -56,33 +64,39 @@ class VectorDedup:
     beam: int = 20
     spread: float = 2.0
     audit_queries: int = 4_096
+    audit_linked: int = 200
+    audit_share: float = 0.05
     min_recall: float = 0.95
     attempts: int = 4
 
     def components(self, vectors: DataFrame) -> DataFrame:
         """For each `vec_id`: its `n_links`, its `component_id`, and whether it is `kept`.
 
-        The component is the smallest id that links lead to. Every row has the `audited_recall`.
+        The component is the smallest id that links lead to. Every row has the `audited_recall` and
+        the number of `audited_links` behind it. If the audit met no link, the recall is null.
         """
         rows = vectors.select(F.col("vec_id").cast("long").alias("id"), "label", "embedding")
         items = _with_content(one_row_per_id(rows, "id", ["label", "embedding"]))
         nodes = materialize(collapse_copies(items, "cell", "embedding"))
-        summaries, recall = self._audited_links(nodes)
+        summaries, audit = self._audited_links(nodes)
         named = link_classes(items, summaries).selectExpr(
             "id AS vec_id", "n_links", "class_id AS component_id", "id = class_id AS kept"
         )
         unnamed = rows.where("id IS NULL").selectExpr("id", "0L", "id", "true")
-        return named.union(unnamed).withColumn("audited_recall", F.lit(recall))
+        return named.union(unnamed).withColumns(audit)
 
-    def _audited_links(self, nodes: DataFrame) -> tuple[DataFrame, float]:
-        expected, search = materialize(self._brute_force_counts(nodes)), self
+    def _audited_links(self, nodes: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+        expected, search = self._audit(nodes), self
         for _ in range(self.attempts):
             summaries = materialize(search._links(nodes))
             found = summaries.groupBy("node").agg(F.sum("links").alias("found"))
-            share = F.expr("coalesce(avg(least(coalesce(found, 0) / expected, 1)), 1D)")
-            (recall,) = lookup(expected, found, "node").agg(share).first()
-            if recall >= self.min_recall:
-                return summaries, recall
+            share = F.expr("avg(least(coalesce(found, 0) / expected, 1))")
+            recall, links = lookup(expected, found, "node").agg(share, F.sum("expected")).first()
+            if recall is None or recall >= self.min_recall:
+                return summaries, {
+                    "audited_recall": F.lit(recall).cast("double"),
+                    "audited_links": F.lit(links or 0).cast("long"),
+                }
             search = replace(search, beam=2 * search.beam, spread=search.spread + 1)
         raise LowRecallError(f"Recall is {recall:.3f} after {self.attempts} ever wider searches.")
 
@@ -90,21 +104,40 @@ class VectorDedup:
         # Moving a vector by the threshold's distance shifts its lead between two centroids by this
         # much, over the root of the dimension.
         deviation = math.sqrt(2) * math.sqrt(2 - 2 * self.threshold)
-        placed = place_in_cells(nodes, self.shard_size, self.fan_out, self.spread * deviation)
+        reach, most = self.spread * deviation, 4 * self.shard_size
+        placed = place_in_cells(nodes, self.shard_size, self.fan_out, reach, self.threshold)
 
         # A cell that k-means could not split is cut into parts by hash; its queries visit them all.
-        # Many queries are cut into lots likewise, and a search takes one part and one lot.
-        is_stored, most = F.col("role") != VISITOR, 4 * self.shard_size
-        sizes = placed.groupBy("cell").agg(
-            F.greatest(F.ceil(F.count_if(is_stored) / most), F.lit(1)).alias("parts"),
-            F.ceil(F.count("*") / most).alias("lots"),
+        # Many queries are cut into lots likewise, and a search takes one part and one lot. Guests
+        # only help to connect a graph, so a cell that has too many of them stores none.
+        role, asks = F.col("role"), F.col("zone") != CORE
+        guests = F.count_if(role == GUEST)
+        stored = F.count_if(role == HOME) + F.when(guests <= most, guests).otherwise(0)
+        sizes = materialize(
+            placed.groupBy("cell").agg(
+                (guests <= most).alias("stores_guests"),
+                F.ceil(stored / most).alias("parts"),
+                F.ceil(F.count_if(asks) / most).alias("lots"),
+                F.sum(F.when(~asks, F.col("copies"))).alias("core_copies"),
+                F.min(F.when(role == HOME, F.col("node"))).alias("first_home"),
+            )
         )
-        rows = lookup(placed, materialize(sizes), "cell").withColumns(
-            {name: F.pmod(F.xxhash64("node"), f"{name}s") for name in ("part", "lot")}
+        rows = lookup(placed, sizes.where("parts > 0 AND lots > 0"), "cell", "inner").withColumns(
+            {
+                "is_stored": (role == HOME) | ((role == GUEST) & F.col("stores_guests")),
+                **{name: F.pmod(F.xxhash64("node"), f"{name}s") for name in ("part", "lot")},
+            }
         )
-        tasks = shuffle_partitions(nodes.sparkSession)
+        found = self._searched_links(rows)
+        if (crowds := sizes.where("core_copies > 0")).isEmpty():
+            return found
+        return found.union(_proven_links(lookup(placed.where(~asks), crowds, "cell", "inner")))
+
+    def _searched_links(self, rows: DataFrame) -> DataFrame:
+        tasks = shuffle_partitions(rows.sparkSession)
+        stored = rows.where("is_stored").select("cell", "part", "lots", "node", "embedding")
         lists = map_groups(
-            rows.where(is_stored).repartition(tasks, "cell", "part"),
+            stored.repartition(tasks, "cell", "part"),
             ["cell", "part"],
             self._build,
             "cell long, part long, lots long, node long, neighbours array<long>",
@@ -165,16 +198,26 @@ class VectorDedup:
             queries = exact_queries[some].astype(np.float32)
             best = graphs.greedy_search(points, graph, queries, starts[some], self.beam)
             reached = graphs.expand_range(points, edges, queries, best, self._nearly_in_range)
-            rows, found = np.nonzero(reached & is_home & (askers[some, None] > nodes))
-            columns, column_of = np.unique(found, return_inverse=True)
-            linked = (exact_queries[some] @ exact[columns].T)[rows, column_of] >= self.threshold
-            tally.add(len(nodes) + first + rows[linked], found[linked])
+            homes = np.flatnonzero(is_home & reached.any(0))
+            linked = reached[:, homes] & (askers[some, None] > nodes[homes])
+            linked &= exact_queries[some] @ exact[homes].T >= self.threshold
+            rows, found = np.nonzero(linked)
+            tally.add(len(nodes) + first + rows, homes[found])
         return tally.summary()
 
-    def _brute_force_counts(self, nodes: DataFrame) -> DataFrame:
+    def _audit(self, nodes: DataFrame) -> DataFrame:
         """The `expected` number of links of each audited `node` that has any."""
-        chosen = sample_by_hash(nodes, "node", self.audit_queries, nodes.count())
-        audited = nodes.sparkSession.sparkContext.broadcast(chosen.toArrow())
+        draws, counts, linked = max(1, math.ceil(nodes.count() / self.audit_queries)), [], 0
+        for draw in range(max(1, math.ceil(self.audit_share * draws))):
+            drawn = nodes.where(F.pmod(F.xxhash64("node"), F.lit(draws)) == draw)
+            queries = drawn.orderBy("node").limit(2 * self.audit_queries).toArrow()
+            counts.append(materialize(self._brute_force_counts(nodes, queries)))
+            if (linked := linked + counts[-1].count()) >= self.audit_linked:
+                break
+        return stack_rows(counts)
+
+    def _brute_force_counts(self, nodes: DataFrame, chosen: pa.Table) -> DataFrame:
+        audited = nodes.sparkSession.sparkContext.broadcast(chosen)
 
         def count(batches: Iterator[pa.RecordBatch]):
             queries = audited.value
@@ -196,17 +239,29 @@ class VectorDedup:
         return partial.groupBy("node").agg(F.sum("links").alias("expected"))
 
 
+def _proven_links(cores: DataFrame) -> DataFrame:
+    """As in any cell, a node in a core answers for its links to lesser ones at home there."""
+    is_home, copies = F.col("role") == HOME, F.col("copies")
+    sums = {"homes": Running.sum(F.when(is_home, copies)), "anyone": Running.sum(copies)}
+    ranked = accumulate_before(cores.drop("embedding"), "cell", ["node"], sums)
+    greater = F.when(is_home, F.col("core_copies") - F.col("anyone") - copies).otherwise(0)
+    links = (F.col("homes") + greater).alias("links")
+    return ranked.select("node", links, F.col("first_home").alias("joined_to")).where("links > 0")
+
+
 def _duties() -> Column:
     """The searches that need a row: as a node of its part's graph, or as a query of its lot."""
 
     def duty(part: Column, lot: Column) -> Column:
-        hosts = ((F.col("role") != VISITOR) & (part == F.col("part"))).alias("hosts")
-        asks = (lot == F.col("lot")).alias("asks")
+        hosts = (F.col("is_stored") & (part == F.col("part"))).alias("hosts")
+        asks = ((F.col("zone") != CORE) & (lot == F.col("lot"))).alias("asks")
         return F.struct(part.alias("part"), lot.alias("lot"), hosts, asks)
 
-    asking = F.transform(F.expr("sequence(0L, parts - 1)"), lambda part: duty(part, F.col("lot")))
-    hosting = F.transform(F.expr("sequence(0L, lots - 1)"), lambda lot: duty(F.col("part"), lot))
-    return F.concat(asking, F.filter(hosting, lambda each: each["hosts"] & ~each["asks"]))
+    parts = F.expr(f"IF(zone != {CORE}, sequence(0L, parts - 1), array())")
+    lots = F.expr("IF(is_stored, sequence(0L, lots - 1), array())")
+    asking = F.transform(parts, lambda part: duty(part, F.col("lot")))
+    hosting = F.transform(lots, lambda lot: duty(F.col("part"), lot))
+    return F.concat(asking, F.filter(hosting, lambda each: ~each["asks"]))
 
 
 def _with_content(rows: DataFrame) -> DataFrame:

@@ -2,11 +2,16 @@
 
 A vector is stored in the cell of its nearest centroid, its home, and as a guest in that of the
 second nearest. It also visits, as a query only, the cells whose centroid is nearly as near.
+
+K-means would cut a tight crowd into many cells that all visit each other. So a crowd that shows in
+the sample gets one cell of its own. Its core lies within half the threshold's angle of its centre,
+which proves that any two there are linked. Its fringe lies near enough to link with the core.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +21,18 @@ from pyspark.sql import functions as F
 from coverhouse.llm.fragments import scramble
 from coverhouse.llm.tasks import map_groups, map_paired_groups, shuffle_partitions
 from coverhouse.operators.lookups import lookup
+from coverhouse.operators.summaries import stack_rows
 from coverhouse.storage.scratch import materialize
 
 HOME, GUEST, VISITOR = range(3)
+# The `zone` of a row: in an ordinary cell, or in one of the two parts of a crowd.
+ORDINARY, FRINGE, CORE = range(3)
 
 _SAMPLES_PER_CENTROID = 64
+_SAMPLES_PER_CROWD = 32
 _ROWS_PER_TASK = 4_096
+# Far more than the rounding error of a cosine.
+_MARGIN = 1e-9
 
 
 def unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -33,8 +44,10 @@ def unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def place_in_cells(nodes: DataFrame, cell_size: int, fan_out: int, reach: float) -> DataFrame:
-    """Split the `cell` of each `node`, `copies` and `embedding`; return rows with a `role` in each.
+def place_in_cells(
+    nodes: DataFrame, cell_size: int, fan_out: int, reach: float, threshold: float
+) -> DataFrame:
+    """Split the `cell` of each `node`, `copies` and `embedding`; add its `role` and `zone` in each.
 
     Cells end up as the home of about `cell_size` nodes. A level splits a cell `fan_out` ways at
     most, with centroids fitted on a sample of about 64 nodes for each. A node visits the centroids
@@ -48,14 +61,19 @@ def place_in_cells(nodes: DataFrame, cell_size: int, fan_out: int, reach: float)
         "embedding",
         "cell",
         F.lit(HOME).alias("role"),
+        F.lit(ORDINARY).alias("zone"),
         (reach / F.sqrt(F.size("embedding"))).alias("slack"),
     )
-    for _ in range(levels):
-        placed = materialize(_split_cells(placed, cell_size, fan_out))
-    return placed.drop("slack")
+    crowds, angle = [], math.acos(threshold)
+    for _ in range(levels - 1):
+        placed = materialize(_split_cells(placed, cell_size, fan_out, angle))
+        crowds.append(placed.where(F.col("zone") != ORDINARY))
+        placed = placed.where(F.col("zone") == ORDINARY)
+    last = materialize(_split_cells(placed, cell_size, fan_out, angle))
+    return stack_rows([last, *crowds]).drop("slack")
 
 
-def _split_cells(placed: DataFrame, cell_size: int, fan_out: int) -> DataFrame:
+def _split_cells(placed: DataFrame, cell_size: int, fan_out: int, angle: float) -> DataFrame:
     cells = placed.groupBy("cell").agg(
         F.count_if(F.col("role") == HOME).alias("homes"),
         F.ceil(F.count("*") / _ROWS_PER_TASK).alias("lots"),
@@ -64,21 +82,33 @@ def _split_cells(placed: DataFrame, cell_size: int, fan_out: int) -> DataFrame:
     rows = lookup(placed, materialize(cells.withColumn("ways", ways)), "cell").where("homes > 0")
     draw = F.expr("pmod(xxhash64(node, cell), greatest(homes, 1))")
     sample = rows.where((F.col("role") == HOME) & (draw < F.col("ways") * _SAMPLES_PER_CENTROID))
-    models = map_groups(sample, ["cell"], _fit_centroids, "cell long, lots long, centroids binary")
+    ddl = "cell long, lots long, centroids binary, crowds binary"
+    models = map_groups(sample, ["cell"], partial(_fit_cell, angle=angle), ddl)
     dealt = rows.withColumn("lot", F.expr("pmod(xxhash64(node), lots)"))
     return map_paired_groups(
         dealt.repartition(shuffle_partitions(placed.sparkSession), "cell", "lot"),
         models.withColumn("lot", F.expr("explode(sequence(0L, lots - 1))")),
         ["cell", "lot"],
-        _route,
+        partial(_route, angle=angle),
         placed.schema.toNullable().toDDL(),
     )
 
 
-def _fit_centroids(sample: pa.Table):
-    """Spherical k-means. A centroid that attracts nothing is dropped."""
+def _fit_cell(sample: pa.Table, angle: float):
+    """The centroids of a cell's ordinary nodes, and the centres of its crowds."""
     points = unit_vectors(sample.sort_by("node")["embedding"]).astype(np.float32)
-    centroids = np.random.default_rng(0).permutation(points)[: sample["ways"][0].as_py()]
+    ways = sample["ways"][0].as_py()
+    centroids = _k_means(points, ways)
+    centres, others = _find_crowds(points, centroids, angle)
+    if len(centres):
+        ways = math.ceil(ways * len(others) / len(points))
+        centroids = _k_means(others, ways) if ways else centroids[:1]
+    return sample["cell"][:1], sample["lots"][:1], [centroids.tobytes()], [centres.tobytes()]
+
+
+def _k_means(points: np.ndarray, count: int) -> np.ndarray:
+    """Spherical k-means. A centroid that attracts nothing is dropped."""
+    centroids = np.random.default_rng(0).permutation(points)[:count]
     for _ in range(8):
         sums = np.zeros_like(centroids)
         for some in np.array_split(points, math.ceil(len(points) / _ROWS_PER_TASK)):
@@ -86,25 +116,54 @@ def _fit_centroids(sample: pa.Table):
         lengths = np.linalg.norm(sums, axis=1)
         if lengths.any():
             centroids = sums[lengths > 0] / lengths[lengths > 0, None]
-    return sample["cell"][:1], sample["lots"][:1], [centroids.tobytes()]
+    return centroids
+
 
+def _find_crowds(
+    points: np.ndarray, seeds: np.ndarray, angle: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Move each seed to the mean of the points around it; return the crowded ones, and the rest."""
+    centres = []
+    for centre in seeds:
+        for radius in (angle, angle / 2):
+            total = centre + points[points @ centre >= math.cos(radius)].sum(0)
+            centre = total / np.linalg.norm(total)
+        if (is_core := points @ centre >= math.cos(angle / 2)).sum() >= _SAMPLES_PER_CROWD:
+            centres.append(centre)
+            points = points[~is_core]
+    return np.array(centres, np.float32), points
 
-def _route(rows: pa.Table, model: pa.Table):
+
+def _route(rows: pa.Table, model: pa.Table, angle: float):
     if not len(rows):
-        return [[]] * 6
+        return [[]] * 7
     points, roles = unit_vectors(rows["embedding"]), rows["role"].to_numpy()
-    centroids = np.frombuffer(model["centroids"][0].as_py(), np.float32)
-    cosines = points @ centroids.reshape(-1, points.shape[1]).T
-    slack = rows["slack"].to_numpy()[:, None] - (cosines.max(1, keepdims=True) - cosines)
 
+    def cosines_with(name: str) -> np.ndarray:
+        flat = np.frombuffer(model[name][0].as_py(), np.float32).astype(np.float64)
+        centres = flat.reshape(-1, points.shape[1])
+        return points @ (centres / np.linalg.norm(centres, axis=1, keepdims=True)).T
+
+    # The first core that a node lies in becomes its home, and everywhere else it only visits.
+    closeness = cosines_with("crowds")
+    is_core = closeness >= math.cos(angle / 2) + _MARGIN
+    crowd_roles = np.where(closeness >= math.cos(min(1.5 * angle, math.pi)) - _MARGIN, VISITOR, -1)
+    crowd_roles[is_core & (is_core.cumsum(1) == 1) & (roles == HOME)[:, None]] = HOME
+    roles = np.where(is_core.any(1), VISITOR, roles)
+
+    cosines = cosines_with("centroids")
+    slack = rows["slack"].to_numpy()[:, None] - (cosines.max(1, keepdims=True) - cosines)
     new_roles = np.where(slack >= 0, VISITOR, -1)
     everyone, nearest = np.arange(len(rows)), cosines.argmax(1)
     cosines[everyone, nearest] = -np.inf
     new_roles[roles == HOME, cosines.argmax(1)[roles == HOME]] = GUEST
     new_roles[everyone, nearest] = roles
 
-    sources, children = np.nonzero(new_roles >= 0)
+    new_roles = np.hstack([new_roles, crowd_roles])
+    zones = np.hstack([np.full(slack.shape, ORDINARY), np.where(is_core, CORE, FRINGE)])
+    slack = np.hstack([np.maximum(slack, 0), np.zeros(is_core.shape)])
+    sources, children = chosen = np.nonzero(new_roles >= 0)
     parents = rows["cell"].to_numpy().view(np.uint64)[sources]
     cells = scramble(parents + children.astype(np.uint64)).view(np.int64)
     copied = rows.select(["node", "copies", "embedding"]).take(sources).columns
-    return *copied, cells, new_roles[sources, children], np.maximum(slack[sources, children], 0)
+    return *copied, cells, new_roles[chosen], zones[chosen], slack[chosen]

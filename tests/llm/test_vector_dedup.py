@@ -50,9 +50,11 @@ def test_nearly_all_links_are_found_and_no_false_one(planted, fan_out, like_a_cl
 
 def test_the_audit_widens_a_poor_search_or_fails_it(planted):
     poor = dict(shard_size=40, spread=0, beam=4, min_recall=0.9)
+    # The crowd's links are proven however poor the search is, so it is left out.
+    pairs = planted[0].limit(2_000)
     with pytest.raises(LowRecallError):
-        VectorDedup(**poor, attempts=1).components(planted[0])
-    assert VectorDedup(**poor).components(planted[0]).first().audited_recall >= 0.9
+        VectorDedup(**poor, attempts=1).components(pairs)
+    assert VectorDedup(**poor).components(pairs).first().audited_recall >= 0.9
 
 
 def test_a_crowd_that_no_clustering_splits_is_cut_into_parts_and_loses_no_link(spark):
@@ -61,6 +63,48 @@ def test_a_crowd_that_no_clustering_splits_is_cut_into_parts_and_loses_no_link(s
     assert values(result, "n_links", "component_id") == [(119, -60)] * 120
 
 
+@pytest.mark.parametrize("fan_out", [64, 3])
+def test_crowds_that_overlap_and_their_fringes_count_each_link_once(spark, fan_out):
+    random = np.random.default_rng(18)
+    centres = unit(random.normal(size=24) + random.normal(size=(3, 24)) * [[0], [0.15], [0.4]])
+    noise = random.normal(size=(1_500, 24)) * random.choice([0.01] * 4 + [0.04, 0.07], (1_500, 1))
+    points = np.vstack([np.repeat(centres, 500, 0) + noise, random.normal(size=(400, 24))])
+    points = random.permutation(np.vstack([points, points[::30]])).astype(np.float32)
+    exact = unit(points.astype(float))
+    links = np.argwhere(np.triu(exact @ exact.T >= 0.93, 1)).tolist()
+    expected = np.array(classes_of(range(len(points)), links))
+
+    vectors = frame(spark, "embeddings", [(n, row, 0) for n, row in enumerate(points.tolist())])
+    result = VectorDedup(shard_size=64, fan_out=fan_out).components(vectors)
+    found = np.array(values(result, *COLUMNS))
+    assert (found[:, 1] <= expected[:, 1]).all() and (found[:, 2] == expected[:, 2]).mean() > 0.99
+    assert found[:, 1].sum() >= 0.99 * expected[:, 1].sum()
+
+
+def test_a_tight_crowd_is_counted_exactly_and_enters_no_graph(spark):
+    class Watched(VectorDedup):
+        def _build(self, shard):
+            assert shard["node"].to_numpy().max() < 0, "A member of the crowd is in a graph."
+            return super()._build(shard)
+
+    component = "float(IF(id < 0, 1, 0.1) * xxhash64(id, n) / pow(2, 63) + IF(id < 0, 0, 1))"
+    vectors = spark.range(-2_000, 100_000).selectExpr(
+        "id AS vec_id", "0 AS label", f"transform(sequence(1, 32), n -> {component}) AS embedding"
+    )
+    counted = Watched().components(vectors).where("vec_id >= 0").groupBy("n_links", "component_id")
+    assert values(counted.count(), "n_links", "component_id", "count") == [(99_999, 0, 100_000)]
+
+
+def test_an_audit_draws_until_it_has_links_and_never_invents_a_recall(spark):
+    points = np.random.default_rng(19).normal(size=(600, 32))
+    apart = [(number, point, 0) for number, point in enumerate(points.tolist())]
+    one_pair = [*apart, (600, (2 * points[0]).tolist(), 0)]
+    dedup = VectorDedup(audit_queries=150, audit_linked=2, audit_share=1)
+    for rows, audit in ((apart, (None, 0)), (one_pair, (1, 2))):
+        result = dedup.components(frame(spark, "embeddings", rows))
+        assert set(values(result, "audited_recall", "audited_links")) == {audit}
+
+
 def test_odd_rows(spark, corpus):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]]
     rows = [(n, vector, 0) for n, vector in enumerate(unusable * 2, 10)]
