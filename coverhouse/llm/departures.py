@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverhouse.llm.fragments import Ragged, offsets_of
@@ -34,6 +34,8 @@ _TILE = ("home", "first_block", "second_block")
 # A member fills one place in a block, and one more for each this many departures.
 _DEPARTURES_PER_PLACE = 64
 _ROWS_PER_STRIP = 32
+# Blocks grow beyond their smallest size only once a crowd has this many, and so keeps tasks busy.
+_AMPLE_BLOCKS = 8
 
 
 def departures_from(centres: pa.Array, grams: Ragged) -> tuple[np.ndarray, np.ndarray, Ragged]:
@@ -46,20 +48,27 @@ def departures_from(centres: pa.Array, grams: Ragged) -> tuple[np.ndarray, np.nd
     return *sizes, Ragged(np.concatenate(found), offsets_of([*map(len, found)]))
 
 
-def member_links(members: DataFrame, threshold: float, block_size: int) -> DataFrame:
+def member_links(members: DataFrame, threshold: float, smallest: int, largest: int) -> DataFrame:
     """The summaries of all links within each home. Its core is taken to be linked throughout."""
     verify = partial(_verify, threshold=threshold)
-    verified = map_groups(member_tiles(members, block_size), _TILE, verify, LINK_SUMMARY)
+    verified = map_groups(member_tiles(members, smallest, largest), _TILE, verify, LINK_SUMMARY)
     return verified.union(clique_summaries(members.where("is_core"), "home"))
 
 
-def member_tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Each member once for each tile. The core sits in the last blocks and meets only the rest."""
-    places = F.least(F.expr(f"1 + size(departures) div {_DEPARTURES_PER_PLACE}"), F.lit(block_size))
+def member_tiles(members: DataFrame, smallest: int, largest: int) -> DataFrame:
+    """Each member once for each tile, of two blocks with `smallest` to `largest` places.
+
+    The core sits in the last blocks, which meet only those of the rest.
+    """
+    places = F.least(F.expr(f"1 + size(departures) div {_DEPARTURES_PER_PLACE}"), F.lit(largest))
     is_core, spread = F.col("is_core"), F.hash("node")
+
+    def blocks(chosen: Column) -> Column:
+        total = F.sum(F.when(chosen, places).otherwise(0))
+        return F.ceil(F.greatest(total / largest, F.least(total / smallest, F.lit(_AMPLE_BLOCKS))))
+
     layouts = members.groupBy("home").agg(
-        F.ceil(F.sum(F.when(~is_core, places)) / block_size).alias("loose_blocks"),
-        F.ceil(F.sum(F.when(is_core, places).otherwise(0)) / block_size).alias("core_blocks"),
+        blocks(~is_core).alias("loose_blocks"), blocks(is_core).alias("core_blocks")
     )
     loose, core = F.col("loose_blocks"), F.col("core_blocks")
     block = F.when(is_core, loose + F.pmod(spread, core)).otherwise(F.pmod(spread, loose))

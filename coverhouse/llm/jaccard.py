@@ -114,7 +114,7 @@ class JaccardJoin:
         candidates = _candidates(texts, sketches)
         crowds = materialize(self._crowds(candidates, all_linked=count_links))
         verified = map_groups(self._tiles(candidates, crowds), _TILE, summarized, LINK_SUMMARY)
-        within = member_links(crowds, self.threshold, self.crowd_block_size)
+        within = member_links(crowds, self.threshold, self.block_size, self.crowd_block_size)
         summaries = materialize(verified.union(within))
         classes = link_classes(sketches, summaries)
         return classes if count_links else classes.drop("n_links")

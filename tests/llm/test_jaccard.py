@@ -72,7 +72,7 @@ def join_without_tiles():
 
         def _crowds(self, candidates, all_linked):
             crowds = super()._crowds(candidates, all_linked)
-            assert member_tiles(crowds, self.crowd_block_size).isEmpty()
+            assert member_tiles(crowds, self.block_size, self.crowd_block_size).isEmpty()
             return crowds
 
     return Join(block_size=64)
@@ -102,19 +102,22 @@ def test_looser_copies_are_dropped_without_comparing_their_pairs(docs, join_with
     assert values(join_without_tiles.deduplicate(docs(form_letters(1_500, 3))), "doc_id") == [0]
 
 
-def test_loose_copies_travel_without_their_texts_to_two_tiles_at_most(docs):
-    tile_rows = []
-
+def test_loose_copies_are_verified_without_their_texts(docs):
     class Join(JaccardJoin):
-        def _tiles(self, candidates, crowds):
-            tiles = super()._tiles(candidates, crowds)
-            tile_rows.extend([tiles.count(), member_tiles(crowds, self.crowd_block_size).count()])
-            return tiles
+        def _verify(self, tile):
+            raise AssertionError("A tile of texts was verified.")
 
-    texts = form_letters(600, blanks=4, fewest=2)
+    texts = form_letters(400, blanks=4, fewest=2)
     expected = classes_of(range(len(texts)), links_by_hand(dict(enumerate(texts))))
     assert values(Join().classes(docs(texts)), *COLUMNS) == expected
-    assert tile_rows[0] == 0 and len(texts) <= tile_rows[1] <= 2 * len(texts)
+
+
+def test_tile_rows_grow_with_a_crowd_until_its_blocks_are_full(spark):
+    def tile_rows(size):
+        member = ("id AS node", "0 AS home", "false AS is_core", "sequence(1, 40) AS departures")
+        return member_tiles(spark.range(size).selectExpr(*member), 256, 8_192).count()
+
+    assert [tile_rows(size) / size for size in (500, 2_000, 64_000, 80_000)] == [2, 8, 8, 10]
 
 
 def test_odd_rows(docs):
