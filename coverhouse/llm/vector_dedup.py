@@ -131,7 +131,8 @@ class VectorDedup:
         found = self._searched_links(rows)
         if (crowds := sizes.where("core_copies > 0")).isEmpty():
             return found
-        return found.union(_proven_links(lookup(placed.where(~asks), crowds, "cell", "inner")))
+        cores = lookup(placed.where(~asks), crowds, "cell", "inner")
+        return found.union(materialize(_proven_links(cores)))
 
     def _searched_links(self, rows: DataFrame) -> DataFrame:
         tasks = shuffle_partitions(rows.sparkSession)

@@ -49,12 +49,12 @@ def test_nearly_all_links_are_found_and_no_false_one(planted, fan_out, like_a_cl
 
 
 def test_the_audit_widens_a_poor_search_or_fails_it(planted):
-    poor = dict(shard_size=40, spread=0, beam=4, min_recall=0.9)
+    poor = dict(shard_size=40, spread=0, beam=4, min_recall=0.995)
     # The crowd's links are proven however poor the search is, so it is left out.
     pairs = planted[0].limit(2_000)
     with pytest.raises(LowRecallError):
         VectorDedup(**poor, attempts=1).components(pairs)
-    assert VectorDedup(**poor).components(pairs).first().audited_recall >= 0.9
+    assert VectorDedup(**poor).components(pairs).first().audited_recall >= 0.995
 
 
 def test_a_crowd_that_no_clustering_splits_is_cut_into_parts_and_loses_no_link(spark):
