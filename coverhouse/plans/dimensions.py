@@ -311,15 +311,20 @@ def set_aside_by_day(warehouse: Warehouse, dimension: Dimension) -> dict[date, i
     return {date.fromisoformat(day): count for day, count in counts.items()}
 
 
-def _set_aside(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> dict[date, int]:
-    """Keep those of `rows` that the version valid on their day does not reflect, and count them."""
-    tracking, aside = dimension.tracking, warehouse.table(dimension.overtaken)
+def _unreflected(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> DataFrame:
+    """Those of some source rows that the version valid on their day does not reflect."""
+    tracking = dimension.tracking
     history = all_versions(warehouse, dimension).selectExpr(
         tracking.business_key, "valid_from", "valid_to", f"{tracking.state} AS _stored"
     )
     compared = lookup_version(rows, history, tracking.business_key, "extract_date")
-    unmerged = compared.where(f"_stored IS NULL OR {tracking.differs_from('_stored')}")
-    with staged(unmerged.to(aside.schema)) as late:
+    return compared.where(f"_stored IS NULL OR {tracking.differs_from('_stored')}")
+
+
+def _set_aside(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> dict[date, int]:
+    """Keep the unreflected rows, and count their records for each day."""
+    tracking, aside = dimension.tracking, warehouse.table(dimension.overtaken)
+    with staged(_unreflected(warehouse, dimension, rows).to(aside.schema)) as late:
         records = F.count_distinct(tracking.business_key)
         if counts := dict(late.groupBy("extract_date").agg(records).collect()):
             days = sorted(map(str, counts))
@@ -329,6 +334,16 @@ def _set_aside(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> d
     return counts
 
 
+def _release(warehouse: Warehouse, dimension: Dimension, day: date) -> None:
+    """Leave aside only those of a day's rows that the history still does not reflect."""
+    aside, counts = warehouse.table(dimension.overtaken), _bookmarks(warehouse, dimension).set_aside
+    if str(day) in counts:
+        aside.replace(_unreflected(warehouse, dimension, aside.read([day])), [day])
+        left = aside.read([day]).select(dimension.business_key).distinct().count()
+        counts = {each: count for each, count in {**counts, str(day): left}.items() if count}
+        warehouse.table(dimension.layout).publish(Load(), notes={"set_aside": counts})
+
+
 def merge_extracts(
     warehouse: Warehouse,
     dimension: Dimension,
@@ -392,7 +407,15 @@ def backfill_extract(
     """Work the extract of `day` into a history that has moved past it, keeping every key.
 
     Of the later `extracts`, only each id's next row is used: it says how long a late state lasted.
+    Rows that were set aside and are now reflected leave `<source>_overtaken`.
     """
+    _insert_extract(warehouse, dimension, extracts, day)
+    _release(warehouse, dimension, day)
+
+
+def _insert_extract(
+    warehouse: Warehouse, dimension: Dimension, extracts: DataFrame, day: date
+) -> None:
     table, tracking, key = warehouse.table(dimension.layout), dimension.tracking, dimension.key
     through = max(day, loaded_through(warehouse, dimension))
     extracts = extracts.where(F.col("extract_date").between(day, through))
@@ -423,9 +446,7 @@ def backfill_extract(
         )
         new = merge.new_versions(changes.where(F.isnull(key)))
         versions = stack_rows([stored.join(changes, key, "left_anti"), redated, new])
-        waiting = {other: n for other, n in merge.old.set_aside.items() if other != str(day)}
-        notes = asdict(replace(merge.new, set_aside=waiting))
-        table.replace(versions, notes=notes, based_on=merge.base)
+        table.replace(versions, notes=asdict(merge.new), based_on=merge.base)
 
 
 def adopt_history(

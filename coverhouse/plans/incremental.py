@@ -17,7 +17,7 @@ from coverhouse.operators.records import earliest_per_key
 from coverhouse.operators.summaries import stack_rows
 from coverhouse.operators.tallies import Tally
 from coverhouse.plans.calendar import CALENDAR
-from coverhouse.plans.dimensions import Dimension, all_versions, closes_missing
+from coverhouse.plans.dimensions import Dimension, all_versions, closes_missing, current_versions
 from coverhouse.plans.facts import (
     FACTS,
     REJECTED,
@@ -128,7 +128,7 @@ def rows_in_question(warehouse: Warehouse, batch: Sources, fact: Fact) -> DataFr
     """The stored rows that an upsert must look at again, found in one pruned pass over the fact.
 
     They are those in the batch, those that missed a lookup in a table which has changed since, and
-    those whose parent has changed or gone. Ids above the greatest stored one are not looked for.
+    those whose parent has gone or hands down another value. Ids above all stored ones are new.
     """
     arrived = batch.read(fact.reads[0].name)
     may_be_stored = F.col(fact.grain) <= stored_tally(warehouse, fact)["greatest"]
@@ -143,11 +143,10 @@ def rows_in_question(warehouse: Warehouse, batch: Sources, fact: Fact) -> DataFr
     if not any(map(has_changed, [CALENDAR, *layouts.values()])):
         return stored_under(all_rows(warehouse, fact), sought)
     for dimension in fact.dimensions:
-        if has_changed(dimension.layout) and (reasons := _closings(warehouse, fact, dimension)):
-            since = notes.get("linked_through", {}).get(dimension.name, date.min)
-            sought[dimension.business_key] = all_versions(warehouse, dimension).where(
-                F.col("close_reason").isin(reasons) & F.expr(f"valid_to >= DATE '{since}'")
-            )
+        inherited = [name for name, parent in fact.inherited.items() if parent is dimension]
+        if has_changed(dimension.layout) and (inherited or closes_missing(warehouse, dimension)):
+            since = notes.get("linked_through", {}).get(dimension.name, str(date.min))
+            sought[dimension.business_key] = _outdated(warehouse, dimension, inherited, since)
     unresolved = [
         F.isnotnull(f"unresolved_{name}")
         for name, key in fact.optional.items()
@@ -157,10 +156,13 @@ def rows_in_question(warehouse: Warehouse, batch: Sources, fact: Fact) -> DataFr
     return found.union(rejected_rows(warehouse, fact))
 
 
-def _closings(warehouse: Warehouse, fact: Fact, dimension: Dimension) -> list[str]:
-    """The reasons for closing a version that can alter the fact's rows."""
-    reasons = ["missing"] if closes_missing(warehouse, dimension) else []
-    return reasons + ["changed"] * (dimension in fact.inherited.values())
+def _outdated(
+    warehouse: Warehouse, dimension: Dimension, columns: Sequence[str], since: str
+) -> DataFrame:
+    """The ids that have gone since a day, or that had other values in `columns` than they have."""
+    state = (dimension.business_key, *columns)
+    closed = all_versions(warehouse, dimension).where(f"valid_to >= DATE '{since}'")
+    return closed.select(*state).subtract(current_versions(warehouse, dimension).select(*state))
 
 
 def _adding(tally: Tally, warehouse: Warehouse, fact: Fact, notes: Notes) -> NewNotes:

@@ -16,6 +16,7 @@ from coverhouse.plans.dimensions import (
     load_dimension,
     load_dimensions,
     merge_extracts,
+    set_aside_by_day,
     versions_on,
 )
 from coverhouse.quality.integrity import history_faults
@@ -175,6 +176,17 @@ def test_a_late_delivery_as_large_as_the_first_is_set_aside(
     assert "policyholders_overtaken" in caplog.text
 
 
+def test_a_backfill_releases_just_the_rows_that_it_works_in(load_customers, warehouse):
+    load_customers(living_at("A", TODAY))
+    load_customers(*[living_at("B", APRIL, customer_id=number) for number in (2, 3)])
+    aside = warehouse.table(CUSTOMER.overtaken)
+    backfill_extract(warehouse, CUSTOMER, aside.read().where("customer_id = 2"), APRIL)
+    assert values(aside.read(), "customer_id") == [3]
+    assert set_aside_by_day(warehouse, CUSTOMER) == {APRIL: 1}
+    backfill_extract(warehouse, CUSTOMER, aside.read(), APRIL)
+    assert aside.read().isEmpty() and not set_aside_by_day(warehouse, CUSTOMER)
+
+
 def test_a_delivery_that_was_seen_is_not_merged_again(load_customers, monkeypatch):
     rows = [living_at("A", APRIL), living_at("B", TODAY), living_at("C", TODAY, customer_id=2)]
     before = load_customers(*rows)

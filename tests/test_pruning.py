@@ -107,3 +107,20 @@ def test_all_reasons_to_look_at_a_row_again_share_one_scan(spark, tables, wareho
     found = rows_in_question(warehouse, sources(TODAY, [1], "PQ", contacts[:1]), fact)
     assert scans(found, fact.name) == [3]
     assert values(found, "service_id") == ["again", "gone", "waits"]
+
+
+def test_only_a_new_holder_recalls_the_claims_of_a_changed_policy(spark, tables, warehouse):
+    def sources(day, policies, claims=()):
+        folder = tables(
+            policyholders=[dict(customer_id=number, extract_date=day) for number in (1, 2)],
+            policies=[dict(policy, extract_date=day) for policy in policies],
+            claims=[*claims],
+        )
+        load_dimensions(warehouse, open_sources(spark, folder), CLAIM.dimensions, day)
+        return open_sources(spark, folder)
+
+    extended, sold = (dict(policy_id=name, customer_id=1) for name in ("extended", "sold"))
+    claims = [dict(each, claim_id=each["policy_id"], claim_date=APRIL) for each in (extended, sold)]
+    load_fact(warehouse, sources(APRIL, [extended, sold], claims), CLAIM, APRIL)
+    batch = sources(TODAY, [extended | {"end_date": TODAY}, sold | {"customer_id": 2}])
+    assert values(rows_in_question(warehouse, batch, CLAIM), "claim_id") == ["sold"]
