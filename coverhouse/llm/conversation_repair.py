@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from coverhouse.llm import edit_scripts
 from coverhouse.llm.corpus import text_or_empty, told_apart
-from coverhouse.llm.tasks import map_partitions, once_per_distinct, slices
+from coverhouse.llm.tasks import map_partitions, once_per_distinct, shuffle_partitions, slices
 from coverhouse.operators.lookups import lookup
 from coverhouse.operators.ordered import Running, accumulate_before
 from coverhouse.storage.scratch import materialize
@@ -59,7 +59,7 @@ def repair_segments(turns: DataFrame, segment_bytes: int = 1 << 20) -> DataFrame
     short, long = (
         rows.join(long_ones, F.expr("conv_id <=> long_id"), how) for how in ("anti", "semi")
     )
-    return _repaired(_whole(short)).union(_repaired(_split(long, segment_bytes)))
+    return _repaired(_whole(short)).union(materialize(_repaired(_split(long, segment_bytes))))
 
 
 def repaired_turns(segments: DataFrame) -> DataFrame:
@@ -106,8 +106,8 @@ def _whole(rows: DataFrame) -> DataFrame:
     )
 
 
-def _split(rows: DataFrame, segment_bytes: int) -> DataFrame:
-    """Segments that know their first and last state, and the turn and role just before them."""
+def _cut(rows: DataFrame, segment_bytes: int) -> DataFrame:
+    """Segments of bounded size. Repeats are found across them, by aggregation."""
     places = {"place": Running.sum(_size())}
     placed = accumulate_before(told_apart(rows), "conv_id", [*_ORDER, "copy"], places)
     content = F.sha2(F.to_json(F.struct("conv_id", "role", "text")), 256)
@@ -116,8 +116,13 @@ def _split(rows: DataFrame, segment_bytes: int) -> DataFrame:
     marked = lookup(placed, firsts, "content").selectExpr(
         "*", f"place div {segment_bytes} AS segment", "place > first_place AS is_repeat"
     )
-    segments = materialize(_gathered(marked, "conv_id", "segment").withColumn("key", _key()))
+    key = F.to_json(F.struct("conv_id", "segment"))
+    return materialize(_gathered(marked, "conv_id", "segment").withColumn("key", key))
 
+
+def _split(rows: DataFrame, segment_bytes: int) -> DataFrame:
+    """Segments that know their first and last state, and the turn and role just before them."""
+    segments = _cut(rows, segment_bytes)
     in_order = Window.partitionBy("conv_id").orderBy("segment")
     borders = segments.select(
         "key",
@@ -125,8 +130,12 @@ def _split(rows: DataFrame, segment_bytes: int) -> DataFrame:
         F.lag(F.array_max("numbers")).over(in_order).alias("number_before"),
         F.lag(F.substring("initials", -1, 1), 1, "").over(in_order).alias("initial_before"),
     )
+    # The number of tasks is given, because Spark would merge these small but laborious partitions.
+    tasks, borders = shuffle_partitions(rows.sparkSession), materialize(borders)
     outlines = segments.select("key", "conv_id", "segment", "symbols").join(borders, "key")
-    return segments.join(borders.join(_states(outlines), "key"), "key").withColumns(
+    states = borders.join(_states(outlines.repartition(tasks, "conv_id", "segment")), "key")
+    placed = segments.repartition(tasks, "key").join(states, "key")
+    return placed.withColumns(
         {
             "is_whole": F.lit(False),
             "numbers": F.array_union("numbers", F.array_compact(F.array("number_before"))),
@@ -135,10 +144,6 @@ def _split(rows: DataFrame, segment_bytes: int) -> DataFrame:
     )
 
 
-def _key() -> Column:
-    return F.to_json(F.struct("conv_id", "segment"))
-
-
 def _gathered(rows: DataFrame, *keys: str) -> DataFrame:
     """Each segment's `rows`, faults, distinct turn `numbers`, role `initials` and `symbols`."""
     text, letter = F.col("text"), F.substring("role", 1, 1)
