@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import groupby
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +32,11 @@ def partitions_of(rows: DataFrame, table: Table) -> list:
     return [row[0] for row in rows.select(table.layout.partition_by).distinct().collect()]
 
 
-def key_ranges(rows: DataFrame, key: str, most: int = 32) -> list[tuple]:
-    """The ends of at most `most` ranges that hold every key but null.
+def key_ranges(rows: DataFrame, key: str, most: int = 32, most_keys: int = 512) -> list[tuple]:
+    """The ends of ranges that hold every key but null: `most` at most, or `most_keys` of one key.
 
     Keys that begin alike share a range, and the finest grouping that is few enough is chosen. So
-    a few keys each get their own, and one old id does not stretch the range of many new ones.
+    one old id does not stretch the range of many new ones.
     """
     stem = F.expr(f"left(string({key}), length(string({key})) - ignored)")
     coarsest_first = (
@@ -45,36 +45,42 @@ def key_ranges(rows: DataFrame, key: str, most: int = 32) -> list[tuple]:
         .groupBy("ignored", stem)
         .agg(F.min(key).alias("lowest"), F.max(key).alias("highest"))
         .orderBy(F.desc("ignored"))
-        .take(most * len(_IGNORED_ENDINGS) + 1)
+        .take(max(most, most_keys) * len(_IGNORED_ENDINGS) + 1)
     )
     ranges = []
-    for _, groups in groupby(coarsest_first, lambda group: group.ignored):
-        if len(finer := [(group.lowest, group.highest) for group in groups]) > most:
+    for ignored, groups in groupby(coarsest_first, lambda group: group.ignored):
+        finer = [(group.lowest, group.highest) for group in groups]
+        if len(finer) > max(most, most_keys):
             break
-        ranges = finer
+        if len(finer) <= most or not ignored:
+            ranges = finer
     return sorted(ranges)
 
 
 def stored_under(
-    stored: DataFrame, batches: Mapping[str, DataFrame], or_where: Iterable[Column] = ()
+    stored: DataFrame, batches: Iterable[DataFrame], or_where: Iterable[Column] = ()
 ) -> DataFrame:
-    """The rows of `stored` that have a key of the batch for that column, or meet a condition.
+    """The rows of `stored` that match a row of a batch in all its columns, or meet a condition.
 
-    It takes one scan, which all conditions and the batches' ranges of keys reach. Parquet then
+    It takes one scan, which all conditions and the batches' ranges of values reach. Parquet then
     skips by its statistics and page indexes, and for single keys by its Bloom filters too.
     """
-    ranges = {key: key_ranges(batch, key) for key, batch in batches.items()}
-    is_wanted = reduce(or_, or_where, F.lit(False))
-    may_be_wanted = [
-        F.col(key) == lowest if lowest == highest else F.col(key).between(lowest, highest)
-        for key in batches
-        for lowest, highest in ranges[key]
-    ]
-    found = stored.where(reduce(or_, may_be_wanted, is_wanted))
-    for key in filter(ranges.get, batches):
-        keys = batches[key].select(key).distinct().withColumn(f"_has_{key}", F.lit(True))
-        found, is_wanted = lookup(found, keys, key), is_wanted | F.col(f"_has_{key}")
-    return found.where(is_wanted).select(stored.columns)
+    is_wanted = may_be_wanted = reduce(or_, or_where, F.lit(False))
+    found = stored
+    for number, batch in enumerate(batches):
+        ranges = {key: key_ranges(batch, key) for key in batch.columns}
+        if all(ranges.values()):
+            marked = batch.distinct().withColumn(f"_in_{number}", F.lit(True))
+            found = lookup(found, marked, batch.columns)
+            is_wanted |= F.col(f"_in_{number}")
+            may_be_wanted |= reduce(and_, [_is_within(key, ranges[key]) for key in ranges])
+    return found.where(may_be_wanted & is_wanted).select(stored.columns)
+
+
+def _is_within(key: str, ranges: Sequence[tuple]) -> Column:
+    spans = [F.col(key).between(lowest, highest) for lowest, highest in ranges if lowest < highest]
+    singles = [lowest for lowest, highest in ranges if lowest == highest]
+    return reduce(or_, spans + [F.col(key).isin(singles)] * bool(singles))
 
 
 def exchange_rows(

@@ -97,6 +97,8 @@ class Fact:
     optional: Mapping[str, str] = field(default_factory=dict)
     # The columns that `link` copies from a dimension, and from which.
     inherited: Mapping[str, Dimension] = field(default_factory=dict)
+    # For events that never change, the source column that dates them.
+    fixed_day: str | None = None
 
     @property
     def holds_events(self) -> bool:
@@ -130,9 +132,14 @@ class Fact:
             "reject_reason": "string",
             "event_month": "int",
         }
-        sort_by = self.grain if self.holds_events else None
         return Layout(
-            self.name, columns, "event_month", rebalance=True, sort_by=sort_by, quarantine=REJECTED
+            self.name,
+            columns,
+            "event_month",
+            rebalance=True,
+            sort_by=self.grain if self.holds_events else None,
+            rare=tuple(f"unresolved_{name}" for name in self.optional),
+            quarantine=REJECTED,
         )
 
 
@@ -288,6 +295,7 @@ SALES_ACTIVITY = Fact(
     dimensions=(EMPLOYEE, CUSTOMER, PRODUCT, PROGRAM),
     records=_sales_activities,
     link=_link_sales_activities,
+    fixed_day="activity_date",
     optional={"program_id": "program_key"},
     required={
         "employee": "employee_key",
@@ -416,6 +424,7 @@ CUSTOMER_SERVICE = Fact(
     dimensions=(CUSTOMER, EMPLOYEE, POLICY),
     records=_service_interactions,
     link=_link_service_interactions,
+    fixed_day="interaction_date",
     optional={"policy_id": "policy_key", "resolution_day": "time_key_resolution"},
     required={
         "customer": "customer_key",

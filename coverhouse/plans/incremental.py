@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverhouse.functions.dates import day_key
 from coverhouse.operators.lookups import lookup
 from coverhouse.operators.merges import exchange_rows, not_yet_stored, partitions_of, stored_under
 from coverhouse.operators.ordered import number_rows
@@ -25,7 +26,6 @@ from coverhouse.plans.facts import (
     DimensionKeys,
     Fact,
     accepted_rows,
-    all_rows,
     fact_rows,
     link_records,
     load_fact,
@@ -128,32 +128,33 @@ def rows_in_question(warehouse: Warehouse, batch: Sources, fact: Fact) -> DataFr
     """The stored rows that an upsert must look at again, found in one pruned pass over the fact.
 
     They are those in the batch, those that missed a lookup in a table which has changed since, and
-    those whose parent has gone or hands down another value. Ids above all stored ones are new.
+    those whose parent has gone or hands down another value. Ids above all stored ones are new, and
+    an event that never changes can only be stored under its own day.
     """
     arrived = batch.read(fact.reads[0].name)
-    may_be_stored = F.col(fact.grain) <= stored_tally(warehouse, fact)["greatest"]
-    sought = {fact.grain: arrived.where(may_be_stored)}
-    notes = warehouse.table(fact.layout).notes()
+    arrived = arrived.where(F.col(fact.grain) <= stored_tally(warehouse, fact)["greatest"])
+    day = [day_key(F.to_date(fact.fixed_day)).alias(fact.time_key)] if fact.fixed_day else []
+    sought, notes = [arrived.select(fact.grain, *day)], warehouse.table(fact.layout).notes()
 
     def has_changed(layout: Layout) -> bool:
         linked = notes.get("linked_versions", {}).get(layout.name)
         return warehouse.table(layout).version().number != linked
 
     layouts = {dimension.key: dimension.layout for dimension in fact.dimensions}
+    rejected = rejected_rows(warehouse, fact)
     if not any(map(has_changed, [CALENDAR, *layouts.values()])):
-        return stored_under(all_rows(warehouse, fact), sought)
+        rejected = rejected.join(arrived.select(fact.grain).distinct(), fact.grain, "left_semi")
     for dimension in fact.dimensions:
         inherited = [name for name, parent in fact.inherited.items() if parent is dimension]
         if has_changed(dimension.layout) and (inherited or closes_missing(warehouse, dimension)):
             since = notes.get("linked_through", {}).get(dimension.name, str(date.min))
-            sought[dimension.business_key] = _outdated(warehouse, dimension, inherited, since)
+            sought.append(_outdated(warehouse, dimension, inherited, since))
     unresolved = [
         F.isnotnull(f"unresolved_{name}")
         for name, key in fact.optional.items()
         if has_changed(layouts.get(key, CALENDAR))
     ]
-    found = stored_under(accepted_rows(warehouse, fact), sought, unresolved)
-    return found.union(rejected_rows(warehouse, fact))
+    return stored_under(accepted_rows(warehouse, fact), sought, unresolved).unionByName(rejected)
 
 
 def _outdated(
@@ -162,7 +163,8 @@ def _outdated(
     """The ids that have gone since a day, or that had other values in `columns` than they have."""
     state = (dimension.business_key, *columns)
     closed = all_versions(warehouse, dimension).where(f"valid_to >= DATE '{since}'")
-    return closed.select(*state).subtract(current_versions(warehouse, dimension).select(*state))
+    current = current_versions(warehouse, dimension)
+    return closed.select(*state).subtract(current.select(*state)).select(dimension.business_key)
 
 
 def _adding(tally: Tally, warehouse: Warehouse, fact: Fact, notes: Notes) -> NewNotes:

@@ -62,7 +62,7 @@ class Layout:
     With `rebalance`, rows are gathered by partition before they are written. Spark splits large
     partitions and combines small ones, so neither a busy month nor many months make poor files.
     Files are sorted by `sort_by` and have a Bloom filter on it, so that a search for some keys can
-    skip most row groups and pages.
+    skip most row groups and pages. Rows with a value in a `rare` column share the last pages.
     The `quarantine` partition is read only when it is asked for.
     """
 
@@ -71,6 +71,7 @@ class Layout:
     partition_by: str
     rebalance: bool = False
     sort_by: str | None = None
+    rare: tuple[str, ...] = ()
     quarantine: object = None
 
 
@@ -177,7 +178,8 @@ class Table:
         if watch:
             rows = watch(rows)
         if key := self.layout.sort_by:
-            rows, options = rows.sortWithinPartitions(column, key), _bloom_filter(key)
+            is_rare = [rows[each].isNotNull() for each in self.layout.rare]
+            rows, options = rows.sortWithinPartitions(column, *is_rare, key), _bloom_filter(key)
         folder = f"{self.folder}/load={name}"
         rows.write.options(**options).partitionBy(column).parquet(folder)
         entries = [entry.partition("=") for entry in files.names_in(self.spark, folder)]

@@ -44,7 +44,7 @@ def upsert_claim_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     if not before.loads_by_partition:
         table.append(newest)
         return
-    stored = stored_under(table.read(), {"claim_id": batch}).selectExpr(
+    stored = stored_under(table.read(), [batch.select("claim_id")]).selectExpr(
         "claim_id", "struct(extract_date, changed_in) AS stored"
     )
     compared = newest.join(stored, "claim_id", "left")

@@ -1,10 +1,12 @@
 """An incremental load should read what its batch concerns, and not the whole table."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from coverhouse.operators.merges import key_ranges, stored_under
 from coverhouse.plans.dimensions import load_dimensions
@@ -50,26 +52,38 @@ def stored_records(spark, warehouse, month: str):
 
 def test_one_old_id_does_not_make_a_recent_batch_read_all_months(spark, warehouse, scans):
     stored = stored_records(spark, warehouse, month="id DIV 5000")
-    found = stored_under(stored, {"id": ids(spark, [12, *range(99_000, 101_000)])})
+    found = stored_under(stored, [ids(spark, [12, *range(99_000, 101_000)])])
     assert scans(found, "records") == [10_000]
     assert found.count() == 1_001
 
 
 def test_bloom_filters_skip_the_row_groups_that_statistics_cannot(spark, warehouse, scans):
     stored = stored_records(spark, warehouse, month="id % 20")
-    found = stored_under(stored, {"id": ids(spark, [40_003, 60_003, 70_008])})
+    found = stored_under(stored, [ids(spark, [*range(3, 100_000, 2_000), 70_008])])
     assert scans(found, "records") == [10_000]
-    assert values(found, "month") == [3, 3, 8]
+    assert values(found, "month") == [3] * 50 + [8]
+
+
+def test_rows_with_a_rare_value_are_found_on_few_pages(spark, warehouse, scans):
+    layout = replace(RECORDS, columns=RECORDS.columns | {"odd": "int"}, rare=("odd",))
+    table = warehouse.table(layout)
+    rows = spark.range(200_000).selectExpr("string(id)", "1 month", "IF(id % 100 = 0, 1, NULL) odd")
+    table.append(rows)
+    found = stored_under(table.read(), [], [F.isnotnull("odd")])
+    assert scans(found, "records")[0] <= 40_000
+    assert found.count() == 2_000
 
 
 @settings(deadline=None, max_examples=15)
 @given(st.lists(st.none() | st.text("ab'😀", max_size=12)), st.integers(1, 6))
 def test_ranges_are_few_and_hold_every_key(spark, keys, most):
-    ranges = key_ranges(literal_rows(spark, zip(keys), "id string"), "id", most)
+    ranges = key_ranges(literal_rows(spark, zip(keys), "id string"), "id", most, most_keys=3)
     known = sorted(set(keys) - {None})
-    assert len(ranges) <= most
-    assert all(any(lowest <= key <= highest for lowest, highest in ranges) for key in known)
-    assert len(known) > most or ranges == [(key, key) for key in known]
+    if len(known) <= max(most, 3):
+        assert ranges == [(key, key) for key in known]
+    else:
+        assert len(ranges) <= most
+        assert all(any(lowest <= key <= highest for lowest, highest in ranges) for key in known)
 
 
 def test_many_new_claims_and_an_old_one_read_only_the_old_ones_file(
@@ -86,6 +100,26 @@ def test_many_new_claims_and_an_old_one_read_only_the_old_ones_file(
     assert values(found, "claim_id") == ["C1500"]
 
 
+def test_events_with_scattered_ids_are_sought_under_their_days(spark, tables, warehouse, scans):
+    def contacts(numbers):
+        people = {"customer_id": 1, "employee_id": 1}
+        rows = [
+            dict(people, service_id=f"S{n:05d}", interaction_date=datetime(2025, 1 + n % 5, 1, 23))
+            for n in numbers
+        ]
+        undated = dict(people, service_id="A")
+        folder = tables(
+            policyholders=[people], employees=[people], service_interactions=[*rows, undated]
+        )
+        return open_sources(spark, folder)
+
+    load_dimensions(warehouse, contacts([]), CUSTOMER_SERVICE.dimensions, TODAY)
+    load_fact(warehouse, contacts(range(10_000)), CUSTOMER_SERVICE, TODAY)
+    found = rows_in_question(warehouse, contacts(range(0, 10_000, 10)), CUSTOMER_SERVICE)
+    assert scans(found, CUSTOMER_SERVICE.name) == [2_000, 1]
+    assert found.count() == 1_001
+
+
 def test_all_reasons_to_look_at_a_row_again_share_one_scan(spark, tables, warehouse, scans):
     def sources(day, customers, policies, contacts=()):
         folder = tables(
