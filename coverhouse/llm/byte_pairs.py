@@ -105,16 +105,19 @@ class BytePairCodec:
         return array("I", self._merge([*map(self._byte_ids.get, fragment)])).tobytes()
 
     def _merge(self, ids: list[int]) -> list[int]:
-        """Merge neighbours until none can be: the lowest rank first, and the leftmost of those."""
-        rank_of = self._ranks.get
+        """Merge neighbours until none can be: the lowest rank first, and the leftmost of those.
+
+        A fragment may be a whole text, so a waiting merge packs its rank and place into one number.
+        """
+        rank_of, size = self._ranks.get, len(ids)
         ranked = enumerate(map(rank_of, pairwise(ids)))
-        waiting = [(rank, place) for place, rank in ranked if rank is not None]
+        waiting = [rank * size + place for place, rank in ranked if rank is not None]
         heapify(waiting)
         # The tokens form a linked list. The last place stands both before and after them.
         ids.append(_GONE)
-        after, before = [*range(1, len(ids) + 1)], [*range(-1, len(ids) - 1)]
+        after, before = array("i", range(1, size + 2)), array("i", range(-1, size))
         while waiting:
-            rank, place = heappop(waiting)
+            rank, place = divmod(heappop(waiting), size)
             swallowed = after[place]
             if rank_of((ids[place], ids[swallowed])) != rank:
                 continue
@@ -122,9 +125,9 @@ class BytePairCodec:
             ids[place], ids[swallowed] = merged, _GONE
             after[place], before[right] = right, place
             if (rank := rank_of((ids[left], merged))) is not None:
-                heappush(waiting, (rank, left))
+                heappush(waiting, rank * size + left)
             if (rank := rank_of((merged, ids[right]))) is not None:
-                heappush(waiting, (rank, place))
+                heappush(waiting, rank * size + place)
         return [number for number in ids if number != _GONE]
 
 
