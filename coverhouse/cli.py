@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from coverhouse import jobs, models, quality, reports
 from coverhouse.plans import dashboards
+from coverhouse.plans.backfill import backfill
 from coverhouse.plans.dimensions import DIMENSIONS, load_dimensions
 from coverhouse.plans.facts import FACTS
 from coverhouse.plans.incremental import reload_facts, update_facts
@@ -132,6 +133,14 @@ def _load(spark: SparkSession, options: Options) -> None:
         reload_facts(warehouse, sources, options.run_date, [_FACTS[options.table]])
 
 
+def _backfill(spark: SparkSession, options: Options) -> None:
+    """Work late extracts into the dimensions, and into all that rests on them."""
+    warehouse, sources = _existing_warehouse(spark, options), _sources(spark, options)
+    done = backfill(warehouse, sources, options.days, map(_DIMENSIONS.get, options.tables))
+    lines = [f"{name}: {', '.join(map(str, days))}" for name, days in done.items()]
+    print("\n".join(lines) or "Nothing to backfill")
+
+
 def _export(spark: SparkSession, options: Options) -> None:
     """Export dashboards from the warehouse as it is."""
     paths = dashboards.export(
@@ -282,6 +291,10 @@ def _parser() -> argparse.ArgumentParser:
     add("table", choices=[*_DIMENSIONS, *_FACTS])
     add("--after", type=date.fromisoformat, metavar="DATE", help="upsert only later deliveries")
 
+    add = command("backfill", _backfill, sources, warehouse, dated)
+    add("--days", nargs="+", type=date.fromisoformat, help="default: those with records set aside")
+    add("--tables", nargs="+", choices=_DIMENSIONS, default=[*_DIMENSIONS])
+
     add = command("export", _export, warehouse, exports, dated)
     add("--calendar-order", action="store_true", help="sort months by date and not by name")
 

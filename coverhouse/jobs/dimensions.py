@@ -13,6 +13,7 @@ from coverhouse.operators.history import close_ranks
 from coverhouse.operators.lookups import lookup
 from coverhouse.operators.records import extract_dates
 from coverhouse.operators.summaries import stack_rows
+from coverhouse.plans.backfill import backfill
 from coverhouse.plans.calendar import CALENDAR, extend_calendar
 from coverhouse.plans.dimensions import (
     CUSTOMER,
@@ -95,7 +96,12 @@ def load_dim_policy(
 ) -> DataFrame:
     """Every version of every policy, and since when its customer and product versions held."""
     work = Workspace.open(spark, source, folder)
-    policies = _load(work, POLICY)
+    load_dimensions(work.warehouse, work.sources, [POLICY])
+    return _policy_history(work)
+
+
+def _policy_history(work: Workspace) -> DataFrame:
+    policies = all_versions(work.warehouse, POLICY)
     for parent, since in ((CUSTOMER, "customer_from"), (PRODUCT, "product_from")):
         starts = all_versions(work.warehouse, parent).select(parent.key, "valid_from")
         policies = lookup(policies, starts.withColumnRenamed("valid_from", since), parent.key)
@@ -208,6 +214,23 @@ def backfill_missed_extract(
     )
 
 
+def backfill_policy_history(
+    spark: SparkSession,
+    source: SourceLocation,
+    folder: str | None = None,
+    missed: date = DEFAULT_CUTOFFS[0],
+) -> DataFrame:
+    """Load policies, customers and products without one day's extracts, then work those in.
+
+    The versions, their statuses and their links end up as if nothing had been late.
+    """
+    work, dimensions = Workspace.open(spark, source, folder), (*POLICY.parents, POLICY)
+    load_dimensions(work.warehouse, work.sources.without_extracts_of(missed), dimensions)
+    load_dimensions(work.warehouse, work.sources, dimensions)
+    backfill(work.warehouse, work.sources, [missed], dimensions)
+    return _policy_history(work)
+
+
 def set_aside_late_extract(
     spark: SparkSession,
     source: SourceLocation,

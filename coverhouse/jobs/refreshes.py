@@ -17,8 +17,10 @@ from coverhouse.operators.lookups import lookup
 from coverhouse.operators.records import extract_dates
 from coverhouse.operators.summaries import stack_rows, summarize_each
 from coverhouse.plans.audit import AUDIT
+from coverhouse.plans.backfill import backfill
 from coverhouse.plans.calendar import CALENDAR
-from coverhouse.plans.dimensions import DIMENSIONS
+from coverhouse.plans.dashboards import export
+from coverhouse.plans.dimensions import DIMENSIONS, load_dimensions
 from coverhouse.plans.facts import FACTS, all_rows, loaded_for
 from coverhouse.plans.refresh import RunMode, initialize, refresh, star_schema_tables
 from coverhouse.quality.reconciliation import reconcile
@@ -87,6 +89,26 @@ def refresh_warehouse(
     return totals.select("output_name", "row_count", "current_rows", "control_total")
 
 
+def backfill_warehouse(
+    spark: SparkSession,
+    source: SourceLocation,
+    folder: str | None = None,
+    missed: date = DEFAULT_CUTOFFS[0],
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Refresh without one day's master extracts, work those in, and return the control totals.
+
+    They equal those of `refresh_warehouse`, though no event is read from its source again.
+    """
+    work = Workspace.open(spark, source, folder)
+    on_time = work.sources.without_extracts_of(missed)
+    refresh(on_time, work.warehouse, work.exports, run_date, dashboards=[])
+    load_dimensions(work.warehouse, work.sources)
+    backfill(work.warehouse, work.sources, [missed])
+    totals = _control_totals(work.warehouse, export(work.warehouse, work.exports, run_date))
+    return totals.select("output_name", "row_count", "current_rows", "control_total")
+
+
 def refresh_incrementally(
     spark: SparkSession,
     source: SourceLocation,

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverhouse.operators.lookups import lookup
+from coverhouse.operators.lookups import lookup, lookup_version, valid_on
 from coverhouse.operators.ordered import add_next_value
 
 
@@ -206,6 +206,37 @@ def insert_sightings(
     )
 
 
+def restate_refreshed(
+    traced: DataFrame, stored: DataFrame, rows: DataFrame, tracking: Tracking, key: str, day: date
+) -> DataFrame:
+    """Give the versions from `insert_sightings` the `refreshed` values of their last sighting.
+
+    The late row of `day` has changed that sighting only where a version now ends with it or just
+    before it; `rows` hold both. Any other version has the values of the `stored` one that has its
+    key, or from which it was split off.
+    """
+    business_key, seen_on = tracking.business_key, F.col("valid_from")
+    sighting = F.struct("valid_from", *tracking.refreshed)
+    around = rows.groupBy(business_key).agg(
+        F.max(F.when(seen_on < day, sighting)).alias("_before"),
+        F.max(F.when(seen_on == day, sighting)).alias("_late"),
+        F.min(F.when(seen_on > day, sighting)).alias("_after"),
+    )
+    periods = stored.select(business_key, "valid_from", "valid_to", sighting.alias("_split"))
+    known = lookup(traced, stored.select(key, sighting.alias("_own")), key)
+    known = lookup_version(lookup(known, around, business_key), periods, business_key, "valid_from")
+    unchanged = F.coalesce("_own", "_split", sighting)
+    last = (
+        F.when(valid_on("_after.valid_from"), unchanged)
+        .when(valid_on("_late.valid_from"), F.col("_late"))
+        .when(valid_on("_before.valid_from"), F.col("_before"))
+        .otherwise(unchanged)
+    )
+    restated = known.withColumn("_last", last)
+    values = {name: F.col(f"_last.{name}") for name in tracking.refreshed}
+    return restated.withColumns(values).select(traced.columns)
+
+
 def close_ranks(history: DataFrame, business_key: str, key: str) -> DataFrame:
     """Let each version last until the next begins, and the last stay current. No row is dropped."""
     following = add_next_value(history, business_key, ["valid_from", key], "_next")

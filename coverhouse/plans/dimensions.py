@@ -21,6 +21,7 @@ from coverhouse.operators.history import (
     Tracking,
     apply_to_current,
     insert_sightings,
+    restate_refreshed,
     trace_versions,
 )
 from coverhouse.operators.keys import KEYS_PER_EXTRACT, add_version_keys
@@ -241,6 +242,39 @@ def loaded_through(warehouse: Warehouse, dimension: Dimension) -> date:
     return date.fromisoformat(_bookmarks(warehouse, dimension).loaded_through)
 
 
+def days_seen(warehouse: Warehouse, dimension: Dimension) -> set[date]:
+    """The days of the extracts that were delivered so far."""
+    bookmarks = _bookmarks(warehouse, dimension)
+    return {*map(date.fromisoformat, [*bookmarks.digests, bookmarks.loaded_through])} - {date.min}
+
+
+def keys_through(warehouse: Warehouse, dimension: Dimension) -> int:
+    """No stored version has a greater key than this, and every later one will."""
+    return _bookmarks(warehouse, dimension).keys_through
+
+
+def backfilled_since(warehouse: Warehouse, dimension: Dimension, known_keys: int) -> list[str]:
+    """The days that were worked into the past since `keys_through` gave `known_keys`."""
+    backfills = _bookmarks(warehouse, dimension).backfills
+    return [day for day, keys in backfills.items() if keys > known_keys]
+
+
+def gained_ids(
+    warehouse: Warehouse, dimension: Dimension, known_keys: int, since: str
+) -> DataFrame:
+    """The ids that a lookup may have missed while the history ended at `known_keys` and `since`.
+
+    Where the history has no gaps, an id that had any version then was found, and is left out.
+    """
+    bookmarks, is_new = _bookmarks(warehouse, dimension), F.col(dimension.key) > known_keys
+    current, business_key = current_versions(warehouse, dimension), dimension.business_key
+    opened = (current.where(is_new) if known_keys else current).select(business_key)
+    if bookmarks.adopted or bookmarks.closes_missing or not known_keys:
+        return opened
+    closed = all_versions(warehouse, dimension).where(f"valid_to >= DATE '{since}'")
+    return opened.subtract(closed.where(~is_new).select(business_key))
+
+
 def load_dimensions(
     warehouse: Warehouse,
     sources: Sources,
@@ -334,7 +368,7 @@ def _set_aside(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> d
     return counts
 
 
-def _release(warehouse: Warehouse, dimension: Dimension, day: date) -> None:
+def release_set_aside(warehouse: Warehouse, dimension: Dimension, day: date) -> None:
     """Leave aside only those of a day's rows that the history still does not reflect."""
     aside, counts = warehouse.table(dimension.overtaken), _bookmarks(warehouse, dimension).set_aside
     if str(day) in counts:
@@ -407,46 +441,78 @@ def backfill_extract(
     """Work the extract of `day` into a history that has moved past it, keeping every key.
 
     Of the later `extracts`, only each id's next row is used: it says how long a late state lasted.
-    Rows that were set aside and are now reflected leave `<source>_overtaken`.
+    Past versions of a child dimension are linked again. Rows that were set aside and are now
+    reflected leave `<source>_overtaken`. `coverhouse.plans.backfill` takes the facts along too.
     """
-    _insert_extract(warehouse, dimension, extracts, day)
-    _release(warehouse, dimension, day)
+    insert_extract(warehouse, dimension, extracts, day)
+    for child in DIMENSIONS:
+        relink_history(warehouse, child)
+    release_set_aside(warehouse, dimension, day)
 
 
-def _insert_extract(
-    warehouse: Warehouse, dimension: Dimension, extracts: DataFrame, day: date
+def require_gapless(warehouse: Warehouse, dimension: Dimension) -> None:
+    """Only a history in which each version lasts until the next can take a late extract."""
+    bookmarks = _bookmarks(warehouse, dimension)
+    if bookmarks.adopted or bookmarks.closes_missing:
+        raise ValueError(f"{dimension.name} has gaps, so it must be loaded anew")
+
+
+def insert_extract(
+    warehouse: Warehouse,
+    dimension: Dimension,
+    extracts: DataFrame,
+    day: date,
+    runs: Mapping[date, int] | None = None,
 ) -> None:
+    """Rewrite one dimension with the extract of `day`. `runs` name who delivered each extract."""
+    require_gapless(warehouse, dimension)
     table, tracking, key = warehouse.table(dimension.layout), dimension.tracking, dimension.key
     through = max(day, loaded_through(warehouse, dimension))
-    extracts = extracts.where(F.col("extract_date").between(day, through))
-    merge = _Merge(warehouse, dimension, extract_dates(extracts), table.version())
-    if dimension.parents or tracking.refreshed or merge.old.adopted or merge.old.closes_missing:
-        raise ValueError(f"{dimension.name} has links or gaps, so it must be loaded anew")
-    if day not in merge.days:
+    extracts = extracts.where(F.col("extract_date") <= through)
+    days = extract_dates(extracts.where(F.col("extract_date") >= day))
+    merge = _Merge(warehouse, dimension, days, table.version())
+    if day not in days:
         return
     rows = extracts.selectExpr(*tracking.columns, "extract_date AS valid_from")
     late = rows.where(F.col("valid_from") == day).distinct()
-    later = rows.where(F.col("valid_from") > day).join(late, tracking.business_key, "left_semi")
+    rows = rows.join(late, tracking.business_key, "left_semi")
+    later = rows.where(F.col("valid_from") > day)
     following = earliest_per_key(later, tracking.business_key, rows.columns[1:], "valid_from")
 
-    stored, period = table.read(), ["valid_from", "valid_to"]
+    stored, movable = table.read(), ["valid_from", "valid_to", *tracking.refreshed]
     traced = insert_sightings(stored, late.union(following), tracking, key)
-    remembered = F.struct(*period, "created_at", F.col("run_number").alias("run"))
+    if tracking.refreshed:
+        traced = restate_refreshed(traced, stored, rows, tracking, key, day)
+    remembered = F.struct(*movable, "created_at", F.col("run_number").alias("run"))
     former = stored.select(key, remembered.alias("_former"))
-    moved = " OR ".join(f"{name} IS DISTINCT FROM _former.{name}" for name in period)
+    moved = " OR ".join(f"{name} IS DISTINCT FROM _former.{name}" for name in movable)
     with staged(lookup(traced, former, key).where(moved)) as changes:
         if changes.isEmpty():
             return
-        redated = _describe(changes.where(F.isnotnull(key)), dimension, merge.time).withColumns(
+        redated = _describe(changes.where(F.isnotnull(key)), dimension, merge.time)
+        run = F.when(F.expr("valid_from = _former.valid_from"), F.col("_former.run"))
+        for each in days:
+            run = run.when(F.col("valid_from") == each, (runs or {}).get(each))
+        touched = stack_rows([redated, merge.new_versions(changes.where(F.isnull(key)))])
+        touched = touched.withColumns(
             {
-                "created_at": F.col("_former.created_at"),
+                "created_at": F.coalesce("_former.created_at", "created_at"),
                 "is_current": F.isnull("valid_to"),
-                "run_number": F.expr("IF(valid_from = _former.valid_from, _former.run, NULL)"),
+                "close_reason": F.when(F.isnotnull("valid_to"), "changed"),
+                "run_number": run,
             }
         )
-        new = merge.new_versions(changes.where(F.isnull(key)))
-        versions = stack_rows([stored.join(changes, key, "left_anti"), redated, new])
-        table.replace(versions, notes=asdict(merge.new), based_on=merge.base)
+        merge.replace_history(stack_rows([stored.join(changes, key, "left_anti"), touched]), [day])
+
+
+def relink_history(warehouse: Warehouse, dimension: Dimension) -> None:
+    """Link all versions again if a backfill has rewritten a parent's past since they last were."""
+    table, linked = warehouse.table(dimension.layout), _bookmarks(warehouse, dimension).past_links
+    rewritten = [
+        backfilled_since(warehouse, each, linked.get(each.name, 0)) for each in dimension.parents
+    ]
+    if any(rewritten) and table.partitions():
+        _Merge(warehouse, dimension, [], table.version()).replace_history(table.read())
 
 
 def adopt_history(
@@ -482,6 +548,10 @@ class _Bookmarks:
     # For each day: the digest of its last delivery, and how many of its records were set aside.
     digests: Mapping[str, str] = field(default_factory=dict)
     set_aside: Mapping[str, int] = field(default_factory=dict)
+    # For each day that was worked in late: `keys_through` just after that.
+    backfills: Mapping[str, int] = field(default_factory=dict)
+    # For each parent: its `keys_through` when the closed versions were last linked again.
+    past_links: Mapping[str, int] = field(default_factory=dict)
     adopted: bool = False
     closes_missing: bool = False
 
@@ -583,6 +653,16 @@ class _Merge:
         table.replace(stack_rows(parts), [True], asdict(self.new), self.base)
         log.info("%s is loaded through %s", self.dimension.name, self.new.loaded_through)
 
+    def replace_history(self, versions: DataFrame, backfilled: Iterable[date] = ()) -> None:
+        """Store the rows in place of all versions, each linked to its parents as they are now."""
+        notes = replace(
+            self.new,
+            backfills={**self.old.backfills, **{str(d): self.new.keys_through for d in backfilled}},
+            past_links={name: keys for name, (_, keys) in self.new.parents_through.items()},
+        )
+        linked = reduce(self._link, self.dimension.parents, versions)
+        self.warehouse.table(self.dimension.layout).replace(linked, None, asdict(notes), self.base)
+
     def _link(self, rows: DataFrame, parent: Dimension) -> DataFrame:
         """Point closed rows at the parent version of their last day, current rows at the newest."""
         versions = key_history(self.warehouse, parent).withColumnRenamed(parent.key, "_link")

@@ -33,6 +33,7 @@ from coverhouse.plans.dimensions import (
     PROGRAM,
     Dimension,
     key_map,
+    keys_through,
     loaded_through,
 )
 from coverhouse.session import run_together
@@ -492,6 +493,7 @@ def load_notes(warehouse: Warehouse, fact: Fact, run_date: date) -> Notes:
         "loaded_for": run_date.isoformat(),
         "linked_versions": {t.name: warehouse.table(t).version().number for t in looked_up},
         "linked_through": {d.name: str(loaded_through(warehouse, d)) for d in fact.dimensions},
+        "linked_keys": {d.name: keys_through(warehouse, d) for d in fact.dimensions},
         "kept_old_rows": False,
     }
 

@@ -18,7 +18,14 @@ from coverhouse.operators.records import earliest_per_key
 from coverhouse.operators.summaries import stack_rows
 from coverhouse.operators.tallies import Tally
 from coverhouse.plans.calendar import CALENDAR
-from coverhouse.plans.dimensions import Dimension, all_versions, closes_missing, current_versions
+from coverhouse.plans.dimensions import (
+    Dimension,
+    all_versions,
+    backfilled_since,
+    closes_missing,
+    current_versions,
+    gained_ids,
+)
 from coverhouse.plans.facts import (
     FACTS,
     REJECTED,
@@ -127,9 +134,9 @@ def upsert_fact(warehouse: Warehouse, batch: Sources, fact: Fact, run_date: date
 def rows_in_question(warehouse: Warehouse, batch: Sources, fact: Fact) -> DataFrame:
     """The stored rows that an upsert must look at again, found in one pruned pass over the fact.
 
-    They are those in the batch, those that missed a lookup in a table which has changed since, and
-    those whose parent has gone or hands down another value. Ids above all stored ones are new, and
-    an event that never changes can only be stored under its own day.
+    They are those in the batch, those rejected before a table changed, those whose optional parent
+    has come, and those whose parent has gone or hands down another value. Ids above all stored ones
+    are new, and an event that never changes can only be stored under its own day.
     """
     arrived = batch.read(fact.reads[0].name)
     arrived = arrived.where(F.col(fact.grain) <= stored_tally(warehouse, fact)["greatest"])
@@ -140,20 +147,22 @@ def rows_in_question(warehouse: Warehouse, batch: Sources, fact: Fact) -> DataFr
         linked = notes.get("linked_versions", {}).get(layout.name)
         return warehouse.table(layout).version().number != linked
 
-    layouts = {dimension.key: dimension.layout for dimension in fact.dimensions}
+    changed = [dimension for dimension in fact.dimensions if has_changed(dimension.layout)]
     rejected = rejected_rows(warehouse, fact)
-    if not any(map(has_changed, [CALENDAR, *layouts.values()])):
+    if not changed and not has_changed(CALENDAR):
         rejected = rejected.join(arrived.select(fact.grain).distinct(), fact.grain, "left_semi")
-    for dimension in fact.dimensions:
+    for dimension in changed:
+        since = notes.get("linked_through", {}).get(dimension.name, str(date.min))
+        known_keys = notes.get("linked_keys", {}).get(dimension.name, 0)
+        since = min([since, *backfilled_since(warehouse, dimension, known_keys)])
         inherited = [name for name, parent in fact.inherited.items() if parent is dimension]
-        if has_changed(dimension.layout) and (inherited or closes_missing(warehouse, dimension)):
-            since = notes.get("linked_through", {}).get(dimension.name, str(date.min))
+        if inherited or closes_missing(warehouse, dimension):
             sought.append(_outdated(warehouse, dimension, inherited, since))
-    unresolved = [
-        F.isnotnull(f"unresolved_{name}")
-        for name, key in fact.optional.items()
-        if has_changed(layouts.get(key, CALENDAR))
-    ]
+        if dimension.business_key in fact.optional:
+            gained = gained_ids(warehouse, dimension, known_keys, since)
+            sought.append(gained.toDF(f"unresolved_{dimension.business_key}"))
+    dates = [name for name in fact.optional if fact.columns[name] == "date"]
+    unresolved = [F.isnotnull(f"unresolved_{name}") for name in dates if has_changed(CALENDAR)]
     return stored_under(accepted_rows(warehouse, fact), sought, unresolved).unionByName(rejected)
 
 

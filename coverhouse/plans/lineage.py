@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from coverhouse.operators.lookups import lookup
+from coverhouse.operators.merges import partitions_of
 from coverhouse.operators.records import row_hash
 from coverhouse.operators.summaries import stack_rows
 from coverhouse.plans.dimensions import DIMENSIONS, Dimension, all_versions, set_aside_by_day
@@ -113,8 +114,33 @@ def finish_run(warehouse: Warehouse, number: int) -> None:
             set_aside = set_aside.when(is_overtaken, count)
     table = warehouse.table(DELIVERIES)
     counted = table.read([number]).withColumn("records_set_aside", set_aside.otherwise(0))
-    outcome = F.expr("IF(records_set_aside > 0, 'set_aside', 'applied')")
-    table.replace(counted.withColumn("outcome", outcome), [number])
+    table.replace(counted.withColumn("outcome", _outcome(F.col("records_set_aside"))), [number])
+
+
+def _outcome(records_set_aside: Column) -> Column:
+    return F.when(records_set_aside > 0, "set_aside").otherwise("applied")
+
+
+def delivering_runs(warehouse: Warehouse, dimension: Dimension) -> dict[date, int]:
+    """For each extract date, the first run that had to set it aside, or else that received it."""
+    fed = warehouse.table(DELIVERIES).read().where(F.col("table_name") == dimension.name)
+    first = F.expr("min_by(run_number, struct(outcome != 'set_aside', run_number))")
+    return dict(fed.groupBy("extract_date").agg(first).collect())
+
+
+def settle_deliveries(warehouse: Warehouse) -> None:
+    """Record that the deliveries which a backfill has worked in are no longer set aside."""
+    table, name, before = warehouse.table(DELIVERIES), F.col("table_name"), "records_set_aside"
+    waiting = F.when(~name.isin([dimension.name for dimension in DIMENSIONS]), F.col(before))
+    for dimension in DIMENSIONS:
+        for day, count in set_aside_by_day(warehouse, dimension).items():
+            waiting = waiting.when((name == dimension.name) & (F.col("extract_date") == day), count)
+    rows = table.read().withColumn("waiting", waiting.otherwise(0))
+    has_fallen = F.col("waiting") < F.col(before)
+    if runs := partitions_of(rows.where(has_fallen), table):
+        news = {before: F.col("waiting"), "outcome": _outcome(F.col("waiting"))}
+        settled = {c: F.when(has_fallen, new).otherwise(F.col(c)) for c, new in news.items()}
+        table.replace(rows.where(F.col("run_number").isin(runs)).withColumns(settled), runs)
 
 
 def delivery_usage(warehouse: Warehouse) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from coverhouse.operators.records import latest_per_key
 from coverhouse.session import run_together
-from coverhouse.sources.schemas import SOURCE_TABLES, Delivery
-from coverhouse.sources.stores import ParquetFolder, Store
+from coverhouse.sources.schemas import MASTER_TABLES, SOURCE_TABLES, Delivery
+from coverhouse.sources.stores import Frames, ParquetFolder, Store
 from coverhouse.storage.files import TemporaryFolder
 from coverhouse.storage.scratch import shared_folder
 
@@ -58,6 +58,12 @@ class Sources:
         ends = sorted(cutoffs)
         return [self.delivered(*period) for period in zip([None, *ends], [*ends, None])]
 
+    def without_extracts_of(self, day: date) -> Sources:
+        """The view while one day's extracts of the master tables are still on their way."""
+        present = [table.name for table in MASTER_TABLES if self.locate(table.name)]
+        on_time = {name: self.read(name).where(F.col("extract_date") != day) for name in present}
+        return replace(self, stores=(Frames(on_time), *self.stores))
+
     def locate(self, name: str) -> Store | None:
         return next((store for store in self.stores if store.has(self.spark, name)), None)
 

@@ -235,13 +235,12 @@ LEGACY_CUSTOMER_DIM = SourceTable(
 # Corrected customer extracts, each sent later on the day of the extract that it corrects.
 POLICYHOLDER_REDELIVERIES = replace(POLICYHOLDERS, name="policyholder_redeliveries")
 
+# The tables that come as full extracts and feed the dimensions.
+MASTER_TABLES = (POLICYHOLDERS, PRODUCTS, EMPLOYEES, MARKETING_PROGRAMS, POLICIES)
+
 # The tables that the operational system delivers every night.
 NIGHTLY_TABLES = (
-    POLICYHOLDERS,
-    PRODUCTS,
-    EMPLOYEES,
-    MARKETING_PROGRAMS,
-    POLICIES,
+    *MASTER_TABLES,
     CLAIMS,
     SALES_ACTIVITIES,
     SERVICE_INTERACTIONS,

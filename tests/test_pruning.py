@@ -158,3 +158,25 @@ def test_only_a_new_holder_recalls_the_claims_of_a_changed_policy(spark, tables,
     load_fact(warehouse, sources(APRIL, [extended, sold], claims), CLAIM, APRIL)
     batch = sources(TODAY, [extended | {"end_date": TODAY}, sold | {"customer_id": 2}])
     assert values(rows_in_question(warehouse, batch, CLAIM), "claim_id") == ["sold"]
+
+
+def test_references_that_stay_unknown_are_not_read_again(spark, tables, warehouse, scans):
+    def sources(day, policies, contacts=()):
+        folder = tables(
+            policyholders=[dict(customer_id=1, extract_date=day)],
+            employees=[dict(employee_id=1, extract_date=day)],
+            policies=[dict(policy_id=name, end_date=day, extract_date=day) for name in policies],
+            service_interactions=[*contacts],
+        )
+        load_dimensions(warehouse, open_sources(spark, folder), fact.dimensions, day)
+        return open_sources(spark, folder)
+
+    fact, people = CUSTOMER_SERVICE, {"customer_id": 1, "employee_id": 1}
+    contacts = [
+        dict(people, service_id=name, policy_id=name, interaction_date=datetime(2025, month, 1))
+        for month, name in enumerate("APQXZ", 1)
+    ]
+    load_fact(warehouse, sources(APRIL, "P", contacts), fact, APRIL)
+    found = rows_in_question(warehouse, sources(TODAY, "PQ"), fact)
+    assert scans(found, fact.name) == [1]
+    assert values(found, "service_id") == ["Q"]
