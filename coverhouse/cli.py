@@ -115,6 +115,7 @@ def _refresh(spark: SparkSession, options: Options) -> None:
         require_rows=options.require_rows,
         native_headers=options.native_headers,
         run_id=options.run_id,
+        max_rejected_pct=options.max_rejected_pct,
     )
     print(*paths.values(), sep="\n")
 
@@ -275,6 +276,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--skip-init", action="store_true")
     add("--close-missing", action="store_true", help="close versions that an extract lacks")
     add("--require-rows", action="store_true", help="refuse to run if a source is empty")
+    add("--max-rejected-pct", type=float, default=100, help="hold back a fact that rejects more")
     add("--incremental", action="store_true", help="update the event facts without a reload")
     add("--after", type=date.fromisoformat, metavar="DATE", help="read only later deliveries")
     add("--run-id", help="the scheduler's name for this run, which is recorded with its deliveries")

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coverhouse.jobs.workspace import Workspace
+from coverhouse.operators.summaries import summarize_each
 from coverhouse.plans import facts
 from coverhouse.plans.audit import AUDIT, write_audit
 from coverhouse.plans.dimensions import load_dimensions
 from coverhouse.quality.star_schema import constraint_report, quarantine
+from coverhouse.session import literal_rows, run_together
 from coverhouse.settings import DEFAULT_RUN_DATE
 from coverhouse.sources.catalog import SourceLocation
 
@@ -90,6 +94,37 @@ def load_audit(
     return work.warehouse.table(AUDIT).read([run_date]).drop("run_date")
 
 
+def gate_fact_loads(
+    spark: SparkSession,
+    source: SourceLocation,
+    folder: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    max_rejected_pct: float = 10,
+) -> DataFrame:
+    """Reload all facts, publish only those that reject few enough records, and say which.
+
+    A fact that is held back keeps the `rows_stored` by its last load.
+    """
+    work = Workspace.open(spark, source, folder)
+    load_dimensions(work.warehouse, work.sources, calendar_around=run_date)
+
+    def attempt(fact: facts.Fact) -> tuple:
+        guarded = replace(fact, max_rejected_pct=max_rejected_pct)
+        try:
+            facts.load_fact(work.warehouse, work.sources, guarded, run_date)
+            counts, published = facts.stored_tally(work.warehouse, fact), True
+            kept = 0 if facts.kept_old_rows(work.warehouse, fact) else counts["kept"]
+        except facts.TooManyRejectedError as refusal:
+            counts, published, kept = refusal.counts, False, refusal.counts["kept"]
+        return fact.name, kept + counts["rejected"], counts["rejected"], published
+
+    attempts = run_together(spark, [partial(attempt, fact) for fact in facts.FACTS])
+    ddl = "table_name string, rows_in bigint, rows_rejected bigint, published boolean"
+    stored = {fact.name: facts.accepted_rows(work.warehouse, fact).select() for fact in facts.FACTS}
+    sizes = summarize_each(stored, "table_name").withColumnRenamed("row_count", "rows_stored")
+    return literal_rows(spark, attempts, ddl).join(sizes, "table_name")
+
+
 def list_rejected_records(
     spark: SparkSession,
     source: SourceLocation,

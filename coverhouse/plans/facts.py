@@ -5,6 +5,7 @@ with the reason, in a partition of their own. Accepted and rejected rows are thu
 pass and published in one step, and no row is ever in both or in neither.
 
 Every load counts its rows as it writes them, and publishes the fact's new tally along with them.
+The same counts can hold back a load that rejects too much, before any reader has seen it.
 """
 
 from __future__ import annotations
@@ -48,6 +49,14 @@ log = logging.getLogger(__name__)
 REJECTED = 0
 
 
+class TooManyRejectedError(ValueError):
+    """A load rejected more of its records than its fact allows, and has published nothing."""
+
+    def __init__(self, message: str, counts: Mapping):
+        super().__init__(message)
+        self.counts = counts
+
+
 @dataclass(frozen=True)
 class DimensionKeys:
     """Looks up surrogate keys in the current versions, or in those valid on a past day."""
@@ -100,6 +109,8 @@ class Fact:
     inherited: Mapping[str, Dimension] = field(default_factory=dict)
     # For events that never change, the source column that dates them.
     fixed_day: str | None = None
+    # A load is refused if it rejects more than this share of the records that it writes.
+    max_rejected_pct: float = 100
 
     @property
     def holds_events(self) -> bool:
@@ -510,6 +521,18 @@ def refuse_backdating(warehouse: Warehouse, fact: Fact, run_date: date) -> None:
         raise ValueError(f"{fact.name} is loaded for {last}; rebuild {run_date} in a new warehouse")
 
 
+def refuse_rejections(fact: Fact, counts: Mapping) -> None:
+    """Mass rejection means that a parent's extract is missing, and would empty the dashboards."""
+    rejected, records = counts["rejected"], counts["kept"] + counts["rejected"]
+    if 100 * rejected > fact.max_rejected_pct * records:
+        worst = max(fact.required, key=lambda name: counts[f"no_{name}"])
+        raise TooManyRejectedError(
+            f"{fact.name} would reject {rejected} of {records} records, over"
+            f" {fact.max_rejected_pct:g}%; {counts[f'no_{worst}']} miss their {worst}",
+            counts,
+        )
+
+
 def load_fact(warehouse: Warehouse, sources: Sources, fact: Fact, run_date: date) -> None:
     """Replace a fact as a whole. If no row is accepted, only its rejected rows are replaced."""
     refuse_backdating(warehouse, fact, run_date)
@@ -517,6 +540,7 @@ def load_fact(warehouse: Warehouse, sources: Sources, fact: Fact, run_date: date
     before, notes = table.version(), load_notes(warehouse, fact, run_date)
     tally = Tally(fact.grain, fact.outcomes)
     load = table.write(fact_rows(fact, sources, DimensionKeys(warehouse), run_date), tally.watch)
+    refuse_rejections(fact, tally.added_to({}))
     if load.partitions - {str(REJECTED)}:
         table.publish(load, table.partitions(), {**notes, "tally": tally.added_to({})}, before)
         log.info("%s is reloaded for %s", fact.name, run_date)

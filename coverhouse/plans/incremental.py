@@ -39,6 +39,7 @@ from coverhouse.plans.facts import (
     load_facts,
     load_notes,
     refuse_backdating,
+    refuse_rejections,
     rejected_rows,
     stored_tally,
 )
@@ -125,8 +126,9 @@ def upsert_fact(warehouse: Warehouse, batch: Sources, fact: Fact, run_date: date
         name: flag.cast("int") - F.size(F.array_remove(f"stored.{name}", False))
         for name, flag in fact.outcomes.items()
     }
-    tally = Tally(fact.grain, gains)
-    with staged(tally.watch(revised)) as changed:
+    tally, written = Tally(fact.grain, gains), Tally(fact.grain, fact.outcomes)
+    with staged(written.watch(tally.watch(revised))) as changed:
+        refuse_rejections(fact, written.added_to({}))
         leaving = changed.select(fact.grain, F.explode("stored.event_month").alias("event_month"))
         exchange_rows(table, changed, leaving, before, _adding(tally, warehouse, fact, notes))
 
@@ -184,7 +186,9 @@ def _adding(tally: Tally, warehouse: Warehouse, fact: Fact, notes: Notes) -> New
 
 def _append(warehouse: Warehouse, fact: Fact, rows: DataFrame, notes: Notes) -> None:
     table, tally = warehouse.table(fact.layout), Tally(fact.grain, fact.outcomes)
-    table.publish(table.write(rows, tally.watch), notes=_adding(tally, warehouse, fact, notes))
+    load = table.write(rows, tally.watch)
+    refuse_rejections(fact, tally.added_to({}))
+    table.publish(load, notes=_adding(tally, warehouse, fact, notes))
 
 
 def update_facts(

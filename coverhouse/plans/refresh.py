@@ -52,6 +52,7 @@ def refresh(
     require_rows: bool = False,
     native_headers: bool = False,
     run_id: str | None = None,
+    max_rejected_pct: float = 100,
 ) -> dict[str, str]:
     """Bring the warehouse up to date with `sources`, and return the exported files by dashboard.
 
@@ -60,6 +61,9 @@ def refresh(
     refuses the run like a missing one. The run's deliveries are recorded, with a scheduler's
     `run_id` if there is one; see `coverhouse.plans.lineage`.
 
+    A fact that would reject more than `max_rejected_pct` of its records stays as it was, and fails
+    the run. An upsert is judged by its new and changed records alone.
+
     Arguments and sources are checked before anything is written. A failure ends the run before the
     next stage starts, and every step can be repeated, so the remedy is to start the same run again.
     """
@@ -69,6 +73,9 @@ def refresh(
     chosen = [dashboard.name for dashboard in choose_dashboards(dashboards)]
     needed = {dimension.source.name for dimension in dimensions}
     needed |= {table.name for fact in facts for table in fact.reads}
+    if not 0 <= max_rejected_pct <= 100:
+        raise ValueError(f"max_rejected_pct must be from 0 to 100, not {max_rejected_pct}")
+    guarded = [replace(fact, max_rejected_pct=max_rejected_pct) for fact in facts]
     sources.require(needed, require_rows)
     for fact in facts:
         refuse_backdating(warehouse, fact, run_date)
@@ -82,7 +89,7 @@ def refresh(
         sources = replace(sources, run_number=run_together(warehouse.spark, opening)[0])
         if dimensions:
             load_dimensions(warehouse, sources, dimensions, run_date, close_missing)
-        (update_facts if incremental else reload_facts)(warehouse, sources, run_date, facts)
+        (update_facts if incremental else reload_facts)(warehouse, sources, run_date, guarded)
 
     exporting = partial(export, warehouse, export_folder, run_date, months_lookback, chosen)
     reporting = [
