@@ -57,24 +57,33 @@ def key_ranges(rows: DataFrame, key: str, most: int = 32, most_keys: int = 512)
     return sorted(ranges)
 
 
+def matching_any(
+    rows: DataFrame, batches: Iterable[DataFrame], or_where: Iterable[Column] = ()
+) -> DataFrame:
+    """The rows that match a row of a batch in all its columns, or meet a condition."""
+    found, is_wanted = rows, reduce(or_, or_where, F.lit(False))
+    for number, batch in enumerate(batches):
+        marked = batch.distinct().withColumn(f"_in_{number}", F.lit(True))
+        found = lookup(found, marked, batch.columns)
+        is_wanted |= F.col(f"_in_{number}")
+    return found.where(is_wanted).select(rows.columns)
+
+
 def stored_under(
-    stored: DataFrame, batches: Iterable[DataFrame], or_where: Iterable[Column] = ()
+    stored: DataFrame, batches: Iterable[DataFrame], or_where: Sequence[Column] = ()
 ) -> DataFrame:
-    """The rows of `stored` that match a row of a batch in all its columns, or meet a condition.
+    """Like `matching_any`, for a table that is too large to read whole.
 
     It takes one scan, which all conditions and the batches' ranges of values reach. Parquet then
     skips by its statistics and page indexes, and for single keys by its Bloom filters too.
     """
-    is_wanted = may_be_wanted = reduce(or_, or_where, F.lit(False))
-    found = stored
-    for number, batch in enumerate(batches):
+    filled, may_be_wanted = [], reduce(or_, or_where, F.lit(False))
+    for batch in batches:
         ranges = {key: key_ranges(batch, key) for key in batch.columns}
         if all(ranges.values()):
-            marked = batch.distinct().withColumn(f"_in_{number}", F.lit(True))
-            found = lookup(found, marked, batch.columns)
-            is_wanted |= F.col(f"_in_{number}")
+            filled.append(batch)
             may_be_wanted |= reduce(and_, [_is_within(key, ranges[key]) for key in ranges])
-    return found.where(may_be_wanted & is_wanted).select(stored.columns)
+    return matching_any(stored.where(may_be_wanted), filled, or_where)
 
 
 def _is_within(key: str, ranges: Sequence[tuple]) -> Column:

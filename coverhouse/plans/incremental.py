@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from coverhouse.functions.dates import day_key
 from coverhouse.operators.lookups import lookup
-from coverhouse.operators.merges import exchange_rows, not_yet_stored, partitions_of, stored_under
+from coverhouse.operators.merges import (
+    exchange_rows,
+    matching_any,
+    not_yet_stored,
+    partitions_of,
+    stored_under,
+)
 from coverhouse.operators.ordered import number_rows
 from coverhouse.operators.records import earliest_per_key
 from coverhouse.operators.summaries import stack_rows
@@ -136,35 +142,43 @@ def upsert_fact(warehouse: Warehouse, batch: Sources, fact: Fact, run_date: date
 def rows_in_question(warehouse: Warehouse, batch: Sources, fact: Fact) -> DataFrame:
     """The stored rows that an upsert must look at again, found in one pruned pass over the fact.
 
-    They are those in the batch, those rejected before a table changed, those whose optional parent
-    has come, and those whose parent has gone or hands down another value. Ids above all stored ones
-    are new, and an event that never changes can only be stored under its own day.
+    They are those in the batch, those whose parent has come, gone or hands down another value, and
+    those that missed a calendar which has grown since. Ids above all stored ones are new, and an
+    event that never changes can only be stored under its own day.
     """
     arrived = batch.read(fact.reads[0].name)
     arrived = arrived.where(F.col(fact.grain) <= stored_tally(warehouse, fact)["greatest"])
     day = [day_key(F.to_date(fact.fixed_day)).alias(fact.time_key)] if fact.fixed_day else []
-    sought, notes = [arrived.select(fact.grain, *day)], warehouse.table(fact.layout).notes()
+    notes = warehouse.table(fact.layout).notes()
 
     def has_changed(layout: Layout) -> bool:
         linked = notes.get("linked_versions", {}).get(layout.name)
         return warehouse.table(layout).version().number != linked
 
-    changed = [dimension for dimension in fact.dimensions if has_changed(dimension.layout)]
-    rejected = rejected_rows(warehouse, fact)
-    if not changed and not has_changed(CALENDAR):
-        rejected = rejected.join(arrived.select(fact.grain).distinct(), fact.grain, "left_semi")
-    for dimension in changed:
+    # What `awaited` and `lagging` describe can only be a rejected row.
+    sought, awaited, lagging = [], [], []
+    for dimension in filter(lambda each: has_changed(each.layout), fact.dimensions):
         since = notes.get("linked_through", {}).get(dimension.name, str(date.min))
         known_keys = notes.get("linked_keys", {}).get(dimension.name, 0)
         since = min([since, *backfilled_since(warehouse, dimension, known_keys)])
         inherited = [name for name, parent in fact.inherited.items() if parent is dimension]
         if inherited or closes_missing(warehouse, dimension):
             sought.append(_outdated(warehouse, dimension, inherited, since))
+        gained = gained_ids(warehouse, dimension, known_keys, since)
         if dimension.business_key in fact.optional:
-            gained = gained_ids(warehouse, dimension, known_keys, since)
             sought.append(gained.toDF(f"unresolved_{dimension.business_key}"))
-    dates = [name for name in fact.optional if fact.columns[name] == "date"]
-    unresolved = [F.isnotnull(f"unresolved_{name}") for name in dates if has_changed(CALENDAR)]
+        else:
+            awaited.append(gained)
+        # A policy may be linked to its holder some loads after the holder came.
+        handed_down = [each for each in dimension.parents if each.business_key in inherited]
+        lagging += [F.isnotnull(each.business_key) & F.isnull(each.key) for each in handed_down]
+
+    rejected, new_days = rejected_rows(warehouse, fact), has_changed(CALENDAR)
+    if not new_days:
+        rejected = matching_any(rejected, [arrived.select(fact.grain), *sought, *awaited], lagging)
+    dates = [name for name in fact.optional if new_days and fact.columns[name] == "date"]
+    unresolved = [F.isnotnull(f"unresolved_{name}") for name in dates]
+    sought.append(arrived.select(fact.grain, *day))
     return stored_under(accepted_rows(warehouse, fact), sought, unresolved).unionByName(rejected)
 
 

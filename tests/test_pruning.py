@@ -9,9 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from coverhouse.operators.merges import key_ranges, stored_under
-from coverhouse.plans.dimensions import load_dimensions
-from coverhouse.plans.facts import CLAIM, CUSTOMER_SERVICE, load_fact
-from coverhouse.plans.incremental import rows_in_question
+from coverhouse.plans.dimensions import CUSTOMER, load_dimensions
+from coverhouse.plans.facts import CLAIM, CUSTOMER_SERVICE, accepted_rows, load_fact
+from coverhouse.plans.incremental import rows_in_question, upsert_fact
 from coverhouse.session import literal_rows
 from coverhouse.sources.catalog import open_sources
 from coverhouse.storage.table import Layout
@@ -180,3 +180,24 @@ def test_references_that_stay_unknown_are_not_read_again(spark, tables, warehous
     found = rows_in_question(warehouse, sources(TODAY, "PQ"), fact)
     assert scans(found, fact.name) == [1]
     assert values(found, "service_id") == ["Q"]
+
+
+def test_a_rejected_claim_is_linked_again_only_when_its_parents_come(spark, tables, warehouse):
+    def sources(day, holders=(), policies=(), claims=(), dimensions=CLAIM.dimensions):
+        folder = tables(
+            policyholders=[dict(customer_id=number, extract_date=day) for number in holders],
+            policies=[dict(policy_id=p, customer_id=c, extract_date=day) for p, c in policies],
+            claims=[dict(claim_id=name, policy_id=name, claim_date=APRIL) for name in claims],
+        )
+        load_dimensions(warehouse, open_sources(spark, folder), dimensions, TODAY)
+        return open_sources(spark, folder)
+
+    first = sources(JANUARY, [1], [("unheld", 2)], ["early", "orphan", "unheld"])
+    load_fact(warehouse, first, CLAIM, JANUARY)
+    upsert_fact(warehouse, first, CLAIM, JANUARY)
+    second = sources(APRIL, policies=[("early", 1)])
+    assert "orphan" not in values(rows_in_question(warehouse, second, CLAIM), "claim_id")
+    upsert_fact(warehouse, sources(APRIL, [2], dimensions=[CUSTOMER]), CLAIM, APRIL)
+    assert values(accepted_rows(warehouse, CLAIM), "claim_id") == ["early"]
+    upsert_fact(warehouse, sources(TODAY), CLAIM, TODAY)
+    assert values(accepted_rows(warehouse, CLAIM), "claim_id") == ["early", "unheld"]
