@@ -242,16 +242,6 @@ def _centre(sets: list[np.ndarray], may_be_new: bool) -> np.ndarray:
     return min(sets, key=lambda own: len(np.setxor1d(own, consensus, assume_unique=True)))
 
 
-def _departures(grams: Ragged, centres: pa.Array) -> np.ndarray:
-    """The size of each text's centre, and the numbers of n-grams that the text lacks and adds."""
-    counts = np.empty((len(grams), 3), np.int64)
-    for row, packed in enumerate(centres):
-        own, centre = np.unique(grams[row]), np.frombuffer(packed.as_py(), np.uint64)
-        common = len(np.intersect1d(own, centre, assume_unique=True))
-        counts[row] = len(centre), len(centre) - common, len(own) - common
-    return counts.T
-
-
 def _with_homes(members: DataFrame) -> DataFrame:
     """Each node with its `shared` buckets, and as `home` the largest that any neighbour is in."""
     largest = members.groupBy("node").agg(F.max(F.struct("size", "bucket")).alias("largest"))
