@@ -99,12 +99,11 @@ def trace_versions(
         f"lead(extract_date) OVER ({in_time}) AS _next",
         f"coalesce(lead(_before) OVER ({in_time}), _latest) AS _last_seen",
     )
-    conflict = F.format_string(f"One extract holds different rows for {key} %s", key)
     ends = F.col("_next")
     if complete_on:
         ends = F.least(ends, _next_extract(complete_on, "_last_seen.extract_date"))
     is_second_of_day = F.expr("_before.extract_date = extract_date")
-    valid_to = F.when(is_second_of_day, F.raise_error(conflict)).otherwise(ends)
+    valid_to = F.when(is_second_of_day, _conflict(key)).otherwise(ends)
     has_effect = ["extract_date IS NOT NULL", "valid_to IS NOT NULL"]
     has_effect += [f"{name} IS DISTINCT FROM _last_seen.{name}" for name in tracking.refreshed]
     return (
@@ -123,6 +122,10 @@ def trace_versions(
     )
 
 
+def _conflict(key: str) -> Column:
+    return F.raise_error(F.format_string(f"One extract holds different rows for {key} %s", key))
+
+
 def _one_row_per_key(current: DataFrame, tracking: Tracking) -> DataFrame:
     """Where a key's current rows disagree, any incoming row differs from one of them."""
     state = F.expr(tracking.state)
@@ -178,7 +181,8 @@ def insert_sightings(
     """Work rows dated within a history without gaps into it; return all versions of their ids.
 
     A stored version keeps its surrogate `key`, also if a sighting shows that it began earlier. The
-    key is null for the other versions. Of one day, the stored versions come first.
+    key is null for the other versions. Of one day, the stored versions come first, and an id may
+    have only one sighting.
     """
     columns = (*tracking.columns, "valid_from")
     concerned = sightings.select(tracking.business_key).distinct()
@@ -193,10 +197,14 @@ def insert_sightings(
         "*",
         f"{key} IS NULL AND {tracking.state} IS DISTINCT FROM {before} AS _opens",
         f"IF({tracking.state} = {after}, lead({key}) OVER ({in_time}), NULL) AS _taken_over",
-    ).where(f"_opens OR {key} IS NOT NULL")
+        f"valid_from = lag(IF({key} IS NULL, valid_from, NULL)) OVER ({in_time}) AS _is_second",
+    )
+    is_version = F.expr(f"_opens OR {key} IS NOT NULL")
+    checked = F.when(F.col("_is_second"), _conflict(tracking.business_key)).otherwise(is_version)
     is_taken_over = F.expr(f"({key} = lag(_taken_over) OVER ({in_time})) IS TRUE")
     return (
-        marked.withColumn("_is_taken_over", is_taken_over)
+        marked.where(checked)
+        .withColumn("_is_taken_over", is_taken_over)
         .where("NOT _is_taken_over")
         .selectExpr(
             f"coalesce({key}, _taken_over) AS {key}",

@@ -65,8 +65,9 @@ def backfill(
         relink_history(warehouse, dimension)
     if due or days:
         run_together(spark, [partial(_relink_fact, warehouse, fact) for fact in FACTS])
-        if audited := warehouse.table(AUDIT).partitions():
-            write_audit(warehouse, date.fromisoformat(audited[-1]))
+        last_run = max(loaded_for(warehouse, fact) for fact in FACTS)
+        if str(last_run) in warehouse.table(AUDIT).partitions():
+            write_audit(warehouse, last_run)
     run_together(spark, [partial(release, each) for each in due])
     settle_deliveries(warehouse)
     return {dimension.name: late for dimension, late in due.items()}

@@ -85,6 +85,15 @@ def test_a_backfill_that_would_go_wrong_is_refused_before_it_writes(spark, table
         backfill(warehouse, sources)
 
 
+def test_a_late_extract_that_contradicts_itself_changes_nothing(spark, tables, warehouse):
+    holders = [holder(1, JANUARY, "A"), holder(1, JANUARY, "B"), holder(1, APRIL, "C")]
+    sources = open_sources(spark, tables(policyholders=holders))
+    load_dimensions(warehouse, sources.without_extracts_of(JANUARY), [CUSTOMER])
+    with pytest.raises(Exception, match="different rows for customer_id 1"):
+        backfill(warehouse, sources, [JANUARY])
+    assert values(all_versions(warehouse, CUSTOMER), "address") == ["C"]
+
+
 def test_facts_audit_and_lineage_follow_also_after_a_failure(
     spark, tables, warehouse, tmp_path, monkeypatch, capsys
 ):
