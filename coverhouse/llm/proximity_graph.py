@@ -1,13 +1,15 @@
 """Building and searching a flat proximity graph over the unit vectors of one shard.
 
-The construction follows Subramanya et al., "DiskANN" (NeurIPS 2019), with insertions in batches of
-doubling size as in Manohar et al., "ParlayANN" (PPoPP 2024). Many searches advance in step, so the
-work is done by numpy. A graph is a matrix of neighbours, padded with -1.
+Pruning and search follow Subramanya et al., "DiskANN" (NeurIPS 2019). A shard's size is bounded, so
+the candidates for a node's edges come from matrix products and not from searches. Many searches
+advance in step, so the work is done by numpy. A graph is a matrix of neighbours, padded with -1.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 
@@ -19,6 +21,8 @@ QUERY_BATCH = 256
 # An entry of a beam that is further than any node, stands for node -1 and is not open.
 _VACANT = np.iinfo(np.int64).max - 1
 _PAIRS_ONE_BY_ONE = 1 << 16
+_POINTS_PER_MEDOID = 16
+_HALVINGS = 6
 
 
 def medoid(points: np.ndarray) -> int:
@@ -26,16 +30,37 @@ def medoid(points: np.ndarray) -> int:
     return int(np.argmax(points @ points.sum(0)))
 
 
+def medoids(points: np.ndarray) -> np.ndarray:
+    """The medoid of each region of a shard, so that a search can enter every cluster in it.
+
+    Each region forms around the point that was furthest from all regions before it.
+    """
+    regions, closeness = np.zeros(len(points), int), points @ points[medoid(points)]
+    for region in range(1, len(points) // _POINTS_PER_MEDOID):
+        cosines = points @ points[closeness.argmin()]
+        regions[cosines > closeness] = region
+        closeness = np.maximum(closeness, cosines)
+    members = (np.flatnonzero(regions == region) for region in np.unique(regions))
+    return np.array([some[medoid(points[some])] for some in members])
+
+
 def _cosines(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
     """For each query its cosine with a row of vectors."""
     return (vectors @ queries[:, :, None])[:, :, 0]
 
 
 def greedy_search(
-    points: np.ndarray, graph: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int
+    points: np.ndarray,
+    graph: np.ndarray,
+    queries: np.ndarray,
+    starts: np.ndarray,
+    beam: int,
+    enough: float = math.inf,
 ) -> np.ndarray:
     """The `beam` best nodes that each query finds from its row of `starts`, best first.
 
+    A query stops early once it has found a node with a cosine of `enough` or more.
+
     An entry of a beam packs the bits of a distance, a node and whether that is still open into one
     integer, so that a plain sort orders all three.
     """
@@ -56,6 +81,7 @@ def greedy_search(
         chosen = pooled[nearest_open].astype(np.int32)
         pooled[nearest_open] &= ~1
         beams[active], is_open = pooled, chosen & 1 == 1
+        is_open &= (pooled[:, 0] >> 32).astype(np.int32).view(np.float32) > 1 - enough
         active, fresh = active[is_open], graph[chosen[is_open] >> 1]
     return beams.astype(np.int32) >> 1
 
@@ -89,32 +115,37 @@ def robust_prune(
 
 
 def build_graph(points: np.ndarray, degree: int, beam: int, close: float) -> np.ndarray:
-    """Insert all points: search for each from the medoid, prune what it finds, and link back."""
-    random, entry = np.random.default_rng(0), medoid(points)
-    order = np.r_[entry, random.permutation(np.delete(np.arange(len(points)), entry))]
-    graph, done = np.full((len(points), degree), -1), 1
-    while done < len(points):
-        batch = order[done : done + min(done, QUERY_BATCH)]
-        found = greedy_search(points, graph, points[batch], np.full((len(batch), 1), entry), beam)
-        # A search that ends in a tight cluster finds nothing else, so some others are offered too.
-        others = order[random.integers(done, size=(len(batch), degree // 2))]
-        graph[batch] = robust_prune(points, batch, np.hstack([found, others]), degree, close)
-        _link_back(points, graph, batch, close)
-        done += len(batch)
-    return graph
-
-
-def _link_back(points: np.ndarray, graph: np.ndarray, batch: np.ndarray, close: float) -> None:
-    degree = graph.shape[1]
-    rows, places = np.nonzero(graph[batch] >= 0)
-    targets, target_of_edge = np.unique(graph[batch[rows], places], return_inverse=True)
-    incoming = padded(_grouped(target_of_edge, batch[rows], len(targets)))[:, :degree]
-    merged = -np.sort(-np.hstack([graph[targets], incoming]), axis=1)
-    graph[targets] = merged[:, :degree]
-    crowded = np.flatnonzero((merged >= 0).sum(1) > degree)
-    for start in range(0, len(crowded), QUERY_BATCH):
-        some = crowded[start : start + QUERY_BATCH]
-        graph[targets[some]] = robust_prune(points, targets[some], merged[some], degree, close)
+    """Prune the candidates of every point, offer each edge to its other end, and prune again."""
+
+    def pruned(candidates_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        batches = np.split(np.arange(len(points)), range(QUERY_BATCH, len(points), QUERY_BATCH))
+        return np.vstack(
+            [robust_prune(points, nodes, candidates_of(nodes), degree, close) for nodes in batches]
+        )
+
+    random = np.random.default_rng(0)
+    forward = pruned(lambda nodes: _candidates(points, nodes, beam, random))
+    sources, places = np.nonzero(forward >= 0)
+    nearest_first = np.argsort(places, kind="stable")
+    offers = _grouped(forward[sources, places][nearest_first], sources[nearest_first], len(points))
+    return pruned(lambda nodes: np.hstack([forward[nodes], padded(offers.take(nodes))[:, :degree]]))
+
+
+def _candidates(
+    points: np.ndarray, nodes: np.ndarray, beam: int, random: np.random.Generator
+) -> np.ndarray:
+    """Each node's nearest other point in each of some random lots.
+
+    `beam` equal lots give near candidates. The first of them is halved again and again, and the
+    smaller a lot, the further is its candidate. Those become the long edges between clusters.
+    """
+    order = random.permutation(len(points))
+    cosines = points[nodes] @ points[order].T
+    cosines[np.arange(len(nodes)), np.argsort(order)[nodes]] = -np.inf
+    size = math.ceil(len(points) / beam)
+    borders = np.unique([*range(0, len(points), size), *size >> np.arange(_HALVINGS), len(points)])
+    lots = (slice(*ends) for ends in pairwise(borders))
+    return np.column_stack([order[lot][cosines[:, lot].argmax(1)] for lot in lots])
 
 
 def _grouped(rows: np.ndarray, values: np.ndarray, n_rows: int) -> Ragged:
@@ -137,11 +168,11 @@ def both_ways(graph: np.ndarray) -> Ragged:
 
 
 def expand_range(
-    points: np.ndarray, edges: Ragged, queries: np.ndarray, best: np.ndarray, least: float
+    points: np.ndarray, edges: Ragged, queries: np.ndarray, seeds: np.ndarray, least: float
 ) -> np.ndarray:
-    """Spread from each query's `best` nodes for as long as nodes have a cosine of `least` or more.
+    """Spread from each query's `seeds` for as long as nodes have a cosine of `least` or more.
 
-    The very best are spread from in any case, as a node in range may have edges only towards them.
+    The seeds are spread from in any case, as a node in range may have edges only towards them.
     Returns a matrix that marks the nodes in range which each query reached, however many they are.
     Each node has one bit for each query, so an edge is followed once for all of them.
     """
@@ -151,9 +182,9 @@ def expand_range(
         marks[nodes, rows] = True
         return np.packbits(marks, axis=1).view(np.uint64)
 
-    within, (rows, places) = np.zeros((len(points), len(queries)), bool), np.nonzero(best >= 0)
-    reached, is_very_best = as_bits(best[rows, places], rows), places <= best.shape[1] // 8
-    nodes, rows, seen = best[rows, places][is_very_best], rows[is_very_best], np.uint64(0)
+    within, (rows, places) = np.zeros((len(points), len(queries)), bool), np.nonzero(seeds >= 0)
+    nodes, seen = seeds[rows, places], np.uint64(0)
+    reached = as_bits(nodes, rows)
     while len(rows):
         spreading = as_bits(nodes, rows).take(edges.values, 0)
         reached = reached | np.bitwise_or.reduceat(spreading, edges.offsets[:-1])

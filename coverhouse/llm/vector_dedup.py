@@ -2,8 +2,8 @@
 
 1. Equal vectors become one node, and the nodes of each label are dealt out to overlapping shards.
 2. Each shard builds a graph, and a node's adjacency lists from its shards are united.
-3. Every node is a query in the shards near it. A greedy search runs from the shard's medoid, and
-   then expands through everything in range.
+3. Every node is a query in the shards near it. A greedy search descends from the nearest of the
+   shard's medoids until it is in range, and then expands through everything in range.
 4. What it reaches is verified in double precision. The node with the greater id answers for a
    link, in the home shard of the other, so each is counted once.
 5. Recall is audited against brute force. If it is too low, the search is repeated more widely.
@@ -187,18 +187,20 @@ class VectorDedup:
         neighbours = Ragged.from_lists(adjacency.sort_by("node")["neighbours"].combine_chunks())
         graph = -np.sort(-graphs.padded(Ragged(places(neighbours.values), neighbours.offsets)))
         graph = graph[:, : max(1, (graph >= 0).sum(1).max())]
-        edges, entry = graphs.both_ways(graph), graphs.medoid(points)
-        # A query that is stored here starts from its own node as well.
-        starts = np.column_stack([np.full(len(askers), entry), places(askers)])
-        starts[starts[:, 1] == entry, 1] = -1
+        edges, least = graphs.both_ways(graph), self._nearly_in_range
+        medoids, few = graphs.medoids(points), 2 + self.beam // 16
 
         copies = np.r_[shard["copies"].to_numpy(), visits["copies"].to_numpy()]
         tally = LinkTally(np.r_[nodes, askers], copies)
         for first in range(0, len(askers), graphs.QUERY_BATCH):
             some = slice(first, first + graphs.QUERY_BATCH)
             queries = exact_queries[some].astype(np.float32)
-            best = graphs.greedy_search(points, graph, queries, starts[some], self.beam)
-            reached = graphs.expand_range(points, edges, queries, best, self._nearly_in_range)
+            starts = medoids[np.argsort(-queries @ points[medoids].T)[:, :few]]
+            best = graphs.greedy_search(points, graph, queries, starts, self.beam, least)
+            # A query that is stored here expands from its own node in place of the runners-up.
+            own = places(askers[some])[:, None]
+            seeds = np.hstack([best[:, :1], np.where(own >= 0, own, best[:, 1:few])])
+            reached = graphs.expand_range(points, edges, queries, seeds, least)
             homes = np.flatnonzero(is_home & reached.any(0))
             linked = reached[:, homes] & (askers[some, None] > nodes[homes])
             linked &= exact_queries[some] @ exact[homes].T >= self.threshold

@@ -136,3 +136,34 @@ def test_greedy_search_from_the_medoid_reaches_the_nearest_point():
     starts = np.full((250, 1), graphs.medoid(points))
     best = graphs.greedy_search(points, graph, queries, starts, beam=20)
     assert (best[:, 0] == np.arange(250)).mean() >= 0.97
+
+
+def topics(random, count, dimension=256):
+    """Points around 30 topics that are all equally far apart, so no topic leads to another."""
+    centres = random.normal(size=(30, dimension))
+    return centres[np.arange(count) % 30] + 0.6 * random.normal(size=(count, dimension))
+
+
+def test_every_cluster_of_a_shard_has_a_medoid():
+    points = unit(topics(np.random.default_rng(6), 2_000))
+    assert set(graphs.medoids(points) % 30) == set(range(30))
+
+
+def test_copies_are_found_within_distant_topics_by_the_first_search(spark):
+    random = np.random.default_rng(7)
+    plain = topics(random, 3_000)
+    points = np.vstack([plain, plain[:600] + 0.3 * random.normal(size=(600, 256))])
+    exact = unit(points.astype(np.float32).astype(float))
+    expected = (exact @ exact.T >= 0.93).sum(1) - 1
+    vectors = frame(spark, "embeddings", [(n, row, 0) for n, row in enumerate(points.tolist())])
+    found = np.array(values(VectorDedup(attempts=1).components(vectors), "vec_id", "n_links"))
+    assert (found[:, 1] <= expected).all() and found[:, 1].sum() >= 0.99 * expected.sum() > 1_000
+
+
+def test_a_descent_stops_at_the_first_node_that_is_near_enough():
+    angles = np.arange(10) / 10
+    points = np.column_stack([np.cos(angles), np.sin(angles)])
+    chain, start = np.array([[*range(1, 10), -1]]).T, np.array([[0]])
+    assert graphs.greedy_search(points, chain, points[9:], start, 2).tolist() == [[9, 8]]
+    stopped = graphs.greedy_search(points, chain, points[9:], start, 2, enough=math.cos(0.35))
+    assert stopped.tolist() == [[6, 5]]
