@@ -7,12 +7,18 @@ members then have in common
 
 so the departures give the exact similarity of the full sets. Near copies have few, and a tile holds
 thousands of members where it could hold hundreds of texts.
+
+Pages from one template crowd a home without being copies, and a prefix filter keeps them apart. At
+threshold t, linked texts differ in at most (1 - t) / (1 + t) of the n-grams of both. A member is
+`distant` if more than that share of its own are rare in its home. Two such can link only if they
+share a rare n-gram, so they meet in the small `circle` of its holders and in no tile of the home.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,75 +37,151 @@ MEMBER = (
 )
 
 _TILE = ("home", "first_block", "second_block")
+_CIRCLE = ("home", "circle")
 # A member fills one place in a block, and one more for each this many departures.
 _DEPARTURES_PER_PLACE = 64
 _ROWS_PER_STRIP = 32
 # Blocks grow beyond their smallest size only once a crowd has this many, and so keeps tasks busy.
 _AMPLE_BLOCKS = 8
+# A member with more circles is cheaper to verify in the tiles of its home.
+_MOST_CIRCLES = 16
 
 
 def departures_from(centres: pa.Array, grams: Ragged) -> tuple[np.ndarray, np.ndarray, Ragged]:
-    """The size of each text's centre, how much of it the text lacks, and the text's departures."""
+    """The size of each text's centre, how much of it the text lacks, and the text's departures.
+
+    The n-grams that a text lacks come before those that it adds.
+    """
     sizes, found = np.empty((2, len(grams)), np.int64), []
+    without = partial(np.setdiff1d, assume_unique=True)
     for row, packed in enumerate(centres):
         own, centre = np.unique(grams[row]), np.frombuffer(packed.as_py(), np.uint64)
-        found.append(np.setxor1d(own, centre, assume_unique=True).view(np.int64))
-        sizes[:, row] = len(centre), (len(centre) - len(own) + len(found[-1])) // 2
+        lacked = without(centre, own)
+        found.append(np.concatenate([lacked, without(own, centre)]).view(np.int64))
+        sizes[:, row] = len(centre), len(lacked)
     return *sizes, Ragged(np.concatenate(found), offsets_of([*map(len, found)]))
 
 
+def with_circles(members: DataFrame, threshold: float, most_holders: int) -> DataFrame:
+    """Add whether a member `is_distant`, and the `circles` of the rare n-grams that it shares.
+
+    An added n-gram is rare with up to `most_holders`. All with the same holders are one circle.
+    """
+    gram = F.explode(F.expr("slice(departures, int(lacking) + 1, size(departures))"))
+    added = members.select("node", "home", gram.alias("gram"))
+    added = added.select("node", F.xxhash64("home", "gram").alias("gram"))
+    grams = added.groupBy("gram").agg(
+        F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("circle")
+    )
+    prefixes = (
+        lookup(added, grams.where(F.col("holders") <= most_holders), "gram", "inner")
+        .groupBy("node")
+        .agg(
+            F.count("*").alias("rare"),
+            F.collect_set(F.when(F.col("holders") > 1, F.col("circle"))).alias("circles"),
+        )
+    )
+    size = F.expr("centre_size + size(departures) - 2 * lacking")
+    is_distant = (
+        ~F.col("is_core")
+        & (F.col("rare") > size * (1 - threshold) / (1 + threshold) + 1e-6)
+        & (F.size("circles") <= _MOST_CIRCLES)
+    )
+    marked = lookup(members, prefixes, "node")
+    return marked.withColumn("is_distant", F.coalesce(is_distant, F.lit(False))).drop("rare")
+
+
 def member_links(members: DataFrame, threshold: float, smallest: int, largest: int) -> DataFrame:
     """The summaries of all links within each home. Its core is taken to be linked throughout."""
-    verify = partial(_verify, threshold=threshold)
-    verified = map_groups(member_tiles(members, smallest, largest), _TILE, verify, LINK_SUMMARY)
-    return verified.union(clique_summaries(members.where("is_core"), "home"))
+
+    def verified(rows: DataFrame, keys: Sequence[str], verify: Callable) -> DataFrame:
+        return map_groups(rows, keys, partial(verify, threshold=threshold), LINK_SUMMARY)
+
+    return (
+        verified(member_tiles(members, smallest, largest), _TILE, _verify_tile)
+        .union(verified(circle_seats(members), _CIRCLE, _verify_circle))
+        .union(clique_summaries(members.where("is_core"), "home"))
+    )
 
 
 def member_tiles(members: DataFrame, smallest: int, largest: int) -> DataFrame:
     """Each member once for each tile, of two blocks with `smallest` to `largest` places.
 
-    The core sits in the last blocks, which meet only those of the rest.
+    The loose members sit in the first blocks, which meet all. Those of the core follow, and then
+    those of the distant members. Neither of these two kinds meets its own.
     """
     places = F.least(F.expr(f"1 + size(departures) div {_DEPARTURES_PER_PLACE}"), F.lit(largest))
-    is_core, spread = F.col("is_core"), F.hash("node")
+    is_core, is_distant = F.col("is_core"), F.col("is_distant")
+    is_loose = ~is_core & ~is_distant
 
     def blocks(chosen: Column) -> Column:
         total = F.sum(F.when(chosen, places).otherwise(0))
         return F.ceil(F.greatest(total / largest, F.least(total / smallest, F.lit(_AMPLE_BLOCKS))))
 
-    layouts = members.groupBy("home").agg(
-        blocks(~is_core).alias("loose_blocks"), blocks(is_core).alias("core_blocks")
-    )
-    loose, core = F.col("loose_blocks"), F.col("core_blocks")
-    block = F.when(is_core, loose + F.pmod(spread, core)).otherwise(F.pmod(spread, loose))
-    partners = F.sequence(F.lit(0), F.when(is_core, loose).otherwise(loose + core) - 1)
+    def span(first: Column, after: Column) -> Column:
+        return F.when(first < after, F.sequence(first, after - 1)).otherwise(F.array())
+
+    counts = accumulate(map(blocks, (is_loose, is_core, is_distant)))
+    layouts = members.groupBy("home").agg(F.array(F.lit(0), *counts).alias("borders"))
+    borders, kind = F.col("borders"), F.when(is_loose, 0).when(is_core, 1).otherwise(2)
+    first, after = F.get(borders, kind), F.get(borders, kind + 1)
+    block = first + F.pmod(F.hash("node"), after - first)
+    later = span(F.when(is_loose, first).otherwise(after), borders[3])
     return (
-        lookup(members, materialize(layouts.where(loose > 0)), "home", "inner")
-        .select(*members.columns, block.alias("block"), F.explode(partners).alias("partner"))
+        lookup(members.drop("circles"), materialize(layouts), "home", "inner")
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.concat(span(borders[0], first), later)))
         .withColumn("first_block", F.least("block", "partner"))
         .withColumn("second_block", F.greatest("block", "partner"))
+        .drop("borders", "partner")
         .repartitionByRange(shuffle_partitions(members.sparkSession), *_TILE)
     )
 
 
-def _verify(tile: pa.Table, threshold: float):
-    first, second, centre = (tile[name][0].as_py() for name in (*_TILE[1:], "centre_size"))
-    blocks, lacking = tile["block"].to_numpy(), tile["lacking"].to_numpy()
-    departures = Ragged.from_lists(tile["departures"].combine_chunks())
+def circle_seats(members: DataFrame) -> DataFrame:
+    """Each distant member once for each `circle`, with its lesser `circles`."""
+    seats = members.where("is_distant").withColumn("circle", F.explode("circles"))
+    lesser = F.filter("circles", lambda other: other < F.col("circle"))
+    tasks = shuffle_partitions(members.sparkSession)
+    return seats.withColumn("circles", lesser).repartition(tasks, *_CIRCLE)
+
+
+def _verify_tile(tile: pa.Table, threshold: float):
+    first, second = (tile[name][0].as_py() for name in _TILE[1:])
+    left, right = (np.flatnonzero(tile["block"].to_numpy() == each) for each in (first, second))
+    tally = LinkTally(tile["node"].to_numpy(), tile["copies"].to_numpy())
+    for one, other in _linked_rows(tile, left, right, threshold):
+        owned = (first != second) | (one < other)
+        tally.add(one[owned], other[owned])
+    return tally.summary()
+
+
+def _verify_circle(circle: pa.Table, threshold: float):
+    """A pair that has several circles in common is counted in the least of them."""
+    lesser, rows = Ragged.from_lists(circle["circles"].combine_chunks()), np.arange(len(circle))
+    has_met = np.vstack([shared > 0 for _, shared in _overlaps(lesser, lesser)])
+    tally = LinkTally(circle["node"].to_numpy(), circle["copies"].to_numpy())
+    for one, other in _linked_rows(circle, rows, rows, threshold):
+        owned = ~has_met[one, other] & (one < other)
+        tally.add(one[owned], other[owned])
+    return tally.summary()
+
+
+def _linked_rows(
+    members: pa.Table, left: np.ndarray, right: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of a row in `left` and a row in `right` that reach the threshold, in strips."""
+    centre, lacking = members["centre_size"][0].as_py(), members["lacking"].to_numpy()
+    departures = Ragged.from_lists(members["departures"].combine_chunks())
     sizes = centre + departures.lengths - 2 * lacking
     # By their lengths alone, a pair can link only if it shares as many departures as both need.
     needs = np.floor(threshold / (1 + threshold) * sizes + lacking - centre / 2 - 1e-6)
-
-    tally = LinkTally(tile["node"].to_numpy(), tile["copies"].to_numpy())
-    left, right = np.flatnonzero(blocks == first), np.flatnonzero(blocks == second)
     for strip, shared in _overlaps(departures.take(left), departures.take(right)):
         rows, columns = np.nonzero(shared >= needs[left[strip], None] + needs[right])
         one, other = left[strip[rows]], right[columns]
         common = centre - lacking[one] - lacking[other] + shared[rows, columns]
         linked = common / (sizes[one] + sizes[other] - common) >= threshold
-        linked &= (first != second) | (one < other)
-        tally.add(one[linked], other[linked])
-    return tally.summary()
+        yield one[linked], other[linked]
 
 
 def _overlaps(left: Ragged, right: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:

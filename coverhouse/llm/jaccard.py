@@ -13,6 +13,7 @@ Tiles grow with the square of a home, so each node of a crowded one is first com
 centre. Those near enough form the `core`: their links are proven, and they never meet each other.
 A group of close copies thus costs one comparison for each, however large it is. The others meet in
 far larger tiles, which hold only their `departures` from the centre and none of their texts.
+Among those with many rare n-grams, an exact prefix filter leaves only the pairs that share one.
 
 Words are separated by ASCII white space or control characters, and compared in lower case. A text
 of fewer than n words is one n-gram, so null and empty texts are copies of each other. Rows that
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from coverhouse.llm.corpus import one_row_per_id, texts_of
-from coverhouse.llm.departures import MEMBER, departures_from, member_links
+from coverhouse.llm.departures import MEMBER, departures_from, member_links, with_circles
 from coverhouse.llm.fragments import Fragments, Ragged, offsets_of, ranges, scramble
 from coverhouse.llm.links import LINK_SUMMARY, LinkTally, collapse_copies, link_classes
 from coverhouse.llm.tasks import map_groups, map_slices, shuffle_partitions
@@ -112,7 +113,7 @@ class JaccardJoin:
 
         sketches = self._sketches(texts)
         candidates = _candidates(texts, sketches)
-        crowds = materialize(self._crowds(candidates, all_linked=count_links))
+        crowds = self._crowds(candidates, all_linked=count_links)
         verified = map_groups(self._tiles(candidates, crowds), _TILE, summarized, LINK_SUMMARY)
         within = member_links(crowds, self.threshold, self.block_size, self.crowd_block_size)
         summaries = materialize(verified.union(within))
@@ -160,7 +161,9 @@ class JaccardJoin:
         members = candidates.select("node", "copies", "home", "text")
         voters = lookup(members, crowded, "home", "inner").where("pmod(hash(node), blocks) = 0")
         centres = materialize(map_groups(voters, ["home"], centre_of, "home long, centre binary"))
-        return map_slices(lookup(members, centres, "home", "inner"), compared, MEMBER)
+        departing = map_slices(lookup(members, centres, "home", "inner"), compared, MEMBER)
+        with staged(departing) as rows:
+            return materialize(with_circles(rows, self.threshold, self.block_size))
 
     def _tiles(self, candidates: DataFrame, crowds: DataFrame) -> DataFrame:
         """Each candidate's text, once for each tile in which it may have a pair to verify."""

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from coverhouse.llm.departures import member_tiles
+from coverhouse.llm.departures import circle_seats, member_tiles
 from coverhouse.llm.jaccard import JaccardJoin
 from coverhouse.llm.jobs import near_duplicate_documents
 from tests.compare import values
@@ -115,11 +115,51 @@ def test_loose_copies_are_verified_without_their_texts(docs):
 def test_tile_rows_grow_with_a_crowd_until_its_blocks_are_full(spark):
     def tile_rows(size):
         member = ("id AS node", "0 AS home", "false AS is_core", "sequence(1, 40) AS departures")
-        return member_tiles(spark.range(size).selectExpr(*member), 256, 8_192).count()
+        members = spark.range(size).selectExpr(*member, "false AS is_distant")
+        return member_tiles(members, 256, 8_192).count()
 
     assert [tile_rows(size) / size for size in (500, 2_000, 64_000, 80_000)] == [2, 8, 8, 10]
 
 
+def template_pages(fillings) -> list[str]:
+    """One page for each filling of a template's six blanks. None leaves a blank out."""
+    form = words(random.Random(8), 210)
+    parts = [" ".join(form[start : start + 30]) for start in range(0, 210, 30)]
+
+    def page(filling):
+        entries = ["" if entry is None else f"entry{entry}" for entry in filling]
+        return " ".join(map(" ".join, zip(parts, [*entries, ""])))
+
+    return [*map(page, fillings)]
+
+
+def test_template_pages_meet_only_those_with_an_entry_in_common(docs):
+    """Pages link if two entries agree. Each shares one entry with four, and two with one other."""
+    shipped = []
+
+    class Join(JaccardJoin):
+        def _crowds(self, candidates, all_linked):
+            crowds = super()._crowds(candidates, all_linked)
+            tiles = member_tiles(crowds, self.block_size, self.crowd_block_size)
+            shipped.extend([tiles.count(), circle_seats(crowds).count()])
+            return crowds
+
+    texts = template_pages((n // 2, n // 2, n % 600, n, n, n) for n in range(3_000))
+    found = values(Join().classes(docs(texts)), "doc_id", "n_links", "class_id")
+    assert found == [(n, 1, n - n % 2) for n in range(3_000)]
+    assert shipped[0] == 0 and 3_000 < shipped[1] <= 6_000
+
+
+def test_the_prefix_filter_loses_no_link_among_rare_frequent_and_missing_entries(docs):
+    chance = random.Random(9)
+    pools = [range(25), range(25), range(400), [None, 0, 0, 0, 0, 0, 1], [0, 0, 0, 0, 0, 0, 2, 3]]
+    texts = template_pages(chance.choices(pool, k=6) for pool in pools * 70)
+    expected = classes_of(range(len(texts)), links_by_hand(dict(enumerate(texts))))
+    join = JaccardJoin(block_size=24, crowd_block_size=40)
+    assert values(join.classes(docs(texts)), *COLUMNS) == expected
+    assert values(join.deduplicate(docs(texts)), "doc_id") == [row[0] for row in expected if row[3]]
+
+
 def test_odd_rows(docs):
     at_threshold = ["a b c d e f g h", "A  b c d e f g h i", "a b c d e f g h i j k"]
     texts = dict(enumerate([*ODD_TEXTS, ODD_TEXTS[-1] + "more", *at_threshold]))
