@@ -33,7 +33,7 @@ def assert_found_as_by_hand(findings, texts: dict):
     assert {row["doc_id"] for row in rows} == texts.keys()
     for row in rows:
         spans = sorted(
-            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, (pattern, group, least)) in enumerate(RULES.items())
             for match in re.finditer(pattern, texts[row["doc_id"]] or "")
             if len(match[group]) >= least
@@ -49,6 +49,11 @@ def test_the_corpus_matches_regular_expressions(spark, delivered, documents):
     assert_found_as_by_hand(secret_findings(spark, delivered), texts)
 
 
+def test_an_assignment_is_reported_from_its_name_and_judged_by_its_value(docs, model):
+    found = records(secret_scan.scan(docs(["😀 Token = 'abcdef' password=short"]), model))
+    assert found[0]["spans"] == [{"kind": "assign", "start": 2, "end": 17}]
+
+
 def test_odd_rows_and_jumbled_near_misses(spark, corpus):
     chance = random.Random(10)
     parts = ["token", "API_KEY", "paſswd", "=", ": ", '"', " ", "\n", "😀"]
