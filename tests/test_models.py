@@ -69,6 +69,22 @@ def test_scores_ignore_the_labels_of_scored_rows_and_survive_a_one_sided_history
     assert scores("Paid") == pytest.approx(if_rejected)
 
 
+def test_a_large_sales_force_is_told_apart_without_growing_the_solver(spark, tables, tmp_path):
+    def activity(name, employee, day):
+        outcome = {"status": "Completed", "resulted_in_sale": bool((employee or 0) % 2)}
+        return dict(activity_id=name, employee_id=employee, activity_date=day, **outcome)
+
+    past = [activity(f"A{number}", number % 5_000, OCTOBER) for number in range(20_000)]
+    staff = {"sells": 4_999, "fails": 4_998, "new": 5_001, "nobody": None}
+    folder = tables(sales_activities=past + [activity(*each, APRIL) for each in staff.items()])
+    scored = propensity.sale_propensity_model(spark, folder, str(tmp_path))
+    scores = dict(values(scored, "activity_id", "score"))
+    assert scores["fails"] + 0.03 < scores["new"] == scores["nobody"] < scores["sells"] - 0.03
+    saved = ModelFolder.open(spark, str(tmp_path), "sale_propensity")
+    assert saved.load().stages[-1].numFeatures == propensity.HASHED_FEATURES
+    assert saved.load_part("employee").where("employee IS NOT NULL").count() == 5_000
+
+
 def test_most_held_out_complaints_get_their_category(spark, largest, tmp_path):
     routed = complaint_category_model(spark, largest, str(tmp_path))
     expected = """
