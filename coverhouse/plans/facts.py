@@ -542,7 +542,8 @@ def load_fact(warehouse: Warehouse, sources: Sources, fact: Fact, run_date: date
     load = table.write(fact_rows(fact, sources, DimensionKeys(warehouse), run_date), tally.watch)
     refuse_rejections(fact, tally.added_to({}))
     if load.partitions - {str(REJECTED)}:
-        table.publish(load, table.partitions(), {**notes, "tally": tally.added_to({})}, before)
+        done = {"tally": tally.added_to({}), "reloaded": [sources.run_number, before.number + 1]}
+        table.publish(load, table.partitions(), {**notes, **done}, before)
         log.info("%s is reloaded for %s", fact.name, run_date)
     else:
         old = stored_tally(warehouse, fact)
@@ -551,6 +552,13 @@ def load_fact(warehouse: Warehouse, sources: Sources, fact: Fact, run_date: date
         log.warning("%s keeps its old rows: no record was accepted on %s", fact.name, run_date)
 
 
+def is_reloaded(warehouse: Warehouse, fact: Fact, run_date: date, run_number: int) -> bool:
+    """Whether a run has reloaded a fact, and neither it nor its lookups have changed since."""
+    version = warehouse.table(fact.layout).version()
+    expected = {**load_notes(warehouse, fact, run_date), "reloaded": [run_number, version.number]}
+    return all(version.notes.get(name) == value for name, value in expected.items())
+
+
 def load_facts(
     warehouse: Warehouse, sources: Sources, run_date: date, facts: Iterable[Fact] = FACTS
 ) -> None:

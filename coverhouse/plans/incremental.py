@@ -40,6 +40,7 @@ from coverhouse.plans.facts import (
     Fact,
     accepted_rows,
     fact_rows,
+    is_reloaded,
     link_records,
     load_fact,
     load_facts,
@@ -225,14 +226,26 @@ def update_facts(
 
 
 def reload_facts(
-    warehouse: Warehouse, sources: Sources, run_date: date, facts: Sequence[Fact] = FACTS
+    warehouse: Warehouse,
+    sources: Sources,
+    run_date: date,
+    facts: Sequence[Fact] = FACTS,
+    resume: bool = False,
 ) -> None:
-    """Reload facts in full, and keep the source rows from which `update_facts` can go on."""
+    """Reload facts in full, and keep the source rows from which `update_facts` can go on.
+
+    With `resume`, the facts that an earlier attempt at the same run has published stay.
+    """
+    due = []
     for fact in facts:
         refuse_backdating(warehouse, fact, run_date)
+        if resume and is_reloaded(warehouse, fact, run_date, sources.run_number):
+            refuse_rejections(fact, stored_tally(warehouse, fact))
+        else:
+            due.append(fact)
     whole = [source for fact in facts if not fact.holds_events for source in fact.reads]
     steps = [partial(restart_gathering, warehouse, sources, each, run_date) for each in whole]
-    run_together(sources.spark, [partial(load_facts, warehouse, sources, run_date, facts), *steps])
+    run_together(sources.spark, [partial(load_facts, warehouse, sources, run_date, due), *steps])
 
 
 def append_new_to_fact(warehouse: Warehouse, batch: Sources, fact: Fact, run_date: date) -> None:

@@ -114,7 +114,13 @@ def finish_run(warehouse: Warehouse, number: int) -> None:
             set_aside = set_aside.when(is_overtaken, count)
     table = warehouse.table(DELIVERIES)
     counted = table.read([number]).withColumn("records_set_aside", set_aside.otherwise(0))
-    table.replace(counted.withColumn("outcome", _outcome(F.col("records_set_aside"))), [number])
+    settled = counted.withColumn("outcome", _outcome(F.col("records_set_aside")))
+    table.replace(settled, [number], {"finished": number})
+
+
+def has_finished(warehouse: Warehouse, number: int) -> bool:
+    """Whether an attempt at the latest run, which has this number, has loaded all its tables."""
+    return warehouse.table(DELIVERIES).notes().get("finished") == number
 
 
 def _outcome(records_set_aside: Column) -> Column:

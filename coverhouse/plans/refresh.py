@@ -16,7 +16,7 @@ from coverhouse.plans.dashboards import DEFAULT_LOOKBACK_MONTHS, choose_dashboar
 from coverhouse.plans.dimensions import DIMENSIONS, all_versions, load_dimensions
 from coverhouse.plans.facts import FACTS, accepted_rows, refuse_backdating
 from coverhouse.plans.incremental import reload_facts, update_facts
-from coverhouse.plans.lineage import begin_run, finish_run
+from coverhouse.plans.lineage import begin_run, finish_run, has_finished
 from coverhouse.session import run_together
 from coverhouse.sources.catalog import Sources
 from coverhouse.storage.table import Warehouse
@@ -66,6 +66,7 @@ def refresh(
 
     Arguments and sources are checked before anything is written. A failure ends the run before the
     next stage starts, and every step can be repeated, so the remedy is to start the same run again.
+    If its sources are still the same, a full run then keeps the facts that it had published.
     """
     mode = RunMode(run_mode)
     dimensions = () if mode is RunMode.FACT_ONLY else DIMENSIONS
@@ -89,7 +90,12 @@ def refresh(
         sources = replace(sources, run_number=run_together(warehouse.spark, opening)[0])
         if dimensions:
             load_dimensions(warehouse, sources, dimensions, run_date, close_missing)
-        (update_facts if incremental else reload_facts)(warehouse, sources, run_date, guarded)
+        if incremental:
+            update_facts(warehouse, sources, run_date, guarded)
+        else:
+            # Only a full run has fingerprints of every source that the facts read.
+            resume = mode is RunMode.FULL and not has_finished(warehouse, sources.run_number)
+            reload_facts(warehouse, sources, run_date, guarded, resume)
 
     exporting = partial(export, warehouse, export_folder, run_date, months_lookback, chosen)
     reporting = [
