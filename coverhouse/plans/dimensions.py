@@ -32,12 +32,14 @@ from coverhouse.operators.records import (
     extract_dates,
     latest_per_key,
 )
+from coverhouse.operators.screens import possibly_among
 from coverhouse.operators.summaries import stack_rows
 from coverhouse.plans.batches import DIMENSION_HOUR, Stamp
 from coverhouse.plans.calendar import extend_calendar
 from coverhouse.session import meanwhile, run_together
 from coverhouse.sources import schemas
 from coverhouse.sources.catalog import Sources
+from coverhouse.sources.stores import conform
 from coverhouse.storage.scratch import staged
 from coverhouse.storage.table import Layout, Load, Version, Warehouse
 
@@ -345,10 +347,9 @@ def set_aside_by_day(warehouse: Warehouse, dimension: Dimension) -> dict[date, i
     return {date.fromisoformat(day): count for day, count in counts.items()}
 
 
-def _unreflected(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> DataFrame:
+def _unreflected(rows: DataFrame, versions: DataFrame, tracking: Tracking) -> DataFrame:
     """Those of some source rows that the version valid on their day does not reflect."""
-    tracking = dimension.tracking
-    history = all_versions(warehouse, dimension).selectExpr(
+    history = versions.selectExpr(
         tracking.business_key, "valid_from", "valid_to", f"{tracking.state} AS _stored"
     )
     compared = lookup_version(rows, history, tracking.business_key, "extract_date")
@@ -358,7 +359,8 @@ def _unreflected(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) ->
 def _set_aside(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> dict[date, int]:
     """Keep the unreflected rows, and count their records for each day."""
     tracking, aside = dimension.tracking, warehouse.table(dimension.overtaken)
-    with staged(_unreflected(warehouse, dimension, rows).to(aside.schema)) as late:
+    unreflected = _unreflected(rows, all_versions(warehouse, dimension), tracking)
+    with staged(unreflected.to(aside.schema)) as late:
         records = F.count_distinct(tracking.business_key)
         if counts := dict(late.groupBy("extract_date").agg(records).collect()):
             days = sorted(map(str, counts))
@@ -372,7 +374,9 @@ def release_set_aside(warehouse: Warehouse, dimension: Dimension, day: date) ->
     """Leave aside only those of a day's rows that the history still does not reflect."""
     aside, counts = warehouse.table(dimension.overtaken), _bookmarks(warehouse, dimension).set_aside
     if str(day) in counts:
-        aside.replace(_unreflected(warehouse, dimension, aside.read([day])), [day])
+        rows, versions = aside.read([day]), all_versions(warehouse, dimension)
+        versions = possibly_among(versions, rows.select(dimension.business_key))
+        aside.replace(_unreflected(rows, versions, dimension.tracking), [day])
         left = aside.read([day]).select(dimension.business_key).distinct().count()
         counts = {each: count for each, count in {**counts, str(day): left}.items() if count}
         warehouse.table(dimension.layout).publish(Load(), notes={"set_aside": counts})
@@ -464,35 +468,59 @@ def insert_extract(
     day: date,
     runs: Mapping[date, int] | None = None,
 ) -> None:
-    """Rewrite one dimension with the extract of `day`. `runs` name who delivered each extract."""
+    """Rewrite one dimension with the extract of `day`. `runs` name who delivered each extract.
+
+    A late row that equals the version of its day changes nothing, so only other ids are traced.
+    """
     require_gapless(warehouse, dimension)
-    table, tracking, key = warehouse.table(dimension.layout), dimension.tracking, dimension.key
+    table, tracking = warehouse.table(dimension.layout), dimension.tracking
     through = max(day, loaded_through(warehouse, dimension))
     extracts = extracts.where(F.col("extract_date") <= through)
     days = extract_dates(extracts.where(F.col("extract_date") >= day))
     merge = _Merge(warehouse, dimension, days, table.version())
     if day not in days:
         return
-    rows = extracts.selectExpr(*tracking.columns, "extract_date AS valid_from")
+    extracts = conform(extracts, dimension.source.types_of(*tracking.columns, "extract_date"))
+    stored, every_column = table.read(), Tracking(tracking.business_key, tracking.columns[1:])
+    news = _unreflected(extracts.where(F.col("extract_date") == day), stored, every_column)
+    with staged(news.select(tracking.business_key).distinct()) as ids:
+        _retrace(merge, stored, extracts, ids, day, runs or {})
+
+
+def _retrace(
+    merge: _Merge,
+    stored: DataFrame,
+    extracts: DataFrame,
+    ids: DataFrame,
+    day: date,
+    runs: Mapping[date, int],
+) -> None:
+    """Trace the history of some `ids` again with their rows of `day`, and store what has moved."""
+    dimension = merge.dimension
+    tracking, key = dimension.tracking, dimension.key
+    rows = possibly_among(extracts, ids).selectExpr(*tracking.columns, "extract_date AS valid_from")
+    is_listed = F.col(tracking.business_key).eqNullSafe(F.col("_id"))
     late = rows.where(F.col("valid_from") == day).distinct()
+    late = late.join(ids.toDF("_id"), is_listed, "left_semi")
     rows = rows.join(late, tracking.business_key, "left_semi")
     later = rows.where(F.col("valid_from") > day)
     following = earliest_per_key(later, tracking.business_key, rows.columns[1:], "valid_from")
 
-    stored, movable = table.read(), ["valid_from", "valid_to", *tracking.refreshed]
-    traced = insert_sightings(stored, late.union(following), tracking, key)
+    versions = possibly_among(stored, ids)
+    movable = ["valid_from", "valid_to", *tracking.refreshed]
+    traced = insert_sightings(versions, late.union(following), tracking, key)
     if tracking.refreshed:
-        traced = restate_refreshed(traced, stored, rows, tracking, key, day)
+        traced = restate_refreshed(traced, versions, rows, tracking, key, day)
     remembered = F.struct(*movable, "created_at", F.col("run_number").alias("run"))
-    former = stored.select(key, remembered.alias("_former"))
+    former = versions.select(key, remembered.alias("_former"))
     moved = " OR ".join(f"{name} IS DISTINCT FROM _former.{name}" for name in movable)
     with staged(lookup(traced, former, key).where(moved)) as changes:
         if changes.isEmpty():
             return
         redated = _describe(changes.where(F.isnotnull(key)), dimension, merge.time)
         run = F.when(F.expr("valid_from = _former.valid_from"), F.col("_former.run"))
-        for each in days:
-            run = run.when(F.col("valid_from") == each, (runs or {}).get(each))
+        for each in merge.days:
+            run = run.when(F.col("valid_from") == each, runs.get(each))
         touched = stack_rows([redated, merge.new_versions(changes.where(F.isnull(key)))])
         touched = touched.withColumns(
             {

@@ -2,12 +2,22 @@
 
 import pytest
 
+from coverhouse.operators import screens
+from coverhouse.plans import dimensions
 from coverhouse.plans.facts import CLAIM, INVESTMENT, accepted_rows
 from coverhouse.plans.refresh import refresh
 from coverhouse.sources.catalog import open_sources
 from coverhouse.storage.table import Table
 from tests.compare import values
-from tests.made_up import APRIL, TODAY
+from tests.made_up import APRIL, JANUARY, TODAY
+
+
+@pytest.fixture(params=["roomy", "full"])
+def bitmap(request, monkeypatch) -> str:
+    """A bitmap of one word is as full as that of a huge table."""
+    if request.param == "full":
+        monkeypatch.setattr(screens, "_WORDS", 1)
+    return request.param
 
 
 def test_a_restart_keeps_its_published_facts_unless_the_sources_changed(
@@ -38,3 +48,26 @@ def test_a_restart_keeps_its_published_facts_unless_the_sources_changed(
     run(2)
     assert investments.version() == published
     assert values(accepted_rows(warehouse, CLAIM), "claim_id") == ["C"]
+
+
+def test_a_backfill_traces_only_the_ids_whose_late_row_is_news(
+    spark, tables, warehouse, monkeypatch, bitmap
+):
+    holders = [
+        dict(customer_id=n, extract_date=day, address="B" if n < 50 and day == APRIL else "A")
+        for n in range(500)
+        for day in (JANUARY, APRIL, TODAY)
+    ]
+    sources, customer = open_sources(spark, tables(policyholders=holders)), dimensions.CUSTOMER
+    dimensions.load_dimensions(warehouse, sources.without_extracts_of(APRIL), [customer])
+    traced, insert = set(), dimensions.insert_sightings
+
+    def note_and_insert(versions, sightings, *arguments):
+        traced.update(values(sightings, "customer_id"))
+        return insert(versions, sightings, *arguments)
+
+    monkeypatch.setattr(dimensions, "insert_sightings", note_and_insert)
+    dimensions.backfill_extract(warehouse, customer, sources.read("policyholders"), APRIL)
+    assert traced == set(range(50))
+    history = values(dimensions.all_versions(warehouse, customer), "customer_id", "address")
+    assert history == [(n, address) for n in range(500) for address in ("AAB" if n < 50 else "A")]
