@@ -66,7 +66,7 @@ def trace_versions(
 
     Inherited history, in which a key may be current twice, needs `one_current_per_key` off.
     Each task gathers a key's distinct rows before the only shuffle, so copies do not travel, and
-    the window sees at most one row per key and extract.
+    the window sees at most one row per key and extract, and no key that has stayed as it is stored.
     """
     key = tracking.business_key
     timeline = extracts.select(*tracking.columns, "extract_date")
@@ -78,7 +78,10 @@ def trace_versions(
         timeline = timeline.unionByName(stored, allowMissingColumns=True)
 
     gathered = F.collect_set(F.struct(timeline.columns[1:])).alias("rows")
-    timeline = timeline.groupBy(key).agg(gathered).select(key, F.inline_outer("rows"))
+    timeline = timeline.groupBy(key).agg(gathered)
+    if current is not None and not complete_on:
+        timeline = timeline.where(~_repeats_stored_row(tracking))
+    timeline = timeline.select(key, F.inline_outer("rows"))
     in_time = f"PARTITION BY {key} ORDER BY extract_date"
     ever = f"{in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     sighting = f"struct({', '.join(['extract_date', '_inconsistent', *tracking.refreshed])})"
@@ -122,6 +125,13 @@ def trace_versions(
     )
 
 
+def _repeats_stored_row(tracking: Tracking) -> Column:
+    """Whether a key's gathered `rows` hold a sound stored row, and all agree in every value."""
+    agrees = " AND ".join(f"one.{name} <=> rows[0].{name}" for name in tracking.columns[1:])
+    is_stored = "one.extract_date IS NULL AND one._inconsistent IS NOT TRUE"
+    return F.expr(f"exists(rows, one -> {is_stored}) AND forall(rows, one -> {agrees})")
+
+
 def _conflict(key: str) -> Column:
     return F.raise_error(F.format_string(f"One extract holds different rows for {key} %s", key))
 

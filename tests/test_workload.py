@@ -3,6 +3,7 @@
 import pytest
 
 from coverhouse.operators import screens
+from coverhouse.operators.history import Tracking, trace_versions
 from coverhouse.plans import dimensions
 from coverhouse.plans.facts import CLAIM, INVESTMENT, accepted_rows
 from coverhouse.plans.refresh import refresh
@@ -20,6 +21,27 @@ def bitmap(request, monkeypatch) -> str:
     return request.param
 
 
+@pytest.fixture
+def rows_through(configure):
+    """Computes some rows, and says how many with a column left the steps of one kind."""
+
+    def measure(rows, kind: str, column: str) -> int:
+        def below(step) -> int:
+            children = step.children()
+            count = sum(below(children.apply(place)) for place in range(children.size()))
+            if step.nodeName() == kind and column in list(step.schema().fieldNames()):
+                metric = "shuffleRecordsWritten" if kind == "Exchange" else "numOutputRows"
+                count += step.metrics().apply(metric).value()
+            return count
+
+        configure({"spark.sql.adaptive.enabled": "false"})
+        rows.collect()
+        configure({"spark.sql.adaptive.enabled": "true"})
+        return below(rows._jdf.queryExecution().executedPlan())
+
+    return measure
+
+
 def test_a_restart_keeps_its_published_facts_unless_the_sources_changed(
     spark, tables, warehouse, tmp_path, monkeypatch
 ):
@@ -71,3 +93,21 @@ def test_a_backfill_traces_only_the_ids_whose_late_row_is_news(
     assert traced == set(range(50))
     history = values(dimensions.all_versions(warehouse, customer), "customer_id", "address")
     assert history == [(n, address) for n in range(500) for address in ("AAB" if n < 50 else "A")]
+
+
+def test_keys_that_stay_as_stored_do_not_reach_the_windows(spark, rows_through):
+    current = spark.range(1_000).selectExpr("id", "string(NULL) AS town", "'open' AS status")
+    extract = spark.range(1_001).selectExpr(
+        "id",
+        "IF(id = 1, 'B', NULL) AS town",
+        "IF(id = 2, NULL, 'open') AS status",
+        f"DATE '{TODAY}' AS extract_date",
+    )
+    traced = trace_versions(extract, Tracking("id", ("town",), ("status",)), current)
+    assert rows_through(traced, "Generate", "town") == 5
+    assert values(traced, "id", "status", "valid_from", "valid_to") == [
+        (1, "open", TODAY, None),
+        (1, "open", None, TODAY),
+        (2, None, None, None),
+        (1_000, "open", TODAY, None),
+    ]
