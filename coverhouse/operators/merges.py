@@ -36,14 +36,28 @@ def key_ranges(rows: DataFrame, key: str, most: int = 32, most_keys: int = 512)
     """The ends of ranges that hold every key but null: `most` at most, or `most_keys` of one key.
 
     Keys that begin alike share a range, and the finest grouping that is few enough is chosen. So
-    one old id does not stretch the range of many new ones.
+    one old id does not stretch the range of many new ones. The first keys rule out groupings that
+    are too fine; all keys are then grouped once, and the coarser groups are made from those.
     """
-    stem = F.expr(f"left(string({key}), length(string({key})) - ignored)")
+
+    def stem(column: str, ignored: int | str) -> Column:
+        return F.expr(f"left(string({column}), length(string({column})) - {ignored})").alias("stem")
+
+    def may_fit(ignored: int) -> bool:
+        stems = {text[: max(len(text) - ignored, 0)] for (text,) in first}
+        return len(stems) <= (most if ignored else max(most, most_keys))
+
+    keys = rows.where(F.isnotnull(key))
+    first = keys.selectExpr(f"string({key})").take(4 * max(most, most_keys))
+    if not first:
+        return []
+    endings = list(filter(may_fit, _IGNORED_ENDINGS))
     coarsest_first = (
-        rows.where(F.isnotnull(key))
-        .select(key, F.explode(F.lit([*_IGNORED_ENDINGS])).alias("ignored"))
-        .groupBy("ignored", stem)
+        keys.groupBy(stem(key, min(endings)))
         .agg(F.min(key).alias("lowest"), F.max(key).alias("highest"))
+        .select("lowest", "highest", F.explode(F.lit(endings)).alias("ignored"))
+        .groupBy("ignored", stem("lowest", "ignored"))
+        .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
         .orderBy(F.desc("ignored"))
         .take(max(most, most_keys) * len(_IGNORED_ENDINGS) + 1)
     )

@@ -52,7 +52,7 @@ from coverhouse.plans.facts import (
 )
 from coverhouse.plans.received import gather, restart_gathering
 from coverhouse.session import run_together
-from coverhouse.sources.catalog import ORIGIN, Sources
+from coverhouse.sources.catalog import ORIGIN, Copies, Sources
 from coverhouse.sources.schemas import CLAIMS, Delivery
 from coverhouse.storage.scratch import staged
 from coverhouse.storage.table import Layout, NewNotes, Notes, Warehouse
@@ -121,9 +121,9 @@ def upsert_fact(warehouse: Warehouse, batch: Sources, fact: Fact, run_date: date
 
     restored = {name: F.coalesce(name, f"unresolved_{name}") for name in fact.optional}
     recalled = rows_in_question(warehouse, batch, fact).withColumns({"stored": outcome, **restored})
-    record = F.max_by(F.struct(*reported, *ORIGIN), F.struct(*version, F.isnull("stored")))
+    record = F.max_by(F.struct(*reported, *ORIGIN), F.struct(*version, F.isnull("stored"), *ORIGIN))
     newest = (
-        stack_rows([fact.records(batch, run_date), recalled])
+        stack_rows([fact.records(replace(batch, copies=Copies.KEPT), run_date), recalled])
         .groupBy(fact.grain)
         .agg(record.alias("record"), F.collect_list("stored").alias("stored"))
         .select(fact.grain, "record.*", "stored")

@@ -4,8 +4,10 @@ import pytest
 
 from coverhouse.operators import screens
 from coverhouse.operators.history import Tracking, trace_versions
+from coverhouse.operators.merges import key_ranges
 from coverhouse.plans import dimensions
-from coverhouse.plans.facts import CLAIM, INVESTMENT, accepted_rows
+from coverhouse.plans.facts import CLAIM, INVESTMENT, SALES_ACTIVITY, accepted_rows, all_rows
+from coverhouse.plans.incremental import upsert_fact
 from coverhouse.plans.refresh import refresh
 from coverhouse.sources.catalog import open_sources
 from coverhouse.storage.table import Table
@@ -111,3 +113,25 @@ def test_keys_that_stay_as_stored_do_not_reach_the_windows(spark, rows_through):
         (2, None, None, None),
         (1_000, "open", TODAY, None),
     ]
+
+
+def test_the_keys_of_a_large_batch_are_grouped_once(spark, rows_through, monkeypatch):
+    keys, multiplied = spark.range(20_000).selectExpr("printf('ID%07d', id * 7 % 20000) AS id"), []
+
+    def count_and_take(rows, number):
+        multiplied.append(rows_through(rows.limit(number), "Generate", "ignored"))
+        return rows.limit(number).collect()
+
+    monkeypatch.setattr(type(keys), "take", count_and_take)
+    thousands = [(f"ID{n:07d}", f"ID{n + 999:07d}") for n in range(0, 20_000, 1_000)]
+    assert key_ranges(keys, "id") == thousands
+    assert 0 < sum(multiplied) < 1_000
+
+
+def test_an_upsert_stores_copies_once_with_their_last_delivery(spark, tables, one_policy):
+    for name in "AB":
+        copies = [dict(activity_id=name, extract_date=day) for day in (APRIL, TODAY, JANUARY)]
+        batch = open_sources(spark, tables(sales_activities=copies))
+        upsert_fact(one_policy, batch, SALES_ACTIVITY, TODAY)
+    stored = values(all_rows(one_policy, SALES_ACTIVITY), "activity_id", "extract_date")
+    assert stored == [("A", TODAY), ("B", TODAY)]
