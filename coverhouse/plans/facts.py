@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
@@ -39,7 +39,7 @@ from coverhouse.plans.dimensions import (
 )
 from coverhouse.session import run_together
 from coverhouse.sources import schemas
-from coverhouse.sources.catalog import ORIGIN, Sources
+from coverhouse.sources.catalog import ORIGIN, Copies, Sources
 from coverhouse.sources.views import investment_growth
 from coverhouse.storage.table import Layout, Notes, Warehouse
 
@@ -132,6 +132,10 @@ class Fact:
     def time_key(self) -> str:
         return self.required["date"]
 
+    @property
+    def key_sql(self) -> str:
+        return f"unhex(md5({self.grain}))"
+
     @property
     def layout(self) -> Layout:
         columns = {
@@ -152,6 +156,8 @@ class Fact:
             sort_by=self.grain if self.holds_events else None,
             rare=tuple(f"unresolved_{name}" for name in self.optional),
             quarantine=REJECTED,
+            generated={self.key: self.key_sql},
+            compression="zstd",
         )
 
 
@@ -483,7 +489,7 @@ def link_records(fact: Fact, records: DataFrame, keys: DimensionKeys, run_date:
     misses = " ".join(f"WHEN {key} IS NULL THEN '{name}'" for name, key in fact.required.items())
     day = F.lit(run_date)
     stored = {
-        fact.key: F.unhex(F.md5(fact.grain)),
+        fact.key: F.expr(fact.key_sql),
         "batch_id": fact.stamp.batch_id(day),
         "created_at": fact.stamp.time(day),
         "event_month": F.expr(
@@ -538,7 +544,7 @@ def load_fact(warehouse: Warehouse, sources: Sources, fact: Fact, run_date: date
     refuse_backdating(warehouse, fact, run_date)
     table = warehouse.table(fact.layout)
     before, notes = table.version(), load_notes(warehouse, fact, run_date)
-    tally = Tally(fact.grain, fact.outcomes)
+    tally, sources = Tally(fact.grain, fact.outcomes), replace(sources, copies=Copies.SCREENED)
     load = table.write(fact_rows(fact, sources, DimensionKeys(warehouse), run_date), tally.watch)
     refuse_rejections(fact, tally.added_to({}))
     if load.partitions - {str(REJECTED)}:

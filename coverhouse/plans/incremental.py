@@ -108,7 +108,8 @@ def upsert_fact(warehouse: Warehouse, batch: Sources, fact: Fact, run_date: date
     table, keys = warehouse.table(fact.layout), DimensionKeys(warehouse)
     before, notes = table.version(), load_notes(warehouse, fact, run_date)
     if not before.loads_by_partition:
-        _append(warehouse, fact, fact_rows(fact, batch, keys, run_date), notes)
+        rows = fact_rows(fact, replace(batch, copies=Copies.SCREENED), keys, run_date)
+        _append(warehouse, fact, rows, notes)
         return
 
     derived = {fact.grain, *fact.foreign_keys, *fact.inherited}
@@ -129,6 +130,8 @@ def upsert_fact(warehouse: Warehouse, batch: Sources, fact: Fact, run_date: date
         .select(fact.grain, "record.*", "stored")
     )
     revised = link_records(fact, newest, keys, run_date).where(F.array(outcome) != F.col("stored"))
+    # The table generates the key when it writes a row, so the staged rows do without.
+    revised = revised.withColumn(fact.key, F.lit(None).cast("binary"))
     gains = {
         name: flag.cast("int") - F.size(F.array_remove(f"stored.{name}", False))
         for name, flag in fact.outcomes.items()

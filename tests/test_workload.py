@@ -6,7 +6,14 @@ from coverhouse.operators import screens
 from coverhouse.operators.history import Tracking, trace_versions
 from coverhouse.operators.merges import key_ranges
 from coverhouse.plans import dimensions
-from coverhouse.plans.facts import CLAIM, INVESTMENT, SALES_ACTIVITY, accepted_rows, all_rows
+from coverhouse.plans.facts import (
+    CLAIM,
+    INVESTMENT,
+    SALES_ACTIVITY,
+    accepted_rows,
+    all_rows,
+    load_fact,
+)
 from coverhouse.plans.incremental import upsert_fact
 from coverhouse.plans.refresh import refresh
 from coverhouse.sources.catalog import open_sources
@@ -44,6 +51,40 @@ def rows_through(configure):
     return measure
 
 
+@pytest.fixture
+def shuffled_for(rows_through, monkeypatch):
+    """Gives a list to which each write of a table adds how many rows with a column it shuffles."""
+
+    def follow(name: str, column: str) -> list[int]:
+        counts, write = [], Table.write
+
+        def count_and_write(table, rows, watch=None):
+            def count(final):
+                counts.append(rows_through(final.select("*"), "Exchange", column))
+                return watch(final) if watch else final
+
+            return write(table, rows, count if table.layout.name == name else watch)
+
+        monkeypatch.setattr(Table, "write", count_and_write)
+        return counts
+
+    return follow
+
+
+@pytest.fixture
+def sales(spark, tables, warehouse):
+    """A thousand activities, of which fifty came twice. Their dimensions are loaded."""
+    known = dict(customer_id=1, employee_id=1, product_id=1, activity_date=APRIL)
+    rows = [dict(known, activity_id=f"A{number:03d}") for number in range(1_000)]
+    folder = tables(
+        **dict.fromkeys(["policyholders", "employees", "products"], [known]),
+        sales_activities=rows + [dict(row, extract_date=APRIL) for row in rows[:50]],
+    )
+    sources = open_sources(spark, folder)
+    dimensions.load_dimensions(warehouse, sources, SALES_ACTIVITY.dimensions, TODAY)
+    return sources
+
+
 def test_a_restart_keeps_its_published_facts_unless_the_sources_changed(
     spark, tables, warehouse, tmp_path, monkeypatch
 ):
@@ -135,3 +176,16 @@ def test_an_upsert_stores_copies_once_with_their_last_delivery(spark, tables, on
         upsert_fact(one_policy, batch, SALES_ACTIVITY, TODAY)
     stored = values(all_rows(one_policy, SALES_ACTIVITY), "activity_id", "extract_date")
     assert stored == [("A", TODAY), ("B", TODAY)]
+
+
+def test_a_reload_groups_only_repeated_ids_and_shuffles_no_digest(
+    warehouse, sales, shuffled_for, bitmap
+):
+    fact = SALES_ACTIVITY
+    whole_rows, digests = shuffled_for(fact.name, "status"), shuffled_for(fact.name, fact.key)
+    load_fact(warehouse, sales, fact, TODAY)
+    assert digests == [0]
+    assert whole_rows == [1_050] or bitmap == "full"
+    columns = ("activity_id", "extract_date", "activity_key = unhex(md5(activity_id))")
+    stored = values(accepted_rows(warehouse, fact), *columns)
+    assert stored == [(f"A{number:03d}", TODAY, True) for number in range(1_000)]
