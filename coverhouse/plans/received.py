@@ -66,11 +66,16 @@ def _gather(warehouse: Warehouse, batch: Sources, source: SourceTable, run_date:
             stored = table.read(partitions_of(arrived, table))
             arrived = not_yet_stored(arrived, stored, source.id_column)
         table.append(arrived)
-        table.compact()
     else:
-        if open_days := [day for day in table.partitions() if day >= run_date.isoformat()]:
+        replaced = set(table.partitions())
+        if open_days := {day for day in replaced if day >= run_date.isoformat()}:
             key = [source.id_column, "due_on"]
-            standing = lookup(table.read(open_days), arrived.select(key).distinct(), key, "anti")
-            arrived = arrived.unionByName(standing)
-        table.replace(arrived)
+            earlier, brought = table.read(open_days), arrived.select(key).distinct()
+            # A part that corrects nothing is added, and the earlier parts are not written again.
+            if lookup(earlier.select(key), brought, key, "semi").isEmpty():
+                replaced -= open_days
+            else:
+                arrived = arrived.unionByName(lookup(earlier, brought, key, "anti"))
+        table.replace(arrived, replaced)
+    table.compact()
     return table.read()

@@ -9,12 +9,14 @@ from coverhouse.plans import dimensions
 from coverhouse.plans.facts import (
     CLAIM,
     INVESTMENT,
+    REGISTRATION,
     SALES_ACTIVITY,
     accepted_rows,
     all_rows,
     load_fact,
 )
 from coverhouse.plans.incremental import upsert_fact
+from coverhouse.plans.received import gather
 from coverhouse.plans.refresh import refresh
 from coverhouse.sources.catalog import open_sources
 from coverhouse.storage.table import Table
@@ -189,3 +191,14 @@ def test_a_reload_groups_only_repeated_ids_and_shuffles_no_digest(
     columns = ("activity_id", "extract_date", "activity_key = unhex(md5(activity_id))")
     stored = values(accepted_rows(warehouse, fact), *columns)
     assert stored == [(f"A{number:03d}", TODAY, True) for number in range(1_000)]
+
+
+def test_earlier_parts_of_an_extract_are_rewritten_only_for_a_correction(spark, tables, warehouse):
+    def receive(**premiums):
+        rows = [dict(policy_id=name, premium=premium) for name, premium in premiums.items()]
+        batch = open_sources(spark, tables(policies=rows))
+        return gather(warehouse, batch, REGISTRATION, TODAY).read("policies")
+
+    first = set(receive(A=1, B=2).inputFiles())
+    assert first < set(receive(C=3).inputFiles())
+    assert values(receive(A=4), "policy_id", "premium") == [("A", 4), ("B", 2), ("C", 3)]
