@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from coverhouse.operators.lookups import lookup
 from coverhouse.operators.merges import partitions_of
-from coverhouse.operators.records import row_hash
+from coverhouse.operators.records import hash_sum, row_hash
+from coverhouse.operators.screens import mark_possible_repeats
 from coverhouse.operators.summaries import stack_rows
 from coverhouse.plans.dimensions import DIMENSIONS, Dimension, all_versions, set_aside_by_day
 from coverhouse.plans.facts import (
@@ -181,7 +182,7 @@ def _feeds(table: Dimension | Fact) -> list[str]:
 
 
 def _describe(sources: Sources, tables: Sequence[Dimension | Fact], run_date: date) -> DataFrame:
-    """One row for each delivery and table that it feeds. Only ids and hashes are shuffled."""
+    """One row for each delivery and table that it feeds."""
 
     def hashed(name: str) -> DataFrame:
         source = SOURCE_TABLES[name]
@@ -199,18 +200,37 @@ def _describe(sources: Sources, tables: Sequence[Dimension | Fact], run_date: da
     feeds = [(name, table) for table in tables for name in _feeds(table)]
     targets = F.inline(F.array(*[fed(*feed) for feed in feeds]))
     return (
-        stack_rows(map(hashed, dict(feeds)))
-        .groupBy("source_name", "extract_date")
-        .agg(
-            F.count("*").alias("rows_received"),
-            F.count_distinct("id").alias("records"),
-            F.expr("md5(string(sum(DISTINCT hash))) AS fingerprint"),
-        )
+        _summarize(stack_rows(map(hashed, dict(feeds))))
         .select("*", targets.alias("feeder", "table_name", "batch_id"))
         .where("feeder = source_name")
     )
 
 
+def _summarize(rows: DataFrame) -> DataFrame:
+    """Count each delivery's rows and distinct values of `id`, and digest those of `hash`.
+
+    Rows whose id comes once are added up where they are read. Only the others are compared.
+    """
+    delivery, may_repeat = ("source_name", "extract_date"), F.col("may_repeat")
+    compared = [F.when(may_repeat, F.col(name)).alias(f"shared_{name}") for name in ("id", "hash")]
+    shared_hashes = "coalesce(sum(DISTINCT CAST(shared_hash AS decimal(20,0))), 0)"
+    return (
+        mark_possible_repeats(rows, (*delivery, "id"))
+        .groupBy(*delivery, *compared)
+        .agg(
+            F.count("*").alias("received"),
+            F.count(F.when(~may_repeat, F.col("id"))).alias("single_ids"),
+            hash_sum(F.expr("IF(may_repeat, 0, hash)")).alias("single_hashes"),
+        )
+        .groupBy(*delivery)
+        .agg(
+            F.sum("received").alias("rows_received"),
+            F.expr("sum(single_ids) + count(DISTINCT shared_id) AS records"),
+            F.expr(f"md5(string(sum(single_hashes) + {shared_hashes})) AS fingerprint"),
+        )
+    )
+
+
 def _origins(warehouse: Warehouse, tables: Iterable[Dimension | Fact]) -> DataFrame:
     def of(table: Dimension | Fact) -> DataFrame:
         if isinstance(table, Dimension):

@@ -1,10 +1,13 @@
 """Loads should not shuffle, compare or write again what they can tell is unaffected."""
 
+from hashlib import md5
+
 import pytest
 
 from coverhouse.operators import screens
 from coverhouse.operators.history import Tracking, trace_versions
 from coverhouse.operators.merges import key_ranges
+from coverhouse.operators.records import row_hash
 from coverhouse.plans import dimensions
 from coverhouse.plans.facts import (
     CLAIM,
@@ -16,6 +19,7 @@ from coverhouse.plans.facts import (
     load_fact,
 )
 from coverhouse.plans.incremental import upsert_fact
+from coverhouse.plans.lineage import DELIVERIES, begin_run
 from coverhouse.plans.received import gather
 from coverhouse.plans.refresh import refresh
 from coverhouse.sources.catalog import open_sources
@@ -202,3 +206,18 @@ def test_earlier_parts_of_an_extract_are_rewritten_only_for_a_correction(spark,
     first = set(receive(A=1, B=2).inputFiles())
     assert first < set(receive(C=3).inputFiles())
     assert values(receive(A=4), "policy_id", "premium") == [("A", 4), ("B", 2), ("C", 3)]
+
+
+def test_a_delivery_is_described_exactly_by_comparing_only_repeated_ids(
+    spark, tables, warehouse, shuffled_for, bitmap
+):
+    holders = [dict(customer_id=number) for number in [*range(1_000), *range(50), None, None]]
+    holders += [dict(customer_id=number, address="B") for number in (7, 999, None)]
+    sources = open_sources(spark, tables(policyholders=holders))
+    shuffled = shuffled_for(DELIVERIES.name, "extract_date")
+    begin_run(warehouse, sources, [dimensions.CUSTOMER], TODAY)
+    assert shuffled[0] < 250 or bitmap == "full"
+    rows = sources.read("policyholders")
+    total = sum({value for (value,) in rows.select(row_hash(rows.columns)).collect()})
+    found = values(warehouse.table(DELIVERIES).read(), "rows_received", "records", "fingerprint")
+    assert found == [(1_055, 1_000, md5(str(total).encode()).hexdigest())]
