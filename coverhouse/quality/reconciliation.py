@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from coverhouse.operators.summaries import stack_rows
 from coverhouse.plans.dimensions import load_dimensions
 from coverhouse.plans.facts import FACTS, DimensionKeys, Fact, accepted_rows, fact_rows
-from coverhouse.sources.catalog import Sources
+from coverhouse.sources.catalog import Copies, Sources
 from coverhouse.storage.files import TemporaryFolder
 from coverhouse.storage.scratch import shared_folder
 from coverhouse.storage.table import Layout, Table, Warehouse
@@ -39,7 +40,7 @@ def reconcile(warehouse: Warehouse, sources: Sources, run_date: date, folder: st
     The expected rows are linked to dimensions built afresh, so stale dimensions show up too. The
     warehouse is only read; the differences are kept in `folder` under the run date.
     """
-    spark = warehouse.spark
+    spark, sources = warehouse.spark, replace(sources, copies=Copies.SCREENED)
     table = Table(spark, folder, DIFFERENCES)
     with TemporaryFolder(spark, shared_folder(spark)) as scratch:
         keys = DimensionKeys(Warehouse(spark, scratch))

@@ -22,6 +22,7 @@ from coverhouse.plans.incremental import upsert_fact
 from coverhouse.plans.lineage import DELIVERIES, begin_run
 from coverhouse.plans.received import gather
 from coverhouse.plans.refresh import refresh
+from coverhouse.quality.reconciliation import DIFFERENCES, reconcile
 from coverhouse.sources.catalog import open_sources
 from coverhouse.storage.table import Table
 from tests.compare import values
@@ -221,3 +222,11 @@ def test_a_delivery_is_described_exactly_by_comparing_only_repeated_ids(
     total = sum({value for (value,) in rows.select(row_hash(rows.columns)).collect()})
     found = values(warehouse.table(DELIVERIES).read(), "rows_received", "records", "fingerprint")
     assert found == [(1_055, 1_000, md5(str(total).encode()).hexdigest())]
+
+
+def test_a_reconciliation_groups_only_repeated_ids(warehouse, sales, shuffled_for, tmp_path):
+    grouped = shuffled_for(DIFFERENCES.name, "follow_up_date")
+    found = reconcile(warehouse, sales, TODAY, str(tmp_path / "checks"))
+    assert grouped == [50]
+    missing = [(f"A{number:03d}", "missing") for number in range(1_000)]
+    assert values(found, "record_id", "difference") == missing
